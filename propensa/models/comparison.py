@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensa.functions.cleaning import is_labelled
-from propensa.models.scoring import probabilities, staged_auc, stop_early, with_features
+from propensa.models.scoring import probabilities, with_features
+from propensa.models.stopping import staged_auc, stop_early
 from propensa.models.trees import TreeModel, all_models
 from propensa.operators.accuracy import accuracy
 from propensa.operators.deciles import decile_shift

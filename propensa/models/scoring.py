@@ -4,25 +4,28 @@ Features are prepared in the JVM and the trees are walked on Arrow batches. A mo
 million nodes, far more than would compile as one SQL expression.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from propensa.functions.cleaning import feature_value, is_labelled
+from propensa.functions.cleaning import feature_value
 from propensa.functions.metrics import sigmoid
 from propensa.models import tree_walk
-from propensa.models.trees import BrokenModelError, Tree, TreeModel, check_size, depth_of
-from propensa.operators.accuracy import accuracy_of_tally
+from propensa.models.trees import BrokenModelError, TreeModel, check_size, compile_tree
 from propensa.settings import Preparation
 
 cloudpickle.register_pickle_by_value(tree_walk)
 
-_TALLY = "model_no int, round_no int, score double, positives bigint, negatives bigint"
+
+def score(df: DataFrame, model: TreeModel, rules: Preparation = Preparation()) -> DataFrame:
+    """Add ``prob``, the probability of buying, to delivered or prepared rows or to a stream."""
+    rows = with_features(df, [model], rules)
+    return rows.withColumn("prob", probabilities(rows, [model])[0]).drop("features")
 
 
 def with_features(
@@ -43,13 +46,13 @@ def with_features(
 
 def probabilities(rows: DataFrame, models: Sequence[TreeModel]) -> Column:
     """An array with each model's probability of buying, for rows that have ``features``."""
-    names = feature_names(rows)
-    forests = _broadcast(rows.sparkSession, models, names)
+    width = len(feature_names(rows))
+    forests = broadcast_models(rows, models)
 
     @F.arrow_udf("array<double>")
     def log_odds(features: pa.Array) -> pa.Array:
-        matrix = tree_walk.to_matrix(features, len(names))
-        sums = np.column_stack([tree_walk.log_odds(trees, matrix) for trees in forests.value])
+        columns = tree_walk.to_columns(features, width)
+        sums = np.column_stack([tree_walk.log_odds(trees, columns) for trees in forests.value])
         offsets = np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1]
         return pa.ListArray.from_arrays(offsets, sums.ravel())
 
@@ -57,90 +60,14 @@ def probabilities(rows: DataFrame, models: Sequence[TreeModel]) -> Column:
     return F.array(*(sigmoid(sums[i]) for i in range(len(models))))
 
 
-def score(df: DataFrame, model: TreeModel, rules: Preparation = Preparation()) -> DataFrame:
-    """Add ``prob``, the probability of buying, to delivered or prepared rows or to a stream."""
-    rows = with_features(df, [model], rules)
-    return rows.withColumn("prob", probabilities(rows, [model])[0]).drop("features")
-
-
-def staged_auc(
-    rows: DataFrame, models: Sequence[TreeModel], holdouts: Sequence[Column], label: str = "target"
-) -> DataFrame:
-    """The exact ``holdout_auc`` after each ``round_no`` of each ``model_no``, in one scan.
-
-    Model ``i`` is judged on the labelled rows for which ``holdouts[i]`` holds, and has no rows if
-    those lack a label.
-    """
-    names = feature_names(rows)
-    forests = _broadcast(rows.sparkSession, models, names)
-
-    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = tree_walk.to_matrix(batch["features"], len(names))
-            held_out = tree_walk.to_matrix(batch["held_out"], len(forests.value))
-            is_positive = batch["is_positive"].to_numpy(zero_copy_only=False)
-            for model_no, trees in enumerate(forests.value):
-                own = held_out[:, model_no]
-                for tally in tree_walk.staged_tallies(trees, matrix[own], is_positive[own]):
-                    numbers = np.full(len(tally["score"]), model_no, dtype=np.int32)
-                    yield pa.record_batch({"model_no": numbers, **tally})
-
-    inputs = rows.where(is_labelled(label)).select(
-        "features",
-        (F.col(label) == 1).alias("is_positive"),
-        F.array(*(condition.eqNullSafe(True) for condition in holdouts)).alias("held_out"),
-    )
-    return (
-        accuracy_of_tally(inputs.mapInArrow(tallies, _TALLY), ["model_no", "round_no"])
-        .where(F.col("auc").isNotNull())
-        .select("model_no", "round_no", F.col("auc").alias("holdout_auc"))
-    )
-
-
-def stop_early(curves: DataFrame, patience: int) -> DataFrame:
-    """Cut each curve of ``staged_auc`` where it has gone ``patience`` trees without improving.
-
-    ``is_best`` marks the earliest of the remaining points with the highest AUC.
-    """
-    curve = Window.partitionBy("model_no")
-    round_no = F.col("round_no")
-    leader = F.min(F.struct((-F.col("holdout_auc")).alias("descending"), "round_no"))
-    stop = F.min(F.when(round_no - F.col("_best") >= patience, round_no)).over(curve)
-    return (
-        curves.withColumn("_best", leader.over(curve.orderBy("round_no"))["round_no"])
-        .withColumn("_stop", stop)
-        .where(F.col("_stop").isNull() | (round_no <= F.col("_stop")))
-        .withColumn("is_best", round_no == F.max("_best").over(curve))
-        .drop("_best", "_stop")
-    )
-
-
 def feature_names(rows: DataFrame) -> list[str]:
     """The names of the values in the ``features`` column, in order."""
     return list(rows.schema["features"].metadata["names"])
 
 
-def _broadcast(spark: SparkSession, models: Sequence[TreeModel], names: list[str]) -> Broadcast:
+def broadcast_models(rows: DataFrame, models: Sequence[TreeModel]) -> Broadcast:
+    """Check the models' size and trees, and send them out, compiled for the rows' ``features``."""
     check_size(sum(len(tree) for model in models for tree in model.trees))
-    positions = {name: position for position, name in enumerate(names)}
-    return spark.sparkContext.broadcast(
-        [[_flatten(tree, positions) for tree in model.trees] for model in models]
-    )
-
-
-def _flatten(tree: Tree, positions: dict[str, int]) -> tree_walk.FlatTree:
-    depth = depth_of(tree)
-    unknown = {node.feature for node in tree} - {None, *positions}
-    if unknown:
-        raise BrokenModelError(f"A tree tests unknown features: {', '.join(sorted(unknown))}")
-    children = [
-        (own, own) if node.feature is None else (node.if_below or 0, node.if_not_below or 0)
-        for own, node in enumerate(tree)
-    ]
-    return (
-        np.array([positions.get(node.feature, 0) for node in tree], dtype=np.intp),
-        np.array([node.threshold for node in tree], dtype=float),
-        np.array(children, dtype=np.intp).ravel(),
-        np.array([node.leaf_value for node in tree], dtype=float),
-        depth,
-    )
+    positions = {name: position for position, name in enumerate(feature_names(rows))}
+    forests = [[compile_tree(tree, positions) for tree in model.trees] for model in models]
+    return rows.sparkSession.sparkContext.broadcast(forests)

@@ -1,53 +1,88 @@
-"""The part of scoring that runs inside tasks: walking trees for one Arrow batch at a time.
+"""The parts of scoring that run inside tasks, on Arrow batches.
 
 This module is shipped with the tasks and must import nothing from the rest of the package, so
 that executors need only NumPy and PyArrow.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-# Per node: the feature's position, the threshold, both children and the leaf value; then the
-# tree's depth. A leaf is its own child, so all rows can take the same number of steps.
-FlatTree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]
-
-
-def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
-    """A column of equally long lists as a matrix with one row each."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
-
-
-def leaf_values(tree: FlatTree, features: np.ndarray) -> np.ndarray:
-    """The value of the leaf that each row reaches."""
-    tested, threshold, children, value, depth = tree
-    cells = features.ravel()
-    row_start = np.arange(len(features)) * features.shape[1]
-    node = np.zeros(len(features), dtype=np.intp)
-    for _ in range(depth):
-        not_below = cells.take(row_start + tested.take(node)) >= threshold.take(node)
-        node = children.take(2 * node + not_below)
-    return value.take(node)
-
-
-def log_odds(trees: Sequence[FlatTree], features: np.ndarray) -> np.ndarray:
-    """The sum of the reached leaves, added in boosting order."""
-    return sum((leaf_values(tree, features) for tree in trees), np.zeros(len(features)))
-
-
-def staged_tallies(
-    trees: Sequence[FlatTree], features: np.ndarray, is_positive: np.ndarray
-) -> Iterator[dict[str, np.ndarray]]:
-    """After each tree: the distinct log-odds so far, with their positives and negatives."""
-    so_far = np.zeros(len(features))
-    for round_no, tree in enumerate(trees, start=1):
-        so_far += leaf_values(tree, features)
-        scores, which, rows = np.unique(so_far, return_inverse=True, return_counts=True)
-        positives = np.bincount(which[is_positive], minlength=len(scores))
-        yield {
-            "round_no": np.full(len(scores), round_no, dtype=np.int32),
-            "score": scores,
-            "positives": positives,
-            "negatives": rows - positives,
-        }
+# A leaf's number, counted from the left, or a test: feature position, threshold and both branches.
+Branch = int | tuple[int, float, "Branch", "Branch"]
+
+# A tree's root, and its leaf values by leaf number.
+CompiledTree = tuple[Branch, np.ndarray]
+
+
+def to_columns(lists: pa.Array, width: int) -> np.ndarray:
+    """Equally long lists as a matrix with one row per position, so that each is contiguous."""
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    return np.ascontiguousarray(values.reshape(len(lists), width).T)
+
+
+def staged_log_odds(trees: Sequence[CompiledTree], features: np.ndarray) -> Iterator[np.ndarray]:
+    """The sum of the reached leaves after each tree. The same array is yielded every time."""
+    so_far = np.zeros(features.shape[1])
+    for root, leaf_values in trees:
+        numbers = np.min_scalar_type(len(leaf_values) - 1)
+        so_far += leaf_values.take(_reached_leaves(root, features, numbers))
+        yield so_far
+
+
+def log_odds(trees: Sequence[CompiledTree], features: np.ndarray) -> np.ndarray:
+    """The sum of the reached leaves of all trees."""
+    *_, total = np.zeros(features.shape[1]), *staged_log_odds(trees, features)
+    return total
+
+
+def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``n_bytes``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def tally_by_range(scores: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """For each range that holds scores: its number, its distinct scores and their counts."""
+    distinct, counts = np.unique(scores, return_counts=True)
+    cuts = np.concatenate([[0], np.searchsorted(distinct, bounds), [len(distinct)]])
+    for number in np.flatnonzero(np.diff(cuts)):
+        part = slice(cuts[number], cuts[number + 1])
+        yield int(number), distinct[part].tobytes(), counts[part].astype(np.int32).tobytes()
+
+
+def count_pairs(tallies: pa.Table) -> dict[str, int]:
+    """From the tallies of one range: its rows by label, and twice the pairs that positives win."""
+    (high, positives), (low, negatives) = (_merged(tallies, label) for label in (True, False))
+    passed = np.concatenate([[0], negatives.cumsum()])
+    beaten = passed[np.searchsorted(low, high, "left")] + passed[np.searchsorted(low, high, "right")]
+    n_positive, n_negative = int(positives.sum()), int(passed[-1])
+    exact = np.int64 if n_positive * n_negative < 2**62 else object
+    half_wins = int(np.dot(positives.astype(exact), beaten.astype(exact)))
+    return {"positives": n_positive, "negatives": n_negative, "half_wins": half_wins}
+
+
+def _merged(tallies: pa.Table, is_positive: bool) -> tuple[np.ndarray, np.ndarray]:
+    own = [row for row in tallies.to_pylist() if row["is_positive"] == is_positive]
+    scores = np.frombuffer(b"".join(row["scores"] for row in own), np.float64)
+    counts = np.frombuffer(b"".join(row["counts"] for row in own), np.int32)
+    order = scores.argsort(kind="stable")
+    return scores[order], counts[order].astype(np.int64)
+
+
+def _reached_leaves(branch: Branch, features: np.ndarray, numbers: np.dtype) -> np.ndarray | int:
+    # Every test is applied to all rows. Branch-free passes over bytes beat following pointers.
+    if isinstance(branch, int):
+        return branch
+    position, threshold, if_below, if_not_below = branch
+    left = _reached_leaves(if_below, features, numbers)
+    right = _reached_leaves(if_not_below, features, numbers)
+    return left + (features[position] >= threshold).astype(numbers) * (right - left)

@@ -7,21 +7,24 @@ and the array ``nodes``, whose first element is the root.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensa.models.tree_walk import Branch, CompiledTree
 from propensa.session import small_frame
 from propensa.sources.tables import SCHEMAS
 
-# The most nodes that are loaded and broadcast together, about 160 MB. The largest model that the
-# default search can produce, 2,000 full trees of depth 8, has a fifth of that.
-MAX_NODES = 5_000_000
+# The most nodes that are loaded and broadcast together, which take about 150 MB in a task. The
+# largest model that the default search can produce, 2,000 full trees of depth 8, has one million.
+MAX_NODES = 2_500_000
+MAX_DEPTH = 256
 
 
 class BrokenModelError(ValueError):
@@ -55,16 +58,27 @@ class TreeModel:
         return replace(self, trees=self.trees[:n_trees])
 
 
-def depth_of(tree: Tree) -> int:
-    """The longest way from root to leaf. Raises ``BrokenModelError`` if any way leads nowhere."""
-    level = {0}
-    for depth in range(len(tree) + 1):
-        nodes = [_checked_node(tree, position) for position in level]
-        tests = [node for node in nodes if node.feature is not None]
-        level = {child for node in tests for child in (node.if_below, node.if_not_below)}
-        if not level:
-            return depth
-    raise BrokenModelError("A tree leads in a circle")
+def compile_tree(tree: Tree, positions: Mapping[str, int]) -> CompiledTree:
+    """The tree in the form that tasks walk, for features at the given ``positions``.
+
+    Raises ``BrokenModelError`` unless every way from the root ends in a sound leaf.
+    """
+    leaf_values: list[float] = []
+
+    def branch(position: int | None, depth: int) -> Branch:
+        if depth > MAX_DEPTH:
+            raise BrokenModelError(f"A tree leads in a circle or is over {MAX_DEPTH} levels deep")
+        node = _checked_node(tree, position)
+        if node.feature is None:
+            leaf_values.append(node.leaf_value)
+            check_size(len(leaf_values))
+            return len(leaf_values) - 1
+        if node.feature not in positions:
+            raise BrokenModelError(f"A tree tests the unknown feature {node.feature}")
+        below, not_below = branch(node.if_below, depth + 1), branch(node.if_not_below, depth + 1)
+        return positions[node.feature], node.threshold, below, not_below
+
+    return branch(0, 0), np.array(leaf_values, dtype=float)
 
 
 def to_table(spark: SparkSession, model: TreeModel) -> DataFrame:

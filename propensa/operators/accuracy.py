@@ -1,7 +1,7 @@
 """How well scores separate buyers from the rest: AUC, recall and the ROC curve.
 
-Everything starts from a *tally*, the number of positives and negatives per distinct score, so
-that tied scores are merged before they are shuffled.
+Tied scores are merged before they are shuffled, and the distinct ones are cut into ranges. Pairs
+within a range are counted where the range lies, so no task sees a whole month or candidate.
 """
 
 from __future__ import annotations
@@ -33,39 +33,35 @@ def accuracy(
     Only rows with a finite score and a label of 0 or 1 count. Ties count half. The AUC is null
     without both labels, and recall is 0 without positives.
     """
-    return accuracy_of_tally(_outcomes(df, by, score, label), by, threshold)
-
-
-def accuracy_of_tally(
-    tally: DataFrame, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD
-) -> DataFrame:
-    """``accuracy`` from rows of ``score``, ``positives`` and ``negatives``; scores may repeat.
-
-    The scores are cut into ranges. Pairs within a range are counted where the range lies, and
-    pairs across ranges follow from the ranges' totals, so no task sees a whole group.
-    """
-    in_range = [*by, "_range"]
+    in_range = [*by, "range_no"]
     ranges = (
-        _merge_ties(tally, by)
+        _merge_ties(_outcomes(df, by, score, label), by)
         .repartitionByRange(*by, "score")
-        .withColumn("_range", F.spark_partition_id())
+        .withColumn("range_no", F.spark_partition_id())
         .withColumn("_lower", sum_before("negatives", in_range, "score"))
         .groupBy(*in_range)
         .agg(
-            _pairs(2 * F.col("_lower") + F.col("negatives")).alias("_half_wins"),
-            F.sum(F.when(F.col("score") >= threshold, F.col("positives"))).alias("_found"),
+            _pairs(2 * F.col("_lower") + F.col("negatives")).alias("half_wins"),
+            _found(threshold).alias("_found"),
             *_label_sums(),
         )
     )
-    half_wins = (F.sum("_half_wins") + _pairs(2 * F.col("_lower"))).cast("double")
+    recall = share_or_zero(F.sum("_found"), F.sum("positives")).alias("recall")
+    return accuracy_of_ranges(ranges, by, recall)
+
+
+def accuracy_of_ranges(ranges: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
+    """``n_rows``, ``n_positive``, ``auc`` and other aggregates, from one row per score range.
+
+    A range has a ``range_no`` that rises with its scores, its ``positives`` and ``negatives``, and
+    ``half_wins``: twice the pairs within it that the positive wins. Pairs across ranges follow from
+    the totals.
+    """
+    half_wins = (F.sum("half_wins") + _pairs(2 * F.col("_lower"))).cast("double")
     return (
-        ranges.withColumn("_lower", sum_before("negatives", by, "_range"))
+        ranges.withColumn("_lower", sum_before("negatives", by, "range_no"))
         .groupBy(*by)
-        .agg(
-            *_row_counts(),
-            F.try_divide(half_wins / 2, _all_pairs()).alias("auc"),
-            share_or_zero(F.sum("_found"), F.sum("positives")).alias("recall"),
-        )
+        .agg(*_row_counts(), F.try_divide(half_wins / 2, _all_pairs()).alias("auc"), *others)
     )
 
 
@@ -78,11 +74,10 @@ def recall_at(
     threshold: float = DECISION_THRESHOLD,
 ) -> DataFrame:
     """Just ``n_positive`` and ``recall``, which unlike the AUC need no order among the scores."""
-    found = F.sum(F.when(F.col("score") >= threshold, F.col("positives")))
     return (
         _outcomes(df, by, score, label)
         .groupBy(*by)
-        .agg(*_row_counts(), share_or_zero(found, F.sum("positives")).alias("recall"))
+        .agg(*_row_counts(), share_or_zero(_found(threshold), F.sum("positives")).alias("recall"))
         .drop("n_rows")
     )
 
@@ -158,14 +153,18 @@ def _outcomes(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataF
     )
 
 
-def _merge_ties(tally: DataFrame, by: Sequence[str]) -> DataFrame:
-    return tally.groupBy(*by, "score").agg(*_label_sums())
+def _merge_ties(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    return outcomes.groupBy(*by, "score").agg(*_label_sums())
 
 
 def _label_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("positives", "negatives")]
 
 
+def _found(threshold: float) -> Column:
+    return F.sum(F.when(F.col("score") >= threshold, F.col("positives")))
+
+
 def _row_counts() -> list[Column]:
     return [
         F.coalesce(F.sum("positives") + F.sum("negatives"), F.lit(0)).alias("n_rows"),

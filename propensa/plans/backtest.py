@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa.functions.metrics import auc_decay
-from propensa.models.boosting import Fit, TrainingTable, training_table
+from propensa.models.boosting import Fit, TrainingTable
 from propensa.models.families import Recipe
 from propensa.models.scoring import probabilities
 from propensa.models.trees import TreeModel
@@ -31,14 +31,14 @@ def walk_forward(
     lacks a label.
     """
     month = F.col("p_codmes")
-    with training_table(rows.where(month <= max(months)), label, seed) as table:
-        counts = table.count_labels([part for m in months for part in (month < m, month == m)])
-        sides = dict(zip(months, zip(counts[::2], counts[1::2])))
-        usable = [m for m, (past, own) in sides.items() if past.has_both and own.has_both]
-        figures = dict.fromkeys(months, (None,) * 4)
-        if usable:
-            fitted = table.fit([Fit(recipe, month < m) for m in usable], n_trees)
-            figures |= _judge(table, {m: fit.model for m, fit in zip(usable, fitted)})
+    table = TrainingTable(rows.where(month <= max(months)), label, seed)
+    counts = table.count_labels([part for m in months for part in (month < m, month == m)])
+    sides = dict(zip(months, zip(counts[::2], counts[1::2])))
+    usable = [m for m, (past, own) in sides.items() if past.has_both and own.has_both]
+    figures = dict.fromkeys(months, (None,) * 4)
+    if usable:
+        fitted = table.fit([Fit(recipe, month < m) for m in usable], n_trees)
+        figures |= _judge(table, {m: fit.model for m, fit in zip(usable, fitted)})
 
     summary = small_frame(
         rows.sparkSession,

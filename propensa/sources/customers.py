@@ -52,11 +52,12 @@ def read_csv(
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``*.csv`` files below a folder as ``file_name``, ``line_no`` and ``line_text``.
+    """All CSV files below a folder as ``file_name``, ``line_no`` and ``line_text``.
 
     Large files are split between tasks, and still get their true line numbers.
     """
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    pattern = "*{" + ",".join(_CSV_ENDINGS) + "}"
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
     lines = number_slices(_located(text), "_block", "_position", "line_no", ["_file"])
     encoded = F.regexp_replace("_file", r"\A[^/]*:(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -39,6 +39,11 @@ class MergedTable:
         self._publish_staged()
         if files.exists(self.spark, self._receipt(load_id)):
             return
+        if files.count_entries(self.spark, self._receipts) == 0:
+            # With nothing to lose yet, the first load needs no staging.
+            reduce(rows).write.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
+            files.write_text(self.spark, self._receipt(load_id))
+            return
         merged = reduce(self._with_stored(rows))
         merged.write.mode("overwrite").parquet(self._staging)
         note = {"load_id": load_id, "schema": merged.schema.jsonValue()}

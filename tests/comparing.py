@@ -20,7 +20,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
@@ -28,6 +28,11 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(row) for row in (df.select(*columns) if columns else df).collect())
 
 
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """The data files below a folder with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
     got = actual.toArrow()

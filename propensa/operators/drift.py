@@ -87,11 +87,11 @@ def feature_drift(
 
     Missing values count as ``fill_value``, so a feed that stops delivering shows up as drift.
     """
-    baseline = baseline_of(_feature_values(before, features, fill_value), ["feature"], value="value")
-    values = _feature_values(after, features, fill_value)
-    drifted = drift(values, baseline, ["feature"], value="value")
-    names = small_frame(before.sparkSession, [(name,) for name in features], "feature string")
-    return names.join(drifted, "feature", "left").select("feature", "psi_score", "psi_flag")
+    old, new = (_feature_values(side, features, fill_value) for side in (before, after))
+    baseline = baseline_of(old, ["feature_no"], value="value")
+    drifted = drift(new, baseline, ["feature_no"], value="value")
+    names = small_frame(before.sparkSession, enumerate(features), "feature_no int, feature string")
+    return names.join(drifted, "feature_no", "left").select("feature", "psi_score", "psi_flag")
 
 
 def screen_feature_drift(
@@ -107,25 +107,25 @@ def screen_feature_drift(
     """
     values = _feature_values(df, features, fill_value, keep=["p_codmes"])
     in_baseline = ~F.col("p_codmes").eqNullSafe(validation_month)
-    deciles = equal_steps(BINS)[1:-1]
-    edges = Lookup(
-        estimated_quantiles(values.where(in_baseline), "value", deciles, rank_error, ["feature"]),
-        ["feature"],
+    deciles = estimated_quantiles(
+        values.where(in_baseline), "value", equal_steps(BINS)[1:-1], rank_error, ["feature_no"]
     )
-    all_months = Window.partitionBy("feature")
+    edges = Lookup(deciles, ["feature_no"])
+    all_months = Window.partitionBy("feature_no")
     baseline_counts = F.array(
         *(F.sum(F.when(in_baseline, F.col("counts")[i])).over(all_months) for i in range(BINS))
     )
     counted = (
         edges.attach(values, "edges")
         .withColumn("_bin", drift_bin("value", "edges", BINS))
-        .groupBy("feature", "p_codmes")
+        .groupBy("feature_no", "p_codmes")
         .agg(F.count("*").alias("n_rows"), _bin_counts(BINS))
         .withColumn("baseline_counts", baseline_counts)
     )
     return (
         _with_psi(edges.attach(counted, "edges"))
         .where(F.col("p_codmes").isNotNull() & F.col("edges").isNotNull())
+        .withColumn("feature", F.lit(list(features))[F.col("feature_no")])
         .select("feature", "p_codmes", "n_rows", "edges", "psi_score", "psi_flag")
     )
 
@@ -133,9 +133,10 @@ def screen_feature_drift(
 def _feature_values(
     df: DataFrame, features: Sequence[str], fill_value: float, keep: Sequence[str] = ()
 ) -> DataFrame:
-    fill = F.lit(float(fill_value))
-    filled = [F.coalesce(finite(as_column(f).cast("double")), fill).alias(f) for f in features]
-    return df.select(*keep, *filled).unpivot(list(keep), None, "feature", "value")
+    """One row per cell. Features go by number, which is far cheaper to group on than a name."""
+    cells = F.array(*(as_column(name).cast("double") for name in features))
+    values = df.select(*keep, F.posexplode(cells).alias("feature_no", "value"))
+    return values.withColumn("value", F.coalesce(finite("value"), F.lit(float(fill_value))))
 
 
 def _bin_counts(n_bins: int) -> Column:

@@ -22,6 +22,8 @@ from propensa.functions.csv_text import (
 from propensa.operators.lookup import Lookup
 from propensa.operators.validation import InputError
 
+BUSINESS_COLUMNS = ("p_codmes", "key_value", "grp_campecs06m", "prob_value", "monto", "target")
+
 NO_HEADER = "no readable header"
 
 # Document numbers look like integers, but their leading zeros matter.
@@ -50,7 +52,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def with_cells(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Add ``cells``, a map from header name to text, or the ``reason`` why there is none.
 
-    A repeated header name means its first column. Null spellings and cut-off cells are null.
+    A repeated header name means its first column, and cells that a short line lacks are null.
     """
     header, values = F.col("header"), F.col("_values")
     layouts = headers.select(
@@ -66,42 +68,39 @@ def with_cells(records: DataFrame, headers: DataFrame) -> DataFrame:
         .when(values.isNull(), "broken quoting")
         .when(F.size(values) > F.col("_width"), "more cells than the header")
     )
-    cells = F.map_from_arrays(
-        "_names", F.transform("_places", lambda place: null_if_spelled(F.get(values, place)))
-    )
+    # Most lines have one cell per name, and need not go through the slower lambda.
+    is_regular = (F.size(values) == F.col("_width")) & (F.size("_names") == F.col("_width"))
+    picked = F.when(is_regular, values).otherwise(F.transform("_places", lambda i: F.get(values, i)))
     return (
         Lookup(layouts, ["file_name"])
         .attach(records, "_width", "_names", "_places")
         .withColumn("_values", computed_once(split_record(F.col("line_text"))))
         .withColumn("reason", reason)
-        .withColumn("cells", computed_once(F.when(F.col("reason").isNull(), cells)))
+        .withColumn("cells", F.when(F.col("reason").isNull(), F.map_from_arrays("_names", picked)))
         .drop("_width", "_names", "_places", "_values")
     )
 
 
+def cell(name: str) -> Column:
+    """One of the ``cells``; null if it is absent or spells null."""
+    return null_if_spelled(F.col("cells")[name])
+
+
 def with_business_columns(parsed: DataFrame) -> DataFrame:
     """Type the six business columns of ``with_cells`` and decide which lines are ``rejected``.
 
     A line is also rejected for a number column that holds anything but a finite decimal number,
     or for a month or label that is not whole. Rejected lines have no values.
     """
-    cell = F.col("cells")
-    typed = {
-        "p_codmes": to_whole_number(to_number(cell["p_codmes"])),
-        "key_value": cell["key_value"],
-        "grp_campecs06m": cell["grp_campecs06m"],
-        "prob_value": to_number(cell["prob_value"]),
-        "monto": to_number(cell["monto"]),
-        "target": to_whole_number(to_number(cell["target"])),
-    }
-    unusable = [
-        F.when(F.col(name).isNull() & cell[name].isNotNull(), f"unusable {name}") for name in typed
-    ]
+    numbers = ("p_codmes", "prob_value", "monto", "target")
+    unusable = [F.when(F.col(n).isNull() & cell(n).isNotNull(), f"unusable {n}") for n in numbers]
     accepted = F.col("reason").isNull()
     return (
-        parsed.withColumns(typed)
+        parsed.withColumns({name: cell(name) for name in BUSINESS_COLUMNS})
+        .withColumns({name: to_number(F.col(name)) for name in numbers})
+        .withColumns({name: to_whole_number(F.col(name)) for name in ("p_codmes", "target")})
         .withColumn("reason", computed_once(F.coalesce("reason", *unusable)))
-        .withColumns({name: F.when(accepted, F.col(name)) for name in (*typed, "cells")})
+        .withColumns({name: F.when(accepted, F.col(name)) for name in (*BUSINESS_COLUMNS, "cells")})
         .withColumn("rejected", ~accepted)
     )
 
@@ -116,7 +115,8 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     headers = read_headers(lines)
     named = headers.select(F.explode(F.array_distinct("header")).alias("column_name"))
     files = named.groupBy("column_name").agg(F.count("*").alias("n_files"))
-    return files.join(cell_types(with_cells(data_lines(lines), headers)), "column_name", "left").select(
+    types = cell_types(with_cells(data_lines(lines), headers))
+    return files.join(types, "column_name", "left").select(
         "column_name",
         _unless_always_text(F.coalesce("inferred_type", F.lit("double"))).alias("inferred_type"),
         "n_files",
@@ -127,14 +127,15 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 
 def cell_types(records: DataFrame) -> DataFrame:
     """``inferred_type``, ``n_cells`` and ``n_null`` for each ``column_name`` in the ``cells``."""
-    cell = F.col("cell")
+    text = F.col("text")
     return (
-        records.select(F.explode("cells").alias("column_name", "cell"))
+        records.select(F.explode("cells").alias("column_name", "text"))
+        .withColumn("text", null_if_spelled(text))
         .groupBy("column_name")
         .agg(
-            _unless_always_text(narrowest_type(cell)).alias("inferred_type"),
+            _unless_always_text(narrowest_type(text)).alias("inferred_type"),
             F.count("*").alias("n_cells"),
-            F.count_if(cell.isNull()).alias("n_null"),
+            F.count_if(text.isNull()).alias("n_null"),
         )
     )
 
@@ -158,12 +159,12 @@ def numeric_table(lines: DataFrame) -> DataFrame:
     keys = ["file_name", "line_no"]
     names = [name for name in column_names(read_headers(lines)) if name not in keys]
     accepted = parse_extracts(lines).where(~F.col("rejected"))
-    return accepted.select(*keys, *(to_number(F.col("cells")[name]).alias(name) for name in names))
+    return accepted.select(*keys, *(to_number(cell(name)).alias(name) for name in names))
 
 
 def typed_cells(types: Mapping[str, str]) -> list[Column]:
     """The ``cells`` as columns of the given types."""
-    return [F.col("cells")[name].cast(data_type).alias(name) for name, data_type in types.items()]
+    return [cell(name).cast(data_type).alias(name) for name, data_type in types.items()]
 
 
 def _unless_always_text(inferred: Column) -> Column:

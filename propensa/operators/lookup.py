@@ -12,9 +12,13 @@ from propensa.session import materialize
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key with at least this share of the rows is spread over SALTS tasks.
-HOT_KEY_SHARE = 0.001
-SALTS = 256
+# A key is hot if it alone would fill a task. Its rows are cut into pieces smaller than a task,
+# because hashing puts several pieces into some tasks and none into others.
+MAX_HOT_KEYS = 100
+PIECES_PER_TASK = 8
+
+# The most partial sketches that one task has to merge.
+MAX_PARTIAL_SKETCHES = 8192
 
 
 class Lookup:
@@ -61,20 +65,31 @@ class Lookup:
 def salted_left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join of two large frames in which a few keys may hold much of ``rows``.
 
-    One pass over the key columns finds at most ``1 / HOT_KEY_SHARE`` frequent keys. Only their
-    rows of ``table`` are replicated, so the join costs the same as a plain one without skew.
+    A hot key is spread over as many tasks as its share of the rows calls for. Only the hot keys'
+    rows of ``table`` are replicated, and without any this is a plain join.
     """
-    key_hash = F.xxhash64(*keys)
-    frequent = rows.select(key_hash.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash.isin(frequent)
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    salts = _salts_by_key_hash(rows, keys)
+    if not salts:
+        return _left_join(rows, table, keys)
+    by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    n_salts = F.coalesce(by_hash[F.xxhash64(*keys)], F.lit(1))
     # Salting by input partition also separates rows that are exact copies of each other.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     alike = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    replicated = alike.withColumn("_salt", F.explode(salts))
+    replicated = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return _left_join(salted, replicated, [*keys, "_salt"]).drop("_salt")
 
 
+def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Find the hot keys with a sketch of fixed size, in one pass over the key columns."""
+    frequent = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {100 * MAX_HOT_KEYS})")
+    hashes = rows.select(F.xxhash64(*keys).alias("key")).coalesce(MAX_PARTIAL_SKETCHES)
+    n_rows, top = hashes.agg(F.count("*"), frequent).first()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = {key: PIECES_PER_TASK * tasks * count // n_rows for key, count in top}
+    return {key: n for key, n in pieces.items() if n >= PIECES_PER_TASK}
+
+
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

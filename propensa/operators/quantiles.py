@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.functions.binning import bucket_from_top
-from propensa.operators.lookup import Lookup
+from propensa.operators.lookup import MAX_PARTIAL_SKETCHES, Lookup
 from propensa.operators.ordering import sum_before, with_running_totals
 
 Probabilities = Sequence[Fraction | float]
@@ -23,9 +23,6 @@ Probabilities = Sequence[Fraction | float]
 # Rank error of the bracketing sketch. A bracket reaches twice as far to either side.
 BRACKET_ERROR = 0.001
 
-# The most partial sketches that one task has to merge.
-MAX_PARTIAL_SKETCHES = 8192
-
 # The most rows of one group that may go through an ordinary window.
 MAX_WINDOW_ROWS = 2_000_000
 

@@ -9,7 +9,7 @@ from propensa.operators import extracts, preparation
 from propensa.plans.intake import validate_input
 from propensa.queries.inputs import customers
 from propensa.session import new_workspace, run_concurrently
-from propensa.sources.deliveries import BUSINESS_COLUMNS, DeliveryTable
+from propensa.sources.deliveries import DeliveryTable
 from propensa.sources.tables import read_table
 
 
@@ -17,7 +17,7 @@ def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV lines into a typed table, and list each as accepted or rejected."""
     table = DeliveryTable(spark, new_workspace(spark, "deliveries"))
     table.load(read_table(spark, data_dir, "extract_lines"))
-    return table.records().select("file_name", "line_no", "rejected", *BUSINESS_COLUMNS)
+    return table.records().select("file_name", "line_no", "rejected", *extracts.BUSINESS_COLUMNS)
 
 
 def infer_extract_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import dataclasses
 import hashlib
 import json
+import posixpath
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass
-from pathlib import Path
+from pathlib import Path, PurePosixPath
 from typing import Any
 
 # The model families, in the order that settles a tie between them.
@@ -131,6 +132,13 @@ class Settings:
     tracking: Tracking = Tracking()
     paths: Paths = Paths()
 
+    def __post_init__(self) -> None:
+        outputs = dataclasses.asdict(self.paths)
+        replaced = posixpath.normpath(self.locate(outputs.pop("scored")))
+        for kept in (self.input_path, *map(self.locate, outputs.values()), *self.destinations):
+            is_inside = PurePosixPath(posixpath.normpath(kept)).is_relative_to(replaced)
+            _require(not is_inside, f"Every run replaces the scored table, and {kept} lies in it")
+
     def locate(self, path: str) -> str:
         """Resolve one of the configured output paths."""
         is_absolute = path.startswith("/") or ":/" in path

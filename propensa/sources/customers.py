@@ -45,7 +45,7 @@ def read_csv(
     known = dict(types or {})
     untyped = [name for name in raw.columns if name not in known]
     if untyped:
-        by_name = F.map_from_arrays(F.lit(untyped), F.array(*(cells[name] for name in untyped)))
+        by_name = F.map_from_arrays(F.lit(untyped), F.array(*map(as_column, untyped)))
         inferred = cell_types(raw.select(by_name.alias("cells")))
         known |= dict(inferred.select("column_name", "inferred_type").collect())
     return raw.select(*(c.cast(known.get(name, "string")).alias(name) for name, c in cells.items()))

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from propensa.operators import extracts
+from propensa.operators.extracts import BUSINESS_COLUMNS
 from propensa.operators.ordering import with_rank
 from propensa.sources import files
 from propensa.sources.tables import read_or_empty
 
-BUSINESS_COLUMNS = ("p_codmes", "key_value", "grp_campecs06m", "prob_value", "monto", "target")
-
 _LINE = ["file_name", "line_no"]
 _RECORDS = """
     file_name string, line_no bigint, rejected boolean, p_codmes int, key_value string,
@@ -78,7 +77,7 @@ class DeliveryTable:
         return stored.where(~is_waiting).unionByName(still_waiting).drop("retried")
 
     def accepted(self) -> DataFrame:
-        """The accepted lines: typed business columns, and all delivered columns in ``cells``."""
+        """The accepted lines: typed business columns, and all delivered text in ``cells``."""
         stored = self._read("records", _RECORDS)
         return stored.where(~F.col("rejected")).select(*_LINE, *BUSINESS_COLUMNS, "cells")
 

@@ -27,6 +27,7 @@ class MergedTable:
         self.path = f"{folder}/table"
         self._staging = f"{folder}/staging"
         self._receipts = f"{folder}/applied"
+        self._begun = f"{folder}/begun"
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The stored rows; none before the first load."""
@@ -39,7 +40,7 @@ class MergedTable:
         self._publish_staged()
         if files.exists(self.spark, self._receipt(load_id)):
             return
-        if files.count_entries(self.spark, self._receipts) == 0:
+        if self._awaits_first_load():
             # With nothing to lose yet, the first load needs no staging.
             reduce(rows).write.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
             files.write_text(self.spark, self._receipt(load_id))
@@ -50,6 +51,13 @@ class MergedTable:
         files.write_json(self.spark, f"{self._staging}/_load.json", note)
         self._publish_staged()
 
+    def _awaits_first_load(self) -> bool:
+        """Whether the table holds nothing, or only what an interrupted first load left in it."""
+        if not files.exists(self.spark, self.path):
+            files.write_text(self.spark, self._begun)
+        nothing_applied = files.count_entries(self.spark, self._receipts) == 0
+        return nothing_applied and files.exists(self.spark, self._begun)
+
     def _with_stored(self, rows: DataFrame) -> DataFrame:
         """The new rows together with the stored ones of the same partitions."""
         names = files.list_names(self.spark, self.path)

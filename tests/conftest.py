@@ -64,8 +64,6 @@ def many_partitions(spark):
 def beyond_all_limits(monkeypatch, many_partitions):
     """Lower the size limits until small tables take the routes meant for very large ones."""
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 1)
-    monkeypatch.setattr(lookup, "HOT_KEY_SHARE", 0.2)
-    monkeypatch.setattr(lookup, "SALTS", 4)
     monkeypatch.setattr(quantiles, "MAX_WINDOW_ROWS", 0)
     monkeypatch.setattr(splits, "BITS_PER_SCAN", 3)
     monkeypatch.setattr(stopping, "ROWS_PER_RANGE", 40)

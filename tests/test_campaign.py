@@ -33,8 +33,8 @@ TINY_BUDGET = Training(("catb",), trials=1, max_rounds=2, patience=1, max_decay_
 
 
 @pytest.fixture
-def settings(small_dir, tmp_path):
-    source = table_path(small_dir, "customer_months")
+def settings(rough_dir, tmp_path):
+    source = table_path(rough_dir, "customer_months")
     return Settings(source, str(tmp_path), sampling=Sampling(folds=2), training=TINY_BUDGET)
 
 
@@ -89,7 +89,7 @@ def test_a_stopped_run_resumes_and_leaves_one_set_of_outputs(spark, settings, tm
     assert file_stamps(tmp_path) == written
 
 
-def test_validation_labels_do_not_influence_scores(spark, small_dir, settings, tmp_path):
+def test_validation_labels_do_not_influence_scores(spark, rough_dir, settings, tmp_path):
     settings = replace(settings, tracking=Tracking(enabled=False))
     replica = run_campaign(spark, settings, RUN_TIME)
     available = dict(rows_of(report_campaign(spark, settings), "section", "available"))
@@ -97,7 +97,7 @@ def test_validation_labels_do_not_influence_scores(spark, small_dir, settings, t
     assert not (tmp_path / "run_log").exists()
 
     flipped = F.when(F.col("p_codmes") == 201912, 1 - F.col("target")).otherwise(F.col("target"))
-    altered = customers(spark, small_dir).withColumn("target", flipped).repartition(3)
+    altered = customers(spark, rough_dir).withColumn("target", flipped).repartition(3)
     altered.write.parquet(f"{tmp_path}/altered")
     other = replace(settings, input_path=f"{tmp_path}/altered", output_root=f"{tmp_path}/other")
     assert_same_table(run_campaign(spark, other, RUN_TIME), replica)
@@ -118,15 +118,15 @@ def test_a_missing_label_stops_the_run_by_name(spark, settings):
 
 
 @pytest.mark.parametrize("stage", ["rank_customers", "write_scored", "write_replica"])
-def test_a_saved_model_run_resumes_after_any_stage(spark, small_dir, settings, monkeypatch, stage):
-    (model,) = newest_models(read_table(spark, small_dir, "model_trees"))
+def test_a_saved_model_run_resumes_after_any_stage(spark, rough_dir, settings, monkeypatch, stage):
+    (model,) = newest_models(read_table(spark, rough_dir, "model_trees"))
     arguments = (spark, settings, model, 202001, datetime(2020, 2, 15, 6))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(campaign, stage, stop)
         run_with_saved_model(*arguments)
     monkeypatch.setattr(campaign, "read_customers", stop)
     replica = run_with_saved_model(*arguments)
-    assert_same_table(replica, run_sql(small_dir, campaign_sql.SAVED_MODEL_REPLICA))
+    assert_same_table(replica, run_sql(rough_dir, campaign_sql.SAVED_MODEL_REPLICA))
     exported = read_replica(spark, settings.destinations[-1], "EC_OMNICANAL", 202001)
     assert_same_table(exported, replica.drop("row_id"))
 
@@ -174,7 +174,13 @@ def test_the_example_settings_are_the_defaults():
 
 
 @pytest.mark.parametrize(
-    "line", ["sampling.fodls = 3", "sampling.test_share = 30", 'training.families = ["forest"]']
+    "line",
+    [
+        "sampling.fodls = 3",
+        "sampling.test_share = 30",
+        'training.families = ["forest"]',
+        'paths.scored = "."',
+    ],
 )
 def test_mistaken_settings_are_refused(tmp_path, line):
     path = tmp_path / "campaign.toml"

@@ -4,9 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from propensa.models.trees import newest_models
+from propensa.operators.extracts import BUSINESS_COLUMNS
 from propensa.queries import intake_sql, streams_sql
 from propensa.queries.inputs import scores
-from propensa.sources.deliveries import BUSINESS_COLUMNS, DeliveryTable
+from propensa.sources.deliveries import DeliveryTable
 from propensa.sources.tables import SCHEMAS, read_table, stream_parquet
 from propensa.streaming.ingest import ExtractIngest
 from propensa.streaming.monitoring import DailyRecall, ScoreDrift

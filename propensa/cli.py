@@ -15,6 +15,11 @@ from propensa.session import build_session
 from propensa.settings import read_settings
 from propensa.sources.customers import read_customers
 from propensa.sources.model_store import ModelStore, load_model
+from propensa.sources.tables import SCHEMAS, stream_parquet
+from propensa.streaming.ingest import ExtractIngest
+from propensa.streaming.monitoring import DailyRecall
+from propensa.streaming.ranking import TopCustomers
+from propensa.streaming.upserts import LatestScores
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +28,14 @@ NOTHING_EXPORTED = 3
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
+# The streaming jobs that need nothing but their feed, each with the table whose layout it has.
+_FOLLOWERS = {
+    "extracts": (ExtractIngest, "extract_lines"),
+    "daily-recall": (DailyRecall, "scored_rows"),
+    "top-customers": (TopCustomers, "scored_rows"),
+    "latest-scores": (LatestScores, "scored_rows"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -89,9 +102,17 @@ def _republish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish.publish_month(feed, options.month, settings.destinations, label, options.run_time)
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    job, table = _FOLLOWERS[options.job]
+    stream = stream_parquet(spark, options.source, SCHEMAS[table])
+    job(spark, options.target).start(stream, options.every).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "settings": {"help": "TOML file with the campaign's settings"},
+        "job": {"choices": _FOLLOWERS, "help": "table to keep"},
         "source": {"help": "file or folder to read"},
         "target": {"help": "folder to write to"},
         "--month": {"type": int, "required": True, "help": "month as YYYYMM"},
@@ -104,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         "--top": {"type": int, "default": TOP_N, "help": "length of the top list, 10 to 200"},
         "--customers": {"help": "also write all accepted rows here, as a campaign's input"},
         "--load-id": {"help": "name by which a repeated load is recognised (default: its path)"},
+        "--every": {"help": "interval such as '1 minute' (default: stop when caught up)"},
     }
     commands: dict[str, tuple[Command, list[str]]] = {
         "run": (_run, ["settings", "--run-time"]),
@@ -114,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         "merge": (_merge, ["source", "target", "--load-id"]),
         "backfill": (_backfill, ["source", "target"]),
         "republish": (_republish, ["settings", "source", "--month", "--run-time"]),
+        "follow": (_follow, ["job", "source", "target", "--every"]),
     }
     parser = argparse.ArgumentParser(prog="propensa", description=__doc__)
     parser.add_argument("--master", help="Spark master (default: as configured for Spark)")

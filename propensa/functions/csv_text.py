@@ -57,7 +57,7 @@ def null_if_spelled(cell: Column) -> Column:
 
 
 def to_number(cell: Column) -> Column:
-    """The cell as a finite decimal number, else null. Unlike a cast, it refuses ``1d`` or `` 1``."""
+    """The cell as a finite decimal number, else null. A cast would also take ``1d`` or spaces."""
     return F.when(cell.rlike(_DECIMAL), finite(cell.try_cast("double")))
 
 

@@ -23,10 +23,14 @@ def share_or_zero(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def array_sum(counts: Column | str) -> Column:
+    """The sum of an array of counts."""
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+
+
 def shares(counts: Column | str) -> Column:
     """An array of counts divided by its sum; its elements are null if the sum is 0."""
-    total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-    return F.transform(counts, lambda count: F.try_divide(count, total))
+    return F.transform(counts, lambda count: F.try_divide(count, array_sum(counts)))
 
 
 def psi_term(baseline_share: Column, current_share: Column) -> Column:

@@ -79,4 +79,4 @@ def _for_all_models(
             # Finishing a batch lets go of its models before the next ones are sent out.
             results[-1] = materialize(results[-1])
         results.append(evaluate(models).select(*nothing.columns))
-    return reduce(DataFrame.union, results, nothing)
+    return reduce(lambda first, second: first.union(second), results, nothing)

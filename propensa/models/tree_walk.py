@@ -25,16 +25,14 @@ def to_columns(lists: pa.Array, width: int) -> np.ndarray:
 def staged_log_odds(trees: Sequence[CompiledTree], features: np.ndarray) -> Iterator[np.ndarray]:
     """The sum of the reached leaves after each tree. The same array is yielded every time."""
     so_far = np.zeros(features.shape[1])
-    for root, leaf_values in trees:
-        numbers = np.min_scalar_type(len(leaf_values) - 1)
-        so_far += leaf_values.take(_reached_leaves(root, features, numbers))
+    for tree in trees:
+        so_far += _leaf_values(tree, features)
         yield so_far
 
 
 def log_odds(trees: Sequence[CompiledTree], features: np.ndarray) -> np.ndarray:
     """The sum of the reached leaves of all trees."""
-    *_, total = np.zeros(features.shape[1]), *staged_log_odds(trees, features)
-    return total
+    return sum((_leaf_values(tree, features) for tree in trees), np.zeros(features.shape[1]))
 
 
 def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -63,7 +61,7 @@ def count_pairs(tallies: pa.Table) -> dict[str, int]:
     """From the tallies of one range: its rows by label, and twice the pairs that positives win."""
     (high, positives), (low, negatives) = (_merged(tallies, label) for label in (True, False))
     passed = np.concatenate([[0], negatives.cumsum()])
-    beaten = passed[np.searchsorted(low, high, "left")] + passed[np.searchsorted(low, high, "right")]
+    beaten = passed[low.searchsorted(high, "left")] + passed[low.searchsorted(high, "right")]
     n_positive, n_negative = int(positives.sum()), int(passed[-1])
     exact = np.int64 if n_positive * n_negative < 2**62 else object
     half_wins = int(np.dot(positives.astype(exact), beaten.astype(exact)))
@@ -78,6 +76,11 @@ def _merged(tallies: pa.Table, is_positive: bool) -> tuple[np.ndarray, np.ndarra
     return scores[order], counts[order].astype(np.int64)
 
 
+def _leaf_values(tree: CompiledTree, features: np.ndarray) -> np.ndarray:
+    root, values = tree
+    return values.take(_reached_leaves(root, features, np.min_scalar_type(len(values) - 1)))
+
+
 def _reached_leaves(branch: Branch, features: np.ndarray, numbers: np.dtype) -> np.ndarray | int:
     # Every test is applied to all rows. Branch-free passes over bytes beat following pointers.
     if isinstance(branch, int):

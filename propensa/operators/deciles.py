@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from propensa.functions.binning import equal_steps
 from propensa.functions.cleaning import finite, is_finite, is_labelled
-from propensa.functions.metrics import share_or_zero
+from propensa.functions.metrics import array_sum, share_or_zero
 from propensa.operators.quantiles import bucket_edges, with_bucket
 
 
@@ -43,23 +43,19 @@ def recall_by_decile(
     every decile is listed with zeros.
     """
     rows = with_decile(df.where(is_finite(score)), score=score, n_buckets=n_buckets, strict=strict)
-
-    def per_decile(condition: str) -> str:
-        counts = (f"count_if(decil = {d} AND {condition})" for d in range(1, n_buckets + 1))
-        return f"array({', '.join(counts)})"
-
-    def buyers_between(first: str, last: str) -> str:
-        return f"aggregate(slice(buyers, {first}, {last} - {first} + 1), 0L, (a, b) -> a + b)"
-
-    deciles = rows.selectExpr(
-        f"{per_decile('true')} AS sizes", f"{per_decile(f'`{label}` = 1')} AS buyers"
+    decile, is_buyer = F.col("decil"), F.col(label) == 1
+    numbers = range(1, n_buckets + 1)
+    deciles = rows.agg(
+        F.array(*(F.count_if(decile == n) for n in numbers)).alias("sizes"),
+        F.array(*(F.count_if((decile == n) & is_buyer) for n in numbers)).alias("buyers"),
     ).withColumn("decil", F.explode(F.sequence(F.lit(n_buckets), F.lit(1))))
-    all_buyers = F.expr(buyers_between("1", "size(buyers)"))
-    from_bottom = F.expr(buyers_between("decil", "size(buyers)"))
-    from_top = F.expr(buyers_between("1", "decil"))
-    return deciles.where((F.element_at("sizes", F.col("decil")) > 0) | (all_buyers == 0)).select(
-        "decil",
-        F.element_at("buyers", F.col("decil")).alias("n_positive"),
+
+    all_buyers = array_sum("buyers")
+    from_bottom = array_sum(F.slice("buyers", decile, n_buckets))
+    from_top = array_sum(F.slice("buyers", 1, decile))
+    return deciles.where((F.element_at("sizes", decile) > 0) | (all_buyers == 0)).select(
+        decile,
+        F.element_at("buyers", decile).alias("n_positive"),
         share_or_zero(from_bottom, all_buyers).alias("recall_acumulado"),
         share_or_zero(from_top, all_buyers).alias("recall_top_down"),
     )

@@ -70,7 +70,8 @@ def with_cells(records: DataFrame, headers: DataFrame) -> DataFrame:
     )
     # Most lines have one cell per name, and need not go through the slower lambda.
     is_regular = (F.size(values) == F.col("_width")) & (F.size("_names") == F.col("_width"))
-    picked = F.when(is_regular, values).otherwise(F.transform("_places", lambda i: F.get(values, i)))
+    by_place = F.transform("_places", lambda place: F.get(values, place))
+    picked = F.when(is_regular, values).otherwise(by_place)
     return (
         Lookup(layouts, ["file_name"])
         .attach(records, "_width", "_names", "_places")

@@ -17,6 +17,7 @@ from propensa.functions.cleaning import (
 from propensa.operators.ordering import top_rows
 from propensa.operators.quantiles import exact_quantiles
 from propensa.operators.ranking import GROUP, GROUP_QUANTILES, N_GROUPS, TLV, contact_order
+from propensa.session import small_frame
 
 # The usual length of a top list, and the lengths that may be asked for.
 TOP_N = 20
@@ -97,8 +98,9 @@ def group_migration(ranked: DataFrame) -> DataFrame:
     )
     own_months = Window.partitionBy("key_value").orderBy("p_codmes")
     follows_directly = month_index() - F.lag(month_index()).over(own_months) == 1
+    group_before = F.when(follows_directly, F.lag("to_group").over(own_months))
     return (
-        monthly.withColumn("from_group", F.when(follows_directly, F.lag("to_group").over(own_months)))
+        monthly.withColumn("from_group", group_before)
         .where(F.col("from_group").isNotNull())
         .groupBy("p_codmes", "from_group", "to_group")
         .agg(F.count("*").alias("n_customers"))
@@ -119,7 +121,8 @@ def customer_reach(ranked: DataFrame) -> DataFrame:
             F.hll_sketch_agg("key_value", _REACH_SKETCH_BITS).alias("customers"),
         )
     )
-    nobody = ranked.sparkSession.range(1).select(F.lit(1).alias(GROUP), F.lit(0).alias("n_contacts"))
+    # An empty first group gives all ten rows, whichever groups occur.
+    nobody = small_frame(ranked.sparkSession, [(1, 0)], f"{GROUP} int, n_contacts bigint")
     return (
         per_group.unionByName(nobody, allowMissingColumns=True)
         .withColumn("up_to_group", F.explode(F.sequence(GROUP, F.lit(N_GROUPS))))

@@ -64,7 +64,7 @@ def clean(df: DataFrame, rules: Preparation = Preparation()) -> DataFrame:
 
 
 def with_split(df: DataFrame, sampling: Sampling = Sampling()) -> DataFrame:
-    """Add ``split_name``: ``val`` for the validation month, else ``test`` or ``train`` at random."""
+    """Add ``split_name``: ``val`` for the validation month, else at random ``test``/``train``."""
     is_validation = in_month(sampling.validation_month)
     is_test = random_share(df.where(~is_validation), sampling.test_share, sampling.seed)
     name = F.when(is_validation, "val").when(is_test, "test").otherwise("train")

@@ -136,40 +136,43 @@ def _interpolate(cells: DataFrame, points: Sequence[Fraction], by: Sequence[str]
     """Read the quantiles off cells that span the positions ``_start`` to ``_end - 1``."""
     # Positions are counted in whole multiples of 1 / scale, so that none is missed by rounding.
     scale = math.lcm(*(p.denominator for p in points))
-    numerators = ", ".join(f"{int(p * scale)}L" for p in points)
-    wanted = f"""transform(array({numerators}), k -> named_struct(
-        'lower', (n_rows - 1) * k div {scale},
-        'upper', ((n_rows - 1) * k + {scale - 1}) div {scale},
-        'part', (n_rows - 1) * k % {scale}))"""
-
-    def cell_at(position: str) -> str:
-        return f"filter(_cells, c -> {position} >= c._start AND {position} < c._end)"
-
-    def value_at(position: str) -> str:
-        return f"""transform({cell_at(position)}, c -> CASE
-            WHEN {position} = c._start THEN c._min
-            WHEN {position} = c._end - 1 OR c._min = c._max THEN c._max
-            ELSE raise_error('A quantile lies outside its bracket: the input changed between scans')
-            END)[0]"""
-
-    neighbours = f"""transform({wanted}, w -> named_struct(
-        'low', {value_at("w.lower")}, 'high', {value_at("w.upper")}, 'part', w.part,
-        'upper', w.upper, 'first_tied', {cell_at("w.lower")}[0]._start))"""
-    return (
-        cells.where(f"exists({wanted}, w -> w.upper >= _start AND w.lower < _end)")
-        .groupBy(*by, "n_rows")
-        # At most two cells per quantile pass the filter above.
-        .agg(F.collect_list(F.struct("_start", "_end", "_min", "_max")).alias("_cells"))
-        .select(*by, "n_rows", F.expr(neighbours).alias("_neighbours"))
-        .select(
-            *by,
-            "n_rows",
-            F.expr(
-                f"""transform(_neighbours, q ->
-                    if(q.low = q.high, q.low, q.low + (q.high - q.low) * q.part / {scale}))"""
-            ).alias("edges"),
-            F.expr(
-                "transform(_neighbours, q -> if(q.low = q.high, q.first_tied, q.upper))"
-            ).alias("n_below"),
+    numerators = F.lit([int(p * scale) for p in points])
+    lower, upper, start, last = F.col("_lower"), F.col("_upper"), F.col("_start"), F.col("_end") - 1
+
+    def value_at(position: Column) -> Column:
+        # The neighbour of a bracketed value lies in the bracket too, or at the very end of a gap.
+        return F.max(
+            F.when(~position.between(start, last), None)
+            .when(position == start, F.col("_min"))
+            .when((position == last) | (F.col("_min") == F.col("_max")), F.col("_max"))
+            .otherwise(F.raise_error("A quantile lies outside its bracket: the input has changed"))
+        )
+
+    neighbours = (
+        cells.select("*", F.posexplode(numerators).alias("_edge_no", "_numerator"))
+        .withColumns(
+            {
+                "_lower": F.expr(f"(n_rows - 1) * _numerator div {scale}"),
+                "_part": F.expr(f"(n_rows - 1) * _numerator % {scale}"),
+            }
+        )
+        .withColumn("_upper", lower + (F.col("_part") > 0).cast("int"))
+        .where((upper >= start) & (lower <= last))
+        .groupBy(*by, "n_rows", "_edge_no", "_part", "_upper")
+        .agg(
+            value_at(lower).alias("_low"),
+            value_at(upper).alias("_high"),
+            F.min(start).alias("_start"),
         )
     )
+    low, high = F.col("_low"), F.col("_high")
+    quantile = F.struct(
+        "_edge_no",
+        F.when(low == high, low).otherwise(low + (high - low) * F.col("_part") / scale).alias("at"),
+        F.when(low == high, start).otherwise(upper).alias("n_below"),
+    )
+    return (
+        neighbours.groupBy(*by, "n_rows")
+        .agg(F.sort_array(F.collect_list(quantile)).alias("_quantiles"))
+        .select(*by, "n_rows", F.col("_quantiles.at").alias("edges"), "_quantiles.n_below")
+    )

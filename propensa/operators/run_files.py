@@ -16,7 +16,7 @@ METADATA_SUFFIX = "_metadata.json"
 
 
 def monitoring_reports(files: DataFrame) -> DataFrame:
-    """One row per monitoring report, with its figures as stored; damaged ones are not ``readable``."""
+    """Each monitoring report with its figures as stored; damaged ones are not ``readable``."""
     report = F.col("document")
     return _documents(files, F.col("file_name") == MONITORING_FILE).select(
         "run_id",
@@ -51,7 +51,7 @@ def model_catalog(files: DataFrame) -> DataFrame:
 
 
 def recall_tables(files: DataFrame) -> DataFrame:
-    """The sound lines of all recall-by-decile files: a decile from 1 to 10 and a number or nothing."""
+    """The sound lines of all recall files: a decile from 1 to 10, then a number or nothing."""
     body, cells = F.col("body"), F.col("cells")
     decile, recall = F.get(cells, 0), F.get(cells, 1)
     return (

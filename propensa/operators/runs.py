@@ -205,7 +205,7 @@ def best_run_per_month(
 
 
 def setting_changes(runs: DataFrame, entries: DataFrame) -> DataFrame:
-    """The settings that differ between each finished run and the one before it in its experiment."""
+    """The settings in which each finished run differs from its experiment's previous one."""
     # Neighbours are found by number, since one experiment is too large for a lag() window.
     finished = with_values(_finished(runs), entries, {"auc": AUC_VAL})
     numbered = with_rank(finished, _IN_TIME_ORDER, "run_no", ["experiment"])

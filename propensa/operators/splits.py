@@ -8,12 +8,11 @@ shuffled, and a row's side does not depend on row order or partitioning.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
-from itertools import accumulate
 from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
@@ -87,15 +86,6 @@ def with_folds(
     return labelled.withColumn("fold_no", passed)
 
 
-@dataclass(frozen=True)
-class _Cut:
-    """A search for the hash with ``rows`` rows at or below it, among hashes with this prefix."""
-
-    stratum: int
-    rows: int
-    prefix: int | None = None
-
-
 def _share_of(share: float, n_rows: int) -> int:
     return math.ceil(Fraction(str(share)) * n_rows)
 
@@ -105,49 +95,68 @@ def _shuffled(row_id: str, seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col(row_id).cast("bigint"))
 
 
+@dataclass(frozen=True)
+class _Cut:
+    """A cut after the first ``wanted`` of the ``size`` hashes starting with ``prefix``."""
+
+    stratum: int
+    prefix: int
+    wanted: int
+    size: int
+
+
 def _cuts_passed(df: DataFrame, stratum: Column, place: Column, quotas: Quotas) -> Column:
-    """How many of its stratum's cuts a row lies above."""
+    """How many of its stratum's cuts a row lies above.
+
+    Each scan counts the rows per hash prefix and finds the bucket that holds a cut. The next one
+    looks only inside that bucket, until the cut falls at the end of a bucket.
+    """
     rows = df.select(stratum.cast("int").alias("stratum"), place.alias("place"))
     shift = 64 - BITS_PER_SCAN
     histograms = _histograms(rows, shift)
-    wanted = quotas({key: sum(n for _, n in buckets) for key, buckets in histograms.items()})
-    cuts = [_Cut(key, n) for key, counts in wanted.items() for n in counts]
-
-    passed = [stratum == cut.stratum for cut in cuts if cut.rows == 0]
-    cuts = [cut for cut in cuts if cut.rows > 0]
-    step = BITS_PER_SCAN
-    while cuts:
-        unsettled = []
-        for cut in cuts:
-            buckets = [b for b in histograms[cut.stratum] if cut.prefix in (None, b[0] >> step)]
-            totals = list(accumulate(n for _, n in buckets))
-            index = bisect_left(totals, cut.rows)
-            prefix, size = buckets[index]
-            if totals[index] == cut.rows:
-                passed.append((stratum == cut.stratum) & (F.shiftright(place, shift) > prefix))
-            else:
-                unsettled.append(_Cut(cut.stratum, cut.rows - totals[index] + size, prefix))
-        cuts = unsettled
-        if cuts:
-            if shift == 0:
-                raise ValueError("Rows cannot be split exactly because their ids repeat")
-            near = [(F.col("stratum") == c.stratum) & (_prefix(shift) == c.prefix) for c in cuts]
-            # A bucket with few rows cannot give a long histogram, so it is settled at once.
-            largest = max(dict(histograms[c.stratum])[c.prefix] for c in cuts)
-            step = shift if largest <= 2**BITS_PER_SCAN else min(shift, BITS_PER_SCAN)
-            shift -= step
-            histograms = _histograms(rows.where(reduce(or_, near)), shift)
-    return reduce(add, (condition.cast("int") for condition in passed), F.lit(0))
-
-
-def _prefix(shift: int) -> Column:
-    return F.shiftright("place", shift)
-
-
-def _histograms(rows: DataFrame, shift: int) -> dict[int, list[tuple[int, int]]]:
+    sizes = {key: sum(buckets.values()) for key, buckets in histograms.items()}
+    wanted = [(key, n) for key, counts in quotas(sizes).items() for n in counts]
+    passed = [stratum == key for key, n in wanted if n == 0]
+    cuts = [_locate(key, n, histograms[key]) for key, n in wanted if n > 0]
+
+    while True:
+        prefix = F.shiftright(place, shift)
+        passed += [(stratum == c.stratum) & (prefix > c.prefix) for c in cuts if c.wanted == c.size]
+        cuts = [cut for cut in cuts if cut.wanted < cut.size]
+        if not cuts:
+            return reduce(add, (condition.cast("int") for condition in passed), F.lit(0))
+        cuts, shift = _narrow(rows, cuts, shift)
+
+
+def _narrow(rows: DataFrame, cuts: list[_Cut], shift: int) -> tuple[list[_Cut], int]:
+    """The same cuts in smaller buckets, and the number of hash bits that these still ignore."""
+    if shift == 0:
+        raise ValueError("Rows cannot be split exactly because their ids repeat")
+    # A bucket with few rows cannot give a long histogram, so all its bits are resolved at once.
+    are_small = all(cut.size <= 2**BITS_PER_SCAN for cut in cuts)
+    step = shift if are_small else min(shift, BITS_PER_SCAN)
+    prefix = F.shiftright("place", shift)
+    near = reduce(or_, ((F.col("stratum") == c.stratum) & (prefix == c.prefix) for c in cuts))
+    histograms = _histograms(rows.where(near), shift - step)
+
+    def inside(cut: _Cut) -> dict[int, int]:
+        return {p: n for p, n in histograms[cut.stratum].items() if p >> step == cut.prefix}
+
+    return [_locate(cut.stratum, cut.wanted, inside(cut)) for cut in cuts], shift - step
+
+
+def _locate(stratum: int, wanted: int, buckets: Mapping[int, int]) -> _Cut:
+    for prefix, size in sorted(buckets.items()):
+        if wanted <= size:
+            return _Cut(stratum, prefix, wanted, size)
+        wanted -= size
+    raise ValueError("Rows cannot be split exactly because the input changed between two scans")
+
+
+def _histograms(rows: DataFrame, shift: int) -> dict[int, dict[int, int]]:
     """Rows per hash prefix for each stratum: at most ``2**BITS_PER_SCAN`` buckets per cut."""
-    counts = rows.groupBy("stratum", _prefix(shift).alias("prefix")).count().collect()
-    histograms: dict[int, list[tuple[int, int]]] = {}
-    for stratum, prefix, n_rows in sorted(counts):
-        histograms.setdefault(stratum, []).append((prefix, n_rows))
+    histograms: dict[int, dict[int, int]] = defaultdict(dict)
+    counts = rows.groupBy("stratum", F.shiftright("place", shift)).count()
+    for stratum, prefix, n_rows in counts.collect():
+        histograms[stratum][prefix] = n_rows
     return histograms

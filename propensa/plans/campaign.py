@@ -80,7 +80,7 @@ def run_with_saved_model(
     Returns the replica with each row's ``row_id``.
     """
     rules = settings.preparation
-    run_id = fingerprint(settings, run_time, model.name, month)
+    run_id = fingerprint(settings, run_time, model.trees, month)
     campaign = _Campaign(spark, settings, run_time, run_id)
 
     def score_month() -> DataFrame:

@@ -28,6 +28,7 @@ REPLICA_COLUMNS = """
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
@@ -38,7 +39,7 @@ _DIALECT = {
 MAX_ROWS_PER_FILE = 2_000_000
 
 # Stands in for an unquoted empty cell while reading, so that "" can stay empty text.
-_NO_CELL = "﷐"
+_NO_CELL = "\ufdd0"
 
 
 class IncompleteOutputError(RuntimeError):
@@ -79,7 +80,7 @@ def write_replica(
 
 
 def read_replica(spark: SparkSession, destination: str, model_label: str, month: int) -> DataFrame:
-    """One replica, with null for empty cells. Raises ``IncompleteOutputError`` for a partial one."""
+    """One replica, with null for empty cells. A partial one is an ``IncompleteOutputError``."""
     return _read_replicas(spark, [replica_path(destination, model_label, month)])
 
 

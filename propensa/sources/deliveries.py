@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from propensa.operators import extracts
 from propensa.operators.extracts import BUSINESS_COLUMNS
@@ -45,15 +44,12 @@ class DeliveryTable:
             pending, headers = self._continue_files(names, pending, headers)
 
         parsed = extracts.with_business_columns(extracts.with_cells(pending, headers))
-        records_path = f"{self.folder}/records/load_no={load_no}"
-        (
-            parsed.withColumn("line_text", F.when(F.col("rejected"), F.col("line_text")))
-            .select(*StructType.fromDDL(_RECORDS).names)
-            .write.parquet(records_path, mode="overwrite", partitionBy=["rejected", "p_codmes"])
-        )
+        records = parsed.withColumn("line_text", F.when(F.col("rejected"), F.col("line_text")))
+        writer = records.write.mode("overwrite").partitionBy("rejected", "p_codmes")
+        writer.parquet(f"{self.folder}/records/load_no={load_no}")
+
         counts = (
-            self.spark.read.schema(_RECORDS)
-            .parquet(records_path)
+            self._records_of([load_no])
             .groupBy("file_name")
             .agg(
                 F.count_if(~F.col("rejected")).alias("n_accepted"),
@@ -103,7 +99,8 @@ class DeliveryTable:
         accepted = self.accepted()
         names = extracts.column_names(self._read("account", _ACCOUNT))
         found = dict(extracts.cell_types(accepted).select("column_name", "inferred_type").collect())
-        others = {n: found.get(n, "double") for n in names if n not in ("row_id", *BUSINESS_COLUMNS)}
+        taken = ("row_id", *BUSINESS_COLUMNS)
+        others = {name: found.get(name, "double") for name in names if name not in taken}
         typed = accepted.select(
             F.struct(*_LINE).alias("_line"), *BUSINESS_COLUMNS, *extracts.typed_cells(others)
         )
@@ -112,12 +109,12 @@ class DeliveryTable:
     def _continue_files(
         self, names: DataFrame, pending: DataFrame, headers: DataFrame
     ) -> tuple[DataFrame, DataFrame]:
-        """The lines to parse and the headers to use, given what earlier loads had of these files."""
+        """The lines to parse and the headers to use, given what is stored of the same files."""
         known = self._read("account", _ACCOUNT).join(names, "file_name", "left_semi")
         earlier_loads = [load_no for (load_no,) in known.select("load_no").distinct().collect()]
         if not earlier_loads:
             return pending, headers
-        stored = self._read("records", _RECORDS).where(F.col("load_no").isin(earlier_loads))
+        stored = self._records_of(earlier_loads)
         old_headers = known.select("file_name", "header").dropna().dropDuplicates(["file_name"])
         new_headers = headers.join(old_headers, "file_name", "left_anti")
         retried = (
@@ -128,6 +125,11 @@ class DeliveryTable:
         unseen = pending.join(stored.select(*_LINE), _LINE, "left_anti")
         return unseen.unionByName(retried), old_headers.unionByName(new_headers)
 
+    def _records_of(self, loads: list[int]) -> DataFrame:
+        root = f"{self.folder}/records"
+        reader = self.spark.read.schema(f"{_RECORDS}, load_no int").option("basePath", root)
+        return reader.parquet(*(f"{root}/load_no={load_no}" for load_no in loads))
+
     def _loads(self) -> int:
         return files.count_entries(self.spark, f"{self.folder}/loads")
 

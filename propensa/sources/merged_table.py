@@ -6,12 +6,14 @@ from collections.abc import Callable
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from propensa.sources import files
 from propensa.sources.tables import read_or_empty
 
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class MergedTable:
     """An ordinary Parquet table at ``<folder>/table`` into which named loads are merged.
@@ -37,6 +39,8 @@ class MergedTable:
         self, load_id: str | int, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace each touched partition by ``reduce`` of its stored and its new rows."""
+        if not isinstance(rows.schema[self.partition_by].dataType, IntegralType):
+            raise TypeError(f"The partition column {self.partition_by} must hold integers")
         self._publish_staged()
         if files.exists(self.spark, self._receipt(load_id)):
             return
@@ -59,16 +63,15 @@ class MergedTable:
         return nothing_applied and files.exists(self.spark, self._begun)
 
     def _with_stored(self, rows: DataFrame) -> DataFrame:
-        """The new rows together with the stored ones of the same partitions."""
-        names = files.list_names(self.spark, self.path)
-        if not any(name.startswith(f"{self.partition_by}=") for name in names):
+        """The new rows with the stored ones of the same partitions. Others are not even listed."""
+        values = rows.select(self.partition_by).distinct().collect()
+        touched = {f"{self.partition_by}={_NULL_FOLDER if v is None else v}" for (v,) in values}
+        names = [name for name in files.list_names(self.spark, self.path) if name in touched]
+        if not names:
             return rows
-        partition = F.col(self.partition_by)
-        # One value per partition folder, as constants, so that the others are never opened.
-        touched = [value for (value,) in rows.select(partition).distinct().collect()]
-        is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
-        stored = self.spark.read.parquet(self.path, mergeSchema=True)
-        return rows.unionByName(stored.where(is_touched), allowMissingColumns=True)
+        folders = [f"{self.path}/{name}" for name in names]
+        stored = self.spark.read.options(basePath=self.path, mergeSchema=True).parquet(*folders)
+        return rows.unionByName(stored, allowMissingColumns=True)
 
     def _publish_staged(self) -> None:
         note = files.read_json(self.spark, f"{self._staging}/_load.json")

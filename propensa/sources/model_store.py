@@ -40,7 +40,7 @@ class ModelStore:
         fixed: Mapping[str, float],
         run_id: str | None = None,
     ) -> str:
-        """Save a model and return its folder. A retry with the same ``run_id`` uses the same one."""
+        """Save a model and return its folder. A retry with the same ``run_id`` reuses it."""
         name = f"{saved_at:%Y-%m-%d_%H-%M-%S}_{(run_id or uuid.uuid4().hex)[:8]}"
         folder = f"{self.folder}/{name}"
         # A model is small by construction, and one file loads fastest.

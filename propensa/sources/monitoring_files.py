@@ -48,7 +48,7 @@ def write_monitoring(spark: SparkSession, report: MonitoringReport, folder: str)
 
 
 def read_monitoring(spark: SparkSession, folder: str) -> DataFrame:
-    """``psi_score``, ``psi_flag``, ``auc`` and ``recall``; no row if the report is absent or damaged."""
+    """The report's four figures as one flat row; no row if it is absent or damaged."""
     path = f"{folder}/{MONITORING_FILE}"
     if files.exists(spark, path):
         report = spark.read.json(path, _MONITORING_SCHEMA, multiLine=True, mode="DROPMALFORMED")

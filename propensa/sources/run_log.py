@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -37,7 +36,8 @@ class RunLog:
     """The tables ``tracking_runs``, ``tracking_entries`` and ``run_files`` in one folder.
 
     A run's own row is written last and makes it part of the log, so recording can be interrupted
-    and repeated freely. A log that is not ``enabled`` writes nothing and reads as empty.
+    and repeated freely. There must be one writer at a time. A log that is not ``enabled`` writes
+    nothing and reads as empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str, enabled: bool = True):
@@ -81,21 +81,14 @@ class RunLog:
 
     def values(self) -> DataFrame:
         """The whole log as one table, with one row per run, kind and entry name."""
-        return (
-            current_entries(self.entries())
-            .join(self.runs(), "run_id")
-            .select(
-                "run_id", "kind", "entry_name", "experiment", "start_time", "text_value", "num_value"
-            )
+        logged = current_entries(self.entries()).join(self.runs(), "run_id")
+        return logged.select(
+            "run_id", "kind", "entry_name", "experiment", "start_time", "text_value", "num_value"
         )
 
     def _entries_of(self, run: Run) -> DataFrame:
-        texts: Mapping[str, Mapping] = {
-            "param": run.params,
-            "tag": run.tags,
-            "artifact": run.artifacts,
-        }
-        values = [(k, name, str(v), None) for k, named in texts.items() for name, v in named.items()]
+        texts = {"param": run.params, "tag": run.tags, "artifact": run.artifacts}
+        values = [(kind, name, str(v), None) for kind in texts for name, v in texts[kind].items()]
         values += [("metric", name, None, value) for name, value in run.metrics.items()]
         logged_at = run.end_time or run.start_time
         rows = self._frame(_ENTRIES, [(None, run.run_id, *value, logged_at) for value in values])

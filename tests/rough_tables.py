@@ -95,11 +95,13 @@ def write_rough(source: str, target: Path) -> str:
 
     for name, columns in _ODD_VALUES.items():
         for row in rows[name]:
-            row.update({c: chance.choice(odd) for c, odd in columns.items() if chance.random() < 0.1})
+            for column, odd_values in columns.items():
+                if chance.random() < 0.1:
+                    row[column] = chance.choice(odd_values)
     for row in rows["scored_rows"][::3]:
         row.update(p_codmes=201912, prob=0.25, prob_value=0.5, monto=100.0, grp_campecs06m="G3")
     rows["candidate_scores"] += [
-        {"contest": contest, "ml_name": name, "row_id": i, "is_test": i > 1, "target": i % 2, "prob": p}
+        dict(contest=contest, ml_name=name, row_id=i, is_test=i > 1, target=i % 2, prob=p)
         for contest, name, scores in [
             ("tied", "catb", [0.1, 0.9, 0.1, 0.9]),
             ("tied", "lgbm", [0.2, 0.8, 0.2, 0.8]),
@@ -114,7 +116,7 @@ def write_rough(source: str, target: Path) -> str:
         for name, lines in _CSV_FILES.items()
         for number, line in enumerate(lines, start=1)
     ]
-    rows["extract_lines"].append({"file_name": "history/headless.csv", "line_no": 9, "line_text": "1"})
+    rows["extract_lines"].append({"file_name": "history/tail.csv", "line_no": 9, "line_text": "1"})
     rows["run_files"] += [
         {"run_id": f"odd-{i}", "file_name": name, "body": body}
         for name, bodies in [

@@ -58,7 +58,7 @@ def test_a_run_ranks_the_validation_month_well(spark, medium_dir, tmp_path):
     assert_same_table(replica, run_sql(medium_dir, expected))
 
 
-def test_a_stopped_run_resumes_and_leaves_one_set_of_outputs(spark, settings, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_to_one_set_of_outputs(spark, settings, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(campaign, "write_replica", stop)
         run_campaign(spark, settings, RUN_TIME)
@@ -167,6 +167,25 @@ def test_the_command_line_goes_from_csv_to_replica_and_report(spark, small_dir,
     assert spark.read.parquet(f"{tmp_path}/out/reports/top_customers").count() == 10
 
 
+def test_the_commands_around_a_run(spark, small_dir, tmp_path):
+    feed, delivered = (table_path(small_dir, name) for name in ("scored_rows", "customer_months"))
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/a.csv").write_text("p_codmes,key_value,edad\n201912,007,30\n")
+    (tmp_path / "c.toml").write_text(f'input_path = "{delivered}"\noutput_root = "{tmp_path}"\n')
+    out = str(tmp_path)
+    results = {
+        "wide": ["ingest", f"{out}/inbox", f"{out}/deliveries", "--customers", f"{out}/wide"],
+        "checked/quarantine": ["validate", delivered, f"{out}/checked"],
+        "merged/table": ["merge", delivered, f"{out}/merged"],
+        "history/ranks": ["backfill", feed, f"{out}/history"],
+        "replica/s3": ["republish", f"{out}/c.toml", feed, "--month", "201911"],
+        "top/table": ["follow", "top-customers", feed, f"{out}/top"],
+    }
+    for folder, arguments in results.items():
+        assert cli.main(arguments) == 0
+        assert file_stamps(tmp_path / folder)
+
+
 def test_the_example_settings_are_the_defaults():
     example = read_settings(Path(__file__).parents[1] / "campaign.example.toml")
     assert example == Settings(example.input_path, example.output_root)

@@ -29,7 +29,8 @@ def test_null_words_do_not_turn_a_number_column_into_text(spark, tmp_path):
         "009,NA,-nan,FALSE,,\n"
     )
     table = read_csv(spark, str(path))
-    assert [t for _, t in table.dtypes] == ["string", "bigint", "double", "boolean", "string", "double"]
+    types = [data_type for _, data_type in table.dtypes]
+    assert types == ["string", "bigint", "double", "boolean", "string", "double"]
     assert rows_of(table) == [
         ("007", 1, 1.0, True, 'a, "b"', None),
         ("008", None, 25.0, None, "1", None),
@@ -67,7 +68,10 @@ def test_a_folder_is_loaded_once_by_month_with_a_quarantine(spark, tmp_path):
     (inbox / "b.csv").write_text("flag,key_value,p_codmes\ntrue,009,201912\n,,,\n")
     table = ingest_folder(spark, str(inbox), str(folder))
 
-    assert rows_of(table.account()) == [("a.csv", 1, 2, 201911, 201911), ("b.csv", 1, 1, 201912, 201912)]
+    assert rows_of(table.account()) == [
+        ("a.csv", 1, 2, 201911, 201911),
+        ("b.csv", 1, 1, 201912, 201912),
+    ]
     assert rows_of(table.quarantine()) == [
         ("a.csv", 3, "unusable p_codmes", "x,008,31"),
         ("a.csv", 4, "broken quoting", '1,"open'),
@@ -114,9 +118,9 @@ def test_loads_merge_in_any_order_and_survive_a_stop(spark, rough_dir, tmp_path,
     loads = {f"load/{part}": delivered.where(F.col("row_id") % 3 == part) for part in range(3)}
     merge_load(loads["load/2"], "load/2", folder)
 
-    write_text = files.write_text
+    write = files.write_text
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "write_text", lambda *a: fail() if "applied" in a[1] else write_text(*a))
+        patch.setattr(files, "write_text", lambda *a: fail() if "applied" in a[1] else write(*a))
         merge_load(loads["load/0"], "load/0", folder)
 
     for name in ("load/1", "load/0", "load/2"):

@@ -56,7 +56,8 @@ def leaves(tree):
 
 
 def test_only_values_strictly_below_a_threshold_go_left(spark):
-    df = small_frame(spark, enumerate([0.9999, 0.99996, 1.0, None, math.nan, math.inf]), "i int, x double")
+    values = [0.9999, 0.99996, 1.0, None, math.nan, math.inf]
+    df = small_frame(spark, enumerate(values), "i int, x double")
     low, high = (pytest.approx(1 / (1 + math.exp(-m))) for m in (-0.5, 2.5))
     found = [prob for _, prob in rows_of(score(df, MODEL), "i", "prob")]
     assert found == [low, high, high, low, low, high]
@@ -142,7 +143,7 @@ def test_an_equal_auc_is_no_improvement(spark):
 
 
 def test_early_stopping_keeps_the_best_trees_and_outgrows_a_short_budget(table, monkeypatch):
-    monkeypatch.setattr(boosting, "_likely_enough", lambda *_: 2)
+    monkeypatch.setattr(boosting, "_first_budget", lambda *_: 2)
     recipe, holdout = Recipe("catb", {"max_depth": 1, "learning_rate": 0.3}), F.col("fold_no") == 0
     fits = [Fit(recipe, ~holdout, holdout), Fit(recipe, F.col("target") == 0, holdout)]
     fitted, one_label_only = table.fit_until_stalled(fits, max_rounds=8, patience=2)
@@ -150,15 +151,19 @@ def test_early_stopping_keeps_the_best_trees_and_outgrows_a_short_budget(table,
     assert one_label_only is None
     assert len(fitted.curve) == min(8, fitted.best_iteration + 2) > 2
     assert fitted.best_iteration == np.argmax(fitted.curve) + 1
-    scored = table.rows.where(holdout).withColumn("prob", probabilities(table.rows, [fitted.model])[0])
+    held_out = table.rows.where(holdout)
+    scored = held_out.withColumn("prob", probabilities(held_out, [fitted.model])[0])
     assert accuracy(scored).first().auc == pytest.approx(fitted.holdout_auc, abs=1e-12)
 
 
 def test_a_search_resumes_without_repeating_trials(table, tmp_path, monkeypatch):
     tried, cross_validate = [], table.cross_validate
-    monkeypatch.setattr(
-        table, "cross_validate", lambda recipes, *a: tried.extend(recipes) or cross_validate(recipes, *a)
-    )
+
+    def recording(recipes, *arguments):
+        tried.extend(recipes)
+        return cross_validate(recipes, *arguments)
+
+    monkeypatch.setattr(table, "cross_validate", recording)
     path = str(tmp_path / "trials")
     budget = Training(("lgbm",), trials=2, random_trials=2, trials_per_wave=2, max_rounds=1)
     first = tune(table, 2, budget, path)
@@ -195,7 +200,8 @@ def test_saved_models_come_back_whole_and_earlier_ones_stay(spark, tmp_path):
     assert store.newest() is None and store.trees().isEmpty()
     model = replace(MODEL, features=("unused", "x"))
     twins = [store.save(model.first(1), noon, {}, {}, {}) for _ in range(2)]
-    latest = store.save(model, noon.replace(hour=13), {"auc_test": 0.8}, {"max_depth": 1}, {"seed": 4})
+    details = ({"auc_test": 0.8}, {"max_depth": 1}, {"seed": 4})
+    latest = store.save(model, noon.replace(hour=13), *details)
     interrupted = store.save(model, noon.replace(hour=14), {}, {}, {})
     Path(interrupted, "xgb_metadata.json").unlink()
 

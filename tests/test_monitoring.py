@@ -39,7 +39,8 @@ def test_psi_counts_a_value_on_an_edge_in_the_higher_bin(spark, validation, psi,
 
 def test_a_psi_exactly_on_a_level_gets_the_graver_flag(spark):
     df = small_frame(spark, [(0.0999,), (0.10,), (0.25,)], "psi double")
-    assert [flag for _, flag in rows_of(df.select("psi", psi_flag("psi")))] == ["OK", "WARN", "ALERT"]
+    flags = [flag for _, flag in rows_of(df.select("psi", psi_flag("psi")))]
+    assert flags == ["OK", "WARN", "ALERT"]
 
 
 def test_a_tie_counts_half(spark):

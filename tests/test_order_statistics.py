@@ -113,10 +113,12 @@ def test_coinciding_edges_stop_only_a_strict_job(spark):
 
 
 @pytest.mark.usefixtures("beyond_all_limits")
-def test_a_large_lookup_is_not_broadcast_and_loses_no_rows(spark):
+def test_a_large_lookup_is_not_broadcast_and_loses_no_rows(spark, capsys):
     rows = small_frame(spark, skewed_rows(), "id int, g string, x double")
     table = small_frame(spark, [("big", 1), (None, 2), ("unused", 3)], "g string, code int")
     joined = Lookup(table, ["g"]).attach(rows, "code")
+    joined.explain(extended=True)
+    assert "strategy=broadcast" not in capsys.readouterr().out
     codes = {"big": 1, None: 2}
     assert rows_of(joined, "id", "code") == [(i, codes.get(g)) for i, g, _ in skewed_rows()]
 

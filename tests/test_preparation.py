@@ -92,7 +92,8 @@ def test_faulty_rows_are_quarantined_whole_and_counted(spark, rough_dir, tmp_pat
 def test_later_and_unknown_months_are_modelling_rows(spark):
     df = small_frame(spark, [(201911,), (201912,), (202001,), (None,)], "p_codmes int")
     modelling, validation = splits.split_temporal(df, 201912)
-    assert (rows_of(modelling), rows_of(validation)) == ([(None,), (201911,), (202001,)], [(201912,)])
+    assert rows_of(modelling) == [(None,), (201911,), (202001,)]
+    assert rows_of(validation) == [(201912,)]
     assert [splits.previous_month(m) for m in (202001, 201912)] == [201912, 201911]
 
 
@@ -109,7 +110,12 @@ def test_a_random_share_has_its_exact_size(spark, n, drawn):
 
 @pytest.mark.parametrize(
     ("sizes", "held_out"),
-    [((10, 10), {0: 2, 1: 1}), ((17, 3), {0: 3}), ((0, 7), {1: 2}), ((8600, 1401), {0: 1291, 1: 210})],
+    [
+        ((10, 10), {0: 2, 1: 1}),
+        ((17, 3), {0: 3}),
+        ((0, 7), {1: 2}),
+        ((8600, 1401), {0: 1291, 1: 210}),
+    ],
 )
 def test_the_holdout_keeps_the_label_mix(spark, sizes, held_out):
     split = splits.with_holdout(labelled(spark, *sizes), 0.15, seed=42)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -90,6 +91,21 @@ def test_replica_files_are_headed_delimited_and_in_order(spark, tmp_path, all_mo
         assert cells[0][4:7] == ["LABEL", "2020-01-15 06:00:00", "1"]
 
 
+def test_any_text_survives_both_outputs(spark, tmp_path):
+    awkward = '|,"\\\r\n\t\0 #0ñ\ufeff'
+    texts = ["".join(letters) for n in range(4) for letters in product(awkward, repeat=n)]
+    keys = small_frame(spark, enumerate([None, *texts], 1), "score_id bigint, key_value string")
+    rows = rising_scores(spark, len(texts) + 1).drop("key_value").join(keys, "score_id")
+    ranked, folder = rank_customers(rows), str(tmp_path)
+    delimited.write_scored(ranked, f"{folder}/scored", "score_id")
+    scored = delimited.read_scored(spark, f"{folder}/scored", "score_id")
+    assert rows_of(scored, "score_id", "key_value") == rows_of(keys)
+
+    delimited.write_replica(to_replica(ranked, "L", RUN_TIME, "score_id"), [folder], "L", 201912)
+    exported = rows_of(delimited.read_replica(spark, folder, "L", 201912), "score", "coddoc")
+    assert [key for _, key in exported] == [text or None for text in (None, *texts)]
+
+
 def test_a_variable_without_a_source_column_is_written_empty(spark, tmp_path):
     ranked = rank_customers(rising_scores(spark, 1)).drop("grp_campecs06m", "monto")
     replica = to_replica(ranked, "LABEL", RUN_TIME, "score_id")

@@ -85,5 +85,5 @@ def month_index(month: Column | str = "p_codmes") -> Column:
 
 def identifies_customer(key: Column | str = "key_value") -> Column:
     """True for a document number that belongs to one person; never null."""
-    value = as_column(key)
+    value = as_column(key).cast("string")
     return value.isNotNull() & ~value.isin(*Preparation.missing_tokens, PLACEHOLDER_KEY)

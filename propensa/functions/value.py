@@ -23,7 +23,8 @@ def freshness_weight(
     other: float = OTHER_FRESHNESS,
 ) -> Column:
     """The weight of a campaign group. Names must match exactly, case and spaces included."""
-    matches = [F.when(as_column(group) == name, weight) for name, weight in weights.items()]
+    text = as_column(group).cast("string")
+    matches = [F.when(text == name, weight) for name, weight in weights.items()]
     return F.coalesce(*matches, F.lit(other))
 
 

@@ -41,7 +41,7 @@ def with_features(
     if unknown:
         raise BrokenModelError(f"The input lacks features of the model: {', '.join(unknown)}")
     values = F.array(*(feature_value(name, rules) for name in names)).cast("array<double>")
-    return df.select("*", values.alias("features", metadata={"names": names}))
+    return df.withColumn("features", values).withMetadata("features", {"names": names})
 
 
 def probabilities(rows: DataFrame, models: Sequence[TreeModel]) -> Column:

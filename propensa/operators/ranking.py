@@ -99,12 +99,12 @@ def contact_list(valued: DataFrame, tie_break: str) -> DataFrame:
 
 
 def to_replica(
-    ranked: DataFrame, model_label: str, run_time: datetime, tie_break: str, by: Sequence[str] = ()
+    ranked: DataFrame, model_label: str, run_time: datetime, tie_break: str
 ) -> DataFrame:
-    """Ranked rows in the twelve-column layout that the sales channels load, after ``tie_break``.
+    """One ranked month, laid out in contact order, in the form that the sales channels load.
 
-    A variable whose source column is absent stays empty. Without ``by``, the rows are laid out in
-    contact order.
+    The replica's twelve columns follow the unique column ``tie_break``. A variable whose source
+    column is absent stays empty.
     """
     optional = {"grp_campecs06m": "string", "prob_value": "double", "monto": "double"}
     variables = [
@@ -112,7 +112,7 @@ def to_replica(
         for name, data_type in optional.items()
     ]
     needed = ranked.select(tie_break, "p_codmes", "key_value", "prob", TLV, GROUP, *variables)
-    return with_contact_order(needed, tie_break, by).select(
+    return with_contact_order(needed, tie_break).select(
         tie_break,
         F.col("p_codmes").cast("int").cast("string").alias("codmes"),
         F.lit(DOCUMENT_TYPE).alias("tipdoc"),

@@ -84,7 +84,7 @@ def run_with_saved_model(
     campaign = _Campaign(spark, settings, run_time, run_id)
 
     def score_month() -> DataFrame:
-        customers = read_customers(spark, settings.input_path)
+        customers = read_customers(spark, settings.input_path, settings.multi_line_csv)
         require_columns(customers, rules.business_columns)
         rows = with_features(customers.where(F.col("p_codmes") == month), [model], rules)
         needed = rows.select("row_id", *rules.business_columns, "features")
@@ -113,7 +113,7 @@ class _Campaign:
         settings, folder = self.settings, f"{self.stages.folder}/prepared"
 
         def work() -> None:
-            customers = read_customers(self.spark, settings.input_path)
+            customers = read_customers(self.spark, settings.input_path, settings.multi_line_csv)
             store_prepared(prepare(customers, settings.preparation, settings.sampling), folder)
 
         self.stages.once("prepared", work)

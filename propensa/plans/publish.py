@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from propensa.operators.ranking import GROUP, TLV, rank_customers, to_replica, with_contact_order
 from propensa.session import run_concurrently
+from propensa.settings import Preparation
 from propensa.sources import files
 from propensa.sources.delimited import write_replica
 from propensa.sources.tables import read_or_empty
@@ -39,19 +40,20 @@ def publish_all_months(
     run_time: datetime,
     tie_break: str = "score_id",
 ) -> None:
-    """Publish one replica per month. All months are ranked together, in the same few scans."""
+    """Publish one replica per month. The feed is scanned no more often than for a single month."""
     spark = scored.sparkSession
     dated = scored.where(F.col("p_codmes").isNotNull())
-    ranked = rank_customers(dated, ["p_codmes"])
-    replicas = to_replica(ranked, model_label, run_time, tie_break, ["p_codmes"])
+    needed = dated.select(tie_break, *Preparation.business_columns, "prob")
+    ranked = rank_customers(needed, ["p_codmes"])
     with files.scratch_folder(spark, "replicas") as scratch:
-        # Stored by month, so that writing one replica reads only its own rows.
-        replicas.write.parquet(f"{scratch}/rows", partitionBy="codmes")
-        stored = spark.read.schema(replicas.schema).parquet(f"{scratch}/rows")
+        # Stored by month, so that ordering and writing one replica reads only its own rows.
+        ranked.write.parquet(f"{scratch}/ranked", partitionBy="p_codmes")
+        stored = spark.read.schema(ranked.schema).parquet(f"{scratch}/ranked")
 
         def write(month: int) -> None:
-            rows = stored.where(F.col("codmes") == str(month)).orderBy("orden")
-            write_replica(rows, destinations, model_label, month)
+            rows = stored.where(F.col("p_codmes") == month)
+            replica = to_replica(rows, model_label, run_time, tie_break)
+            write_replica(replica, destinations, model_label, month)
 
         run_concurrently(spark, write, _months(dated), limit=8)
 

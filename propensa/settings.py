@@ -121,10 +121,14 @@ class Paths:
 
 @dataclass(frozen=True)
 class Settings:
-    """All settings of one campaign. Paths may use any file system that Hadoop knows."""
+    """All settings of one campaign. Paths may use any file system that Hadoop knows.
+
+    ``multi_line_csv`` must be set if a CSV input has line ends inside quoted cells.
+    """
 
     input_path: str
     output_root: str
+    multi_line_csv: bool = False
     preparation: Preparation = Preparation()
     sampling: Sampling = Sampling()
     training: Training = Training()

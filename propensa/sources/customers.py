@@ -17,13 +17,13 @@ from propensa.sources import files
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 
 
-def read_customers(spark: SparkSession, path: str) -> DataFrame:
+def read_customers(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The campaign's input: CSV if the path ends like one, else Parquet.
 
     A table without a unique ``row_id`` gets one from the position of its rows in the files.
     """
     is_csv = path.rstrip("/").lower().endswith(_CSV_ENDINGS)
-    table = read_csv(spark, path) if is_csv else spark.read.parquet(path)
+    table = read_csv(spark, path, multi_line=multi_line) if is_csv else spark.read.parquet(path)
     return table if "row_id" in table.columns else _with_row_id(table)
 
 

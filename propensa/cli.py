@@ -74,7 +74,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of CSV deliveries, setting aside the lines that cannot be read."""
     table = intake.ingest_folder(spark, options.source, options.target)
     if options.customers:
-        table.customer_table().write.parquet(options.customers, "overwrite", "p_codmes")
+        table.customer_table().write.parquet(options.customers, partitionBy="p_codmes")
     table.account().groupBy().sum("n_accepted", "n_rejected").show()
 
 
@@ -123,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
         },
         "--model": {"help": "folder of a saved model (default: the newest)"},
         "--top": {"type": int, "default": TOP_N, "help": "length of the top list, 10 to 200"},
-        "--customers": {"help": "also write all accepted rows here, as a campaign's input"},
+        "--customers": {"help": "new folder for all accepted rows, as a campaign's input"},
         "--load-id": {"help": "name by which a repeated load is recognised (default: its path)"},
         "--every": {"help": "interval such as '1 minute' (default: stop when caught up)"},
     }

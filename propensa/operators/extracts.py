@@ -1,7 +1,7 @@
 """Reading CSV deliveries whose headers differ from file to file.
 
 The input is a table of text lines: ``file_name``, ``line_no`` (1 is the header) and ``line_text``.
-Lines are parsed where they lie; a file is never gathered in one task.
+Headers are brought to the lines, so a large file is parsed by many tasks.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from propensa.session import run_concurrently
 from propensa.settings import Preparation
 from propensa.sources import files
 from propensa.sources.delimited import write_replica
-from propensa.sources.tables import read_or_empty
+from propensa.sources.tables import read_or_empty, replace_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -78,8 +78,7 @@ def backfill_ranks(
         months = pending[start : start + months_per_job]
         ranked = rank_customers(scored.where(F.col("p_codmes").isin(months)), ["p_codmes"])
         narrow = ranked.select(tie_break, "p_codmes", "key_value", TLV, GROUP)
-        writer = with_contact_order(narrow, tie_break, ["p_codmes"]).write.partitionBy("p_codmes")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+        replace_partitions(with_contact_order(narrow, tie_break, ["p_codmes"]), path, "p_codmes")
         files.write_json(spark, f"{receipts}/{months[0]}.json", {"months": months})
         logger.info("Ranked the months %d to %d", months[0], months[-1])
     columns = f"p_codmes int, key_value string, {TLV} double, {GROUP} int, orden bigint"

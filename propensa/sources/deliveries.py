@@ -9,7 +9,7 @@ from propensa.operators import extracts
 from propensa.operators.extracts import BUSINESS_COLUMNS
 from propensa.operators.ordering import with_rank
 from propensa.sources import files
-from propensa.sources.tables import read_or_empty
+from propensa.sources.tables import read_or_empty, replace_table
 
 _LINE = ["file_name", "line_no"]
 _RECORDS = """
@@ -45,8 +45,7 @@ class DeliveryTable:
 
         parsed = extracts.with_business_columns(extracts.with_cells(pending, headers))
         records = parsed.withColumn("line_text", F.when(F.col("rejected"), F.col("line_text")))
-        writer = records.write.mode("overwrite").partitionBy("rejected", "p_codmes")
-        writer.parquet(f"{self.folder}/records/load_no={load_no}")
+        replace_table(records, f"{self.folder}/records/load_no={load_no}", "rejected", "p_codmes")
 
         counts = (
             self._records_of([load_no])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
 from propensa.sources import files
-from propensa.sources.tables import read_or_empty
+from propensa.sources.tables import read_or_empty, replace_partitions, replace_table
 
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -46,7 +46,7 @@ class MergedTable:
             return
         if self._awaits_first_load():
             # With nothing to lose yet, the first load needs no staging.
-            reduce(rows).write.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
+            replace_table(reduce(rows), self.path, self.partition_by)
             files.write_text(self.spark, self._receipt(load_id))
             return
         merged = reduce(self._with_stored(rows))
@@ -78,8 +78,7 @@ class MergedTable:
         if note is None or files.exists(self.spark, self._receipt(note["load_id"])):
             return
         staged = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self._staging)
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition_by).parquet(self.path)
+        replace_partitions(staged, self.path, self.partition_by)
         files.write_text(self.spark, self._receipt(note["load_id"]))
 
     def _receipt(self, load_id: str | int) -> str:

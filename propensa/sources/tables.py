@@ -62,6 +62,18 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return table if table.columns == struct.names else table.select(*map(as_column, struct.names))
 
 
+def replace_table(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a partitioned table anew, whichever overwrite mode the session has."""
+    writer = df.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+
+
+def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the partitions for which ``df`` has rows, and keep all others."""
+    writer = df.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -49,6 +49,15 @@ def test_one_value_in_all_rows_is_still_spread_over_partitions(spark):
     assert max(size for _, size in sizes.collect()) < 2000
 
 
+def test_ranks_and_lookups_are_never_computed_from_their_input_again(spark, tmp_path):
+    path = str(tmp_path / "input")
+    spark.range(50).write.parquet(path)
+    df = spark.read.parquet(path)
+    ranked, largest = with_rank(df, ["id"], "rank"), Lookup(df.agg(F.max("id").alias("top")))
+    spark.range(3).write.parquet(path, mode="overwrite")
+    assert rows_of(largest.attach(ranked, "top")) == [(i, i + 1, 49) for i in range(50)]
+
+
 def test_running_totals_cross_partitions(spark):
     df = spark.range(200).selectExpr("id", "id % 2 AS g", "id * 3 AS amount")
     totals = with_running_totals(df, ["id"], {"so_far": "amount"}, ["g"])

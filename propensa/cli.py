@@ -80,7 +80,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Quarantine and count the faulty rows of a customer table."""
-    problems = intake.validate_input(read_customers(spark, options.source), options.target)
+    customers = read_customers(spark, options.source)
+    problems = intake.validate_input(customers, options.target, whole_rows=options.whole_rows)
     problems.groupBy("problem").count().show()
 
 
@@ -124,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         "--model": {"help": "folder of a saved model (default: the newest)"},
         "--top": {"type": int, "default": TOP_N, "help": "length of the top list, 10 to 200"},
         "--customers": {"help": "new folder for all accepted rows, as a campaign's input"},
+        "--whole-rows": {"action": "store_true", "help": "quarantine the features too"},
         "--load-id": {"help": "name by which a repeated load is recognised (default: its path)"},
         "--every": {"help": "interval such as '1 minute' (default: stop when caught up)"},
     }
@@ -132,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
         "score": (_score, ["settings", "--month", "--model", "--run-time"]),
         "report": (_report, ["settings", "--top"]),
         "ingest": (_ingest, ["source", "target", "--customers"]),
-        "validate": (_validate, ["source", "target"]),
+        "validate": (_validate, ["source", "target", "--whole-rows"]),
         "merge": (_merge, ["source", "target", "--load-id"]),
         "backfill": (_backfill, ["source", "target"]),
         "republish": (_republish, ["settings", "source", "--month", "--run-time"]),

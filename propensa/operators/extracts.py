@@ -43,10 +43,10 @@ def read_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, may_repeat: bool = True) -> DataFrame:
     """The non-empty lines below the header, each once even if a transfer repeated it."""
     below_header = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    return below_header.dropDuplicates(["file_name", "line_no"])
+    return below_header.dropDuplicates(["file_name", "line_no"]) if may_repeat else below_header
 
 
 def with_cells(records: DataFrame, headers: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def exact_quantiles(
     which counts the values strictly below each edge. ``probabilities`` must rise. ``df`` is
     scanned twice, so store it first if it is costly to compute.
     """
-    points = [Fraction(str(p)) for p in probabilities]
+    points = [Fraction(p).limit_denominator(10**6) for p in probabilities]
     values = df.select(*by, F.col(value).alias("_value")).where(F.col("_value").isNotNull())
     reach = 2 * BRACKET_ERROR
     bounds = [min(max(p + side, 0), 1) for p in points for side in (-reach, reach)]

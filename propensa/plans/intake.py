@@ -17,19 +17,27 @@ from propensa.sources.merged_table import MergedTable
 def ingest_folder(spark: SparkSession, csv_folder: str, table_folder: str) -> DeliveryTable:
     """Load all CSV files below a folder. Lines that are loaded already add nothing."""
     table = DeliveryTable(spark, table_folder)
-    table.load(read_csv_lines(spark, csv_folder))
+    table.load(read_csv_lines(spark, csv_folder), may_repeat=False)
     return table
 
 
 def validate_input(
-    customers: DataFrame, folder: str, rules: Preparation = Preparation()
+    customers: DataFrame,
+    folder: str,
+    rules: Preparation = Preparation(),
+    *,
+    whole_rows: bool = True,
 ) -> DataFrame:
-    """Quarantine the faulty rows, whole and with their ``problem``, and count each problem.
+    """Quarantine the faulty rows with their ``problem``, and count each problem.
 
     Writes ``quarantine`` and ``problem_counts.json`` into ``folder``, and returns the former.
+    Without ``whole_rows`` it holds only ``row_id``, the label and the business columns, so that the
+    features are neither read nor shuffled.
     """
     spark = customers.sparkSession
     problems = find_problems(customers, rules)
+    if not whole_rows:
+        problems = problems.select("row_id", *rules.required_columns, "problem")
     problems.write.parquet(f"{folder}/quarantine", mode="overwrite")
     quarantine = spark.read.schema(problems.schema).parquet(f"{folder}/quarantine")
     counts = dict(sorted(quarantine.groupBy("problem").count().collect()))

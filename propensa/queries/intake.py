@@ -40,5 +40,6 @@ def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_campaign_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer rows that would break training, drop out of the ranking or be exported twice."""
-    quarantine = validate_input(customers(spark, data_dir), new_workspace(spark, "validation"))
+    folder = new_workspace(spark, "validation")
+    quarantine = validate_input(customers(spark, data_dir), folder, whole_rows=False)
     return quarantine.select("row_id", "problem", "p_codmes", "key_value")

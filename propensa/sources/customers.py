@@ -38,7 +38,8 @@ def read_csv(
 
     Spark's ``inferSchema`` turns a numeric column into text, and so loses a feature, over a single
     ``NA``. Here all null spellings are removed first. ``multi_line`` allows line ends inside
-    quotes, at the price that a file can no longer be split between tasks.
+    quotes, at the price that a file can no longer be split between tasks. Malformed lines are read
+    as far as possible; deliveries that need checking belong in a ``DeliveryTable``.
     """
     raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
     cells = {name: null_if_spelled(as_column(name)) for name in raw.columns}

@@ -34,11 +34,14 @@ class DeliveryTable:
         self.spark = spark
         self.folder = folder
 
-    def load(self, lines: DataFrame) -> None:
-        """Add the lines (``file_name``, ``line_no``, ``line_text``) that are not stored yet."""
+    def load(self, lines: DataFrame, may_repeat: bool = True) -> None:
+        """Add the lines (``file_name``, ``line_no``, ``line_text``) that are not stored yet.
+
+        If no line can occur twice within ``lines``, turning ``may_repeat`` off saves a shuffle.
+        """
         load_no = self._loads()
         headers = extracts.read_headers(lines)
-        pending = extracts.data_lines(lines).withColumn("retried", F.lit(False))
+        pending = extracts.data_lines(lines, may_repeat).withColumn("retried", F.lit(False))
         names = lines.select("file_name").distinct()
         if load_no > 0:
             pending, headers = self._continue_files(names, pending, headers)

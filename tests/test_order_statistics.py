@@ -103,6 +103,10 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, monkeypatch, brack
     assert_quantiles_of(spark, groups, equal_steps(10))
 
 
+def test_probabilities_may_carry_rounding_noise(spark):
+    assert_quantiles_of(spark, [np.arange(1000)], np.linspace(0, 1, 11))
+
+
 def test_deciles_agree_with_pandas(spark):
     scores = np.random.default_rng(3).random(997).round(2)
     deciles = with_decile(small_frame(spark, enumerate(scores), "id int, prob double"))

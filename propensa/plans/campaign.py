@@ -158,6 +158,9 @@ class _Campaign:
 
     def export(self, scores: DataFrame, month: int) -> DataFrame:
         settings, label = self.settings, self.settings.export.model_label
+        if scores.isEmpty():
+            logger.warning("The month %d has no rows; earlier outputs stay as they are", month)
+            return no_replica(self.spark)
         strict = settings.export.strict_edges
         ranked = self.stages.table("ranked", lambda: rank_customers(scores, strict=strict))
         replica = cache(lambda: to_replica(ranked, label, self.run_time, "row_id"))

@@ -131,6 +131,12 @@ def test_a_saved_model_run_resumes_after_any_stage(spark, rough_dir, settings, m
     assert_same_table(exported, replica.drop("row_id"))
 
 
+def test_a_month_without_rows_replaces_nothing(spark, rough_dir, settings, tmp_path):
+    (model,) = newest_models(read_table(spark, rough_dir, "model_trees"))
+    assert run_with_saved_model(spark, settings, model, 203001, RUN_TIME).collect() == []
+    assert [path.name for path in tmp_path.iterdir()] == ["work"]
+
+
 def test_a_report_before_any_run_has_six_empty_sections(spark, settings, tmp_path):
     for sections in (
         report_campaign(spark, settings),

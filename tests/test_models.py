@@ -20,6 +20,7 @@ from propensa.models.trees import BrokenModelError, Node, TreeModel
 from propensa.operators.accuracy import accuracy
 from propensa.operators.preparation import assemble_features
 from propensa.operators.splits import with_folds
+from propensa.operators.validation import InputError
 from propensa.queries import saved_models_sql
 from propensa.queries.inputs import customers
 from propensa.session import small_frame
@@ -115,6 +116,12 @@ def test_unknown_families_and_parameters_are_errors():
         Recipe("xgb", {"num_leaves": 8})
 
 
+def test_fitting_needs_a_feature(spark):
+    rows = assemble_features(spark.range(4).selectExpr("id AS row_id", "id % 2 AS target"), [])
+    with pytest.raises(InputError, match="learn from"):
+        TrainingTable(rows).fit([Fit(Recipe("xgb", {}), F.lit(True))], n_trees=1)
+
+
 def test_a_converted_model_scores_like_mllib(spark, table, grown):
     ours = table.rows.withColumn("ours", probabilities(table.rows, [convert(spark, grown)])[0])
     both = grown.transform(ours.withColumn("features", array_to_vector(F.col("features"))))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from propensa.functions.cleaning import as_column
 from propensa.session import materialize
 
 MAX_BROADCAST_ROWS = 50_000
@@ -24,23 +26,20 @@ MAX_PARTIAL_SKETCHES = 8192
 class Lookup:
     """A per-key summary, computed once, that can be attached to any number of large frames.
 
-    It is broadcast if its measured size allows, and otherwise checkpointed and joined with salted
+    It is checkpointed and measured first, then broadcast if its size allows, or joined with salted
     keys. Without keys it has at most one row, whose values are attached as constants. Either way
     it is frozen: a task that is run again sees the same values, even if they came from a sketch.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str] = ()):
         self.keys = list(keys)
-        head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        if not keys and head.num_rows > 1:
+        self.table, n_rows, n_bytes = _measured(table)
+        self._held = None
+        if not keys and n_rows > 1:
             raise ValueError("A lookup without keys must not have more than one row")
-        fits = head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
-        if fits or not keys:
-            self._held = head
-            self.table = table.sparkSession.createDataFrame(head, table.schema)
-        else:
-            self._held = None
-            self.table = materialize(table)
+        if not keys or (n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES):
+            self._held = self.table.coalesce(1).toArrow()
+            self.table = table.sparkSession.createDataFrame(self._held, table.schema)
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """``rows`` with the given columns, null where no key matches. Null is a key of its own."""
@@ -55,8 +54,8 @@ class Lookup:
             return salted_left_join(rows, table, self.keys)
         return _left_join(rows, F.broadcast(table), self.keys)
 
-    def largest(self, column: str) -> int:
-        """The greatest value of a column of counts; 0 without rows."""
+    def largest(self, column: str) -> float:
+        """The greatest value of a numeric column; 0 without rows."""
         if self._held is None:
             return self.table.agg(F.max(column)).first()[0]
         return max(self._held[column].to_pylist(), default=0)
@@ -74,10 +73,11 @@ def salted_left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
     n_salts = F.coalesce(by_hash[F.xxhash64(*keys)], F.lit(1))
     # Salting by input partition also separates rows that are exact copies of each other.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    salt = _unused_name("_salt", rows, table)
+    salted = rows.withColumn(salt, F.spark_partition_id() % n_salts)
     alike = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    replicated = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return _left_join(salted, replicated, [*keys, "_salt"]).drop("_salt")
+    replicated = alike.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return _left_join(salted, replicated, [*keys, salt]).drop(salt)
 
 
 def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -91,6 +91,38 @@ def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = {key: f"_lookup_{key}" for key in keys}
+    renamed = {key: _unused_name(f"_lookup_{key}", rows, table) for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
+
+
+def _unused_name(name: str, *frames: DataFrame) -> str:
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, int, int]:
+    """Checkpoint ``table``, counting its rows and bytes on the way."""
+    sizes = Observation()
+    row_bytes = sum(_bytes(as_column(field.name), field.dataType) for field in table.schema)
+    watched = table.observe(sizes, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
+    return materialize(watched), sizes.get["rows"], sizes.get["bytes"] or 0
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in a row."""
+    if isinstance(kind, (StringType, BinaryType)):
+        inner = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        inner = sum(_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, MapType):
+        inner = _bytes(F.map_keys(value), ArrayType(kind.keyType))
+        inner += _bytes(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, ArrayType):
+        zero = F.lit(0).cast("long")
+        inner = F.aggregate(value, zero, lambda size, item: size + _bytes(item, kind.elementType))
+    else:
+        inner = F.lit(0)
+    return F.coalesce(inner, F.lit(0)).cast("long") + 8

@@ -46,18 +46,41 @@ def with_features(
 
 def probabilities(rows: DataFrame, models: Sequence[TreeModel]) -> Column:
     """An array with each model's probability of buying, for rows that have ``features``."""
-    width = len(feature_names(rows))
+    sums = continued_margins(rows, models, F.array_repeat(F.lit(0.0), len(models)))
+    return F.array(*(sigmoid(sums[i]) for i in range(len(models))))
+
+
+def continued_margins(rows: DataFrame, models: Sequence[TreeModel], margins: Column) -> Column:
+    """An array with each model's log-odds added to its element of the array ``margins``."""
+    width, n_models = len(feature_names(rows)), len(models)
     forests = broadcast_models(rows, models)
 
     @F.arrow_udf("array<double>")
-    def log_odds(features: pa.Array) -> pa.Array:
+    def log_odds(features: pa.Array, so_far: pa.Array) -> pa.Array:
         columns = tree_walk.to_columns(features, width)
-        sums = np.column_stack([tree_walk.log_odds(trees, columns) for trees in forests.value])
-        offsets = np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1]
+        begun = zip(forests.value, tree_walk.to_columns(so_far, n_models))
+        sums = np.column_stack([tree_walk.log_odds(trees, columns, at) for trees, at in begun])
+        offsets = np.arange(len(sums) + 1, dtype=np.int32) * n_models
         return pa.ListArray.from_arrays(offsets, sums.ravel())
 
-    sums = log_odds("features")
-    return F.array(*(sigmoid(sums[i]) for i in range(len(models))))
+    return log_odds("features", margins)
+
+
+def chosen_probability(rows: DataFrame, models: Sequence[TreeModel], choice: Column) -> Column:
+    """Each row's probability under the one model at the position ``choice``; null without one."""
+    width = len(feature_names(rows))
+    forests = broadcast_models(rows, models)
+
+    @F.arrow_udf("double")
+    def log_odds(features: pa.Array, choices: pa.Array) -> pa.Array:
+        columns, chosen = tree_walk.to_columns(features, width), choices.fill_null(-1).to_numpy()
+        sums = np.zeros(len(chosen))
+        for number in np.unique(chosen[chosen >= 0]):
+            own = chosen == number
+            sums[own] = tree_walk.log_odds(forests.value[number], columns.compress(own, 1), sums[own])
+        return pa.array(sums, mask=chosen < 0)
+
+    return sigmoid(log_odds("features", choice.cast("int")))
 
 
 def feature_names(rows: DataFrame) -> list[str]:

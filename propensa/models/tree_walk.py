@@ -12,8 +12,37 @@ import pyarrow as pa
 # A leaf's number, counted from the left, or a test: feature position, threshold and both branches.
 Branch = int | tuple[int, float, "Branch", "Branch"]
 
-# A tree's root, and its leaf values by leaf number.
-CompiledTree = tuple[Branch, np.ndarray]
+# A large tree as arrays by node: feature position, threshold and the two next nodes, followed by
+# its depth. The root comes last, and the leaves come first and lead to themselves.
+Levels = list
+
+# A tree in one of those two forms, and its leaf values by leaf number.
+CompiledTree = tuple[Branch | Levels, np.ndarray]
+
+# A leaf's value, the positions of the features tested on the way to it, and for those three rows:
+# the least value that leads there, the least that is too high (or NaN), and the baseline's share.
+LeafBox = tuple[float, list[int], np.ndarray]
+
+# Moving all rows down one level costs as much as applying this many tests to them.
+TESTS_PER_LEVEL = 10
+
+
+def in_fastest_form(root: Branch, n_leaves: int) -> Branch | Levels:
+    """The tree as it is if it is small, else as ``Levels``."""
+    nodes = [(0, 0.0, leaf, leaf) for leaf in range(n_leaves)]
+
+    def add(branch: Branch) -> tuple[int, int]:
+        if isinstance(branch, int):
+            return branch, 0
+        (left, left_depth), (right, right_depth) = map(add, branch[2:])
+        nodes.append((*branch[:2], left, right))
+        return len(nodes) - 1, max(left_depth, right_depth) + 1
+
+    _, depth = add(root)
+    if n_leaves - 1 <= TESTS_PER_LEVEL * depth:
+        return root
+    positions, thresholds, *children = map(np.array, zip(*nodes))
+    return [positions, thresholds, np.column_stack(children).ravel(), depth]
 
 
 def to_columns(lists: pa.Array, width: int) -> np.ndarray:
@@ -22,17 +51,50 @@ def to_columns(lists: pa.Array, width: int) -> np.ndarray:
     return np.ascontiguousarray(values.reshape(len(lists), width).T)
 
 
-def staged_log_odds(trees: Sequence[CompiledTree], features: np.ndarray) -> Iterator[np.ndarray]:
-    """The sum of the reached leaves after each tree. The same array is yielded every time."""
-    so_far = np.zeros(features.shape[1])
+def staged_log_odds(
+    trees: Sequence[CompiledTree], features: np.ndarray, start: np.ndarray
+) -> Iterator[np.ndarray]:
+    """``start`` plus the reached leaves, after each tree. The same array is yielded every time."""
+    so_far = start.copy()
     for tree in trees:
         so_far += _leaf_values(tree, features)
         yield so_far
 
 
-def log_odds(trees: Sequence[CompiledTree], features: np.ndarray) -> np.ndarray:
-    """The sum of the reached leaves of all trees."""
-    return sum((_leaf_values(tree, features) for tree in trees), np.zeros(features.shape[1]))
+def log_odds(trees: Sequence[CompiledTree], features: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """``start`` plus the reached leaves of all trees."""
+    return sum((_leaf_values(tree, features) for tree in trees), start)
+
+
+def leaf_numbers(tree: CompiledTree, features: np.ndarray) -> np.ndarray | int:
+    """The leaf that each row reaches; a single number if the tree has no test."""
+    root, values = tree
+    if not isinstance(root, Levels):
+        return _reached_leaves(root, features, np.min_scalar_type(len(values) - 1))
+    positions, thresholds, children, depth = root
+    rows, cells = np.arange(features.shape[1]), features.ravel()
+    first_cells, nodes = positions * len(rows), np.full(len(rows), len(positions) - 1)
+    for _ in range(depth):
+        is_high = cells.take(first_cells.take(nodes) + rows) >= thresholds.take(nodes)
+        nodes = children.take(2 * nodes + is_high)
+    return nodes
+
+
+def shapley_values(boxes: Iterable[LeafBox], features: np.ndarray) -> np.ndarray:
+    """Each feature's part of each row's log-odds, summed leaf by leaf."""
+    values = np.zeros(features.shape)
+    for value, positions, (lows, highs, shares) in boxes:
+        own = features[positions]
+        fits = (own >= lows[:, None]) & ~(own >= highs[:, None])
+        if 2 ** len(positions) < features.shape[1]:
+            # A row matters only by the limits that it fits, and there are few such patterns.
+            bits = np.arange(len(positions))[:, None]
+            patterns = np.arange(2 ** len(positions)) >> bits & 1
+            parts = _shapley_of_product(patterns, shares).take((fits << bits).sum(axis=0), axis=1)
+        else:
+            parts = _shapley_of_product(fits, shares)
+        values[positions] += value * parts
+    return values
 
 
 def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -68,6 +130,21 @@ def count_pairs(tallies: pa.Table) -> dict[str, int]:
     return {"positives": n_positive, "negatives": n_negative, "half_wins": half_wins}
 
 
+def _shapley_of_product(present: np.ndarray, absent: np.ndarray) -> np.ndarray:
+    """Shapley values of a product to which each player brings one factor if in and one if out.
+
+    They are integrals of polynomials over the chance that another player is in (Owen, 1972), which
+    Gauss-Legendre quadrature gives exactly.
+    """
+    gaps, others = present - absent[:, None], np.zeros(present.shape)
+    for point, weight in zip(*np.polynomial.legendre.leggauss(len(absent) // 2 + 1)):
+        factors = absent[:, None] + gaps * (point + 1) / 2
+        before, after = np.ones_like(factors), np.ones_like(factors)
+        before[1:], after[:-1] = factors[:-1].cumprod(0), factors[:0:-1].cumprod(0)[::-1]
+        others += weight / 2 * before * after
+    return gaps * others
+
+
 def _merged(tallies: pa.Table, is_positive: bool) -> tuple[np.ndarray, np.ndarray]:
     own = [row for row in tallies.to_pylist() if row["is_positive"] == is_positive]
     scores = np.frombuffer(b"".join(row["scores"] for row in own), np.float64)
@@ -77,8 +154,7 @@ def _merged(tallies: pa.Table, is_positive: bool) -> tuple[np.ndarray, np.ndarra
 
 
 def _leaf_values(tree: CompiledTree, features: np.ndarray) -> np.ndarray:
-    root, values = tree
-    return values.take(_reached_leaves(root, features, np.min_scalar_type(len(values) - 1)))
+    return tree[1].take(leaf_numbers(tree, features))
 
 
 def _reached_leaves(branch: Branch, features: np.ndarray, numbers: np.dtype) -> np.ndarray | int:

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.models.tree_walk import Branch, CompiledTree
+from propensa.models.tree_walk import Branch, CompiledTree, in_fastest_form
 from propensa.session import small_frame
 from propensa.sources.tables import SCHEMAS
 
@@ -78,7 +78,8 @@ def compile_tree(tree: Tree, positions: Mapping[str, int]) -> CompiledTree:
         below, not_below = branch(node.if_below, depth + 1), branch(node.if_not_below, depth + 1)
         return positions[node.feature], node.threshold, below, not_below
 
-    return branch(0, 0), np.array(leaf_values, dtype=float)
+    root = branch(0, 0)
+    return in_fastest_form(root, len(leaf_values)), np.array(leaf_values, dtype=float)
 
 
 def to_table(spark: SparkSession, model: TreeModel) -> DataFrame:

@@ -11,19 +11,23 @@ from propensa.operators.ranking import rank_customers
 from propensa.operators.splits import in_month
 from propensa.plans import campaign, report
 from propensa.queries.inputs import VALIDATION_MONTH
-from propensa.queries.training import quick_settings
+from propensa.queries.training import SHORT_BUDGET, SHORT_FOLDS, quick_settings
 from propensa.session import new_workspace
-from propensa.settings import Tracking
+from propensa.settings import Tracking, Training
 from propensa.sources.delimited import read_scored, write_scored
 from propensa.sources.run_log import RunLog
 from propensa.sources.tables import SCHEMAS, read_or_empty, read_table, table_path
 
 
 def campaign_run(
-    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2020, 1, 15, 6)
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = datetime(2020, 1, 15, 6),
+    budget: Training = SHORT_BUDGET,
+    folds: int = SHORT_FOLDS,
 ) -> DataFrame:
-    """The whole monthly run on a short training budget. Returns the replica with its ``row_id``."""
-    return campaign.run_campaign(spark, quick_settings(spark, data_dir), run_time)
+    """The whole monthly run, by default a short one. Returns the replica with its ``row_id``."""
+    return campaign.run_campaign(spark, quick_settings(spark, data_dir, budget, folds), run_time)
 
 
 def campaign_run_saved_model(

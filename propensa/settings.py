@@ -69,6 +69,9 @@ class Training:
 
     Each family gets ``trials`` trials. The first ``random_trials`` are drawn at random; the rest
     are proposed from the results so far, ``trials_per_wave`` at a time.
+
+    Trees are grown ``block_rounds`` at a time. Shorter blocks are slower, but stop sooner and let
+    more trees see the regularised model. A feature gets up to ``max_bins - 1`` thresholds per block.
     """
 
     families: tuple[str, ...] = FAMILIES
@@ -78,6 +81,8 @@ class Training:
     max_rounds: int = 2000
     patience: int = 50
     max_decay_pct: float = 10.0
+    block_rounds: int = 10
+    max_bins: int = 64
 
     def __post_init__(self) -> None:
         _require(bool(self.families), "families must not be empty")
@@ -85,6 +90,8 @@ class Training:
             _require(family in FAMILIES, f"Unknown model family: {family!r}")
         for name in ("trials", "random_trials", "trials_per_wave", "max_rounds", "patience"):
             _require(getattr(self, name) >= 1, f"{name} must be at least 1")
+        _require(self.block_rounds >= 1, "block_rounds must be at least 1")
+        _require(self.max_bins >= 2, "max_bins must be at least 2")
 
 
 @dataclass(frozen=True)
@@ -116,6 +123,7 @@ class Paths:
     scored: str = "scored.csv"
     reports: str = "reports"
     run_log: str = "run_log"
+    artifacts: str = "artifacts"
     work: str = "work"
 
 

@@ -31,12 +31,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +68,9 @@ def beyond_all_limits(monkeypatch, many_partitions):
     monkeypatch.setattr(splits, "BITS_PER_SCAN", 3)
     monkeypatch.setattr(stopping, "ROWS_PER_RANGE", 40)
     monkeypatch.setattr(stopping, "CHUNK_BYTES", 1)
+
+
+def _data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))

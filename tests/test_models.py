@@ -7,10 +7,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark import SparkContext
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from propensa.models import boosting, comparison, mllib, trees
+from propensa.models import boosting, comparison, mllib, tree_walk, trees
 from propensa.models.boosting import Fit, TrainingTable
 from propensa.models.families import SEARCH_SPACES, Recipe
 from propensa.models.scoring import probabilities, score
@@ -45,7 +46,9 @@ def table(spark):
 
 @pytest.fixture(scope="module")
 def grown(table):
-    return mllib.grow(table.rows, Recipe("xgb", {"max_depth": 4}), n_trees=3, seed=1)
+    recipe = Recipe("xgb", {"max_depth": 4})
+    instances = mllib.residuals(table.rows, F.lit(0.0), recipe, 1, "target")
+    return mllib.grow(instances, 1500, recipe, n_trees=3, max_bins=64, seed=1)
 
 
 def convert(spark, grown, family="xgb", **params):
@@ -122,22 +125,82 @@ def test_fitting_needs_a_feature(spark):
         TrainingTable(rows).fit([Fit(Recipe("xgb", {}), F.lit(True))], n_trees=1)
 
 
-def test_a_converted_model_scores_like_mllib(spark, table, grown):
-    ours = table.rows.withColumn("ours", probabilities(table.rows, [convert(spark, grown)])[0])
+def test_a_converted_block_scores_like_mllib(spark, table, grown):
+    model = TreeModel("xgb", ("a", "b", "noise"), convert(spark, grown))
+    ours = table.rows.withColumn("ours", probabilities(table.rows, [model])[0])
     both = grown.transform(ours.withColumn("features", array_to_vector(F.col("features"))))
-    gap = F.abs(F.col("ours") - vector_to_array(F.col("probability"))[1])
+    gap = F.abs(F.col("ours") - 1 / (1 + F.exp(-(1 - 0.9**3) * F.col("prediction"))))
     assert both.agg(F.max(gap)).first()[0] < 1e-12
 
 
 def test_the_regularisers_prune_and_shrink(spark, grown):
-    plain = convert(spark, grown).trees
-    budgeted = convert(spark, grown, "lgbm", num_leaves=5).trees
+    plain = convert(spark, grown)
+    budgeted = convert(spark, grown, "lgbm", num_leaves=5)
     assert [len(leaves(tree)) for tree in budgeted] == [5, 5, 5]
-    for tree, full in zip(convert(spark, grown, gamma=5.0).trees, plain):
+    for tree, full in zip(convert(spark, grown, gamma=5.0), plain):
         assert len(tree) < len(full)
     for penalty in ({"reg_lambda": 10.0}, {"reg_alpha": 3.0}):
-        for tree, full in zip(convert(spark, grown, **penalty).trees, plain):
-            assert len(tree) == len(full) and np.ptp(leaves(tree)) < np.ptp(leaves(full))
+        for tree, full in zip(convert(spark, grown, **penalty), plain):
+            assert len(tree) <= len(full) and np.ptp(leaves(tree)) < np.ptp(leaves(full))
+
+
+def fit_all(table, n_trees, *recipes):
+    return [f.model for f in table.fit([Fit(recipe, F.lit(True)) for recipe in recipes], n_trees)]
+
+
+def test_a_leaf_budget_does_not_limit_the_depth(table):
+    def depth(tree, at=0):
+        below = (tree[at].if_below, tree[at].if_not_below)
+        return 0 if tree[at].feature is None else 1 + max(depth(tree, node) for node in below)
+
+    (model,) = fit_all(table, 2, Recipe("lgbm", {"max_depth": 8, "num_leaves": 32}))
+    assert 5 < max(map(depth, model.trees)) <= 8
+    assert max(len(leaves(tree)) for tree in model.trees) == 32
+
+
+def test_later_trees_are_grown_on_the_regularised_model(table, monkeypatch):
+    grow, raw = mllib.grow, {}
+
+    def recording(instances, n_rows, recipe, *rest):
+        block = grow(instances, n_rows, recipe, *rest)
+        raw.setdefault(str(recipe.params), []).append(block.toDebugString.partition("\n")[2])
+        return block
+
+    monkeypatch.setattr(mllib, "grow", recording)
+    monkeypatch.setattr(table, "block_rounds", 1)
+    penalties = [{}, {"gamma": 5.0}, {"reg_alpha": 10.0}, {"reg_lambda": 10.0}]
+    fit_all(table, 2, *(Recipe("xgb", penalty) for penalty in penalties))
+    assert raw["{}"][0] == raw["{'reg_lambda': 10.0}"][0] != raw["{'gamma': 5.0}"][0]
+    assert len({second for _, second in raw.values()}) == 4
+
+
+def test_the_model_does_not_depend_on_the_number_of_cores(table, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_ROWS_PER_PARTITION", 300)
+    scores = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        laid_out = TrainingTable(table.rows.repartition(cores))
+        assert laid_out.partitions == 5
+        models = fit_all(laid_out, 2, Recipe("xgb", {"max_depth": 2, "subsample": 0.6}))
+        scored = table.rows.select("row_id", probabilities(table.rows, models)[0])
+        scores.append([prob for _, prob in rows_of(scored)])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-12)
+
+
+def test_a_single_buyer_may_be_left_out_of_a_sample(table):
+    lonely = TrainingTable(table.rows.withColumn("target", F.expr("int(row_id = 7)")))
+    (model,) = fit_all(lonely, 3, Recipe("xgb", {"max_depth": 2, "subsample": 0.05}))
+    assert all(math.isfinite(value) for tree in model.trees for value in leaves(tree))
+
+
+def test_both_forms_of_a_tree_reach_the_same_leaves(spark, grown, monkeypatch):
+    features = np.random.default_rng(0).random((3, 500)) * [[1], [5], [1]]
+    reached = []
+    for tests_per_level in (0, 100):
+        monkeypatch.setattr(tree_walk, "TESTS_PER_LEVEL", tests_per_level)
+        tree = trees.compile_tree(convert(spark, grown)[0], {"a": 0, "b": 1, "noise": 2})
+        reached.append(tree_walk.leaf_numbers(tree, features).tolist())
+    assert reached[0] == reached[1] and len(set(reached[0])) > 8
 
 
 def test_an_equal_auc_is_no_improvement(spark):
@@ -149,14 +212,17 @@ def test_an_equal_auc_is_no_improvement(spark):
     assert rows_of(stop_early(curve, 3).where("is_best"), "round_no") == [(5,)]
 
 
-def test_early_stopping_keeps_the_best_trees_and_outgrows_a_short_budget(table, monkeypatch):
-    monkeypatch.setattr(boosting, "_first_budget", lambda *_: 2)
+def test_early_stopping_keeps_the_best_trees_and_grows_each_once(table, monkeypatch):
+    grow, blocks = mllib.grow, []
+    monkeypatch.setattr(mllib, "grow", lambda *order: blocks.append(order[3]) or grow(*order))
+    monkeypatch.setattr(table, "block_rounds", 2)
     recipe, holdout = Recipe("catb", {"max_depth": 1, "learning_rate": 0.3}), F.col("fold_no") == 0
     fits = [Fit(recipe, ~holdout, holdout), Fit(recipe, F.col("target") == 0, holdout)]
     fitted, one_label_only = table.fit_until_stalled(fits, max_rounds=8, patience=2)
 
     assert one_label_only is None
     assert len(fitted.curve) == min(8, fitted.best_iteration + 2) > 2
+    assert len(fitted.curve) <= sum(blocks) < len(fitted.curve) + 2
     assert fitted.best_iteration == np.argmax(fitted.curve) + 1
     held_out = table.rows.where(holdout)
     scored = held_out.withColumn("prob", probabilities(held_out, [fitted.model])[0])

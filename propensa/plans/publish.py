@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,8 @@ from propensa.operators.ranking import GROUP, TLV, rank_customers, to_replica, w
 from propensa.session import run_concurrently
 from propensa.settings import Preparation
 from propensa.sources import files
-from propensa.sources.delimited import write_replica
-from propensa.sources.tables import read_or_empty, replace_partitions
+from propensa.sources.delimited import replica_path, write_replica
+from propensa.sources.tables import per_partition, read_or_empty, replace_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -27,9 +28,17 @@ def publish_month(
     run_time: datetime,
     tie_break: str = "score_id",
 ) -> None:
-    """Rank one month's scores and replace its replica. Other months and labels stay as they are."""
-    ranked = rank_customers(scored.where(F.col("p_codmes") == month))
-    replica = to_replica(ranked, model_label, run_time, tie_break)
+    """Rank one month's scores and replace its replica. Other months and labels stay as they are.
+
+    A feed without that month replaces nothing: only a destination that has no replica of it yet
+    gets an empty one.
+    """
+    spark, rows = scored.sparkSession, scored.where(F.col("p_codmes") == month)
+    served = [d for d in destinations if files.exists(spark, replica_path(d, model_label, month))]
+    if served and rows.isEmpty():
+        logger.warning("The month %d has no rows; its earlier replica stays as it is", month)
+        destinations = [folder for folder in destinations if folder not in served]
+    replica = to_replica(rank_customers(rows), model_label, run_time, tie_break)
     write_replica(replica, destinations, model_label, month)
 
 
@@ -41,21 +50,26 @@ def publish_all_months(
     tie_break: str = "score_id",
 ) -> None:
     """Publish one replica per month. The feed is scanned no more often than for a single month."""
-    spark = scored.sparkSession
-    dated = scored.where(F.col("p_codmes").isNotNull())
-    needed = dated.select(tie_break, *Preparation.business_columns, "prob")
-    ranked = rank_customers(needed, ["p_codmes"])
-    with files.scratch_folder(spark, "replicas") as scratch:
-        # Stored by month, so that ordering and writing one replica reads only its own rows.
-        ranked.write.parquet(f"{scratch}/ranked", partitionBy="p_codmes")
-        stored = spark.read.schema(ranked.schema).parquet(f"{scratch}/ranked")
+    needed = scored.select(tie_break, *Preparation.business_columns, "prob")
+    with ranked_months(needed) as months:
 
         def write(month: int) -> None:
-            rows = stored.where(F.col("p_codmes") == month)
-            replica = to_replica(rows, model_label, run_time, tie_break)
+            replica = to_replica(months[month], model_label, run_time, tie_break)
             write_replica(replica, destinations, model_label, month)
 
-        run_concurrently(spark, write, _months(dated), limit=8)
+        run_concurrently(scored.sparkSession, write, months, limit=8)
+
+
+@contextmanager
+def ranked_months(scored: DataFrame) -> Iterator[dict[int, DataFrame]]:
+    """Each month's rows, ranked among themselves and stored so that each reads only its own."""
+    spark, month = scored.sparkSession, F.col("p_codmes")
+    ranked = rank_customers(scored.where(month.isNotNull()), ["p_codmes"])
+    months = per_partition(scored.select(month).dropna().distinct())
+    with files.scratch_folder(spark, "months") as scratch:
+        ranked.hint("rebalance", month).write.parquet(f"{scratch}/ranked", partitionBy="p_codmes")
+        stored = spark.read.schema(ranked.schema).parquet(f"{scratch}/ranked")
+        yield {code: stored.where(month == code) for (code,) in months}
 
 
 def backfill_ranks(
@@ -64,27 +78,32 @@ def backfill_ranks(
     """Rank every month on its own into the table ``<folder>/ranks``, and return that table.
 
     Months are done ``months_per_job`` at a time and then signed off, so a restart, or a later call
-    with more history, ranks only the months that are not finished.
+    with more history or late scores, ranks only the months that are unfinished or have changed.
     """
     spark = scored.sparkSession
     path, receipts = f"{folder}/ranks", f"{folder}/finished"
-    finished = {
+    contents = _contents(scored, tie_break)
+    pending = [
         month
-        for name in files.list_names(spark, receipts)
-        for month in (files.read_json(spark, f"{receipts}/{name}") or {}).get("months", ())
-    }
-    pending = [month for month in _months(scored) if month not in finished]
+        for month, content in contents.items()
+        if files.read_json(spark, f"{receipts}/{month}.json") != content
+    ]
     for start in range(0, len(pending), months_per_job):
         months = pending[start : start + months_per_job]
         ranked = rank_customers(scored.where(F.col("p_codmes").isin(months)), ["p_codmes"])
         narrow = ranked.select(tie_break, "p_codmes", "key_value", TLV, GROUP)
         replace_partitions(with_contact_order(narrow, tie_break, ["p_codmes"]), path, "p_codmes")
-        files.write_json(spark, f"{receipts}/{months[0]}.json", {"months": months})
+        for month in months:
+            files.write_json(spark, f"{receipts}/{month}.json", contents[month])
         logger.info("Ranked the months %d to %d", months[0], months[-1])
     columns = f"p_codmes int, key_value string, {TLV} double, {GROUP} int, orden bigint"
     return read_or_empty(spark, path, f"{tie_break} bigint, {columns}")
 
 
-def _months(scored: DataFrame) -> list[int]:
-    """The months that occur: one value for each folder that is going to be written."""
-    return sorted(month for (month,) in scored.select("p_codmes").dropna().distinct().collect())
+def _contents(scored: DataFrame, tie_break: str) -> dict[int, dict[str, int]]:
+    """Each month's number of rows, and a hash of all the values that its ranking depends on."""
+    columns = (tie_break, *Preparation.business_columns, "prob")
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    content = F.struct(F.count("*").alias("n_rows"), F.bit_xor(row_hash).alias("hash"))
+    months = scored.where(F.col("p_codmes").isNotNull()).groupBy("p_codmes").agg(content)
+    return {month: found.asDict() for month, found in per_partition(months)}

@@ -6,19 +6,26 @@ Each is a folder of headed part files. A folder counts only once Spark has marke
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from propensa.functions.cleaning import as_column
 from propensa.session import run_concurrently, small_frame
+from propensa.settings import Preparation
 from propensa.sources import files
 
-# The columns of the scored table after its id, and those of the replica, in file order.
-SCORED_COLUMNS = """
-    p_codmes int, key_value string, grp_campecs06m string, prob_value double, monto double,
-    prob double, prob_frescura double, puntuacion_tlv double, grupo_ejec_tlv int"""
+# The scored table has its id, the usual business columns, any further ones, and then its results.
+_USUAL_COLUMNS = (
+    "p_codmes int, key_value string, grp_campecs06m string, prob_value double, monto double"
+)
+_RESULT_COLUMNS = "prob double, prob_frescura double, puntuacion_tlv double, grupo_ejec_tlv int"
+
+# The columns of the replica, in file order.
 REPLICA_COLUMNS = """
     codmes string, tipdoc string, coddoc string, puntuacion double, modelo string,
     fec_replica string, grupo_ejec int, score double, orden bigint,
@@ -46,16 +53,32 @@ class IncompleteOutputError(RuntimeError):
     """An output is absent, or the job that wrote it did not finish."""
 
 
-def write_scored(ranked: DataFrame, path: str, id_column: str) -> None:
+def scored_table(
+    ranked: DataFrame, id_column: str, business_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Ranked rows in the layout of the scored table, with all given ``business_columns``."""
+    further = map(as_column, _further(business_columns))
+    usual = _typed(f"{id_column} bigint, {_USUAL_COLUMNS}")
+    return ranked.select(*usual, *further, *_typed(_RESULT_COLUMNS))
+
+
+def write_scored(
+    ranked: DataFrame, path: str, id_column: str, business_columns: Sequence[str] = ()
+) -> None:
     """Replace the scored table. Null is written as nothing and empty text as ``""``."""
-    _write(_in_layout(ranked, _scored_schema(id_column)), path)
+    _write(scored_table(ranked, id_column, business_columns), path)
 
 
-def read_scored(spark: SparkSession, path: str, id_column: str) -> DataFrame:
-    """The scored table exactly as it was written; no rows if there is no complete one."""
+def read_scored(
+    spark: SparkSession, path: str, id_column: str, business_columns: Sequence[str] = ()
+) -> DataFrame:
+    """The scored table, with further business columns as text; no rows unless it is complete."""
+    usual = StructType.fromDDL(f"{id_column} bigint, {_USUAL_COLUMNS}")
+    further = (StructField(name, StringType()) for name in _further(business_columns))
+    schema = StructType([*usual, *further, *StructType.fromDDL(_RESULT_COLUMNS)])
     if not files.is_complete(spark, path):
-        return small_frame(spark, [], _scored_schema(id_column))
-    return _read(spark, [path], _scored_schema(id_column), nullValue=_NO_CELL)
+        return small_frame(spark, [], schema)
+    return _read(spark, [path], schema, nullValue=_NO_CELL)
 
 
 def replica_path(destination: str, model_label: str, month: int) -> str:
@@ -70,18 +93,29 @@ def write_replica(
 ) -> None:
     """Write rows that are already in contact order, pipe-delimited, to every destination.
 
-    Only this label and month are replaced. The part files, taken by name, keep the order.
+    Only this label and month are replaced. The part files, taken by name, keep the order. All
+    copies are written in full before the first takes its place, so a failed write changes nothing.
+    A replaced version is kept below the destination's ``_earlier`` folder.
     """
-    rows = _in_layout(replica, REPLICA_COLUMNS)
-    paths = dict.fromkeys(replica_path(folder, model_label, month) for folder in destinations)
-    run_concurrently(
-        replica.sparkSession, lambda path: _write(rows, path, sep="|", emptyValue=""), paths
-    )
+    spark, rows = replica.sparkSession, replica.select(_typed(REPLICA_COLUMNS))
+    folders = dict.fromkeys(folder.rstrip("/") for folder in destinations)
+    version = f"{datetime.now():%Y-%m-%d_%H-%M-%S}_{uuid.uuid4().hex[:8]}"
+
+    def hidden(folder: str, state: str) -> str:
+        return f"{replica_path(f'{folder}/_{state}', model_label, month)}.{version}"
+
+    def stage(folder: str) -> None:
+        _write(rows, hidden(folder, "incoming"), sep="|", emptyValue="")
+
+    run_concurrently(spark, stage, folders)
+    for folder in folders:
+        live = replica_path(folder, model_label, month)
+        files.swap_in(spark, hidden(folder, "incoming"), live, hidden(folder, "earlier"))
 
 
 def read_replica(spark: SparkSession, destination: str, model_label: str, month: int) -> DataFrame:
     """One replica, with null for empty cells. A partial one is an ``IncompleteOutputError``."""
-    return _read_replicas(spark, [replica_path(destination, model_label, month)])
+    return read_replicas(spark, [replica_path(destination, model_label, month)])
 
 
 def read_all_replicas(spark: SparkSession, destination: str) -> DataFrame:
@@ -89,22 +123,23 @@ def read_all_replicas(spark: SparkSession, destination: str) -> DataFrame:
     names = [n for n in files.list_names(spark, destination) if re.fullmatch(r"replica_.+\.txt", n)]
     if not names:
         return small_frame(spark, [], REPLICA_COLUMNS)
-    return _read_replicas(spark, [f"{destination}/{name}" for name in names])
+    return read_replicas(spark, [f"{destination}/{name}" for name in names])
 
 
-def _read_replicas(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_replicas(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The replicas at some paths, current or earlier ones, as one table."""
     for path in paths:
         if not files.is_complete(spark, path):
             raise IncompleteOutputError(f"There is no complete replica at {path}")
     return _read(spark, paths, REPLICA_COLUMNS, sep="|")
 
 
-def _scored_schema(id_column: str) -> str:
-    return f"{id_column} bigint, {SCORED_COLUMNS}"
+def _further(business_columns: Sequence[str]) -> list[str]:
+    return [name for name in business_columns if name not in Preparation.business_columns]
 
 
-def _in_layout(df: DataFrame, schema: str) -> DataFrame:
-    return df.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)))
+def _typed(schema: str) -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
 
 
 def _write(rows: DataFrame, path: str, **options: str) -> None:
@@ -112,6 +147,8 @@ def _write(rows: DataFrame, path: str, **options: str) -> None:
     writer.mode("overwrite").csv(path)
 
 
-def _read(spark: SparkSession, paths: list[str], schema: str, **options: str) -> DataFrame:
+def _read(
+    spark: SparkSession, paths: list[str], schema: StructType | str, **options: str
+) -> DataFrame:
     reader = spark.read.options(mode="FAILFAST", enforceSchema=False, **_DIALECT, **options)
     return reader.schema(schema).csv(paths)

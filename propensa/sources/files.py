@@ -84,6 +84,13 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return None
 
 
+def swap_in(spark: SparkSession, staged: str, live: str, earlier: str) -> None:
+    """Rename a finished folder to ``live``. What was there is kept under the new name ``earlier``."""
+    if exists(spark, live):
+        _rename(spark, live, earlier)
+    _rename(spark, staged, live)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Create a uniquely named folder in shared storage, and remove it after the ``with`` block."""
@@ -96,6 +103,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

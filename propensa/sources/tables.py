@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from propensa.functions.cleaning import as_column
@@ -41,6 +41,9 @@ SCHEMAS = {
 # How much a stream takes on in one micro-batch when it has a backlog.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
+# A column with more values than this is not a month or a bucket, and must not name folders.
+MAX_PARTITIONS = 10_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one Parquet file or a folder of them."""
@@ -62,6 +65,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return table if table.columns == struct.names else table.select(*map(as_column, struct.names))
 
 
+def per_partition(summary: DataFrame) -> list[Row]:
+    """Collect a table with one row per folder, ordered by its first column; refuse a huge one."""
+    rows = summary.orderBy(summary.columns[0]).take(MAX_PARTITIONS + 1)
+    if len(rows) > MAX_PARTITIONS:
+        raise ValueError(f"{summary.columns[0]} has more than {MAX_PARTITIONS:,} different values")
+    return rows
+
+
 def replace_table(df: DataFrame, path: str, *partition_by: str) -> None:
     """Write a partitioned table anew, whichever overwrite mode the session has."""
     writer = df.write.option("partitionOverwriteMode", "static")

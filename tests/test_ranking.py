@@ -146,3 +146,34 @@ def test_a_restarted_backfill_ranks_only_unfinished_months(spark, small_dir, tmp
     table = publish.backfill_ranks(feed, str(tmp_path), months_per_job=8)
     assert finished.items() < file_stamps(tmp_path / "ranks").items()
     assert_same_table(table.drop("key_value"), run_sql(small_dir, ranking_sql.MONTHLY_RANKS))
+
+
+def test_a_second_backfill_takes_in_late_scores_and_leaves_other_months(spark, small_dir, tmp_path):
+    feed = scores(spark, small_dir)
+    halved = F.when(F.col("p_codmes") == 201905, F.col("prob") / 2).otherwise(F.col("prob"))
+    early = feed.where("p_codmes != 201903 OR score_id % 2 = 0").withColumn("prob", halved)
+    publish.backfill_ranks(early, str(tmp_path))
+    before = file_stamps(tmp_path)
+    table = publish.backfill_ranks(feed, str(tmp_path))
+    changed = {path.parent.name for path, _ in before.items() ^ file_stamps(tmp_path).items()}
+    assert changed == {"p_codmes=201903", "p_codmes=201905"}
+    assert_same_table(table.drop("key_value"), run_sql(small_dir, ranking_sql.MONTHLY_RANKS))
+
+
+def test_an_empty_or_failed_rerun_keeps_the_earlier_replica(spark, tmp_path):
+    feed, folders = rising_scores(spark, 20), [f"{tmp_path}/a", f"{tmp_path}/b"]
+
+    def sizes():
+        return [delimited.read_replica(spark, folder, "L", 201912).count() for folder in folders]
+
+    publish.publish_month(feed, 201912, folders, "L", RUN_TIME)
+    publish.publish_month(feed.limit(0), 201912, folders, "L", RUN_TIME)
+    failing = to_replica(rank_customers(feed), "L", RUN_TIME, "score_id")
+    failing = failing.withColumn("score", F.coalesce(F.raise_error("stopped"), "score"))
+    with pytest.raises(Exception, match="stopped"):
+        delimited.write_replica(failing, folders, "L", 201912)
+    assert sizes() == [20, 20]
+
+    publish.publish_month(rising_scores(spark, 5), 201912, folders, "L", RUN_TIME)
+    (earlier,) = (tmp_path / "a/_earlier").iterdir()
+    assert sizes() == [5, 5] and delimited.read_replicas(spark, [str(earlier)]).count() == 20

@@ -6,7 +6,9 @@ Headers are brought to the lines, so a large file is parsed by many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import zlib
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -156,16 +158,32 @@ def column_names(headers: DataFrame) -> list[str]:
 
 
 def numeric_table(lines: DataFrame) -> DataFrame:
-    """The accepted lines with one number column per header name; other cells become null."""
+    """The accepted lines with one number column per header name; other cells become null.
+
+    Columns are named by ``caseless_name``, so that they can be matched with another such table's.
+    """
     keys = ["file_name", "line_no"]
     names = [name for name in column_names(read_headers(lines)) if name not in keys]
     accepted = parse_extracts(lines).where(~F.col("rejected"))
-    return accepted.select(*keys, *(to_number(cell(name)).alias(name) for name in names))
+    numbers = (to_number(cell(name)).alias(caseless_name(name)) for name in names)
+    return accepted.select(*keys, *numbers)
+
+
+def typed_cells(types: Mapping[str, str], beside: Sequence[str] = ()) -> list[Column]:
+    """The ``cells`` as columns of the given types, to stand ``beside`` some other columns.
+
+    Only names that differ from another in nothing but case are changed, by ``caseless_name``.
+    """
+    uses = Counter(name.lower() for name in (*types, *beside))
+    return [
+        cell(name).cast(data_type).alias(caseless_name(name) if uses[name.lower()] > 1 else name)
+        for name, data_type in types.items()
+    ]
 
 
-def typed_cells(types: Mapping[str, str]) -> list[Column]:
-    """The ``cells`` as columns of the given types."""
-    return [cell(name).cast(data_type).alias(name) for name, data_type in types.items()]
+def caseless_name(name: str) -> str:
+    """A column name that stays distinct when Spark ignores case: capitals bring a suffix."""
+    return name if name == name.lower() else f"{name}_{zlib.crc32(name.encode()):08x}"
 
 
 def _unless_always_text(inferred: Column) -> Column:

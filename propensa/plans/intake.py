@@ -54,5 +54,5 @@ def merge_load(delivered: DataFrame, load_id: str, folder: str) -> DataFrame:
     require_columns(delivered, ["row_id", "p_codmes", "key_value", "loaded_at"])
     versions = delivered.withColumn("n_versions", F.lit(1).cast("bigint"))
     table = MergedTable(delivered.sparkSession, folder, "p_codmes")
-    table.merge(load_id, versions, current_customer_rows)
+    table.merge(load_id, versions, current_customer_rows, "row_id")
     return table.read(versions.schema)

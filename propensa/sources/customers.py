@@ -10,20 +10,31 @@ from pyspark.sql import functions as F
 from propensa.functions.cleaning import as_column
 from propensa.functions.csv_text import null_if_spelled
 from propensa.operators.extracts import cell_types
-from propensa.operators.ordering import number_slices
+from propensa.operators.lookup import Lookup
+from propensa.operators.ordering import number_slices, with_running_totals
+from propensa.operators.validation import require_columns
 from propensa.session import materialize
 from propensa.sources import files
 
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 
 
-def read_customers(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """The campaign's input: CSV if the path ends like one, else Parquet.
+def read_customers(
+    spark: SparkSession, path: str, multi_line: bool = False, month: int | None = None
+) -> DataFrame:
+    """The campaign's input, or one ``month`` of it: CSV if the path ends like one, else Parquet.
 
-    A table without a unique ``row_id`` gets one from the position of its rows in the files.
+    A table without a unique ``row_id`` gets one from the order of its rows in the files. Parquet is
+    numbered without a copy, so later filters still reach the scan; of CSV, the wanted rows are
+    stored first.
     """
     is_csv = path.rstrip("/").lower().endswith(_CSV_ENDINGS)
     table = read_csv(spark, path, multi_line=multi_line) if is_csv else spark.read.parquet(path)
+    if not is_csv and "row_id" not in table.columns:
+        table = _with_row_index(table)
+    if month is not None:
+        require_columns(table, ["p_codmes"])
+        table = table.where(F.col("p_codmes") == month)
     return table if "row_id" in table.columns else _with_row_id(table)
 
 
@@ -70,6 +81,17 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _with_row_index(table: DataFrame) -> DataFrame:
+    """Number Parquet rows by their index in their file and the sizes of the files before it."""
+    places = {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
+    located = table.withColumns(places)
+    sizes = with_running_totals(located.groupBy("_file").count(), ["_file"], {"_end": "count"})
+    firsts = sizes.select("_file", (F.col("_end") - F.col("count") + 1).alias("_first"))
+    row_id = (F.col("_first") + F.col("_index")).alias("row_id")
+    numbered = Lookup(firsts, ["_file"]).attach(located, "_first")
+    return numbered.select(row_id, *map(as_column, table.columns))
+
+
 def _with_row_id(table: DataFrame) -> DataFrame:
     """Number the rows by file name and position, whichever way the files were split."""
     located = _located(table).withColumns(

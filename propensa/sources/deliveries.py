@@ -48,7 +48,9 @@ class DeliveryTable:
 
         parsed = extracts.with_business_columns(extracts.with_cells(pending, headers))
         records = parsed.withColumn("line_text", F.when(F.col("rejected"), F.col("line_text")))
-        replace_table(records, f"{self.folder}/records/load_no={load_no}", "rejected", "p_codmes")
+        # Without this, every task would write a file into every month's folder.
+        gathered = records.repartitionByRange("rejected", "p_codmes", *_LINE)
+        replace_table(gathered, f"{self.folder}/records/load_no={load_no}", "rejected", "p_codmes")
 
         counts = (
             self._records_of([load_no])
@@ -103,9 +105,8 @@ class DeliveryTable:
         found = dict(extracts.cell_types(accepted).select("column_name", "inferred_type").collect())
         taken = ("row_id", *BUSINESS_COLUMNS)
         others = {name: found.get(name, "double") for name in names if name not in taken}
-        typed = accepted.select(
-            F.struct(*_LINE).alias("_line"), *BUSINESS_COLUMNS, *extracts.typed_cells(others)
-        )
+        cells = extracts.typed_cells(others, beside=taken)
+        typed = accepted.select(F.struct(*_LINE).alias("_line"), *BUSINESS_COLUMNS, *cells)
         return with_rank(typed, ["_line"], "row_id").drop("_line")
 
     def _continue_files(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
 from propensa.sources import files
-from propensa.sources.tables import read_or_empty, replace_partitions, replace_table
+from propensa.sources.tables import per_partition, read_or_empty, replace_table
 
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -18,9 +18,10 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 class MergedTable:
     """An ordinary Parquet table at ``<folder>/table`` into which named loads are merged.
 
-    A load rewrites only the partitions for which it has rows. Their new content is first staged in
-    full, so a stop while they are being replaced loses nothing: the next merge finishes the job.
-    A load that has been applied is ignored. There must be one writer at a time.
+    A load rewrites only the partitions for which it has rows. Their new content is written once,
+    beside the table, and then renamed into it; what it replaces is kept below ``replaced``. A stop
+    in between loses nothing, since the next merge finishes the job. A load that has been applied is
+    ignored. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partition_by: str):
@@ -29,42 +30,32 @@ class MergedTable:
         self.path = f"{folder}/table"
         self._staging = f"{folder}/staging"
         self._receipts = f"{folder}/applied"
-        self._begun = f"{folder}/begun"
+        self._replaced = f"{folder}/replaced"
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The stored rows; none before the first load."""
         return read_or_empty(self.spark, self.path, schema)
 
     def merge(
-        self, load_id: str | int, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+        self, load_id: str | int, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], key: str
     ) -> None:
-        """Replace each touched partition by ``reduce`` of its stored and its new rows."""
+        """Replace each touched partition by ``reduce`` of its stored and its new rows.
+
+        A large partition is cut into files by ranges of ``key``, which should be nearly unique.
+        """
         if not isinstance(rows.schema[self.partition_by].dataType, IntegralType):
             raise TypeError(f"The partition column {self.partition_by} must hold integers")
         self._publish_staged()
         if files.exists(self.spark, self._receipt(load_id)):
             return
-        if self._awaits_first_load():
-            # With nothing to lose yet, the first load needs no staging.
-            replace_table(reduce(rows), self.path, self.partition_by)
-            files.write_text(self.spark, self._receipt(load_id))
-            return
-        merged = reduce(self._with_stored(rows))
-        merged.write.mode("overwrite").parquet(self._staging)
-        note = {"load_id": load_id, "schema": merged.schema.jsonValue()}
-        files.write_json(self.spark, f"{self._staging}/_load.json", note)
+        merged = reduce(self._with_stored(rows)).repartitionByRange(self.partition_by, key)
+        replace_table(merged, self._staging, self.partition_by)
+        files.write_json(self.spark, f"{self._staging}/_load.json", {"load_id": load_id})
         self._publish_staged()
 
-    def _awaits_first_load(self) -> bool:
-        """Whether the table holds nothing, or only what an interrupted first load left in it."""
-        if not files.exists(self.spark, self.path):
-            files.write_text(self.spark, self._begun)
-        nothing_applied = files.count_entries(self.spark, self._receipts) == 0
-        return nothing_applied and files.exists(self.spark, self._begun)
-
     def _with_stored(self, rows: DataFrame) -> DataFrame:
         """The new rows with the stored ones of the same partitions. Others are not even listed."""
-        values = rows.select(self.partition_by).distinct().collect()
+        values = per_partition(rows.select(self.partition_by).distinct())
         touched = {f"{self.partition_by}={_NULL_FOLDER if v is None else v}" for (v,) in values}
         names = [name for name in files.list_names(self.spark, self.path) if name in touched]
         if not names:
@@ -77,9 +68,16 @@ class MergedTable:
         note = files.read_json(self.spark, f"{self._staging}/_load.json")
         if note is None or files.exists(self.spark, self._receipt(note["load_id"])):
             return
-        staged = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self._staging)
-        replace_partitions(staged, self.path, self.partition_by)
+        replaced = f"{self._replaced}/{_name_of(note['load_id'])}"
+        for name in files.list_names(self.spark, self._staging):
+            if name.startswith(f"{self.partition_by}="):
+                places = (f"{folder}/{name}" for folder in (self._staging, self.path, replaced))
+                files.swap_in(self.spark, *places)
         files.write_text(self.spark, self._receipt(note["load_id"]))
 
     def _receipt(self, load_id: str | int) -> str:
-        return f"{self._receipts}/load-{quote(str(load_id), safe='')}"
+        return f"{self._receipts}/{_name_of(load_id)}"
+
+
+def _name_of(load_id: str | int) -> str:
+    return f"load-{quote(str(load_id), safe='')}"

@@ -82,7 +82,8 @@ class TopCustomers(StreamJob):
             return top_customers(rows, "score_id", self.n, ["p_codmes"])
 
         def merge(rows: DataFrame, batch_id: int) -> None:
-            MergedTable(rows.sparkSession, self.folder, "p_codmes").merge(batch_id, rows, shortlist)
+            table = MergedTable(rows.sparkSession, self.folder, "p_codmes")
+            table.merge(batch_id, rows, shortlist, "score_id")
 
         return (
             with_lifetime_value(stream)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from propensa.functions.cleaning import finite
 from propensa.operators import runs
 from propensa.operators.versions import keep_latest
-from propensa.session import materialize
+from propensa.session import small_frame
+from propensa.sources import files
 from propensa.sources.merged_table import MergedTable
 from propensa.sources.tables import SCHEMAS, read_or_empty
 from propensa.streaming.job import StreamJob
@@ -52,22 +53,25 @@ class LatestScores(StreamJob):
             "prob",
             "scored_at",
             F.lit(1).cast("bigint").alias("n_scores"),
-            _bucket(stretch, self.BUCKETS),
+            F.pmod(stretch, F.lit(self.BUCKETS)).cast("int").alias("bucket"),
         )
         MergedTable(scores.sparkSession, self.folder, "bucket").merge(
             batch_id,
             usable,
             lambda rows: keep_latest(rows, ["row_id"], ["scored_at", "score_id"], "n_scores"),
+            "row_id",
         )
 
 
 class RunProgress(StreamJob):
     """Follows the entries that runs log, and keeps each run's champion and validation figures.
 
-    The stream's state is the set of entry ids seen, since a repeat may come at any time.
+    The stream has no state. A batch writes the ids of its new entries to ``seen``, by which later
+    repeats are known, and what they add to each run to ``changes``. Now and then a batch takes all
+    earlier changes into its own, so that a reader never has to open many.
     """
 
-    BUCKETS = 16
+    BATCHES_PER_COMPACTION = 64
 
     _FOLLOWED = {"champion": runs.CHAMPION, "auc_val": runs.AUC_VAL, "psi": runs.PSI}
 
@@ -77,42 +81,59 @@ class RunProgress(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per run that has logged; ``experiment`` is null for a run that is not known."""
-        entry = "struct<logged_at: timestamp_ntz, entry_id: bigint, value: {}>"
-        columns = f"""run_id string, n_entries bigint, last_logged_at timestamp_ntz,
-            champion {entry.format("string")}, auc_val {entry.format("double")},
-            psi {entry.format("double")}, bucket int"""
-        return (
-            MergedTable(self.spark, self.folder, "bucket")
-            .read(columns)
-            .join(self.known_runs.select("run_id", "experiment"), "run_id", "left")
-            .select(
-                "run_id",
-                "experiment",
-                "n_entries",
-                "last_logged_at",
-                *(F.col(name)["value"].alias(name) for name in self._FOLLOWED),
-            )
+        progress = self._add(self._changes_before(self._n_batches()))
+        known = self.known_runs.select("run_id", "experiment")
+        return progress.join(known, "run_id", "left").select(
+            "run_id",
+            "experiment",
+            "n_entries",
+            "last_logged_at",
+            *(F.col(name)["value"].alias(name) for name in self._FOLLOWED),
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.dropDuplicates(["entry_id"]).writeStream.foreachBatch(self._upsert)
+        return stream.writeStream.foreachBatch(self._upsert)
 
     def _upsert(self, entries: DataFrame, batch_id: int) -> None:
-        progress = entries.groupBy("run_id").agg(
+        if batch_id < self._n_batches():
+            return
+        new = self._unseen(entries, batch_id)
+        changes = new.groupBy("run_id").agg(
             F.count("*").alias("n_entries"),
             F.max("logged_at").alias("last_logged_at"),
             *(runs.latest_entry(entry).alias(name) for name, entry in self._FOLLOWED.items()),
         )
-        # A batch behind a stateful step must be computed exactly once, even if it is a replay.
-        rows = materialize(progress.select("*", _bucket(F.xxhash64("run_id"), self.BUCKETS)))
-        MergedTable(entries.sparkSession, self.folder, "bucket").merge(batch_id, rows, self._add)
-
-    def _add(self, progress: DataFrame) -> DataFrame:
-        return progress.groupBy("run_id", "bucket").agg(
+        if batch_id and batch_id % self.BATCHES_PER_COMPACTION == 0:
+            changes = self._add(changes.unionByName(self._changes_before(batch_id)))
+        for name, rows in (("seen", new.select("entry_id", "logged_at")), ("changes", changes)):
+            rows.write.parquet(f"{self.folder}/{name}/batch_id={batch_id}", mode="overwrite")
+        files.write_text(self.spark, f"{self.folder}/applied/{batch_id}")
+
+    def _unseen(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        """A repeat has the time of its original, so files of other times need not be read."""
+        columns = "entry_id bigint, logged_at timestamp_ntz, batch_id bigint"
+        seen = read_or_empty(entries.sparkSession, f"{self.folder}/seen", columns)
+        times = entries.agg(*(end("logged_at").cast("string") for end in (F.min, F.max))).first()
+        meanwhile = F.col("logged_at").between(*(F.lit(at).cast("timestamp_ntz") for at in times))
+        earlier = seen.where((F.col("batch_id") < batch_id) & meanwhile)
+        return entries.dropDuplicates(["entry_id"]).join(earlier, "entry_id", "left_anti")
+
+    def _changes_before(self, batch_id: int) -> DataFrame:
+        entry = "struct<logged_at: timestamp_ntz, entry_id: bigint, value: {}>"
+        columns = f"""run_id string, n_entries bigint, last_logged_at timestamp_ntz,
+            champion {entry.format("string")}, auc_val {entry.format("double")},
+            psi {entry.format("double")}"""
+        if batch_id == 0:
+            return small_frame(self.spark, [], columns)
+        compacted = (batch_id - 1) // self.BATCHES_PER_COMPACTION * self.BATCHES_PER_COMPACTION
+        folders = (f"{self.folder}/changes/batch_id={n}" for n in range(compacted, batch_id))
+        return self.spark.read.schema(columns).parquet(*folders)
+
+    def _n_batches(self) -> int:
+        return files.count_entries(self.spark, f"{self.folder}/applied")
+
+    def _add(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy("run_id").agg(
             F.sum("n_entries").alias("n_entries"),
             *(F.max(name).alias(name) for name in ("last_logged_at", *self._FOLLOWED)),
         )
-
-
-def _bucket(number: Column, n_buckets: int) -> Column:
-    return F.pmod(number, F.lit(n_buckets)).cast("int").alias("bucket")

@@ -1,11 +1,14 @@
 """Reading CSV files, and merging loads into stored tables. All file contents are made up."""
 
 import gzip
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from propensa.plans.intake import ingest_folder, merge_load
+from propensa.queries import intake
 from propensa.queries.inputs import customers
 from propensa.sources import files
 from propensa.sources.customers import read_csv, read_csv_lines, read_customers
@@ -139,3 +142,39 @@ def test_a_load_leaves_other_months_and_columns_untouched(spark, small_dir, tmp_
     changed = before.items() ^ file_stamps(tmp_path / "table").items()
     assert {path.parent.name for path, _ in changed} == {"p_codmes=201903"}
     assert "edad" in spark.read.parquet(f"{tmp_path}/table/p_codmes=201903").columns
+
+
+def test_a_merge_writes_its_rows_once_into_few_files(spark, small_dir, tmp_path, many_partitions):
+    delivered = customers(spark, small_dir)
+    merge_load(delivered, "first", str(tmp_path))
+    first = {path.name for path in file_stamps(tmp_path)}
+    merge_load(delivered, "again", str(tmp_path))
+    written = {path for path in file_stamps(tmp_path) if path.name not in first}
+    assert written == file_stamps(tmp_path / "table").keys()
+    per_month = Counter(path.parent for path in written)
+    assert max(per_month.values()) <= 3 and len(written) < len(per_month) + 8
+
+
+def test_header_names_may_differ_in_nothing_but_case(spark, tmp_path):
+    headers = {"history": "edad,segmento,Segmento,ROW_ID", "current": "Edad,SEGMENTO,n_productos,x"}
+    for side, header in headers.items():
+        (tmp_path / "inbox" / side).mkdir(parents=True)
+        (tmp_path / "inbox" / side / "a.csv").write_text(f"{header}\n30,1,2,3\n")
+    read_csv_lines(spark, f"{tmp_path}/inbox").write.parquet(f"{tmp_path}/extract_lines.parquet")
+    aligned = intake.align_columns(spark, str(tmp_path))
+    assert rows_of(aligned, "side", "edad", "n_productos") == [("test", 0, 2), ("train", 30, 0)]
+
+    table = ingest_folder(spark, f"{tmp_path}/inbox", f"{tmp_path}/table").customer_table()
+    table.write.parquet(f"{tmp_path}/customers")
+    stored = spark.read.parquet(f"{tmp_path}/customers")
+    assert rows_of(stored, "row_id", "segmento") == [(1, None), (2, 1)]
+    assert sum(name.lower().startswith("segmento") for name in stored.columns) == 3
+
+
+def test_a_month_filter_reaches_the_scan_of_a_table_without_row_ids(spark, tmp_path, capsys):
+    months = spark.range(0, 90, 1, 3).selectExpr("id", "int(201901 + id % 3) AS p_codmes")
+    months.write.parquet(f"{tmp_path}/table")
+    month = read_customers(spark, f"{tmp_path}/table").where("p_codmes = 201902")
+    month.explain("formatted")
+    assert re.search(r"PushedFilters: .*EqualTo\(p_codmes,201902\)", capsys.readouterr().out)
+    assert rows_of(month, "row_id", "id") == [(n + 1, n) for n in range(1, 90, 3)]

@@ -13,7 +13,7 @@ from propensa.streaming.ingest import ExtractIngest
 from propensa.streaming.monitoring import DailyRecall, ScoreDrift
 from propensa.streaming.ranking import CustomerScoring, ProvisionalGroups, TopCustomers
 from propensa.streaming.upserts import LatestScores, RunProgress
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, file_stamps, run_sql
 
 
 @pytest.fixture
@@ -95,3 +95,18 @@ def test_run_progress(spark, rough_dir, folder, deliver):
     job = RunProgress(spark, folder, read_table(spark, rough_dir, "tracking_runs"))
     progress = deliver("tracking_entries", job)
     assert_same_table(progress, run_sql(rough_dir, streams_sql.RUN_PROGRESS))
+
+
+def test_run_progress_only_adds_files_and_has_no_state(spark, rough_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(RunProgress, "BATCHES_PER_COMPACTION", 2)
+    job = RunProgress(spark, f"{tmp_path}/job", read_table(spark, rough_dir, "tracking_runs"))
+    entries = pq.read_table(f"{rough_dir}/tracking_entries.parquet")
+    (tmp_path / "inbox").mkdir()
+    stream = stream_parquet(spark, f"{tmp_path}/inbox", SCHEMAS["tracking_entries"])
+    for number, part in enumerate([entries[:-20], entries[-30:-5], entries[-9:], entries[:9]]):
+        before = file_stamps(tmp_path)
+        pq.write_table(part, tmp_path / f"inbox/{number}.parquet")
+        progress = job.catch_up(stream)
+        assert before.items() < file_stamps(tmp_path).items()
+    assert not (tmp_path / "job/progress/state").exists()
+    assert_same_table(progress, run_sql(rough_dir, streams_sql.RUN_PROGRESS))

@@ -7,6 +7,7 @@ built on and the ``baseline_counts`` between them. New values are counted in the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from propensa.functions.binning import drift_bin, equal_steps
 from propensa.functions.cleaning import as_column, finite, is_finite
 from propensa.functions.metrics import psi, psi_flag, psi_term, shares
 from propensa.operators.lookup import Lookup
-from propensa.operators.quantiles import estimated_quantiles, exact_quantiles
+from propensa.operators.quantiles import Estimator, estimated_column_quantiles, exact_quantiles
 from propensa.session import small_frame
 from propensa.settings import Preparation
 
@@ -23,10 +24,16 @@ BINS = 10
 
 
 def baseline_of(
-    df: DataFrame, by: Sequence[str] = (), *, value: str = "prob", n_bins: int = BINS
+    df: DataFrame,
+    by: Sequence[str] = (),
+    *,
+    value: str = "prob",
+    n_bins: int = BINS,
+    estimate: Estimator | None = None,
 ) -> Lookup:
     """The exact baseline of each group's finite values."""
-    quantiles = exact_quantiles(df.where(is_finite(value)), value, equal_steps(n_bins)[1:-1], by)
+    usable, steps = df.where(is_finite(value)), equal_steps(n_bins)[1:-1]
+    quantiles = exact_quantiles(usable, value, steps, by, round_up=True, estimate=estimate)
     counts = F.zip_with(
         F.array_append("n_below", F.col("n_rows")),
         F.array_prepend("n_below", F.lit(0).cast("bigint")),
@@ -88,7 +95,8 @@ def feature_drift(
     Missing values count as ``fill_value``, so a feed that stops delivering shows up as drift.
     """
     old, new = (_feature_values(side, features, fill_value) for side in (before, after))
-    baseline = baseline_of(old, ["feature_no"], value="value")
+    estimate = _feature_estimator(before, features, fill_value)
+    baseline = baseline_of(old, ["feature_no"], value="value", estimate=estimate)
     drifted = drift(new, baseline, ["feature_no"], value="value")
     names = small_frame(before.sparkSession, enumerate(features), "feature_no int, feature string")
     return names.join(drifted, "feature_no", "left").select("feature", "psi_score", "psi_flag")
@@ -107,10 +115,8 @@ def screen_feature_drift(
     """
     values = _feature_values(df, features, fill_value, keep=["p_codmes"])
     in_baseline = ~F.col("p_codmes").eqNullSafe(validation_month)
-    deciles = estimated_quantiles(
-        values.where(in_baseline), "value", equal_steps(BINS)[1:-1], rank_error, ["feature_no"]
-    )
-    edges = Lookup(deciles, ["feature_no"])
+    estimate = _feature_estimator(df.where(in_baseline), features, fill_value)
+    edges = Lookup(estimate(equal_steps(BINS)[1:-1], rank_error), ["feature_no"])
     all_months = Window.partitionBy("feature_no")
     baseline_counts = F.array(
         *(F.sum(F.when(in_baseline, F.col("counts")[i])).over(all_months) for i in range(BINS))
@@ -136,7 +142,16 @@ def _feature_values(
     """One row per cell. Features go by number, which is far cheaper to group on than a name."""
     cells = F.array(*(as_column(name).cast("double") for name in features))
     values = df.select(*keep, F.posexplode(cells).alias("feature_no", "value"))
-    return values.withColumn("value", F.coalesce(finite("value"), F.lit(float(fill_value))))
+    return values.withColumn("value", _filled("value", fill_value))
+
+
+def _feature_estimator(df: DataFrame, features: Sequence[str], fill_value: float) -> Estimator:
+    columns = [_filled(name, fill_value) for name in features]
+    return partial(estimated_column_quantiles, df, columns, "feature_no")
+
+
+def _filled(column: str, fill_value: float) -> Column:
+    return F.coalesce(finite(as_column(column).cast("double")), F.lit(float(fill_value)))
 
 
 def _bin_counts(n_bins: int) -> Column:

@@ -8,8 +8,9 @@ wanted rank; a second scan keeps the few values inside the brackets and only cou
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,19 @@ from propensa.operators.ordering import sum_before, with_running_totals
 
 Probabilities = Sequence[Fraction | float]
 
+# Gives each group's ``n_rows`` and ``edges``, for some probabilities and a rank error.
+Estimator = Callable[[Probabilities, float], DataFrame]
+
 # Rank error of the bracketing sketch. A bracket reaches twice as far to either side.
 BRACKET_ERROR = 0.001
 
 # The most rows of one group that may go through an ordinary window.
 MAX_WINDOW_ROWS = 2_000_000
 
+# Columns are sketched in bundles, each merged by a task of its own. From 128 bundles on, Spark
+# would sort the rows by bundle first.
+MIN_BUNDLE_COLUMNS, MAX_BUNDLES = 8, 64
+
 
 class CoincidingEdgesError(ValueError):
     """So many values are tied that a bucket has no width."""
@@ -42,34 +50,66 @@ def estimated_quantiles(
 
     Each edge is a value of the group whose rank is off by at most ``rank_error * n_rows``.
     """
-    points = F.expr(f"array({', '.join(f'{float(p)!r}D' for p in probabilities)})")
     return (
         df.where(F.col(value).isNotNull())
         .select(*by, value)
         .coalesce(MAX_PARTIAL_SKETCHES)
         .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.percentile_approx(value, points, math.ceil(1 / rank_error)).alias("edges"),
-        )
+        .agg(F.count("*").alias("n_rows"), _sketch(value, probabilities, rank_error))
+        .where(F.col("n_rows") > 0)
+    )
+
+
+def estimated_column_quantiles(
+    df: DataFrame, columns: Sequence[Column], key: str, probabilities: Probabilities, error: float
+) -> DataFrame:
+    """``estimated_quantiles`` of many double columns, numbered in ``key``, without a row per cell."""
+    n_bundles = max(1, min(MAX_BUNDLES, len(columns) // MIN_BUNDLE_COLUMNS))
+    places = range(max(1, math.ceil(len(columns) / n_bundles)))
+    padded = [*columns, *[F.lit(None).cast("double")] * n_bundles]
+
+    def bundle(number: int) -> Column:
+        members = (padded[i * n_bundles + number].alias(f"v{i}") for i in places)
+        return F.struct(F.lit(number).alias("bundle"), *members)
+
+    sketches = [
+        F.struct(F.count(f"v{i}").alias("n_rows"), _sketch(f"v{i}", probabilities, error))
+        for i in places
+    ]
+    return (
+        df.select(F.inline(F.array(*map(bundle, range(n_bundles)))))
+        .coalesce(MAX_PARTIAL_SKETCHES)
+        .groupBy("bundle")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select("bundle", F.posexplode("sketches").alias("place", "sketch"))
+        .select((F.col("place") * n_bundles + F.col("bundle")).alias(key), "sketch.*")
         .where(F.col("n_rows") > 0)
     )
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, probabilities: Probabilities, by: Sequence[str] = ()
+    df: DataFrame,
+    value: str,
+    probabilities: Probabilities,
+    by: Sequence[str] = (),
+    *,
+    round_up: bool = False,
+    estimate: Estimator | None = None,
 ) -> DataFrame:
     """Quantiles of a column of finite numbers, interpolated at zero-based position ``(n - 1) p``.
 
     Gives one row per group with values: ``n_rows``, the array ``edges`` and the array ``n_below``,
     which counts the values strictly below each edge. ``probabilities`` must rise. ``df`` is
-    scanned twice, so store it first if it is costly to compute.
+    scanned twice, so store it first if it is costly to compute, or pass a cheaper way to
+    ``estimate`` the same quantiles. With ``round_up``, an edge between two values never rounds onto
+    the lower one, so that comparing the values with it gives ``n_below``.
     """
     points = [Fraction(p).limit_denominator(10**6) for p in probabilities]
     values = df.select(*by, F.col(value).alias("_value")).where(F.col("_value").isNotNull())
     reach = 2 * BRACKET_ERROR
     bounds = [min(max(p + side, 0), 1) for p in points for side in (-reach, reach)]
-    brackets = Lookup(estimated_quantiles(values, "_value", bounds, BRACKET_ERROR, by), by)
+    estimate = estimate or partial(estimated_quantiles, values, "_value", by=by)
+    brackets = Lookup(estimate(bounds, BRACKET_ERROR), by)
 
     # A cell is either one distinct value inside a bracket or the whole gap between two brackets.
     cells = (
@@ -84,7 +124,8 @@ def exact_quantiles(
         cells = cells.withColumn("_end", sum_before("_n", by, "_min") + F.col("_n"))
     else:
         cells = with_running_totals(cells, ["_min"], {"_end": "_n"}, by)
-    return _interpolate(cells.withColumn("_start", F.col("_end") - F.col("_n")), points, by)
+    spanned = cells.withColumn("_start", F.col("_end") - F.col("_n"))
+    return _interpolate(spanned, points, by, round_up)
 
 
 def bucket_edges(
@@ -123,6 +164,16 @@ def with_bucket(df: DataFrame, value: str, edges: Lookup, n_buckets: int, name:
     )
 
 
+def _sketch(value: str, probabilities: Probabilities, rank_error: float) -> Column:
+    points = F.expr(f"array({', '.join(f'{float(p)!r}D' for p in probabilities)})")
+    return F.percentile_approx(value, points, math.ceil(1 / rank_error)).alias("edges")
+
+
+def _next_double(value: Column) -> Column:
+    """Adding just over half the spacing of doubles rounds to the next one."""
+    return value + F.greatest(F.abs(value) * (2.0**-53 + 2.0**-105), F.lit(math.ulp(0.0)))
+
+
 def _gap_number(n_brackets: int) -> Column:
     """The gap in which ``_value`` lies, given pairs of bounds in ``edges``; null in a bracket."""
     branches = " ".join(
@@ -132,7 +183,9 @@ def _gap_number(n_brackets: int) -> Column:
     return F.expr(f"CASE {branches} ELSE {n_brackets} END")
 
 
-def _interpolate(cells: DataFrame, points: Sequence[Fraction], by: Sequence[str]) -> DataFrame:
+def _interpolate(
+    cells: DataFrame, points: Sequence[Fraction], by: Sequence[str], round_up: bool
+) -> DataFrame:
     """Read the quantiles off cells that span the positions ``_start`` to ``_end - 1``."""
     # Positions are counted in whole multiples of 1 / scale, so that none is missed by rounding.
     scale = math.lcm(*(p.denominator for p in points))
@@ -166,9 +219,12 @@ def _interpolate(cells: DataFrame, points: Sequence[Fraction], by: Sequence[str]
         )
     )
     low, high = F.col("_low"), F.col("_high")
+    between = low + (high - low) * F.col("_part") / scale
+    if round_up:
+        between = F.least(F.greatest(between, _next_double(low)), high)
     quantile = F.struct(
         "_edge_no",
-        F.when(low == high, low).otherwise(low + (high - low) * F.col("_part") / scale).alias("at"),
+        F.when(low == high, low).otherwise(between).alias("at"),
         F.when(low == high, start).otherwise(upper).alias("n_below"),
     )
     return (

@@ -34,11 +34,7 @@ def monitor(
         lambda: recall_by_decile(validation, label=label, strict=strict).collect(),
     )
     report = MonitoringReport(
-        stability["psi_score"],
-        stability["psi_flag"],
-        quality["auc"],
-        quality["recall"],
-        {row["decil"]: row["recall_acumulado"] for row in deciles},
+        stability["psi_score"], stability["psi_flag"], quality["auc"], quality["recall"], deciles
     )
     level = logging.INFO if report.psi_flag == "OK" else logging.WARNING
     logger.log(level, "Score drift is %s: %s", report.psi_flag, report.metrics)

@@ -1,10 +1,10 @@
-"""The two small reports of the monitoring stage, each a single file."""
+"""The three small reports of the monitoring stage, each a single file."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.operators.run_files import MONITORING_FILE, RECALL_FILE, RECALL_HEADER
@@ -16,6 +16,10 @@ _MONITORING_SCHEMA = """
     model_metrics_val struct<auc: double, `recall_at_0.5`: double>"""
 _RECALL_SCHEMA = "decil int, recall_acumulado double"
 
+# The recall report has a fixed layout. This one has all figures of each decile.
+DECILE_FILE = "recall_by_decile_full.csv"
+DECILE_HEADER = "decil,n_positive,recall_acumulado,recall_top_down"
+
 
 @dataclass(frozen=True)
 class MonitoringReport:
@@ -25,7 +29,7 @@ class MonitoringReport:
     psi_flag: str | None
     auc: float | None
     recall: float
-    recall_by_decile: dict[int, float]
+    recall_by_decile: list[Row]
 
     @property
     def metrics(self) -> dict[str, float | None]:
@@ -34,10 +38,11 @@ class MonitoringReport:
 
 
 def write_monitoring(spark: SparkSession, report: MonitoringReport, folder: str) -> None:
-    """Replace both reports. Deciles are listed from the lowest scores to the highest."""
-    deciles = sorted(report.recall_by_decile.items(), reverse=True)
-    lines = [RECALL_HEADER, *(f"{decile},{recall!r}" for decile, recall in deciles)]
-    files.write_text(spark, f"{folder}/{RECALL_FILE}", "\n".join(lines) + "\n")
+    """Replace all reports. Deciles are listed from the lowest scores to the highest."""
+    deciles = sorted(report.recall_by_decile, key=lambda row: -row["decil"])
+    for name, header in ((RECALL_FILE, RECALL_HEADER), (DECILE_FILE, DECILE_HEADER)):
+        lines = (",".join(repr(row[column]) for column in header.split(",")) for row in deciles)
+        files.write_text(spark, f"{folder}/{name}", "\n".join([header, *lines]) + "\n")
     # The layout that readers of the monitoring report expect.
     content = {
         "psi_score": report.psi_score,

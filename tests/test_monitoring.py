@@ -108,6 +108,14 @@ def test_an_alert_is_written_and_a_rerun_replaces_it(spark, tmp_path):
     csv = (tmp_path / "recall_by_decile.csv").read_text()
     assert csv == "decil,recall_acumulado\n10,0.0\n1,1.0\n"
     assert rows_of(read_recall(spark, folder)) == [(1, 1.0), (10, 0.0)]
+    full = (tmp_path / "recall_by_decile_full.csv").read_text()
+    assert full == "decil,n_positive,recall_acumulado,recall_top_down\n10,0,0.0,1.0\n1,1,1.0,1.0\n"
+
+
+@pytest.mark.parametrize("low", [0.3, -0.5, 0.0])
+def test_a_table_does_not_drift_from_itself_between_neighbouring_doubles(spark, low):
+    scores = outcomes(spark, [low] * 90 + [math.nextafter(low, 1)] * 10)
+    assert drift(scores, baseline_of(scores)).first().psi_score == 0
 
 
 def test_absent_and_damaged_reports_read_as_empty(spark, tmp_path):

@@ -4,9 +4,12 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from propensa.operators.quantiles import MAX_BUNDLES, estimated_column_quantiles
 from propensa.queries import intake, monitoring, preparation, ranking, runs, saved_models
 from propensa.session import shared_folder
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -65,3 +68,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_sketches_of_300_features_form_too_few_groups_for_spark_to_sort(spark, capsys):
+    columns = [(F.col("id") * n).cast("double") for n in range(300)]
+    sketched = estimated_column_quantiles(spark.range(101), columns, "n", [0.5], 0.001)
+    sketched.explain("formatted")
+    assert "Sort" not in capsys.readouterr().out
+    sorts_from = spark.conf.get("spark.sql.objectHashAggregate.sortBased.fallbackThreshold")
+    assert MAX_BUNDLES < int(sorts_from)
+    assert rows_of(sketched) == [(n, 101, [50.0 * n]) for n in range(300)]

@@ -10,10 +10,12 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from propensa.operators.group_reports import TOP_N
-from propensa.plans import campaign, intake, publish, report
+from propensa.operators.ranking import replica_changes
+from propensa.plans import campaign, intake, past_runs, publish, report
 from propensa.session import build_session
 from propensa.settings import read_settings
 from propensa.sources.customers import read_customers
+from propensa.sources.delimited import read_replicas
 from propensa.sources.model_store import ModelStore, load_model
 from propensa.sources.tables import SCHEMAS, stream_parquet
 from propensa.streaming.ingest import ExtractIngest
@@ -56,9 +58,12 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rank and export a month with a saved model, without training."""
     settings = read_settings(options.settings)
     store = ModelStore(spark, settings.locate(settings.paths.models))
-    model = load_model(spark, options.model) if options.model else store.newest()
+    if options.run_id:
+        model = past_runs.model_of_run(past_runs.run_log_of(spark, settings), options.run_id)
+    else:
+        model = load_model(spark, options.model) if options.model else store.newest()
     if model is None:
-        logger.error("There is no saved model in %s", store.folder)
+        logger.error("There is no saved model for %s", options.run_id or store.folder)
         return NOTHING_EXPORTED
     logger.info("To resume this run after a stop, add --run-time '%s'", options.run_time)
     replica = campaign.run_with_saved_model(spark, settings, model, options.month, options.run_time)
@@ -92,7 +97,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rank every month of a Parquet score feed that is not ranked yet."""
+    """Rank every month of a Parquet score feed that is not ranked yet or has changed."""
     publish.backfill_ranks(spark.read.parquet(options.source), options.target)
 
 
@@ -103,6 +108,13 @@ def _republish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish.publish_month(feed, options.month, settings.destinations, label, options.run_time)
 
 
+def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the customers who were added, removed or moved between two stored replicas."""
+    old, new = (read_replicas(spark, [path]) for path in (options.old, options.new))
+    replica_changes(old, new).write.parquet(options.target)
+    spark.read.parquet(options.target).groupBy("change_type").count().show()
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     job, table = _FOLLOWERS[options.job]
@@ -116,6 +128,8 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": _FOLLOWERS, "help": "table to keep"},
         "source": {"help": "file or folder to read"},
         "target": {"help": "folder to write to"},
+        "old": {"help": "folder of the earlier replica"},
+        "new": {"help": "folder of the later replica"},
         "--month": {"type": int, "required": True, "help": "month as YYYYMM"},
         "--run-time": {
             "type": datetime.fromisoformat,
@@ -123,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
             "help": "time that names the run and is stamped on the replica (default: now)",
         },
         "--model": {"help": "folder of a saved model (default: the newest)"},
+        "--run-id": {"help": "use the model that this run logged"},
         "--top": {"type": int, "default": TOP_N, "help": "length of the top list, 10 to 200"},
         "--customers": {"help": "new folder for all accepted rows, as a campaign's input"},
         "--whole-rows": {"action": "store_true", "help": "quarantine the features too"},
@@ -131,13 +146,14 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands: dict[str, tuple[Command, list[str]]] = {
         "run": (_run, ["settings", "--run-time"]),
-        "score": (_score, ["settings", "--month", "--model", "--run-time"]),
+        "score": (_score, ["settings", "--month", "--model", "--run-id", "--run-time"]),
         "report": (_report, ["settings", "--top"]),
         "ingest": (_ingest, ["source", "target", "--customers"]),
         "validate": (_validate, ["source", "target", "--whole-rows"]),
         "merge": (_merge, ["source", "target", "--load-id"]),
         "backfill": (_backfill, ["source", "target"]),
         "republish": (_republish, ["settings", "source", "--month", "--run-time"]),
+        "diff": (_diff, ["old", "new", "target"]),
         "follow": (_follow, ["job", "source", "target", "--every"]),
     }
     parser = argparse.ArgumentParser(prog="propensa", description=__doc__)

@@ -125,3 +125,33 @@ def to_replica(
         "orden",
         *(F.col(name).alias(f"variable{i}") for i, name in enumerate(optional, start=1)),
     )
+
+
+def replica_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The customers who were added or removed between two replicas, or changed group or order.
+
+    In each version a customer stands with their first row in contact order. Rows that identify
+    nobody are left out.
+    """
+    row = F.struct("orden", "grupo_ejec", "puntuacion")
+    before, after = F.col("old"), F.col("new")
+    change = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "removed")
+        .when(~before["grupo_ejec"].eqNullSafe(after["grupo_ejec"]), "group")
+        .when(before["orden"] != after["orden"], "order")
+    )
+    figures = [
+        F.col(version)[name].alias(f"{version}_{name}")
+        for name in ("grupo_ejec", "orden", "puntuacion")
+        for version in ("old", "new")
+    ]
+    return (
+        old.select("coddoc", row.alias("old"))
+        .unionByName(new.select("coddoc", row.alias("new")), allowMissingColumns=True)
+        .where(identifies_customer("coddoc"))
+        .groupBy("coddoc")
+        .agg(F.min("old").alias("old"), F.min("new").alias("new"))
+        .select("coddoc", change.alias("change_type"), *figures)
+        .where(F.col("change_type").isNotNull())
+    )

@@ -118,6 +118,21 @@ def run_history(runs: DataFrame, entries: DataFrame, experiment: str) -> DataFra
     )
 
 
+def run_states(runs: DataFrame, entries: DataFrame) -> DataFrame:
+    """How far every run has come: its status, and which of its figures it has logged."""
+    settings = {name: ("param", name) for name in LOGGED_SETTINGS}
+    columns = {**settings, "cols_dropped_nan": ("metric", "cols_dropped_nan"), "champion": CHAMPION}
+    return with_values(runs, entries, columns).select(
+        "run_id",
+        "experiment",
+        "run_status",
+        F.col("end_time").isNotNull().alias("has_ended"),
+        F.size(F.array_compact(F.array(*settings))).alias("n_settings"),
+        "cols_dropped_nan",
+        F.col("champion").isNotNull().alias("has_champion_tag"),
+    )
+
+
 def series_availability(history: DataFrame) -> DataFrame:
     """For each AUC and PSI series of ``run_history``, whether there is anything to chart."""
     counts = history.agg(*(F.count(name).alias(name) for name in ("auc_test", "auc_val", "psi")))

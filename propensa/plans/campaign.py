@@ -7,10 +7,7 @@ stages that had finished; a new run time makes a new run, which replaces the mon
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import replace
+from collections.abc import Callable
 from datetime import datetime
 from functools import cache
 from typing import Any
@@ -28,6 +25,7 @@ from propensa.operators.run_files import METADATA_SUFFIX, MONITORING_FILE, RECAL
 from propensa.operators.runs import TUNED_PREFIX
 from propensa.operators.validation import require_columns
 from propensa.plans.monitor import monitor
+from propensa.plans.past_runs import MODEL, SCORED_TABLE, keep_scored_table, run_log_of
 from propensa.plans.prepare import Prepared, load_prepared, prepare, store_prepared
 from propensa.plans.stages import Stages
 from propensa.plans.train import hold_contest, save_champion
@@ -38,21 +36,31 @@ from propensa.sources.customers import read_customers
 from propensa.sources.delimited import REPLICA_COLUMNS, write_replica, write_scored
 from propensa.sources.model_store import ModelStore, load_model, read_metadata
 from propensa.sources.monitoring_files import write_monitoring
-from propensa.sources.run_log import Run, RunLog
+from propensa.sources.run_log import Run
 
 logger = logging.getLogger(__name__)
 
 
-def run_campaign(spark: SparkSession, settings: Settings, run_time: datetime) -> DataFrame:
-    """Prepare, train, monitor, rank and export the validation month, and log the run.
+def run_campaign(
+    spark: SparkSession,
+    settings: Settings,
+    run_time: datetime,
+    run_id: str | None = None,
+    on_stage: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Prepare, train, monitor, rank and export the validation month, logging the run as it goes.
 
     Returns the replica with each row's ``row_id``. If every candidate overfits, the run is logged
-    with the champion ``none``, nothing is saved or exported, and there are no rows.
+    with the champion ``none``, nothing is saved or exported, and there are no rows. ``run_id``
+    names the run in the log, and ``on_stage`` is told the name of each stage that starts.
     """
-    campaign = _Campaign(spark, settings, run_time, fingerprint(settings, run_time))
-    with campaign.logged() as run:
+    own_id = fingerprint(settings, run_time, run_id)
+    campaign = _Campaign(spark, settings, run_time, own_id, on_stage)
+    run = Run(run_id or own_id, settings.tracking.experiment, run_time, params=_params(settings))
+    with run_log_of(spark, settings).following(run) as store_progress:
         prepared = campaign.prepare()
         run.metrics["cols_dropped_nan"] = len(prepared.dropped)
+        store_progress()
 
         model_folder = campaign.train(prepared)
         if model_folder is None:
@@ -60,15 +68,20 @@ def run_campaign(spark: SparkSession, settings: Settings, run_time: datetime) ->
             run.tags["champion"] = NO_CHAMPION
             return no_replica(spark)
         _log_champion(spark, run, model_folder)
+        store_progress()
 
-        scores = campaign.score(prepared, model_folder)
+        scores, month = campaign.score(prepared, model_folder), settings.sampling.validation_month
         trained_on, validation = (scores.where(F.col("split_name") == n) for n in ("train", "val"))
+        if _is_empty(validation, month):
+            return no_replica(spark)
         monitored = campaign.monitor(trained_on, validation)
         run.metrics.update(monitored["metrics"])
         run.files.update(monitored["files"])
+        store_progress()
 
-        replica = campaign.export(validation, settings.sampling.validation_month)
-        run.artifacts.update(campaign.artifacts())
+        replica = campaign.export(validation, month)
+        if settings.tracking.enabled:
+            run.artifacts[SCORED_TABLE] = campaign.keep(validation)
         return replica
 
 
@@ -84,14 +97,15 @@ def run_with_saved_model(
     campaign = _Campaign(spark, settings, run_time, run_id)
 
     def score_month() -> DataFrame:
-        customers = read_customers(spark, settings.input_path, settings.multi_line_csv)
+        customers = read_customers(spark, settings.input_path, settings.multi_line_csv, month)
         require_columns(customers, rules.business_columns)
-        rows = with_features(customers.where(F.col("p_codmes") == month), [model], rules)
-        needed = rows.select("row_id", *rules.business_columns, "features")
+        rows = with_features(customers, [model], rules)
+        needed = rows.select("row_id", *map(as_column, rules.business_columns), "features")
         cleaned = round_fractions(normalize_nulls(needed, rules), rules)
         return cleaned.withColumn("prob", probabilities(rows, [model])[0]).drop("features")
 
-    return campaign.export(campaign.stages.table("scores", score_month), month)
+    scores = campaign.stages.table("scores", score_month)
+    return no_replica(spark) if _is_empty(scores, month) else campaign.export(scores, month)
 
 
 def no_replica(spark: SparkSession) -> DataFrame:
@@ -102,12 +116,19 @@ def no_replica(spark: SparkSession) -> DataFrame:
 class _Campaign:
     """The stages of one run, each done at most once."""
 
-    def __init__(self, spark: SparkSession, settings: Settings, run_time: datetime, run_id: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: Settings,
+        run_time: datetime,
+        run_id: str,
+        on_stage: Callable[[str], None] | None = None,
+    ):
         self.spark = spark
         self.settings = settings
         self.run_time = run_time
         self.run_id = run_id
-        self.stages = Stages(spark, f"{settings.locate(settings.paths.work)}/{run_id}")
+        self.stages = Stages(spark, f"{settings.locate(settings.paths.work)}/{run_id}", on_stage)
 
     def prepare(self) -> Prepared:
         settings, folder = self.settings, f"{self.stages.folder}/prepared"
@@ -156,17 +177,18 @@ class _Campaign:
 
         return self.stages.once("monitoring", work)
 
+    def rank(self, scores: DataFrame) -> DataFrame:
+        strict = self.settings.export.strict_edges
+        return self.stages.table("ranked", lambda: rank_customers(scores, strict=strict))
+
     def export(self, scores: DataFrame, month: int) -> DataFrame:
         settings, label = self.settings, self.settings.export.model_label
-        if scores.isEmpty():
-            logger.warning("The month %d has no rows; earlier outputs stay as they are", month)
-            return no_replica(self.spark)
-        strict = settings.export.strict_edges
-        ranked = self.stages.table("ranked", lambda: rank_customers(scores, strict=strict))
+        ranked = self.rank(scores)
         replica = cache(lambda: to_replica(ranked, label, self.run_time, "row_id"))
 
         def scored_table() -> None:
-            write_scored(ranked, settings.locate(settings.paths.scored), "row_id")
+            path = settings.locate(settings.paths.scored)
+            write_scored(ranked, path, "row_id", settings.preparation.business_columns)
 
         def replicas() -> None:
             write_replica(replica(), settings.destinations, label, month)
@@ -178,30 +200,19 @@ class _Campaign:
         )
         return self.stages.table("replica", replica)
 
-    def artifacts(self) -> dict[str, str]:
-        """Where the run's large results are. The next run replaces the CSV, but not ``ranked``."""
-        settings = self.settings
-        return {
-            "ranked": f"{self.stages.folder}/ranked",
-            "scored": settings.locate(settings.paths.scored),
-            "monitoring": settings.locate(settings.paths.monitoring),
-        }
-
-    @contextmanager
-    def logged(self) -> Iterator[Run]:
-        """A record for the ``with`` block to fill in, which is logged however the block ends."""
-        settings, tracking = self.settings, self.settings.tracking
-        log = RunLog(self.spark, settings.locate(settings.paths.run_log), tracking.enabled)
-        run = Run(self.run_id, tracking.experiment, self.run_time, params=_params(settings))
-        started = datetime.now()
-        try:
-            yield run
-        except Exception:
-            # A failed attempt gets an id of its own, which leaves the run's id to the retry.
-            ended = self.run_time + (datetime.now() - started)
-            log.record(replace(run, run_id=uuid.uuid4().hex, status="FAILED", end_time=ended))
-            raise
-        log.record(replace(run, end_time=self.run_time + (datetime.now() - started)))
+    def keep(self, scores: DataFrame) -> str:
+        def work() -> dict[str, Any]:
+            ranked = self.rank(scores)
+            return {"path": keep_scored_table(ranked, self.settings, self.run_id, "row_id")}
+
+        return self.stages.once("kept", work)["path"]
+
+
+def _is_empty(scores: DataFrame, month: int) -> bool:
+    empty = scores.isEmpty()
+    if empty:
+        logger.warning("The month %d has no rows; earlier outputs stay as they are", month)
+    return empty
 
 
 def _params(settings: Settings) -> dict[str, object]:
@@ -225,7 +236,7 @@ def _log_champion(spark: SparkSession, run: Run, model_folder: str) -> None:
     metadata = read_metadata(spark, model_folder)
     family, figures = metadata["ml_name"], metadata["performance"]
     run.tags["champion"] = family
-    run.artifacts["model"] = model_folder
+    run.artifacts[MODEL] = model_folder
     for name, value in metadata["tuned_hyperparameters"].items():
         run.params[TUNED_PREFIX + name] = value
     for name in ("auc_train", "auc_test", "cv_auc", "best_iteration"):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from propensa.operators import group_reports, runs
 from propensa.operators.group_reports import TOP_N
 from propensa.operators.ranking import GROUP, TLV
+from propensa.plans.past_runs import run_log_of
 from propensa.session import run_concurrently, small_frame
 from propensa.settings import Settings
 from propensa.sources.delimited import read_scored
@@ -25,8 +26,8 @@ def report_campaign(spark: SparkSession, settings: Settings, top_n: int = TOP_N)
 
     Without logged runs, as when tracking is off, the monitoring files stand in for the log.
     """
-    scored = read_scored(spark, settings.locate(settings.paths.scored), "row_id")
-    log = RunLog(spark, settings.locate(settings.paths.run_log), settings.tracking.enabled)
+    path, log = settings.locate(settings.paths.scored), run_log_of(spark, settings)
+    scored = read_scored(spark, path, "row_id", settings.preparation.business_columns)
     sections = scored_sections(scored, "row_id", top_n)
     sections |= run_log_sections(log, settings.tracking.experiment)
     if log.runs().isEmpty():

@@ -15,11 +15,17 @@ logger = logging.getLogger(__name__)
 
 
 class Stages:
-    """The finished stages of one run. A stage must be safe to repeat until it has its receipt."""
+    """The finished stages of one run. A stage must be safe to repeat until it has its receipt.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``on_start`` is called with the name of each stage that is about to do its work.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, on_start: Callable[[str], None] | None = None
+    ):
         self.spark = spark
         self.folder = folder
+        self.on_start = on_start
 
     def once(self, name: str, work: Callable[[], dict[str, Any] | None]) -> dict[str, Any]:
         """Do the work unless it is finished, and return the small JSON result that it gave."""
@@ -27,6 +33,8 @@ class Stages:
         receipt = files.read_json(self.spark, path)
         if receipt is None:
             logger.info("Stage %s starts", name)
+            if self.on_start:
+                self.on_start(name)
             receipt = work() or {}
             files.write_json(self.spark, path, receipt)
         else:

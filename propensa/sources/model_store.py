@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from datetime import datetime
 from typing import Any
+from urllib.parse import quote
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +43,9 @@ class ModelStore:
     ) -> str:
         """Save a model and return its folder. A retry with the same ``run_id`` reuses it."""
         name = f"{saved_at:%Y-%m-%d_%H-%M-%S}_{(run_id or uuid.uuid4().hex)[:8]}"
-        folder = f"{self.folder}/{name}"
-        # A model is small by construction, and one file loads fastest.
-        trees = to_table(self.spark, replace(model, name=name)).coalesce(1)
-        trees.write.parquet(f"{folder}/trees", mode="overwrite")
         # The field names are those that the model catalog reads.
         metadata = {
-            "ml_name": model.family,
             "timestamp": f"{saved_at:%Y-%m-%d %H:%M:%S}",
-            "features": list(model.features),
             "performance": dict(performance),
             "tuned_hyperparameters": dict(tuned),
             "all_hyperparameters": {**tuned, **fixed},
@@ -61,8 +56,11 @@ class ModelStore:
                 "python": platform.python_version(),
             },
         }
-        files.write_json(self.spark, f"{folder}/{model.family}{METADATA_SUFFIX}", metadata)
-        return folder
+        return self._write(f"{self.folder}/{name}", replace(model, name=name), metadata)
+
+    def adopt(self, model: TreeModel) -> str:
+        """Save a model that was fitted elsewhere under the name it has, and return its folder."""
+        return self._write(f"{self.folder}/{quote(model.name, safe='')}_adopted", model, {})
 
     def newest(self) -> TreeModel | None:
         """The model saved last, if there is one."""
@@ -82,6 +80,13 @@ class ModelStore:
             return small_frame(self.spark, [], SCHEMAS["model_trees"])
         return _read_trees(self.spark, *paths)
 
+    def _write(self, folder: str, model: TreeModel, details: Mapping[str, Any]) -> str:
+        # A model is small by construction, and one file loads fastest.
+        to_table(self.spark, model).coalesce(1).write.parquet(f"{folder}/trees", mode="overwrite")
+        metadata = {"ml_name": model.family, "features": list(model.features), **details}
+        files.write_json(self.spark, f"{folder}/{model.family}{METADATA_SUFFIX}", metadata)
+        return folder
+
 
 def load_model(spark: SparkSession, folder: str) -> TreeModel:
     """The model in one saved folder."""

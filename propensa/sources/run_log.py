@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from propensa.operators.runs import current_entries
 from propensa.session import materialize, small_frame
+from propensa.settings import fingerprint
 from propensa.sources.tables import SCHEMAS, read_or_empty, table_path
 
 _RUNS, _ENTRIES, _FILES = "tracking_runs", "tracking_entries", "run_files"
@@ -36,8 +39,9 @@ class RunLog:
     """The tables ``tracking_runs``, ``tracking_entries`` and ``run_files`` in one folder.
 
     A run's own row is written last and makes it part of the log, so recording can be interrupted
-    and repeated freely. There must be one writer at a time. A log that is not ``enabled`` writes
-    nothing and reads as empty.
+    and repeated freely. A followed run gets one row when it starts and another, which then counts,
+    when it ends. There must be one writer at a time. A log that is not ``enabled`` writes nothing
+    and reads as empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str, enabled: bool = True):
@@ -45,15 +49,62 @@ class RunLog:
         self.folder = folder
         self.enabled = enabled
 
-    def record(self, run: Run) -> None:
-        """Append a run, unless the log has it already."""
-        if not self.enabled or not self.runs().where(F.col("run_id") == run.run_id).isEmpty():
+    def record(self, *runs: Run) -> None:
+        """Append runs that have ended, but not those that the log has already."""
+        known = self._statuses([run.run_id for run in runs])
+        new = [run for run in runs if run.run_id not in known]
+        self._add_rows(_FILES, [(run.run_id, *file) for run in new for file in run.files.items()])
+        self._add_entries([(*e, r.end_time or r.start_time) for r in new for e in _entries_of(r)])
+        self._add_rows(_RUNS, list(map(_row_of, new)))
+
+    @contextmanager
+    def following(self, run: Run) -> Iterator[Callable[[], None]]:
+        """Log ``run`` as running, and as finished or failed when the ``with`` block ends.
+
+        The block gets a function that stores whatever has been added to ``run`` so far. A run that
+        is killed stays running, and goes on under its id if it is started again. The retry of one
+        that failed is given a new id, and that of one that finished logs nothing.
+        """
+        while (before := self._statuses([run.run_id]).get(run.run_id)) == "FAILED":
+            run.run_id = fingerprint(run.run_id, "retry")
+        if before == "FINISHED":
+            yield lambda: None
             return
-        if run.files:
-            self._append(_FILES, self._frame(_FILES, [(run.run_id, *f) for f in run.files.items()]))
-        self._append(_ENTRIES, self._entries_of(run))
-        row = (run.run_id, run.experiment, run.start_time, run.end_time, run.status)
-        self._append(_RUNS, self._frame(_RUNS, [row]))
+        began, stored = datetime.now(), set()
+
+        def now() -> datetime:
+            return run.start_time + (datetime.now() - began)
+
+        def store() -> None:
+            entries, files = _entries_of(run), [(run.run_id, *f) for f in run.files.items()]
+            self._add_rows(_FILES, [file for file in files if file not in stored])
+            self._add_entries([(*entry, now()) for entry in entries if entry not in stored])
+            stored.update(entries, files)
+
+        def mark(status: str, end_time: datetime | None) -> None:
+            store()
+            run.status, run.end_time = status, end_time
+            self._add_rows(_RUNS, [_row_of(run)])
+
+        mark("RUNNING", None)
+        try:
+            yield store
+        except Exception:
+            mark("FAILED", now())
+            raise
+        mark("FINISHED", now())
+
+    def add_artifacts(self, name: str, paths: Mapping[str, str], logged_at: datetime) -> None:
+        """Note a path for each of some runs. A run that has this artifact already keeps its own."""
+        known = self.artifacts(name, list(paths))
+        new = [(run_id, path) for run_id, path in paths.items() if run_id not in known]
+        self._add_entries([(run, "artifact", name, path, None, logged_at) for run, path in new])
+
+    def artifacts(self, name: str, run_ids: Sequence[str]) -> dict[str, str]:
+        """The path of an artifact, for those of the runs that have it."""
+        is_wanted = (F.col("kind") == "artifact") & (F.col("entry_name") == name)
+        own = self.entries().where(is_wanted & F.col("run_id").isin(list(run_ids)))
+        return dict(current_entries(own).select("run_id", "text_value").collect())
 
     def import_runs(
         self, runs: DataFrame, entries: DataFrame, files: DataFrame | None = None
@@ -61,7 +112,7 @@ class RunLog:
         """Take over the runs of another log that this one lacks, with their current values."""
         if not self.enabled:
             return
-        new = materialize(runs.join(self.runs(), "run_id", "left_anti"))
+        new = materialize(runs.join(self._read(_RUNS), "run_id", "left_anti"))
         if files is not None:
             self._append(_FILES, files.join(new, "run_id", "left_semi"))
         self._append(_ENTRIES, current_entries(entries).join(new, "run_id", "left_semi"))
@@ -69,7 +120,8 @@ class RunLog:
 
     def runs(self) -> DataFrame:
         """One row per run."""
-        return self._read(_RUNS)
+        current = F.max_by(F.struct("*"), F.col("end_time").isNotNull()).alias("run")
+        return self._read(_RUNS).groupBy("run_id").agg(current).select("run.*")
 
     def entries(self) -> DataFrame:
         """One row per logging call."""
@@ -86,13 +138,20 @@ class RunLog:
             "run_id", "kind", "entry_name", "experiment", "start_time", "text_value", "num_value"
         )
 
-    def _entries_of(self, run: Run) -> DataFrame:
-        texts = {"param": run.params, "tag": run.tags, "artifact": run.artifacts}
-        values = [(kind, name, str(v), None) for kind in texts for name, v in texts[kind].items()]
-        values += [("metric", name, None, value) for name, value in run.metrics.items()]
-        logged_at = run.end_time or run.start_time
-        rows = self._frame(_ENTRIES, [(None, run.run_id, *value, logged_at) for value in values])
-        return rows.withColumn("entry_id", F.xxhash64("run_id", "kind", "entry_name", "logged_at"))
+    def _statuses(self, run_ids: Sequence[str]) -> dict[str, str]:
+        rows = self._read(_RUNS).where(F.col("run_id").isin(list(run_ids))).collect()
+        ended_last = sorted(rows, key=lambda row: row["end_time"] is not None)
+        return {row["run_id"]: row["run_status"] for row in ended_last}
+
+    def _add_entries(self, entries: list[tuple]) -> None:
+        if entries and self.enabled:
+            entry_id = F.xxhash64("run_id", "kind", "entry_name", "logged_at")
+            rows = self._frame(_ENTRIES, [(None, *entry) for entry in entries])
+            self._append(_ENTRIES, rows.withColumn("entry_id", entry_id))
+
+    def _add_rows(self, table: str, rows: list[tuple]) -> None:
+        if rows and self.enabled:
+            self._append(table, self._frame(table, rows))
 
     def _frame(self, table: str, rows: list[tuple]) -> DataFrame:
         """The few rows of one run, in one partition so that they make one file."""
@@ -106,3 +165,15 @@ class RunLog:
         if not self.enabled:
             return small_frame(self.spark, [], SCHEMAS[table])
         return read_or_empty(self.spark, table_path(self.folder, table), SCHEMAS[table])
+
+
+def _row_of(run: Run) -> tuple:
+    return run.run_id, run.experiment, run.start_time, run.end_time, run.status
+
+
+def _entries_of(run: Run) -> list[tuple]:
+    """Run id, kind, name, text and number of each of the run's values."""
+    texts = {"param": run.params, "tag": run.tags, "artifact": run.artifacts}
+    values = [(kind, name, str(v), None) for kind in texts for name, v in texts[kind].items()]
+    values += [("metric", name, None, value) for name, value in run.metrics.items()]
+    return [(run.run_id, *value) for value in values]

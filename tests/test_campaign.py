@@ -15,7 +15,7 @@ from propensa.operators import runs
 from propensa.operators.accuracy import accuracy
 from propensa.operators.run_files import model_catalog
 from propensa.operators.validation import InputError
-from propensa.plans import campaign
+from propensa.plans import campaign, past_runs
 from propensa.plans.campaign import run_campaign, run_with_saved_model
 from propensa.plans.report import report_campaign
 from propensa.queries import campaign as campaign_queries
@@ -84,11 +84,46 @@ def test_a_stopped_run_resumes_to_one_set_of_outputs(spark, settings, tmp_path,
     assert ("model", str(model_folder)) in rows_of(log.values(), "entry_name", "text_value")
     assert [row.available for row in report_campaign(spark, settings).collect()] == [True] * 6
 
+    assert past_runs.model_of_run(log, finished.run_id).name == model_folder.name
+    assert past_runs.model_of_run(log, "unknown") is None
+
     written = file_stamps(tmp_path)
     assert_same_table(run_campaign(spark, settings, RUN_TIME), replica)
     assert file_stamps(tmp_path) == written
 
 
+def test_a_run_keeps_its_scored_table_and_an_empty_rerun_its_reports(spark, settings, tmp_path):
+    carried = (*settings.preparation.business_columns, "segmento", "edad")
+    settings = replace(settings, preparation=replace(settings.preparation, business_columns=carried))
+    replica = run_campaign(spark, settings, RUN_TIME, "first")
+    shared = read_scored(spark, f"{tmp_path}/scored.csv", "row_id", carried)
+    reports = {path: path.read_bytes() for path in (tmp_path / "monitoring").iterdir()}
+
+    later = replace(settings, sampling=replace(settings.sampling, validation_month=203001))
+    assert run_campaign(spark, later, RUN_TIME).collect() == []
+    assert {path: path.read_bytes() for path in reports} == reports
+
+    kept = past_runs.scored_tables_of_runs(past_runs.run_log_of(spark, settings), ["first"])
+    assert all(f"{tmp_path}/artifacts/" in path for path in kept.inputFiles())
+    assert kept.count() == replica.count() and not kept.where("edad > 0").isEmpty()
+    assert_same_table(kept.drop("run_id").withColumn("edad", kept.edad.cast("string")), shared)
+
+
+def test_a_run_is_in_the_log_from_its_start_and_stays_there_if_killed(spark, settings):
+    log, seen = past_runs.run_log_of(spark, settings), []
+
+    def look(stage):
+        seen.extend(rows_of(runs.run_states(log.runs(), log.entries()).drop("experiment")))
+        if stage == "champion":
+            raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        run_campaign(spark, settings, RUN_TIME, "cut", look)
+    look("afterwards")
+    assert [state[:4] for state in seen] == [("cut", "RUNNING", False, 10)] * 3
+    assert [state[4] is not None for state in seen] == [False, True, True]
+
+
 def test_validation_labels_do_not_influence_scores(spark, rough_dir, settings, tmp_path):
     settings = replace(settings, tracking=Tracking(enabled=False))
     replica = run_campaign(spark, settings, RUN_TIME)
@@ -163,6 +198,7 @@ def test_the_command_line_goes_from_csv_to_replica_and_report(spark, small_dir,
     assert cli.main(["score", str(path), "--month", "202001"]) == cli.NOTHING_EXPORTED
     assert cli.main(["run", str(path)]) == 0
     assert cli.main(["score", str(path), "--month", "202001"]) == 0
+    assert cli.main(["score", str(path), "--month", "202001", "--run-id", "?"]) != 0
     assert cli.main(["report", str(path), "--top", "10"]) == 0
 
     for month in (201912, 202001):
@@ -178,13 +214,14 @@ def test_the_commands_around_a_run(spark, small_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox/a.csv").write_text("p_codmes,key_value,edad\n201912,007,30\n")
     (tmp_path / "c.toml").write_text(f'input_path = "{delivered}"\noutput_root = "{tmp_path}"\n')
-    out = str(tmp_path)
+    out, changes = str(tmp_path), f"{tmp_path}/changes"
     results = {
         "wide": ["ingest", f"{out}/inbox", f"{out}/deliveries", "--customers", f"{out}/wide"],
         "checked/quarantine": ["validate", delivered, f"{out}/checked"],
         "merged/table": ["merge", delivered, f"{out}/merged"],
         "history/ranks": ["backfill", feed, f"{out}/history"],
         "replica/s3": ["republish", f"{out}/c.toml", feed, "--month", "201911"],
+        "changes": ["diff", *[f"{out}/replica/s3/replica_EC_OMNICANAL_201911.txt"] * 2, changes],
         "top/table": ["follow", "top-customers", feed, f"{out}/top"],
     }
     for folder, arguments in results.items():

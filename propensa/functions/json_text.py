@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.functions.cleaning import finite
@@ -11,6 +11,11 @@ from propensa.functions.cleaning import finite
 _UP_TO_NON_FINITE = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"NI-]++|-(?=[0-9]))*+)(?:NaN|-?Infinity)'
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key count. Spark offers this only for the session as a whole."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is exactly one JSON object, else null.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from propensa.functions.cleaning import computed_once
 from propensa.functions.csv_text import to_number, to_whole_number
-from propensa.functions.json_text import number_at, parse_object, text_at
+from propensa.functions.json_text import allow_repeated_keys, number_at, parse_object, text_at
 
 MONITORING_FILE = "monitoring.json"
 RECALL_FILE = "recall_by_decile.csv"
@@ -71,5 +71,6 @@ def recall_tables(files: DataFrame) -> DataFrame:
 
 
 def _documents(files: DataFrame, wanted: Column) -> DataFrame:
+    allow_repeated_keys(files.sparkSession)
     parsed = files.where(wanted).withColumn("document", computed_once(parse_object(F.col("body"))))
     return parsed.withColumn("readable", F.col("document").isNotNull())

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from propensa.functions.binning import equal_steps
 from propensa.functions.cleaning import is_finite
-from propensa.operators import accuracy, deciles, drift, quantiles
+from propensa.operators import accuracy, calibration, deciles, drift, quantiles
 from propensa.operators.profiling import feature_columns
+from propensa.operators.ranking import TLV, with_lifetime_value
 from propensa.operators.splits import split_temporal
 from propensa.plans.monitor import monitor, monitor_segments
 from propensa.queries.inputs import (
@@ -25,7 +26,7 @@ from propensa.sources.monitoring_files import read_monitoring, write_monitoring
 
 
 def monitor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the validation month's two monitoring reports, and return PSI, flag, AUC and recall."""
+    """Write the validation month's monitoring reports, and return PSI, flag, AUC and recall."""
     folder = new_workspace(spark, "monitoring")
     report = monitor(training_scores(spark, data_dir), validation_scores(spark, data_dir))
     write_monitoring(spark, report, folder)
@@ -129,3 +130,17 @@ def decile_lift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def _validation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = drift.baseline_of(training_scores(spark, data_dir))
     return drift.drift(validation_scores(spark, data_dir), baseline)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brier score and log loss by month, on the rows that the model was not trained on."""
+    return calibration.calibration(unseen_scores(spark, data_dir), ["p_codmes"])
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation month's scores and TLVs, recalibrated on the outcomes of earlier months."""
+    history = unseen_scores(spark, data_dir).where(F.col("p_codmes") < VALIDATION_MONTH)
+    rows = calibration.recalibrate(validation_scores(spark, data_dir), history)
+    swapped = rows.withColumns({"delivered": F.col("prob"), "prob": F.col("prob_calibrated")})
+    delivered = F.col("delivered").alias("prob")
+    return with_lifetime_value(swapped).select("score_id", delivered, "prob_calibrated", TLV)

@@ -123,3 +123,11 @@ FROM (SELECT usable.*, {bucket("x")} AS decil
       FROM usable JOIN ({quantiles("FROM usable", DECILES)}) USING (g))
 GROUP BY g, decil
 """
+
+MONTHLY_CALIBRATION = """
+SELECT p_codmes, count(*) AS n_rows, count(*) FILTER (target = 1) AS n_positive,
+       avg(prob) AS mean_prob, n_positive / n_rows AS response_rate,
+       avg((prob - target) ** 2) AS brier_score,
+       avg(-ln(greatest(if(target = 1, prob, 1 - prob), 1e-15))) AS log_loss
+FROM scored_rows WHERE NOT in_train AND target IN (0, 1) AND prob BETWEEN 0 AND 1 GROUP BY p_codmes
+"""

@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.operators import group_reports, ranking
+from propensa.operators.lookup import salted_left_join
 from propensa.operators.ranking import GROUP, TLV, with_lifetime_value
+from propensa.plans.past_runs import rank_months_as_runs, run_log_of, scored_tables_of_runs
 from propensa.plans.publish import backfill_ranks, publish_all_months, publish_month
-from propensa.queries.inputs import VALIDATION_MONTH, dated_scores, scores, validation_scores
-from propensa.session import new_workspace, run_together
-from propensa.settings import Export
+from propensa.queries.inputs import (
+    VALIDATION_MONTH,
+    customers,
+    dated_scores,
+    scores,
+    validation_scores,
+)
+from propensa.session import materialize, new_workspace, run_together
+from propensa.settings import Export, Preparation, Settings
 from propensa.sources import delimited
 
 
@@ -87,7 +95,7 @@ def replica_rerun_month(
     """
     destination, label = new_workspace(spark, "replica"), Export.model_label
     feed = scores(spark, data_dir)
-    on_time = feed.where(F.col("scored_at") < F.lit(str(first_run)).cast("timestamp_ntz"))
+    on_time = _scored_before(feed, first_run)
     run_together(
         spark,
         lambda: publish_all_months(on_time, [destination], label, first_run),
@@ -97,6 +105,51 @@ def replica_rerun_month(
     return delimited.read_all_replicas(spark, destination)
 
 
+def replica_diff(
+    spark: SparkSession,
+    data_dir: str,
+    month: int = VALIDATION_MONTH,
+    first_run: datetime = datetime(2020, 1, 5),
+    rerun: datetime = datetime(2020, 6, 1, 6),
+) -> DataFrame:
+    """The customers whom a month's late scores add or remove, or move to another group or place."""
+    root, label, feed = new_workspace(spark, "replica"), Export.model_label, scores(spark, data_dir)
+
+    def version(name: str, rows: DataFrame, run_time: datetime) -> DataFrame:
+        publish_month(rows, month, [f"{root}/{name}"], label, run_time)
+        return delimited.read_replica(spark, f"{root}/{name}", label, month)
+
+    old, new = run_together(
+        spark,
+        lambda: version("old", _scored_before(feed, first_run), first_run),
+        lambda: version("new", feed, rerun),
+    )
+    return ranking.replica_changes(old, new)
+
+
+def archive_scored_runs(
+    spark: SparkSession,
+    data_dir: str,
+    further_columns: tuple[str, ...] = ("edad", "segmento", "observacion"),
+    run_time: datetime = datetime(2020, 6, 1, 6),
+) -> DataFrame:
+    """Rank each month as a run of its own, then fetch all their scored tables through the log.
+
+    The tables also carry ``further_columns`` of the customer table. Empty text is shown as null.
+    """
+    carried = (*Preparation.business_columns, *further_columns)
+    rules = Preparation(business_columns=carried)
+    settings = Settings(data_dir, new_workspace(spark, "runs"), preparation=rules)
+    details = customers(spark, data_dir).select("row_id", *further_columns)
+    feed = salted_left_join(dated_scores(spark, data_dir), details, ["row_id"])
+    feed = materialize(feed.select("score_id", *carried, "prob"))
+    run_ids = rank_months_as_runs(feed, settings, run_time)
+    if not run_ids:
+        nothing = delimited.scored_table(ranking.rank_customers(feed), "score_id", carried)
+        return nothing.select(F.lit("").alias("run_id"), "*")
+    return scored_tables_of_runs(run_log_of(spark, settings), run_ids).replace("", None)
+
+
 def group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation month's rows per execution group."""
     return group_reports.group_counts(_ranked_month(spark, data_dir))
@@ -141,3 +194,7 @@ def _ranked_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ranked_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.rank_customers(dated_scores(spark, data_dir), ["p_codmes"])
+
+
+def _scored_before(feed: DataFrame, moment: datetime) -> DataFrame:
+    return feed.where(F.col("scored_at") < F.lit(str(moment)).cast("timestamp_ntz"))

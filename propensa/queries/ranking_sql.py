@@ -54,6 +54,29 @@ UNION ALL
 SELECT {replica_columns("EC_OMNICANAL", "2020-06-01 06:00:00")} FROM {_MONTH}
 """
 
+REPLICA_CHANGES = f"""
+WITH early AS ({ranked("(FROM scored_rows WHERE scored_at < TIMESTAMP '2020-01-05')")}),
+o AS (SELECT DISTINCT ON (key_value) * FROM early WHERE p_codmes = 201912 ORDER BY orden),
+n AS (SELECT DISTINCT ON (key_value) * FROM {_MONTH} ORDER BY orden)
+SELECT key_value AS coddoc,
+       CASE WHEN o.orden IS NULL THEN 'added' WHEN n.orden IS NULL THEN 'removed'
+            WHEN o.grupo_ejec_tlv IS DISTINCT FROM n.grupo_ejec_tlv THEN 'group'
+            WHEN o.orden <> n.orden THEN 'order' END AS change_type,
+       o.grupo_ejec_tlv AS old_grupo_ejec, n.grupo_ejec_tlv AS new_grupo_ejec,
+       o.orden AS old_orden, n.orden AS new_orden,
+       o.puntuacion_tlv AS old_puntuacion, n.puntuacion_tlv AS new_puntuacion
+FROM o FULL JOIN n USING (key_value) WHERE {IDENTIFIED} AND change_type IS NOT NULL
+"""
+
+KEPT_SCORED_TABLES = f"""
+SELECT 'rank-' || p_codmes AS run_id, score_id, p_codmes, nullif(key_value, '') AS key_value,
+       nullif(grp_campecs06m, '') AS grp_campecs06m, prob_value, monto, edad,
+       nullif(segmento, '') AS segmento, nullif(observacion, '') AS observacion,
+       prob, prob_frescura, puntuacion_tlv, grupo_ejec_tlv
+FROM {_HISTORY}
+LEFT JOIN (SELECT row_id, edad, segmento, observacion FROM customer_months) USING (row_id)
+"""
+
 GROUP_COUNTS = f"""
 SELECT grupo_ejec_tlv, count(*) AS clientes FROM {_MONTH}
 WHERE grupo_ejec_tlv IS NOT NULL GROUP BY ALL

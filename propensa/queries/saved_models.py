@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.models import comparison
+from propensa.models.explaining import explain, feature_importance
 from propensa.models.scoring import score
 from propensa.models.trees import newest_models
 from propensa.operators import accuracy, contest
-from propensa.operators.splits import in_month
+from propensa.operators.splits import in_month, split_temporal
 from propensa.queries.inputs import VALIDATION_MONTH, customers
-from propensa.session import small_frame
+from propensa.session import new_workspace, small_frame
 from propensa.sources.tables import read_table
 
 
@@ -26,6 +27,26 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By what factor each feature changes each validation row's odds under the newest model.
+
+    The explanations are stored, and beside them each feature's overall importance.
+    """
+    models = newest_models(_trees(spark, data_dir))
+    if not models:
+        columns = "row_id bigint, feature string, odds_factor double, base_odds double"
+        return small_frame(spark, [], columns)
+    baseline, month = split_temporal(customers(spark, data_dir), VALIDATION_MONTH)
+    explained = explain(month, baseline, models[0])
+    narrow = explained.select("row_id", "feature", "shapley_value", "base_log_odds")
+    folder = new_workspace(spark, "explanations")
+    narrow.write.parquet(f"{folder}/values")
+    stored = spark.read.schema(narrow.schema).parquet(f"{folder}/values")
+    feature_importance(stored).write.parquet(f"{folder}/importance")
+    factor, base = F.exp("shapley_value"), F.exp("base_log_odds")
+    return stored.select("row_id", "feature", factor.alias("odds_factor"), base.alias("base_odds"))
+
+
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's AUC on the validation month, tree by tree until it stops improving."""
     holdout = customers(spark, data_dir).where(in_month(VALIDATION_MONTH))

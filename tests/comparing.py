@@ -9,17 +9,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from propensa.sources.tables import SCHEMAS
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 source = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{source}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -57,6 +57,7 @@ SQL = {
     monitoring.score_deciles: monitoring_sql.SCORE_DECILES,
     monitoring.recall_by_decile: monitoring_sql.DECILE_RECALL,
     monitoring.decile_lift_by_month: monitoring_sql.MONTHLY_DECILE_LIFT,
+    monitoring.score_calibration: monitoring_sql.MONTHLY_CALIBRATION,
     ranking.rank_customers: ranking_sql.SCORED_TABLE,
     ranking.tlv_score: ranking_sql.LIFETIME_VALUES,
     ranking.execution_groups: ranking_sql.EXECUTION_GROUPS,
@@ -65,6 +66,8 @@ SQL = {
     ranking.contact_list: ranking_sql.CONTACT_LIST,
     ranking.export_replica: ranking_sql.REPLICA_COPIES,
     ranking.replica_rerun_month: ranking_sql.REPLICAS_AFTER_RERUN,
+    ranking.replica_diff: ranking_sql.REPLICA_CHANGES,
+    ranking.archive_scored_runs: ranking_sql.KEPT_SCORED_TABLES,
     ranking.group_counts: ranking_sql.GROUP_COUNTS,
     ranking.group_summary: ranking_sql.GROUP_SUMMARY,
     ranking.top_customers: ranking_sql.TOP_CUSTOMERS,

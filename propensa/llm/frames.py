@@ -20,8 +20,13 @@ from propensa.session import new_workspace
 # How much text a task works on at a time. Its arrays take some twenty times as much.
 BLOCK_BYTES = 4 * 1024**2
 
+# How many bytes of records a task gathers before it packs them into parcels.
+POOL_BYTES = 12 * 1024**2
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def free_name(df: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``df`` has."""
@@ -82,22 +87,31 @@ def parcel_schema(record: str) -> str:
     return ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in fields)])
 
 
-def to_parcels(records: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row of arrays per bucket, since tiny records cost far more as rows of their own."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(changes(buckets[order]))
-    offsets = np.append(firsts, len(order))
-    lists = [cut_lists(column, offsets) for column in records.take(order).columns]
-    addresses = pa.array(buckets[order[firsts]], pa.int64())
-    return pa.record_batch([addresses, *lists], ["bucket", *records.schema.names])
+def to_parcels(addressed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of arrays per ``bucket``, since tiny records cost far more as rows of their own.
+
+    Small batches are pooled first, so that the number of rows follows the bytes that a task sends.
+    """
+    pool, size = [], 0
+    for records in addressed:
+        pool.append(records)
+        size += records.nbytes
+        if size >= POOL_BYTES:
+            yield _packed(pa.concat_batches(pool))
+            pool, size = [], 0
+    if pool:
+        yield _packed(pa.concat_batches(pool))
+
+
+def with_address(records: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
+    """The records with the ``bucket`` that each is meant for."""
+    return records.append_column("bucket", pa.array(buckets, pa.int64()))
 
 
 def map_buckets(
-    parcels: DataFrame,
-    process: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
-    schema: str,
+    parcels: DataFrame, process: Callable[[Iterator[Batches]], Batches], schema: str
 ) -> DataFrame:
-    """Bring each bucket's parcels together and give ``process`` their records, batch by batch."""
+    """Bring each bucket's parcels together. ``process`` gets a task's buckets, batch by batch."""
 
     def opened(batches):
         for batch in batches:
@@ -107,7 +121,16 @@ def map_buckets(
                 yield buckets[first], pa.record_batch(columns, lists.schema.names)
 
     def apply(batches):
-        for _, parts in groupby(opened(batches), itemgetter(0)):
-            yield from process(map(itemgetter(1), parts))
+        buckets = groupby(opened(batches), itemgetter(0))
+        return process(map(itemgetter(1), parts) for _, parts in buckets)
 
     return parcels.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(apply, schema)
+
+
+def _packed(addressed: pa.RecordBatch) -> pa.RecordBatch:
+    buckets, records = addressed["bucket"].to_numpy(), addressed.drop_columns("bucket")
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(changes(buckets[order]))
+    offsets = np.append(firsts, len(order))
+    lists = [cut_lists(column, offsets) for column in records.take(order).columns]
+    return pa.record_batch([buckets[order[firsts]], *lists], ["bucket", *records.schema.names])

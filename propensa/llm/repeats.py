@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,14 @@ from pyspark.sql import functions as F
 from propensa.llm import arrays
 from propensa.llm.expressions import SPANS, text_or_empty, without_byte_spans
 from propensa.llm.frames import (
+    Batches,
     document_key,
     free_name,
     map_buckets,
     parcel_schema,
     stored,
     to_parcels,
+    with_address,
 )
 from propensa.llm.suffix_array import common_prefixes, suffix_array
 
@@ -40,8 +43,6 @@ _PLACE = "doc_id long, variant int, start int"
 _HASH_MULTIPLIER = 0x9E3779B97F4A7C15
 _WINDOWS_IN_CACHE = 1 << 15
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def remove_repeats(
     documents: DataFrame, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text"
@@ -63,12 +64,12 @@ def remove_repeats(
     spans = free_name(documents, "spans")
 
     texts = _in_fixed_order(documents, key, data)
-    anchors = texts.mapInArrow(buckets.anchors, parcel_schema(f"{_PLACE}, size int, content int"))
+    anchors = _parcels(texts, buckets.anchors, f"{_PLACE}, size int, content int")
     suspects = stored(buckets.spans_by_document(anchors, _shared_anchors), "suspects")
 
     suspect_rows = _with_spans(documents, key, suspects, spans).where(F.col(spans).isNotNull())
     stretches = _in_fixed_order(suspect_rows, key, data, F.col(spans).alias("spans"))
-    fragments = stretches.mapInArrow(buckets.fragments, parcel_schema(f"{_PLACE}, content binary"))
+    fragments = _parcels(stretches, buckets.fragments, f"{_PLACE}, content binary")
     repeats = buckets.spans_by_document(fragments, partial(_repeated_windows, length=min_bytes))
 
     removed = F.coalesce(F.col(spans), F.array().cast(SPANS))
@@ -87,6 +88,10 @@ def _in_fixed_order(documents: DataFrame, key: Column, data: Column, *more: Colu
     return rows.sortWithinPartitions("key")
 
 
+def _parcels(rows: DataFrame, address: Callable[[Batches], Batches], record: str) -> DataFrame:
+    return rows.mapInArrow(lambda batches: to_parcels(address(batches)), parcel_schema(record))
+
+
 def _with_spans(documents: DataFrame, key: Column, spans: DataFrame, name: str) -> DataFrame:
     other = free_name(documents, "key")
     return documents.join(spans.toDF(other, name), key == F.col(other), "left").drop(other)
@@ -131,14 +136,18 @@ class _Buckets:
                 records = pa.concat_batches([*carried, part])
                 content = _Content.of(records)
                 spans = find(records, content)
-                yield to_parcels(spans, _mixed(spans["doc_id"].to_numpy()) % self.count)
+                yield with_address(spans, _mixed(spans["doc_id"].to_numpy()) % self.count)
                 carried = [records.filter(content.in_first)]
 
-        found = map_buckets(parcels, search, parcel_schema(f"{_PLACE}, size int"))
-        return map_buckets(found, _merge, f"key struct<doc_id: long, variant: int>, spans {SPANS}")
+        def search_all(buckets: Iterator[Batches]) -> Batches:
+            return to_parcels(chain.from_iterable(map(search, buckets)))
+
+        found = map_buckets(parcels, search_all, parcel_schema(f"{_PLACE}, size int"))
+        by_document = f"key struct<doc_id: long, variant: int>, spans {SPANS}"
+        return map_buckets(found, partial(map, _merge), by_document)
 
     def _addressed(self, records: pa.RecordBatch, anchors: np.ndarray) -> pa.RecordBatch:
-        """Parcels by anchor, with content that is frequent in this block salted.
+        """Records addressed by anchor, with content that is frequent in this block salted.
 
         Its copies meet in a bucket of this block's choice. Only those of their first document also
         go to the anchor's own bucket, to meet the other blocks' first documents.
@@ -148,7 +157,7 @@ class _Buckets:
         home, away = np.flatnonzero(content.in_first | ~frequent), np.flatnonzero(frequent)
         salt = _mixed(records["doc_id"].to_numpy()[:1])
         buckets = np.append(anchors[home] >> 32, (anchors[away] >> 32) + salt) % self.count
-        return to_parcels(records.take(np.append(home, away)), buckets)
+        return with_address(records.take(np.append(home, away)), buckets)
 
 
 @dataclass(frozen=True)
@@ -200,7 +209,7 @@ def _repeated_windows(records: pa.RecordBatch, content: _Content, length: int) -
     return _records(keys, start=starts, size=ends - starts)
 
 
-def _merge(parts: Batches) -> Batches:
+def _merge(parts: Batches) -> pa.RecordBatch:
     spans = pa.concat_batches(list(parts))
     ids, variants, starts, sizes = (column.to_numpy() for column in spans.columns)
     keys = arrays.numbered(spans["doc_id"])[0].astype(np.int64) << 32 | variants.view(np.uint32)
@@ -208,7 +217,7 @@ def _merge(parts: Batches) -> Batches:
     rows, starts, ends = _merge_in_rows(rows, starts, starts + sizes)
     merged = arrays.structs(start=starts.astype(np.int32), end=ends.astype(np.int32))
     key = arrays.structs(doc_id=ids[firsts], variant=variants[firsts])
-    yield pa.record_batch({"key": key, "spans": arrays.lists_by_row(merged, rows, len(firsts))})
+    return pa.record_batch({"key": key, "spans": arrays.lists_by_row(merged, rows, len(firsts))})
 
 
 def _merge_in_rows(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:

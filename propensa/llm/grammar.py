@@ -5,8 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from propensa.llm import arrays
 
@@ -19,6 +17,9 @@ ROUND_SHARE = 1 / 16
 # Once even the rarest useful pairs shorten the sequence by less than this share, it is final.
 MIN_SAVING = 0.02
 
+_HASH_MULTIPLIER = 0x9E3779B97F4A7C15
+_PAIRS_IN_CACHE = 1 << 15
+
 
 @dataclass(frozen=True)
 class Grammar:
@@ -103,13 +104,12 @@ def _choose_pairs(sequence: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarr
     """
     width = sequence.itemsize
     pairs = np.ndarray(len(sequence) - 1, f"<u{2 * width}", sequence, strides=width).copy()
-    distinct, counts = np.unique(pairs, return_counts=True)
-    min_count = max(MIN_USES, int(counts.max() * ROUND_SHARE))
+    distinct, counts = _useful_pairs(pairs)
+    min_count = max(MIN_USES, int(counts.max(initial=0) * ROUND_SHARE))
     frequent = np.flatnonzero(counts >= min_count)
     ranked = distinct[frequent[np.argsort(-counts[frequent], kind="stable")[:room]]]
 
-    rank = np.full(len(pairs) + 2, len(ranked), np.int32)
-    rank[1:-1] = pc.index_in(pairs, pa.array(ranked)).fill_null(len(ranked)).to_numpy()
+    rank = np.pad(_ranks(pairs, ranked), 1, constant_values=len(ranked))
     # In a run of one symbol, every other pair gives way.
     repeats = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
     run_firsts = np.maximum.accumulate(repeats * arrays.changes(repeats - np.arange(len(repeats))))
@@ -120,3 +120,29 @@ def _choose_pairs(sequence: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarr
     pays = np.bincount(winners) >= MIN_USES
     paid = pays[winners]
     return places.compress(paid), (np.cumsum(pays) - 1)[winners.compress(paid)], min_count
+
+
+def _useful_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that occur at least ``MIN_USES`` times, and their counts."""
+    ordered, reach = np.sort(pairs), MIN_USES - 1
+    surplus = ordered[reach:][ordered[reach:] == ordered[:-reach]]
+    firsts = np.flatnonzero(arrays.changes(surplus))
+    return surplus[firsts], np.diff(firsts, append=len(surplus)) + reach
+
+
+def _ranks(pairs: np.ndarray, ranked: np.ndarray) -> np.ndarray:
+    """Each pair's position in ``ranked``, or the length of that, from a sparse hash table.
+
+    The few pairs that lose their slot to a more frequent one are left for the next round.
+    """
+    width, bits = 8 * pairs.itemsize, min(len(ranked).bit_length() + 5, 32)
+    multiplier, absent = pairs.dtype.type(_HASH_MULTIPLIER >> (64 - width)), len(ranked)
+    table = np.full(1 << bits, absent, np.min_scalar_type(absent))
+    np.minimum.at(table, ranked * multiplier >> (width - bits), np.arange(absent, dtype=table.dtype))
+    owners, ranks = np.pad(ranked, (0, 1)), np.empty(len(pairs), table.dtype)
+    for first in range(0, len(pairs), _PAIRS_IN_CACHE):
+        part = pairs[first : first + _PAIRS_IN_CACHE]
+        found = table.take(part * multiplier >> (width - bits))
+        missed = (owners.take(found) != part) * table.dtype.type(absent)
+        np.maximum(found, missed, out=ranks[first : first + _PAIRS_IN_CACHE])
+    return ranks

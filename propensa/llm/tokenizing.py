@@ -57,8 +57,7 @@ class BlockEncoder:
         earlier, before, here, after = (slice(i, i + len(data) + 1) for i in range(4))
         letter = (padded | 0x20) - ord("a") < len(string.ascii_lowercase)
         graphic = (padded > 0x20) & (padded < 0x7F)
-        # 0xC3 leads the accented Latin letters and the signs × and ÷; none of them is white space.
-        visible = graphic | (padded == 0xC3)
+        visible = _is_visible(padded)
         accented = (padded[earlier] == 0xC3) & ((padded[before] | 0x20) != 0xB7)
         cut = (padded[here] == ord(" ")) & visible[after]
         cut |= (letter[before] | accented) & ~letter[here] & (padded[here] < 0x80)
@@ -84,12 +83,22 @@ class BlockEncoder:
         return known_ids.take(entries)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words per call, and part their ids again by counting bytes."""
-        strings = words.view(pa.large_string()).to_pylist()
+        """Encode many words per call, and part their ids again by counting bytes.
+
+        A word that opens with a space and a visible character stays joined to the one before, as
+        the library cuts there by itself and spends less on one long string than on many short ones.
+        """
+        data, offsets = arrays.flat_bytes(words)
+        starts = offsets[:-1]
+        joined = (data[starts] == ord(" ")) & _is_visible(data.take(starts + 1, mode="clip"))
+        joined &= np.diff(offsets) > 1
+        joined[::_WORDS_PER_SEQUENCE] = False
+        runs = arrays.cut_bytes(data, np.append(starts[~joined], len(data)))
+        strings = runs.view(pa.large_string()).to_pylist()
         firsts = range(0, len(strings), _WORDS_PER_SEQUENCE)
         ids = self._encode_each([strings[i : i + _WORDS_PER_SEQUENCE] for i in firsts]).values
         token_offsets = arrays.offsets_of(self._token_bytes[ids.to_numpy()])
-        return arrays.cut_lists(ids, np.searchsorted(token_offsets, arrays.flat_bytes(words)[1]))
+        return arrays.cut_lists(ids, np.searchsorted(token_offsets, offsets))
 
     def _encode_each(self, sequences: list[list[str]]) -> pa.ListArray:
         parts = [self._known_ids[:0]]
@@ -103,6 +112,11 @@ class BlockEncoder:
         return pa.concat_arrays(parts)
 
 
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    # 0xC3 leads the accented Latin letters and the signs × and ÷; none of them is white space.
+    return ((data > 0x20) & (data < 0x7F)) | (data == 0xC3)
+
+
 def _is_plain_byte_level(setup: dict) -> bool:
     splitter, model = setup["pre_tokenizer"] or {}, setup["model"]
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
@@ -115,6 +129,7 @@ def _is_plain_byte_level(setup: dict) -> bool:
         and not any(model.get(extra) for extra in extras)
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(token["lstrip"] or token["rstrip"] for token in setup["added_tokens"])
+        and not any(" " in token["content"] for token in setup["added_tokens"])
     )
 
 

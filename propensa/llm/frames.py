@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +30,17 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Batches = Iterator[pa.RecordBatch]
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package, even if it is not installed.
+
+    A cluster's workers must be given the package in the usual way, as with ``--py-files``.
+    """
+    context, root = spark.sparkContext, str(Path(__file__).parents[2])
+    paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.partition("[")[0] == "local" and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``df`` has."""
     taken = {column.lower() for column in df.columns}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from propensa.llm.class_model import score_documents, train_class_model
 from propensa.llm.decontamination import find_contamination
 from propensa.llm.expressions import covered, text_or_empty
+from propensa.llm.frames import share_package
 from propensa.llm.pieces import encode_pieces
 from propensa.llm.quality import judge_quality, with_statistics
 from propensa.llm.repeats import remove_repeats
@@ -27,6 +28,7 @@ END_ID = 2
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text) or ``pages``."""
+    share_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -76,8 +76,8 @@ def chosen_probability(rows: DataFrame, models: Sequence[TreeModel], choice: Col
         columns, chosen = tree_walk.to_columns(features, width), choices.fill_null(-1).to_numpy()
         sums = np.zeros(len(chosen))
         for number in np.unique(chosen[chosen >= 0]):
-            own = chosen == number
-            sums[own] = tree_walk.log_odds(forests.value[number], columns.compress(own, 1), sums[own])
+            own, trees = chosen == number, forests.value[number]
+            sums[own] = tree_walk.log_odds(trees, columns.compress(own, 1), sums[own])
         return pa.array(sums, mask=chosen < 0)
 
     return sigmoid(log_odds("features", choice.cast("int")))

@@ -40,7 +40,7 @@ def calibration(
 def recalibrate(
     df: DataFrame, history: DataFrame, *, score: str = "prob", label: str = "target"
 ) -> DataFrame:
-    """Add ``prob_calibrated``: the buying rate at each score, by isotonic regression on ``history``.
+    """Add ``prob_calibrated``: each score's buying rate, by isotonic regression on ``history``.
 
     The curve is linear between the history's scores and constant beyond them. A score that is no
     probability becomes null, and so is the result then or without any history. Tied scores are

@@ -63,7 +63,7 @@ def estimated_quantiles(
 def estimated_column_quantiles(
     df: DataFrame, columns: Sequence[Column], key: str, probabilities: Probabilities, error: float
 ) -> DataFrame:
-    """``estimated_quantiles`` of many double columns, numbered in ``key``, without a row per cell."""
+    """``estimated_quantiles`` of many double columns, numbered in ``key``, in one scan."""
     n_bundles = max(1, min(MAX_BUNDLES, len(columns) // MIN_BUNDLE_COLUMNS))
     places = range(max(1, math.ceil(len(columns) / n_bundles)))
     padded = [*columns, *[F.lit(None).cast("double")] * n_bundles]

@@ -71,7 +71,7 @@ class Training:
     are proposed from the results so far, ``trials_per_wave`` at a time.
 
     Trees are grown ``block_rounds`` at a time. Shorter blocks are slower, but stop sooner and let
-    more trees see the regularised model. A feature gets up to ``max_bins - 1`` thresholds per block.
+    more trees see the regularised model. Each block cuts a feature into up to ``max_bins`` bins.
     """
 
     families: tuple[str, ...] = FAMILIES

@@ -85,7 +85,7 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 
 def swap_in(spark: SparkSession, staged: str, live: str, earlier: str) -> None:
-    """Rename a finished folder to ``live``. What was there is kept under the new name ``earlier``."""
+    """Rename a finished folder to ``live``. What was there is kept as ``earlier``."""
     if exists(spark, live):
         _rename(spark, live, earlier)
     _rename(spark, staged, live)

@@ -37,7 +37,11 @@ class MergedTable:
         return read_or_empty(self.spark, self.path, schema)
 
     def merge(
-        self, load_id: str | int, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], key: str
+        self,
+        load_id: str | int,
+        rows: DataFrame,
+        reduce: Callable[[DataFrame], DataFrame],
+        key: str,
     ) -> None:
         """Replace each touched partition by ``reduce`` of its stored and its new rows.
 

@@ -94,7 +94,8 @@ def test_a_stopped_run_resumes_to_one_set_of_outputs(spark, settings, tmp_path,
 
 def test_a_run_keeps_its_scored_table_and_an_empty_rerun_its_reports(spark, settings, tmp_path):
     carried = (*settings.preparation.business_columns, "segmento", "edad")
-    settings = replace(settings, preparation=replace(settings.preparation, business_columns=carried))
+    rules = replace(settings.preparation, business_columns=carried)
+    settings = replace(settings, preparation=rules)
     replica = run_campaign(spark, settings, RUN_TIME, "first")
     shared = read_scored(spark, f"{tmp_path}/scored.csv", "row_id", carried)
     reports = {path: path.read_bytes() for path in (tmp_path / "monitoring").iterdir()}

@@ -55,7 +55,8 @@ def test_contact_list(ranked):
 def test_replica_changes(spark):
     def replica(keys, groups):
         rows = [(key, group, n, 0.0) for n, (key, group) in enumerate(zip(keys, groups), start=1)]
-        return small_frame(spark, rows, "coddoc string, grupo_ejec int, orden long, puntuacion float")
+        columns = "coddoc string, grupo_ejec int, orden bigint, puntuacion double"
+        return small_frame(spark, rows, columns)
 
     old = replica(["same", "down", "lost", "gone", "same"], [1, 1, 2, 2, 3])
     new = replica(["same", "new", "down", "lost", "null"], [1, 1, 1, None, None])
@@ -74,7 +75,8 @@ def test_types_of_delivered_columns(spark):
 
 
 def test_a_feed_that_fails_in_one_month_is_a_hidden_gap(spark):
-    rows = small_frame(spark, [(1, None), (1, math.nan), (2, 1.0), (2, None)], "month int, x double")
+    values = [(1, None), (1, math.nan), (2, 1.0), (2, None)]
+    rows = small_frame(spark, values, "month int, x double")
     expected = [(1, "x", 2, 2, 100.0, True), (2, "x", 2, 1, 50.0, False)]
     assert rows_of(null_profile_by(rows, "month")) == expected
 
@@ -96,7 +98,8 @@ def test_a_feature_that_goes_missing_drifts(spark):
 
 
 def test_lift_and_shift_of_deciles(spark):
-    rows = spark.range(20).selectExpr("id / 20 AS prob", "1 - prob AS new", "int(id > 16) AS target")
+    columns = ("id / 20 AS prob", "1 - prob AS new", "int(id > 16) AS target")
+    rows = spark.range(20).selectExpr(*columns)
     lifts = rows_of(deciles.decile_lift(rows), "decil", "n_rows", "mean_prob", "lift")
     expected = [(1, 2, 0.925, 20 / 3), (2, 2, 0.825, 10 / 3), (3, 2, 0.725, 0)]
     assert lifts[:3] == list(map(pytest.approx, expected))
@@ -112,8 +115,10 @@ def log(spark):
         "r2": ("catb", "5", 0.5, 2.0, 0.75, 0.0),
         "r3": ("xgb", "5", 1.0, 10.0, math.nan, 0.5),
     }
-    names = [runs.CHAMPION, ("param", "cv_folds"), runs.AUC_TEST, runs.DECAY, runs.AUC_VAL, runs.PSI]
-    logged = [("r1", *runs.AUC_TEST, 0.1), *((r, *runs.VALIDATION_MONTH, "201912.0") for r in figures)]
+    folds = ("param", "cv_folds")
+    names = [runs.CHAMPION, folds, runs.AUC_TEST, runs.DECAY, runs.AUC_VAL, runs.PSI]
+    logged = [("r1", *runs.AUC_TEST, 0.1)]
+    logged += [(run, *runs.VALIDATION_MONTH, "201912.0") for run in figures]
     logged += [(run, *name, v) for run, values in figures.items() for name, v in zip(names, values)]
     entries = [
         (i, run, kind, name, *((None, v) if kind == "metric" else (v, None)), datetime(2020, 1, 9))

@@ -134,7 +134,7 @@ def score_documents(documents: DataFrame, model: ClassModel, text_col: str = "te
     ``n_tokens`` counts the words and the end token, and ``n_known`` those seen in training.
     ``score`` is the log10 probability of the text, and ``perplexity`` follows from it. A word seen
     c times has the probability (c - d) / (N + 1) in a class of N tokens and V words, where d is
-    ``DISCOUNT``; the rest, (d * V + 1) / (N + 1), is that of meeting an unseen word. For comparison,
+    ``DISCOUNT``; the rest, (d * V + 1) / (N + 1), is that of an unseen word. For comparison,
     ``unigram_score`` is the log10 probability by word counts alone, each raised by one half.
 
     A null or empty text is one end token. Each row is scored alone and whole, whatever its id, and

@@ -138,7 +138,8 @@ def _ranks(pairs: np.ndarray, ranked: np.ndarray) -> np.ndarray:
     width, bits = 8 * pairs.itemsize, min(len(ranked).bit_length() + 5, 32)
     multiplier, absent = pairs.dtype.type(_HASH_MULTIPLIER >> (64 - width)), len(ranked)
     table = np.full(1 << bits, absent, np.min_scalar_type(absent))
-    np.minimum.at(table, ranked * multiplier >> (width - bits), np.arange(absent, dtype=table.dtype))
+    slots = ranked * multiplier >> (width - bits)
+    np.minimum.at(table, slots, np.arange(absent, dtype=table.dtype))
     owners, ranks = np.pad(ranked, (0, 1)), np.empty(len(pairs), table.dtype)
     for first in range(0, len(pairs), _PAIRS_IN_CACHE):
         part = pairs[first : first + _PAIRS_IN_CACHE]

@@ -108,7 +108,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_stream(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the corpus as compressed token ids, and read back each document's place and checksum."""
+    """Write the corpus as compressed token ids, and read each document's place and checksum."""
     path = new_workspace(spark, "tokens")
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     write_token_files(read_corpus_table(spark, data_dir), path, tokenizer, END_ID)

@@ -19,7 +19,8 @@ from propensa.session import materialize
 # If a list says several things about a pattern on one day, the last of these wins.
 ACTIONS = ("remove", "allow", "block")
 
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^\s/:?#]*)[^/?#]*([^?#]*)"
+_SCHEME_AND_USER = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+_URL = _SCHEME_AND_USER + r"(\[[^\]]*\]|[^\s/:?#]*)[^/?#]*([^?#]*)"
 _RULE = ["pattern", "list_name"]
 
 

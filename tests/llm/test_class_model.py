@@ -75,7 +75,8 @@ def test_odd_rows_score_by_the_formula_when_most_words_are_joined(spark, monkeyp
 
     assert {(row.row, row.rare) for row in found} == {("mine", "mine")}
     assert Counter(
-        (r.doc_id, r.n_tokens, r.n_known, round(r.unigram_score, 4), round(r.score, 4)) for r in found
+        (r.doc_id, r.n_tokens, r.n_known, round(r.unigram_score, 4), round(r.score, 4))
+        for r in found
     ) == Counter(described(*row) for row in rows)
 
 

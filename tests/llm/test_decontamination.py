@@ -38,7 +38,9 @@ def overlap(text, items):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 5), max_size=150), st.lists(st.integers(1, 5), min_size=1, max_size=3))
+@given(
+    st.lists(st.integers(1, 5), max_size=150), st.lists(st.integers(1, 5), min_size=1, max_size=3)
+)
 def test_the_index_locates_every_occurrence(text, phrase):
     index = FmIndex(np.array(text, np.int32), sample_rate=4)
     symbols, size = np.array([s * (s in text) for s in phrase]), np.array([len(phrase)])
@@ -65,7 +67,8 @@ def test_odd_rows_and_items_in_one_block_or_many(spark, monkeypatch, block_bytes
     rows = ODD_ROWS + [(20, f"Né: {COUNTING.upper()} end; après"), (21, "la " * 300)]
     rows += [(22, "one two three four five"), (23, "six seven eight nine ten")]
     documents = table(spark, rows, "hits", "n_hit")
-    result = decontamination.find_contamination(documents, small_frame(spark, items, ITEMS)).collect()
+    benchmark = small_frame(spark, items, ITEMS)
+    result = decontamination.find_contamination(documents, benchmark).collect()
     assert len(result) == len(rows)
     for row in result:
         assert (row.n_words, row.n_hit, row.item_ids) == overlap(row.text, items)

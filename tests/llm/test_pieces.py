@@ -26,7 +26,8 @@ def spelled_out(encoded):
     """Adds ``all_ids`` and ``all_scores``, for the best encoding and its alternatives."""
     others = F.transform("alternatives", lambda a: pieces.apply_edits(F.col("ids"), a["edits"]))
     all_scores = F.concat(F.array("score"), "alternatives.score").alias("all_scores")
-    return encoded.select("*", F.concat(F.array("ids"), others).alias("all_ids"), all_scores).collect()
+    all_ids = F.concat(F.array("ids"), others).alias("all_ids")
+    return encoded.select("*", all_ids, all_scores).collect()
 
 
 def test_the_n_best_match_keeping_n_paths_at_every_position(spark, model_path, library):

@@ -35,7 +35,8 @@ def judged(spark, rows):
 
 def test_statistics_of_odd_rows(spark):
     eight = "a b c d e f g h"
-    texts = ["x " * 8, "x " * 9, f"{eight} 1 {eight} 2 3 {eight}", "a\n\n\na\r\na\n \n ", "<b>#$</b>"]
+    texts = ["x " * 8, "x " * 9, f"{eight} 1 {eight} 2 3 {eight}"]
+    texts += ["a\n\n\na\r\na\n \n ", "<b>#$</b>"]
     rows = ODD_ROWS + list(enumerate(texts)) + [(50, prose(900) * 3)]
     found = quality.with_statistics(table(spark, rows, "n_words", "result")).select("text", *COUNTS)
     assert Counter(map(tuple, found.collect())) == Counter((t, *statistics(t)) for _, t in rows)
@@ -86,7 +87,8 @@ def test_each_document_is_judged_by_its_own_group(spark):
     rows += [(202, price_list(98), None, "new"), (203, None, None, None), (204, "", "en", "shop")]
     rows += [(None, prose(80), None, "new"), (300, prose(20_000), "en", "tiny")]
     found = judged(spark, rows)
-    assert len(found) == len(rows) and {(r.point, r.row, r.verdict) for r in found} == {("mine",) * 3}
+    assert len(found) == len(rows)
+    assert {(r.point, r.row, r.verdict) for r in found} == {("mine",) * 3}
     assert {row.doc_id for row in found if not row.kept} == {200, 201, 202, 203, 204}
 
 

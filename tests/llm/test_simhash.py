@@ -54,7 +54,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 @pytest.mark.parametrize("distance, max_bucket", [(1, 1024), (3, 1024), (3, 12), (5, 1024)])
-def test_every_close_pair_is_found_even_in_crowded_buckets(spark, monkeypatch, distance, max_bucket):
+def test_every_close_pair_is_found_in_crowded_buckets(spark, monkeypatch, distance, max_bucket):
     monkeypatch.setattr(simhash, "MAX_BUCKET", max_bucket)
     rng = random.Random(distance)
     center = rng.getrandbits(64)
@@ -63,7 +63,10 @@ def test_every_close_pair_is_found_even_in_crowded_buckets(spark, monkeypatch, d
     frame = small_frame(spark, [(value,) for value in values], "fingerprint long")
     found = simhash.close_fingerprints(frame, distance).selectExpr("node", "explode(neighbours)")
     assert set(map(tuple, found.distinct().collect())) == {
-        (a, b) for a in values for b in values if b < a and ((a ^ b) % 2**64).bit_count() <= distance
+        (a, b)
+        for a in values
+        for b in values
+        if b < a and ((a ^ b) % 2**64).bit_count() <= distance
     }
 
 

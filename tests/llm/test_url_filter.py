@@ -21,7 +21,8 @@ def verdicts(spark, captures, entries):
     noon = [(i, url, n and datetime(2024, 1, n, 12)) for i, (url, n) in enumerate(captures)]
     clashing = {name: F.lit("mine") for name in ("visit", "listing", "action", "_salt")}
     frame = small_frame(spark, noon, CAPTURES).withColumns(clashing)
-    result = filter_captures(frame, small_frame(spark, entries, ENTRIES)).orderBy("number").collect()
+    lists = small_frame(spark, entries, ENTRIES)
+    result = filter_captures(frame, lists).orderBy("number").collect()
     assert all(row.visit == row.listing == row["_salt"] == "mine" for row in result)
     return [row.blocked for row in result]
 
@@ -76,7 +77,8 @@ def test_random_histories_with_a_hot_host(spark, many_partitions):
         (rng.choice("lm"), rng.choice(places), rng.choice(ACTIONS), n, n + rng.randint(0, 15))
         for n in rng.choices(range(1, 28), k=90)
     ]
-    captures = [(rng.choice(places), rng.randint(1, 30)) for _ in range(300)] + [(places[1], 9)] * 200
+    captures = [(rng.choice(places), rng.randint(1, 30)) for _ in range(300)]
+    captures += [(places[1], 9)] * 200
 
     def blocked(host, path, today):
         latest = {}
@@ -85,7 +87,9 @@ def test_random_histories_with_a_hot_host(spark, many_partitions):
         ):
             if n <= today and host.endswith(place[0]) and path.startswith(place[1]):
                 latest[name, place] = action if today < end else "remove"
-        valid = [(len(p), len(h), a == "allow") for (_, (h, p)), a in latest.items() if a != "remove"]
+        valid = [
+            (len(p), len(h), a == "allow") for (_, (h, p)), a in latest.items() if a != "remove"
+        ]
         return bool(valid) and not max(valid)[2]
 
     dated = [(name, "".join(at), action, day(n), day(end)) for name, at, action, n, end in entries]

@@ -144,3 +144,11 @@ def test_copies_of_one_key_are_joined_in_several_tasks(spark):
     assert {v for _, v, _ in sizes} == {-7}
     assert sum(n for *_, n in sizes) == 6400
     assert max(n for *_, n in sizes) < 3200
+
+
+def test_a_lookup_of_too_many_bytes_is_never_collected(spark, monkeypatch):
+    wide = spark.range(3).selectExpr("id", "repeat('x', 1000) AS header")
+    monkeypatch.setattr("propensa.operators.lookup.MAX_BROADCAST_BYTES", 2000)
+    monkeypatch.setattr(type(wide), "toArrow", lambda _: pytest.fail("The table was collected"))
+    attached = Lookup(wide, ["id"]).attach(spark.range(4), "header")
+    assert rows_of(attached) == [(0, "x" * 1000), (1, "x" * 1000), (2, "x" * 1000), (3, None)]

@@ -1,15 +1,16 @@
 """Finding and cutting out the passages of evaluation benchmarks in training documents.
 
 The corpus is never shuffled. Each task builds an FM-index per shard of its documents and searches
-it backwards for all benchmark phrases at once. The benchmark is sent to the tasks in blocks of
-measured size; one that needs several blocks takes a pass over the corpus for each.
+it backwards for a whole block of benchmark phrases at once. The blocks are of measured size, and a
+task holds a limited number of them. Only a benchmark of more blocks takes further passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,13 @@ from propensa.llm.frames import by_block, free_name
 from propensa.session import materialize
 
 SHARD_BYTES = 2 * 1024**2
-MAX_BENCHMARK_BYTES = 4 * 1024**2
 SUFFIX_SAMPLE_RATE = 16
 
+# The size of a block of items, and the blocks that one pass over the corpus searches for. A worker
+# holds about three times their bytes.
+MAX_BENCHMARK_BYTES = 4 * 1024**2
+BLOCKS_PER_PASS = 16
+
 # Every ASCII character but a letter or a digit separates words.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
@@ -60,9 +65,10 @@ def find_contamination(
     item_id = as_column(item_id_col).cast("string").alias("item_id")
     items = benchmark.select(item_id, text_or_empty(item_text_col).alias("text")).distinct()
     name, newer = free_name(documents, "hits"), free_name(documents, "more_hits")
-    rows = documents
-    for number, block in enumerate(_benchmark_blocks(materialize(items))):
-        phrases = documents.sparkSession.sparkContext.broadcast(_Phrases.of(block, window_words))
+    rows, context = documents, documents.sparkSession.sparkContext
+    passes = batched(_benchmark_blocks(materialize(items)), BLOCKS_PER_PASS)
+    for number, blocks in enumerate(passes):
+        phrases = [context.broadcast(_Phrases.of(block, window_words)) for block in blocks]
         found = by_block(partial(_search, phrases), text_or_empty(text_col), _HITS, SHARD_BYTES)
         if number == 0:
             rows = rows.withColumn(name, found)
@@ -122,15 +128,26 @@ class _Phrases:
         counts = (sizes - lengths + 1) * (sizes > 0)
         items = np.repeat(np.arange(len(sizes)), counts)
         ends = arrays.ranges(words.offsets[:-1] + lengths, counts)
-        item_ids = block["item_id"].combine_chunks()
-        return cls(item_ids, words.vocabulary, words.ids, items, ends, lengths[items])
+        windows = np.stack([items, ends, lengths[items]], dtype=np.int32)
+        return cls(block["item_id"].combine_chunks(), words.vocabulary, words.ids, *windows)
 
 
-def _search(shared: Broadcast[_Phrases], texts: pa.Array) -> list:
-    phrases = shared.value
+def _search(blocks: Sequence[Broadcast[_Phrases]], texts: pa.Array) -> list:
+    """Index one shard, and merge what all blocks of phrases find in it."""
     words = arrays.lowercase_words(texts, SEPARATORS)
     symbols = np.insert(words.ids + _FIRST_WORD, words.offsets[1:], _END_OF_TEXT)
     index = FmIndex(symbols, SUFFIX_SAMPLE_RATE)
+    starts, ends, quoted = zip(*(_occurrences(block.value, words, index) for block in blocks))
+    pairs = pa.concat_batches(quoted).sort_by("row")
+    item_lists = arrays.lists_by_row(pairs["item_id"], pairs["row"].to_numpy(), len(texts))
+    starts, ends = arrays.merge_spans(np.concatenate(starts), np.concatenate(ends))
+    return [np.diff(words.offsets), *_spans_by_text(texts, words, starts, ends), item_lists]
+
+
+def _occurrences(
+    phrases: _Phrases, words: arrays.Words, index: FmIndex
+) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+    """The first word and the end of each occurrence, and which ``row`` quotes which ``item_id``."""
     in_shard = pc.index_in(phrases.vocabulary, words.vocabulary).fill_null(-_FIRST_WORD).to_numpy()
     first, end = index.search(in_shard[phrases.words] + _FIRST_WORD, phrases.ends, phrases.lengths)
 
@@ -145,12 +162,10 @@ def _search(shared: Broadcast[_Phrases], texts: pa.Array) -> list:
     in_rows = _distinct(phrase=phrase, row=rows)
     in_items = _distinct(phrase=phrase_of_window.ravel(), item=phrases.items[found])
     pairs = in_rows.join(in_items, "phrase", use_threads=False)
-    pairs = _distinct(row=pairs["row"], item=pairs["item"]).sort_by("row")
+    pairs = _distinct(row=pairs["row"], item=pairs["item"])
     item_ids = phrases.item_ids.take(pairs["item"].to_numpy())
-    item_lists = arrays.lists_by_row(item_ids, pairs["row"].to_numpy(), len(texts))
-
-    starts, ends = arrays.merge_spans(positions - rows, positions - rows + lengths[phrase])
-    return [np.diff(words.offsets), *_spans_by_text(texts, words, starts, ends), item_lists]
+    quoted = pa.record_batch({"row": pairs["row"].to_numpy(), "item_id": item_ids})
+    return positions - rows, positions - rows + lengths[phrase], quoted
 
 
 def _spans_by_text(

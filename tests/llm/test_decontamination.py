@@ -59,9 +59,10 @@ def test_the_query_matches_scanning_every_position(spark, small_dir, corpus):
         assert row[1:] == (n_words, n_hit, len(ids), digest, n_hit > 0)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 300])
-def test_odd_rows_and_items_in_one_block_or_many(spark, monkeypatch, block_bytes):
+@pytest.mark.parametrize("block_bytes, per_pass", [(1 << 20, 16), (300, 16), (300, 1)])
+def test_odd_rows_and_items_in_one_block_or_many(spark, monkeypatch, block_bytes, per_pass):
     monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", block_bytes)
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", per_pass)
     items = [(10, COUNTING), (10, COUNTING), (9, "Ten, eleven; twelve: end"), (None, "😀😀 漢字")]
     items += [(1, None), (2, "?!"), (3, prose(60, seed=2)), (3, "la " * 12), (4, "de")]
     rows = ODD_ROWS + [(20, f"Né: {COUNTING.upper()} end; après"), (21, "la " * 300)]
@@ -78,6 +79,17 @@ def test_odd_rows_and_items_in_one_block_or_many(spark, monkeypatch, block_bytes
     assert clean[-7] == dict(rows)[-7].replace("😀😀 漢字", "")
 
 
+def test_several_blocks_share_one_pass_over_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 300)
+    items = [(n, prose(40, seed=n)) for n in range(4)]
+    documents, benchmark = table(spark, items), small_frame(spark, items, ITEMS)
+    stored = []
+    monkeypatch.setattr(decontamination, "materialize", lambda df: stored.append(df.columns) or df)
+    found = decontamination.find_contamination(documents, benchmark).collect()
+    assert {row.doc_id: row.item_ids for row in found} == {n: [str(n)] for n in range(4)}
+    assert stored == [["item_id", "text"]]
+
+
 def test_empty_tables(spark):
     find, no_items = decontamination.find_contamination, small_frame(spark, [], ITEMS)
     assert find(table(spark, [(1, COUNTING)]), no_items).first()[2:5] == (12, 0, [])

@@ -83,7 +83,9 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     while True:
         segment_bits = -(-width // n_segments)
         other_bits = (n_segments - 1) * segment_bits
-        shared = materialize(_shared(_signatures(rows, n_segments, segment_bits)))
+        segments = _segments(rows, n_segments, segment_bits)
+        matched = segments.join(_shared_signatures(segments, segment_bits), ["segment", "scope"])
+        shared = materialize(matched.drop("segment", "scope"))
         crowded = (F.col("members") > MAX_BUCKET) & F.lit(0 < other_bits < width)
         found.append(_verified(shared.where(~crowded), max_distance))
         rows, width = shared.where(crowded), other_bits
@@ -125,37 +127,47 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [np.packbits(majority).view(np.int64)]
 
 
-def _signatures(rows: DataFrame, n_segments: int, segment_bits: int) -> DataFrame:
-    """A row per wildcard position in ``bits``, which then holds only the other segments."""
+def _segments(rows: DataFrame, n_segments: int, segment_bits: int) -> DataFrame:
+    """A row per ``segment`` of ``bits``, which then holds only the other segments.
+
+    Two segments are comparable if they have the same ``scope``: the same place in the same bucket.
+    """
     mask = (1 << segment_bits) - 1 if segment_bits < 64 else -1
-    positions = F.sequence(F.lit(0), F.lit(n_segments * segment_bits - 1))
-    placed = rows.withColumn("position", F.explode(positions)).selectExpr(
-        "*",
-        f"position % {segment_bits} AS wildcard",
-        "position - wildcard AS low",
-        "shiftrightunsigned(bits, low) AS upper",
-    )
-    return placed.selectExpr(
+    lows = F.lit([number * segment_bits for number in range(n_segments)])
+    placed = rows.withColumn("low", F.explode(lows))
+    return placed.withColumn("upper", F.expr("shiftrightunsigned(bits, low)")).selectExpr(
         "node",
-        f"xxhash64(signature, position, upper & {mask}L | shiftleft(1L, wildcard)) AS signature",
+        f"upper & {mask}L AS segment",
+        "xxhash64(signature, low) AS scope",
         f"bits & ~shiftleft(-1L, low) | shiftleft(upper >>> {segment_bits}, low) AS bits",
-        "getbit(upper, wildcard) AS hidden_bit",
-        "wildcard = 0 AS leading",
     )
 
 
-def _shared(signatures: DataFrame) -> DataFrame:
-    """The signatures that can yield a link, with their number of ``members``.
+def _shared_signatures(segments: DataFrame, segment_bits: int) -> DataFrame:
+    """Per distinct segment, each ``signature`` that can yield a link and its number of ``members``.
 
-    Equal segments meet under every wildcard. One is enough, so the buckets of the other wildcards
-    are needed only if the hidden bit varies.
+    Only two segments can spell a signature, one with a 0 under the wildcard and one with a 1, so
+    their join has no hot key. Equal segments would meet under every wildcard; once is enough.
     """
-    varies = F.min("hidden_bit") < F.max("hidden_bit")
-    buckets = signatures.groupBy("signature").agg(
-        F.count("*").alias("members"), (F.max("leading") | varies).alias("needed")
+    n_tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = segments.groupBy("scope", "segment").agg(F.count("*").alias("members"))
+    # Spark would size these partitions by their bytes, although each row is about to become many.
+    distinct = materialize(counted.repartition(n_tasks, "segment", "scope"))
+
+    wildcards = F.explode(F.sequence(F.lit(0), F.lit(segment_bits - 1)))
+    variant = F.expr("segment | shiftleft(1L, wildcard)")
+    index = distinct.withColumn("wildcard", wildcards).withColumn("variant", variant)
+    signature = ["variant", "wildcard", "scope"]
+    ones = index.where("variant = segment").selectExpr(*signature, "members AS ones")
+    zeros = index.where("variant != segment").selectExpr(*signature, "members AS zeros")
+    one_bit_apart = ones.join(zeros, signature).selectExpr(
+        "explode(array(variant, variant ^ shiftleft(1L, wildcard))) AS segment",
+        "scope",
+        "xxhash64(scope, variant, wildcard) AS signature",
+        "ones + zeros AS members",
     )
-    needed = buckets.where("members > 1 AND needed").drop("needed")
-    return signatures.select("signature", "node", "bits").join(materialize(needed), "signature")
+    equal = distinct.where("members > 1").withColumn("signature", F.xxhash64("scope", "segment"))
+    return materialize(one_bit_apart.unionByName(equal))
 
 
 def _verified(signatures: DataFrame, max_distance: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """How well scores separate buyers from the rest: AUC, recall and the ROC curve.
 
-Tied scores are merged before they are shuffled, and the distinct ones are cut into ranges. Pairs
-within a range are counted where the range lies, so no task sees a whole month or candidate.
+Tied scores are merged before they are shuffled, and the distinct ones are cut into narrow ranges.
+Pairs within a range are counted where the range lies, so a month or candidate takes many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,12 @@ from propensa.operators.lookup import Lookup
 from propensa.operators.ordering import sum_before, with_running_totals
 from propensa.operators.quantiles import estimated_quantiles
 
+# If log-odds are normal with a deviation of 1, the fullest range holds 0.01% of the scores.
+RANGES_PER_LOG_ODDS = 4096
+
+# No double between 0 and 1 has log-odds beyond this.
+_MAX_LOG_ODDS = 745
+
 
 def accuracy(
     df: DataFrame,
@@ -36,8 +42,7 @@ def accuracy(
     in_range = [*by, "range_no"]
     ranges = (
         _merge_ties(_outcomes(df, by, score, label), by)
-        .repartitionByRange(*by, "score")
-        .withColumn("range_no", F.spark_partition_id())
+        .withColumn("range_no", score_range(F.col("score")))
         .withColumn("_lower", sum_before("negatives", in_range, "score"))
         .groupBy(*in_range)
         .agg(
@@ -50,6 +55,21 @@ def accuracy(
     return accuracy_of_ranges(ranges, by, recall)
 
 
+def score_range(score: Column) -> Column:
+    """A number that never falls as a finite score rises. It takes no pass over the data to find.
+
+    Ranges are even in log-odds, so they narrow towards 0 and 1, where probabilities crowd. Outside
+    that interval they widen with the score's magnitude. They affect balance, never a result.
+    """
+    value = score.cast("double")
+    stretched = (
+        F.when(value <= 0, -_MAX_LOG_ODDS - F.log1p(-value))
+        .when(value >= 1, _MAX_LOG_ODDS + F.ln(value))
+        .otherwise(F.ln(value / (1 - value)))
+    )
+    return F.floor(RANGES_PER_LOG_ODDS * stretched)
+
+
 def accuracy_of_ranges(ranges: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
     """``n_rows``, ``n_positive``, ``auc`` and other aggregates, from one row per score range.
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from propensa.functions.metrics import psi_flag
-from propensa.operators.accuracy import accuracy, accuracy_of_ranges
+from propensa.operators.accuracy import accuracy, accuracy_of_ranges, score_range
 from propensa.operators.contest import with_champion
 from propensa.operators.deciles import recall_by_decile
 from propensa.operators.drift import baseline_of, drift
@@ -124,3 +124,21 @@ def test_absent_and_damaged_reports_read_as_empty(spark, tmp_path):
     # Cut short on purpose for this test.
     (tmp_path / "monitoring.json").write_text('{\n  "psi_score": 0.1,\n  "psi_fl')
     assert read_monitoring(spark, str(tmp_path)).collect() == []
+
+
+def test_the_auc_is_exact_for_scores_of_any_magnitude(spark):
+    edges = [-1e308, -3.0, -1e-300, 0.0, 1e-300, 0.5, 1.0, 7.0, 1e308]
+    neighbours = [math.nextafter(x, side) for x in edges for side in (-math.inf, math.inf)]
+    scores = [-0.0, *edges, *neighbours]
+    labels = [number % 3 % 2 for number in range(2 * len(scores))]
+    sides = [[x for x, label in zip(scores * 2, labels) if label == side] for side in (0, 1)]
+    wins = [(high > low) + (high == low) / 2 for low in sides[0] for high in sides[1]]
+    auc = accuracy(outcomes(spark, scores * 2, labels)).first().auc
+    assert auc == pytest.approx(sum(wins) / len(wins), abs=1e-15)
+
+
+@pytest.mark.parametrize("center", [-20, 0, 20])
+def test_scores_that_crowd_near_0_or_1_still_fill_many_ranges(spark, center):
+    scores = spark.range(50_000).selectExpr(f"1 / (1 + exp(randn(1) - ({center}))) AS prob")
+    sizes = scores.groupBy(score_range(scores.prob)).count()
+    assert sizes.agg({"count": "max"}).first()[0] < 50

@@ -57,6 +57,16 @@ def test_the_month_filter_and_the_column_list_reach_the_scan(plan_of):
     assert "ReadSchema: struct<score_id:bigint,p_codmes:int,prob:double>" in plan
 
 
+def test_the_auc_shuffles_scores_twice_and_samples_no_bounds(plan_of):
+    plan = plan_of(monitoring.auc_by_month)
+    exchanges = re.findall(r"Arguments: (\w+)partitioning\((.*), \d+\)", plan)
+    assert [(kind, re.sub(r"#\w+", "", keys)) for kind, keys in exchanges] == [
+        ("hash", "p_codmes, score"),
+        ("hash", "p_codmes, range_no"),
+        ("hash", "p_codmes"),
+    ]
+
+
 def test_several_models_share_one_pass_through_python(plan_of):
     plan = plan_of(saved_models.saved_model_backtest)
     assert plan.count("log_odds(") == 1

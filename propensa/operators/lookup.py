@@ -33,32 +33,28 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str] = ()):
         self.keys = list(keys)
-        self.table, n_rows, n_bytes = _measured(table)
-        self._held = None
+        frozen, n_rows, n_bytes = _measured(table)
         if not keys and n_rows > 1:
             raise ValueError("A lookup without keys must not have more than one row")
-        if not keys or (n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES):
-            self._held = self.table.coalesce(1).toArrow()
-            self.table = table.sparkSession.createDataFrame(self._held, table.schema)
+        self._is_small = n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
+        self.table = frozen.coalesce(1) if self._is_small else frozen
+        self._constants = self.table.first().asDict() if n_rows and not keys else {}
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """``rows`` with the given columns, null where no key matches. Null is a key of its own."""
         if not self.keys:
-            values = next(iter(self._held.to_pylist()), {})
-            schema = self.table.schema
+            values, schema = self._constants, self.table.schema
             return rows.withColumns(
                 {name: F.lit(values.get(name)).cast(schema[name].dataType) for name in columns}
             )
         table = self.table.select(*self.keys, *columns)
-        if self._held is None:
-            return salted_left_join(rows, table, self.keys)
-        return _left_join(rows, F.broadcast(table), self.keys)
+        if self._is_small:
+            return _left_join(rows, F.broadcast(table), self.keys)
+        return salted_left_join(rows, table, self.keys)
 
     def largest(self, column: str) -> float:
         """The greatest value of a numeric column; 0 without rows."""
-        if self._held is None:
-            return self.table.agg(F.max(column)).first()[0]
-        return max(self._held[column].to_pylist(), default=0)
+        return self.table.agg(F.max(column)).first()[0] or 0
 
 
 def salted_left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

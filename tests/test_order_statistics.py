@@ -146,9 +146,20 @@ def test_copies_of_one_key_are_joined_in_several_tasks(spark):
     assert max(n for *_, n in sizes) < 3200
 
 
-def test_a_lookup_of_too_many_bytes_is_never_collected(spark, monkeypatch):
+def test_a_lookup_of_too_many_bytes_is_never_collected(spark, monkeypatch, capsys):
     wide = spark.range(3).selectExpr("id", "repeat('x', 1000) AS header")
     monkeypatch.setattr("propensa.operators.lookup.MAX_BROADCAST_BYTES", 2000)
     monkeypatch.setattr(type(wide), "toArrow", lambda _: pytest.fail("The table was collected"))
     attached = Lookup(wide, ["id"]).attach(spark.range(4), "header")
+    attached.explain(extended=True)
+    assert "strategy=broadcast" not in capsys.readouterr().out
     assert rows_of(attached) == [(0, "x" * 1000), (1, "x" * 1000), (2, "x" * 1000), (3, None)]
+
+
+def test_a_small_lookup_is_broadcast_without_passing_through_python(spark, monkeypatch, capsys):
+    codes = spark.range(3).selectExpr("id", "-id AS code")
+    monkeypatch.setattr(type(codes), "toArrow", lambda _: pytest.fail("The table was collected"))
+    attached = Lookup(codes, ["id"]).attach(spark.range(2, 4), "code")
+    attached.explain(extended=True)
+    assert "strategy=broadcast" in capsys.readouterr().out
+    assert rows_of(attached) == [(2, -2), (3, None)]

@@ -9,7 +9,7 @@ summed up within each task first, so the size of a group does not matter.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,9 +38,10 @@ def fit_mcd(points: DataFrame, n_dims: int, support: float) -> DataFrame:
     keys = ["group", "start"]
     trials = points.withColumn("start", F.explode(F.lit([0, 1])))
     fits = Lookup(_starts(points, n_dims), keys)
+    concentrate = _concentration_step(keys, n_dims, support)
     for _ in range(MAX_STEPS):
         placed = fits.attach(trials, "center", "precision", "log_det")
-        fits = Lookup(_concentrate(placed, keys, n_dims, support), keys)
+        fits = Lookup(concentrate(placed), keys)
         if fits.largest("gain") < MIN_LOG_DET_GAIN:
             break
     fit = F.struct("n_points", "center", "precision", "log_det")
@@ -87,33 +88,28 @@ def _starts(points: DataFrame, n_dims: int) -> DataFrame:
     )
 
 
-def _concentrate(placed: DataFrame, keys: Sequence[str], n_dims: int, support: float) -> DataFrame:
-    """New estimates from the nearest points, and the ``gain`` in log determinant."""
+def _concentration_step(
+    keys: Sequence[str], n_dims: int, support: float
+) -> Callable[[DataFrame], DataFrame]:
+    """A function giving new estimates from the nearest points, and the ``gain`` in log determinant.
+
+    Its many expressions are the same in every step, so they are built only once.
+    """
     dims, point = range(n_dims), F.col("point")
     terms = {f"m{i}": point[i] for i in dims}
     terms |= {f"m{i}_{j}": point[i] * point[j] for i, j in combinations_with_replacement(dims, 2)}
     distance = squared_distance(point, F.col("center"), F.col("precision"), n_dims)
     shell = F.floor(_SHELLS_PER_LOG_UNIT * F.log1p(distance)).alias("shell")
-    shells = placed.groupBy(*keys, shell).agg(
-        F.count("*").alias("n"),
-        F.max("log_det").alias("before"),
-        *(F.sum(term).alias(name) for name, term in terms.items()),
-    )
+    sums = [F.count("*").alias("n"), F.max("log_det").alias("before")]
+    sums += [F.sum(term).alias(name) for name, term in terms.items()]
 
     group = Window.partitionBy(*keys)
     inside = F.sum("n").over(group.orderBy("shell")) - F.col("n")
     wanted = F.ceil(support * F.sum("n").over(group))
     weight = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (wanted - inside) / F.col("n")))
     kept = F.sum(F.col("weight") * F.col("n"))
-    moments = (
-        shells.withColumn("weight", weight)
-        .groupBy(*keys)
-        .agg(
-            F.sum("n").alias("n_points"),
-            F.max("before").alias("before"),
-            *((F.sum(F.col("weight") * F.col(name)) / kept).alias(name) for name in terms),
-        )
-    )
+    means = [F.sum("n").alias("n_points"), F.max("before").alias("before")]
+    means += [(F.sum(F.col("weight") * F.col(name)) / kept).alias(name) for name in terms]
 
     # The inner part of a normal distribution is narrower than the whole by this factor.
     widening = support / chi_square_cdf(chi_square_quantile(support, n_dims), n_dims + 2)
@@ -123,14 +119,17 @@ def _concentrate(placed: DataFrame, keys: Sequence[str], n_dims: int, support: f
         return widening * raw + float(i == j)
 
     matrix = F.array(*(F.array(*(covariance(i, j) for j in dims)) for i in dims))
-    return with_fields(moments, _inverted(matrix, n_dims)).select(
-        *keys,
-        "n_points",
-        F.array(*(f"m{i}" for i in dims)).alias("center"),
-        "precision",
-        "log_det",
-        (F.col("before") - F.col("log_det")).alias("gain"),
-    )
+    inverse = _inverted(matrix, n_dims)
+    center = F.array(*(f"m{i}" for i in dims)).alias("center")
+    gain = (F.col("before") - F.col("log_det")).alias("gain")
+
+    def concentrate(placed: DataFrame) -> DataFrame:
+        shells = placed.groupBy(*keys, shell).agg(*sums)
+        moments = shells.withColumn("weight", weight).groupBy(*keys).agg(*means)
+        fits = with_fields(moments, inverse)
+        return fits.select(*keys, "n_points", center, "precision", "log_det", gain)
+
+    return concentrate
 
 
 def _inverted(matrix: Column, n_dims: int) -> Column:

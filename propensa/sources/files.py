@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from propensa.session import new_workspace
 
@@ -49,6 +50,15 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(system.listStatus(location)) if system.exists(location) else 0
 
 
+def stamp(spark: SparkSession, path: str) -> int:
+    """A number that changes when a data file at or below ``path`` is added, removed or rewritten.
+
+    Only the listing is read: each file's path, length and modification time.
+    """
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write one small UTF-8 file, creating its folder and replacing an earlier version."""
     system, location = _resolve(spark, path)
@@ -84,11 +94,19 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return None
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path where there is nothing yet."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def swap_in(spark: SparkSession, staged: str, live: str, earlier: str) -> None:
     """Rename a finished folder to ``live``. What was there is kept as ``earlier``."""
     if exists(spark, live):
-        _rename(spark, live, earlier)
-    _rename(spark, staged, live)
+        rename(spark, live, earlier)
+    rename(spark, staged, live)
 
 
 @contextmanager
@@ -103,13 +121,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(location, True)
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
-    system.mkdirs(new.getParent())
-    if system.exists(new) or not system.rename(old, new):
-        raise OSError(f"{source} could not be renamed to {target}")
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,8 +1,9 @@
 """From raw documents to SentencePiece ids, in five stages that each write their result.
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``. ``DATA_DIR`` holds the tables
-``documents`` and ``benchmark``. Started again with the same ``OUTPUT_DIR``, it goes on after the
-last stage that was completed.
+``documents`` and ``benchmark``. Started again with the same ``OUTPUT_DIR``, it runs only the stages
+that were not completed or whose input files have changed. What they had written is kept in
+``_earlier``.
 
 All stages but the last return the columns of their input, whatever further columns it has. They
 take null values, repeated rows and empty tables as their operators do.
@@ -11,6 +12,7 @@ take null values, repeated rows and empty tables as their operators do.
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from propensa.llm.secrets import scan_secrets
 from propensa.llm.simhash import drop_near_duplicates
 from propensa.session import build_session, new_workspace
 from propensa.sources import files
+from propensa.sources.tables import table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +69,9 @@ STAGES = [
     ("sentencepiece_encoding", encode),
 ]
 
+# The tables that a stage reads beside the result of the one before.
+_SIDE_TABLES = {drop_contaminated: ["benchmark"]}
+
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each is written below ``output_dir`` and read again.
@@ -73,12 +79,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Without ``output_dir``, a new folder in the shared checkpoint folder is used.
     """
     folder = output_dir or new_workspace(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir)
+    docs, source = read_corpus_table(spark, sf_dir), table_path(sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, start=1):
         path = f"{folder}/{number}_{name}"
-        if not files.is_complete(spark, path):
-            stage(spark, docs, sf_dir).write.parquet(path, mode="overwrite")
-        docs = spark.read.parquet(path)
+        inputs = [source, *(table_path(sf_dir, table) for table in _SIDE_TABLES.get(stage, []))]
+        receipt = {"input_stamps": [files.stamp(spark, each) for each in inputs]}
+        if files.read_json(spark, f"{path}/_receipt.json") != receipt:
+            if files.exists(spark, path):
+                files.rename(spark, path, f"{folder}/_earlier/{number}_{name}-{uuid.uuid4().hex}")
+            stage(spark, docs, sf_dir).write.parquet(path)
+            files.write_json(spark, f"{path}/_receipt.json", receipt)
+        docs, source = spark.read.parquet(path), path
     return docs
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from propensa.session import small_frame
+from propensa.sources import files
 from tests.comparing import file_stamps
 from tests.llm.samples import ODD_ROWS, prose, table
 
@@ -45,6 +46,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert file_stamps(tmp_path / "out") == written
 
 
+def test_a_rerun_repeats_only_stages_that_stopped_or_have_new_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[i] for i in (3, 2, 4)])
+    write_inputs(spark, tmp_path, [(i, prose(50, seed=i)) for i in range(3)])
+    out = tmp_path / "out"
+
+    def rerun():
+        before = file_stamps(out)
+        kept = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), str(out)).collect()}
+        written = {path.parent.name[0] for path in out.glob("*/part-*") if path not in before}
+        return kept, "".join(sorted(written))
+
+    assert rerun() == ({0, 1, 2}, "123")
+    first_files = {path.name for path in file_stamps(out)}
+
+    item = small_frame(spark, [(2, prose(50, seed=1))], "item_id long, text string")
+    item.write.parquet(f"{tmp_path}/benchmark.parquet", mode="append")
+    assert rerun() == ({0, 2}, "23")
+
+    documents = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    late = documents.where("doc_id = 2").withColumn("doc_id", F.col("doc_id") + 1)
+    late.write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert rerun() == ({0, 2, 3}, "123")
+
+    # A receipt that was cut short, made up for the test.
+    files.write_text(spark, f"{out}/3_sentencepiece_encoding/_receipt.json", "{")
+    assert rerun() == ({0, 2, 3}, "3")
+    assert first_files <= {path.name for path in file_stamps(out / "_earlier")}
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_contaminated, corpus_pipeline.mask_secrets])
 def test_later_stages_pass_odd_rows_on_unchanged(spark, tmp_path, stage):
     write_inputs(spark, tmp_path, ODD_ROWS)

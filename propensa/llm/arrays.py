@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -46,6 +47,21 @@ def structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def packed(*columns: np.ndarray) -> bytes:
+    """Arrays of counts or ids as one binary value, each in the narrowest type that holds it."""
+    buffer = io.BytesIO()
+    for column in columns:
+        np.save(buffer, column.astype(np.min_scalar_type(column.max(initial=0))))
+    return buffer.getvalue()
+
+
+def unpacked(data: bytes) -> Iterator[np.ndarray]:
+    """The inverse of ``packed``."""
+    buffer = io.BytesIO(data)
+    while buffer.tell() < len(data):
+        yield np.load(buffer)
+
+
 def numbered(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Each value's position among the distinct values, and those values."""
     encoded = pc.dictionary_encode(values)

@@ -3,9 +3,8 @@
 P(word | previous word) = P(class | previous class) * P(word | class). Tokens are the words between
 ASCII white space, with A-Z in lower case, and then one end token, which also precedes each text.
 
-Classes are assigned to *units*. Each of the most frequent words is a unit, and all others, seen or
-not, share one with the words of like ending. That bounds the class map, but not the vocabulary:
-every word keeps its own count, in a table that stays distributed.
+Every training word has its own count and its own class, in a table that stays distributed. A word
+that training has not seen takes the class that holds the most words of like ending.
 """
 
 from __future__ import annotations
@@ -19,13 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.llm import arrays
-from propensa.llm.expressions import text_or_empty
+from propensa.llm.expressions import let, text_or_empty
 from propensa.llm.frames import BLOCK_BYTES, by_block, free_name, stored
 from propensa.llm.word_classes import exchange_clustering
+from propensa.operators.ordering import with_rank
 from propensa.session import materialize
 
 # The counts of at most this many words, of at most this size, are broadcast. The rest are joined,
@@ -41,34 +41,32 @@ END = b""
 
 _ENDING_BYTES = 3
 _PARTIAL_SCORES = """n_tokens long, n_known long, unigram double, score double,
-    rare array<struct<word: binary, word_class: int, uses: int>>"""
+    rare array<struct<word: binary, ending_class: int, before: int, after: int>>"""
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end token and the common words by falling count; the first ``n_own`` are units."""
+    """The end token and the common words, with their counts and classes."""
 
     words: pa.LargeBinaryArray
     counts: np.ndarray
-    n_own: int
-    n_endings: int
+    classes: np.ndarray
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its position among the common words or -1."""
+    def look_up(self, words: pa.Array) -> np.ndarray:
+        """Each of some distinct words' position among the common words, or -1."""
         found = pc.index_in(self.words, words)
         places = np.full(len(words), -1)
         places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-        own = (places >= 0) & (places < self.n_own)
-        return np.where(own, places, self.n_own + _endings(words, self.n_endings)), places
+        return places
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``word_counts`` is the distributed table of each ``word`` and its ``n``."""
+    """A trained model. ``word_counts`` is a table of each ``word``, ``n`` and ``word_class``."""
 
     word_counts: DataFrame
     lexicon: Broadcast[Lexicon]
-    unit_classes: np.ndarray
+    ending_classes: np.ndarray
     class_bigrams: np.ndarray
     class_vocabularies: np.ndarray
 
@@ -79,10 +77,11 @@ class ClassModel:
 
     def classes_of(self, words: list[str]) -> list[int]:
         """The classes of some lower-case words."""
-        distinct = sorted(set(words))
-        units, _ = self.lexicon.value.look_up(arrays.as_bytes(pa.array(distinct, pa.string())))
-        classes = dict(zip(distinct, self.unit_classes[units].tolist()))
-        return [classes[word] for word in words]
+        encoded = [word.encode() for word in words]
+        rows = self.word_counts.where(F.col("word").isin(encoded)).collect()
+        seen = {bytes(row.word): row.word_class for row in rows}
+        endings = _endings(pa.array(encoded, pa.binary()), len(self.ending_classes))
+        return list(map(seen.get, encoded, self.ending_classes[endings].tolist()))
 
     def transitions(self) -> np.ndarray:
         """P(class | previous class), smoothed towards the classes' overall frequencies."""
@@ -94,12 +93,16 @@ class ClassModel:
 def train_class_model(
     documents: DataFrame,
     n_classes: int = 64,
-    n_word_units: int = 4096,
+    n_broadcast_words: int = 1 << 23,
     n_ending_units: int = 1024,
     rounds: int = 10,
     text_col: str = "text",
 ) -> ClassModel:
-    """Count all words and all bigrams of units, and cluster the units in ``rounds`` rounds.
+    """Count all words and all their bigrams, and cluster the words in ``rounds`` rounds.
+
+    Meanwhile the classes of the ``n_broadcast_words`` most frequent words are broadcast, and those
+    of all others are joined; the result is the same. Unseen words are told apart by
+    ``n_ending_units`` hashes of their endings.
 
     Every row counts, repeated or not. A null or empty text is one end token. A table without rows
     gives a model in which all classes are equally likely and every token is unseen.
@@ -107,25 +110,33 @@ def train_class_model(
     if n_classes < 2 or n_ending_units < 1:
         raise ValueError("A model needs at least two classes and one unit for endings")
     texts = documents.select(text_or_empty(text_col))
-    partial_counts = texts.mapInArrow(_count_words, "word binary, n long")
-    word_counts = stored(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    words, counts = _common_words(word_counts)
-    n_own = min(len(words), n_word_units + 1)
-    n_units = n_own + n_ending_units
-    context = documents.sparkSession.sparkContext
-    lexicon = context.broadcast(Lexicon(words, counts, n_own, n_ending_units))
-
-    pairs = texts.mapInArrow(partial(_count_bigrams, lexicon), "first int, second int, n long")
-    bigrams = pairs.groupBy("first", "second").agg(F.sum("n").alias("n"))
-    classes, class_bigrams = exchange_clustering(bigrams, n_units, n_classes, rounds)
-
-    def classify(block: pa.Array) -> list[np.ndarray]:
-        return [classes[lexicon.value.look_up(arrays.as_bytes(block))[0]]]
+    counted = texts.mapInArrow(_count_blocks, "words array<binary>, n array<long>, pairs binary")
+    blocks = stored(counted.withColumn("block", F.monotonically_increasing_id()), "block-counts")
+    partial_counts = blocks.select(F.inline(F.arrays_zip("words", "n"))).toDF("word", "n")
+    totals = stored(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    n_words, n_tokens = totals.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    ranked = with_rank(totals, [F.col("word") != END, F.desc("n"), F.col("word")], "id")
+    words = stored(ranked.withColumn("id", F.col("id") - 1), "word-ids")
+
+    places = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "id")))["id"]
+    ids = places.join(words, "word").groupBy("block").agg(in_order.alias("ids"))
+    classes, class_bigrams = exchange_clustering(
+        blocks.join(ids, "block"), n_words, n_tokens, n_classes, n_broadcast_words, rounds
+    )
+    word_counts = stored(classes.attach(words).drop("id"), "word-classes")
+    lexicon = documents.sparkSession.sparkContext.broadcast(_common_words(word_counts))
 
-    classified = word_counts.select(by_block(classify, F.col("word"), "id long")["id"].alias("id"))
-    sizes = dict(classified.groupBy("id").count().collect())
-    vocabularies = np.array([sizes.get(number, 0) for number in range(n_classes)])
-    return ClassModel(word_counts, lexicon, classes, class_bigrams, vocabularies)
+    ending = by_block(lambda block: [_endings(block, n_ending_units)], F.col("word"), "id long")
+    endings = word_counts.select(ending["id"].alias("ending"), "word_class")
+    found = endings.groupBy("ending", "word_class").count().toArrow()
+    members = np.zeros((n_ending_units, n_classes), np.int64)
+    members[found[0].to_numpy(), found[1].to_numpy()] = found[2].to_numpy()
+    vocabularies = members.sum(axis=0)
+    # Among equals the class with the most words wins, and that of the end token never does.
+    votes = members + vocabularies / (n_words + 1)
+    ending_classes = votes[:, 1:].argmax(axis=1) + 1
+    return ClassModel(word_counts, lexicon, ending_classes, class_bigrams, vocabularies)
 
 
 def score_documents(documents: DataFrame, model: ClassModel, text_col: str = "text") -> DataFrame:
@@ -143,22 +154,15 @@ def score_documents(documents: DataFrame, model: ClassModel, text_col: str = "te
     unseen = DISCOUNT * model.class_vocabularies + 1
     # An emission's denominator depends only on the class, so it is charged with the transition.
     steps = np.log10(model.transitions() / (model.class_bigrams.sum(axis=1) + 1))
-    compute = partial(_score_common_words, model.lexicon, model.unit_classes, steps, unseen)
+    compute = partial(_score_common_words, model.lexicon, model.ending_classes, steps, unseen)
     key, common, rare = (free_name(documents, name) for name in ("row", "common", "rare"))
     partial_scores = by_block(compute, text_or_empty(text_col), _PARTIAL_SCORES)
     begun = documents.withColumn(common, partial_scores).drop(text_col)
     rows = materialize(begun.withColumn(key, F.monotonically_increasing_id()))
 
-    uses, n = F.col("uses"), F.col("n")
-    emitted = F.coalesce(n - DISCOUNT, F.lit(unseen.tolist())[F.col("word_class")])
-    sums = F.struct(
-        F.sum(F.when(n > 0, uses)).alias("n_known"),
-        F.sum(uses * F.log10(F.coalesce(n, F.lit(0)) + 0.5)).alias("unigram"),
-        F.sum(uses * F.log10(emitted)).alias("score"),
-    )
-    rare_words = rows.select(F.col(key).alias("row"), F.inline(F.col(common)["rare"]))
-    counted = rare_words.join(model.word_counts, "word", "left")
-    rare_sums = counted.groupBy("row").agg(sums).toDF(key, rare)
+    listed = rows.select(F.col(key).alias("row"), F.posexplode(F.col(common)["rare"]))
+    counted = listed.select("row", "pos", "col.*").join(model.word_counts, "word", "left")
+    rare_sums = counted.groupBy("row").agg(_rare_sums(steps, unseen)).toDF(key, rare)
 
     def both(name: str):
         return F.col(common)[name] + F.coalesce(F.col(rare)[name], F.lit(0))
@@ -176,7 +180,7 @@ def score_documents(documents: DataFrame, model: ClassModel, text_col: str = "te
     return narrow.join(rare_sums, key, "left").withColumns(results).drop(key, common, rare)
 
 
-def _common_words(word_counts: DataFrame) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+def _common_words(word_counts: DataFrame) -> Lexicon:
     """The end token, and all short words down to the least count at which they stay few enough."""
     short = word_counts.where(F.length("word").between(1, MAX_COMMON_WORD_BYTES))
     # N tokens have fewer than sqrt(2 N) different counts.
@@ -186,7 +190,8 @@ def _common_words(word_counts: DataFrame) -> tuple[pa.LargeBinaryArray, np.ndarr
     common = common.sort_by([("n", "descending"), ("word", "ascending")])
     n_ends = word_counts.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
     words = [pa.array([END], pa.large_binary()), arrays.as_bytes(common["word"].combine_chunks())]
-    return pa.concat_arrays(words), np.append(n_ends, common["n"].to_numpy())
+    counts = np.append(n_ends, common["n"].to_numpy())
+    return Lexicon(pa.concat_arrays(words), counts, np.append(0, common["word_class"].to_numpy()))
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -197,52 +202,73 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return vocabulary, tokens, np.diff(words.offsets) + 1
 
 
-def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per block of texts: its words, their counts, and the counts of their pairs."""
     for batch in batches:
         for block in arrays.blocks(batch[0], BLOCK_BYTES):
-            yield _tokens(batch[0][block])
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for vocabulary, tokens, _ in _token_blocks(batches):
-        yield pa.record_batch({"word": vocabulary.cast("binary"), "n": np.bincount(tokens)})
-
-
-def _count_bigrams(
-    lexicon: Broadcast[Lexicon], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for vocabulary, tokens, _ in _token_blocks(batches):
-        units = lexicon.value.look_up(vocabulary)[0][tokens]
-        # The block's last token is an end token, so rolling puts one before its first text too.
-        pairs, counts = np.unique(np.roll(units, 1) << 32 | units, return_counts=True)
-        first, second = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        yield pa.record_batch({"first": first, "second": second, "n": counts})
+            vocabulary, tokens, _ = _tokens(batch[0][block])
+            # The last token is an end token, so rolling puts one before the first text too.
+            previous = np.roll(tokens, 1).astype(np.int64)
+            pairs, counts = np.unique(previous << 32 | tokens, return_counts=True)
+            whole = np.array([0, len(vocabulary)])
+            row = {"words": arrays.cut_lists(vocabulary.cast("binary"), whole)}
+            row["n"] = arrays.cut_lists(np.bincount(tokens), whole)
+            row["pairs"] = [arrays.packed(pairs >> 32, pairs.astype(np.int32), counts)]
+            yield pa.record_batch(row)
 
 
 def _score_common_words(
     lexicon: Broadcast[Lexicon],
-    unit_classes: np.ndarray,
+    ending_classes: np.ndarray,
     steps: np.ndarray,
     unseen: np.ndarray,
     texts: pa.Array,
 ) -> list:
-    """Sum all that the broadcast counts can tell, and list each text's other words."""
+    """Sum all that the broadcast counts can tell, and list each text's other tokens in order.
+
+    Each comes with the classes before and after it, or -1 where that token is listed too.
+    """
     vocabulary, tokens, n_tokens = _tokens(texts)
-    units, places = lexicon.value.look_up(vocabulary)
-    classes, is_common = unit_classes[units], places >= 0
+    places = lexicon.value.look_up(vocabulary)
+    is_common = places >= 0
+    classes = np.where(is_common, lexicon.value.classes[places], -1)
     counts = lexicon.value.counts[places] * is_common
     unigram = np.log10(counts + 0.5) * is_common
     emitted = np.log10(np.where(counts > 0, counts - DISCOUNT, unseen[classes])) * is_common
     path = classes[tokens]
+    before = np.roll(path, 1)
     terms = [(counts > 0).astype(np.int64)[tokens], unigram[tokens]]
-    terms.append(emitted[tokens] + steps[np.roll(path, 1), path])
+    terms.append(emitted[tokens] + steps[before, path] * ((before >= 0) & (path >= 0)))
     sums = [np.add.reduceat(term, arrays.offsets_of(n_tokens)[:-1]) for term in terms]
 
-    rows, is_rare = np.repeat(np.arange(len(texts)), n_tokens), ~is_common[tokens]
-    pairs, uses = np.unique(rows[is_rare] << 32 | tokens[is_rare], return_counts=True)
-    words = pairs.astype(np.int32)
-    rare = arrays.structs(word=vocabulary.take(words), word_class=classes[words], uses=uses)
-    return [n_tokens, *sums, arrays.lists_by_row(rare, pairs >> 32, len(texts))]
+    at = np.flatnonzero(path < 0)
+    words, rows = vocabulary.take(tokens[at]), arrays.rows_at(arrays.offsets_of(n_tokens), at)
+    guesses = ending_classes[_endings(words, len(ending_classes))]
+    rare = arrays.structs(word=words, ending_class=guesses, before=before[at], after=path[at + 1])
+    return [n_tokens, *sums, arrays.lists_by_row(rare, rows, len(texts))]
+
+
+def _rare_sums(steps: np.ndarray, unseen: np.ndarray) -> Column:
+    """What a text's listed tokens add to its sums, once they are joined with ``word_counts``."""
+    n, before, after = F.col("n"), F.col("before"), F.col("after")
+    own, all_steps = F.coalesce("word_class", "ending_class"), F.lit(steps.ravel())
+
+    def step(first: Column, second: Column) -> Column:
+        known = (first >= 0) & (second >= 0)
+        return F.when(known, all_steps[first * len(steps) + second]).otherwise(0.0)
+
+    def steps_within(runs: Column) -> Column:
+        def entering(token: Column, i: Column) -> Column:
+            return F.when(token["follows"], step(runs[i - 1]["own"], token["own"])).otherwise(0.0)
+
+        return F.aggregate(F.transform(runs, entering), F.lit(0.0), lambda a, b: a + b)
+
+    token = F.struct("pos", own.alias("own"), (before < 0).alias("follows"))
+    runs = F.sort_array(F.collect_list(F.when((before < 0) | (after < 0), token)))
+    emitted = F.log10(F.coalesce(n - DISCOUNT, F.lit(unseen.tolist())[own]))
+    score = F.sum(emitted + step(before, own) + step(own, after)) + let(runs, steps_within)
+    unigram = F.sum(F.log10(F.coalesce(n, F.lit(0)) + 0.5))
+    return F.struct(F.count(n).alias("n_known"), unigram.alias("unigram"), score.alias("score"))
 
 
 def _endings(words: pa.Array, n_endings: int) -> np.ndarray:

@@ -1,57 +1,101 @@
 """Exchange clustering (Kneser and Ney, 1993) of a bigram table, with the moves found in tasks.
 
-Each round gives half of the units the chance to move to the class in which the class bigram model
-explains the corpus best. Units that move together can undo each other's gain; such a round is taken
-back, and fewer units move in the next. The likelihood therefore never falls.
+Each round gives up to half of the words the chance to move to the class in which the class bigram
+model explains the corpus best. Words that move together can undo each other's gain; such a round is
+taken back, and fewer words move in the next. The likelihood therefore never falls.
+
+Words are numbered by falling count, and dealt with all their neighbours into buckets of even size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensa.llm.frames import stored
+from propensa.llm import arrays, frames
+from propensa.llm.frames import Batches, stored
+
+BUCKET_TOKENS = 1 << 19
+
+# The most frequent words have too many neighbours for one bucket. Theirs are spread over all
+# buckets, and summed by class before these words move.
+HOT_WORDS = 256
+
+# A word stays where it is unless it gains more, per token of the corpus, than rounding could.
+_MIN_GAIN = 1e-13
+_WORDS_IN_CACHE = 512
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass(frozen=True)
+class WordClasses:
+    """The classes of the first words, and a table of ``id`` and ``word_class`` for any others."""
 
-SEED = 42
+    head: Broadcast[np.ndarray]
+    tail: DataFrame | None
+
+    def attach(self, words: DataFrame) -> DataFrame:
+        """Add the ``word_class`` of each ``id``."""
+        head = self.head
+
+        def look_up(ids: pa.Array) -> pa.Array:
+            return pa.array(head.value.take(ids.to_numpy(), mode="clip"), pa.int32())
+
+        known = F.arrow_udf(look_up, "int")("id")
+        if self.tail is None:
+            return words.withColumn("word_class", known)
+        joined = words.join(self.tail, "id", "left")
+        return joined.withColumn("word_class", F.coalesce("word_class", known))
+
+    def supply(self, buckets: DataFrame) -> DataFrame:
+        """Add to each bucket the ``tail_classes`` of its ``tail_ids``."""
+        if self.tail is None:
+            return buckets.withColumn("tail_classes", F.lit(None).cast("array<int>"))
+        wanted = buckets.select("bucket", F.explode("tail_ids").alias("id")).join(self.tail, "id")
+        in_order = F.sort_array(F.collect_list(F.struct("id", "word_class")))["word_class"]
+        answers = wanted.groupBy("bucket").agg(in_order.alias("tail_classes"))
+        return buckets.join(stored(answers, "neighbour-classes"), "bucket", "left")
 
 
 def exchange_clustering(
-    bigrams: DataFrame, n_units: int, n_classes: int, rounds: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit's class, and the counts of the bigrams of classes.
+    blocks: DataFrame, n_words: int, n_tokens: int, n_classes: int, n_broadcast: int, rounds: int
+) -> tuple[WordClasses, np.ndarray]:
+    """Each word's class, and the counts of the bigrams of classes.
 
-    ``bigrams`` has the count ``n`` of each pair of a ``first`` and a ``second`` unit. Unit 0, the
-    boundary between texts, has class 0 to itself. The others begin dealt out in turn.
+    A row of ``blocks`` has the ``ids`` of some words, and their ``pairs``: packed arrays of a first
+    and a second position in ``ids``, and of a count. Word 0, the boundary between texts, has class
+    0 to itself. The others begin dealt out in turn. The classes of ``n_broadcast`` words are
+    broadcast and the rest are joined, which does not change the result.
     """
-    seen_from = F.array(
-        F.struct(F.col("first").alias("unit"), F.col("second").alias("context")),
-        F.struct(F.col("second").alias("unit"), (F.col("first") + n_units).alias("context")),
+    spark = blocks.sparkSession
+    n_head = max(min(n_words, n_broadcast), 1)
+    n_hot = min(n_head, HOT_WORDS)
+    buckets = _buckets(blocks, n_words, n_head, n_hot, n_tokens // BUCKET_TOKENS + 1)
+
+    head = np.append(0, _dealt(np.arange(1, n_head), n_classes))
+    tail = spark.range(n_head, n_words).withColumn("word_class", _dealt(F.col("id"), n_classes))
+    classes = WordClasses(
+        spark.sparkContext.broadcast(head.astype(np.min_scalar_type(n_classes))),
+        tail.withColumn("word_class", tail.word_class.cast("int")) if n_words > n_head else None,
     )
-    # A unit has at most one context for each successor and each predecessor.
-    grouped = bigrams.select(F.inline(seen_from), "n").groupBy("unit")
-    lists = grouped.agg(F.collect_list(F.struct("context", "n")).alias("all"))
-    profiles = stored(lists.select("unit", "all.context", "all.n"), "contexts")
-
-    classes = np.append(0, np.arange(n_units - 1) % (n_classes - 1) + 1)
-    counts = _class_bigrams(profiles, classes, n_classes)
-    turn, share = np.random.default_rng(SEED).random(n_units), 0.5
+    state = _counted(buckets, classes, n_classes, n_hot)
+    start, share = 0.0, 0.5
     for _ in range(rounds):
-        movable, turn = turn < share, (turn - share) % 1
-        propose = partial(_best_classes, classes, counts, movable)
-        moves = profiles.where("unit > 0").mapInArrow(propose, "unit int, target int").toArrow()
-        moved = classes.copy()
-        moved[moves["unit"].to_numpy()] = moves["target"].to_numpy()
-        recounted = _class_bigrams(profiles, moved, n_classes)
-        if log_likelihood(recounted) >= log_likelihood(counts):
-            classes, counts = moved, recounted
+        moved = _counted(buckets, _moved(state, start, start + share), n_classes, n_hot)
+        start = (start + share) % 1
+        if log_likelihood(moved.counts) >= log_likelihood(state.counts):
+            state, moved = moved, state
         else:
             share /= 2
-    return classes, counts
+        moved.classes.head.destroy()
+    return state.classes, state.counts
 
 
 def log_likelihood(counts: np.ndarray) -> float:
@@ -59,63 +103,227 @@ def log_likelihood(counts: np.ndarray) -> float:
     return _x_log_x(counts).sum() - 2 * _x_log_x(counts.sum(axis=1)).sum()
 
 
-def move_gains(counts: np.ndarray, current: int, around: np.ndarray, loops: float) -> np.ndarray:
-    """What ``log_likelihood`` gains if a unit, once taken out of its class, joins each class.
+def move_gains(
+    counts: np.ndarray, current: np.ndarray, around: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """What ``log_likelihood`` gains if a word, once taken out of its class, joins each class.
+
+    ``around`` counts the classes after and before the word, and ``loops`` how often it follows
+    itself. For many words at once, these and ``current`` have one more axis in front.
+    """
+    n_classes, shape = len(counts), np.shape(current)
+    current, loops = np.ravel(current), np.ravel(loops)
+    words, around = np.arange(len(current)), around.reshape(-1, 2, n_classes).copy()
+    after, before = around[:, 0], around[:, 1]
+    uses, sizes = after.sum(axis=1), counts.sum(axis=1)
+    around[words, :, current] -= loops[:, None]
+    own_after, own_before = around[words, :, current].T
+
+    # Most words are rare and share their few small counts, so each term is computed only once.
+    levels, level = np.unique(uses, return_inverse=True)
+    gains = (-2 * _growth(sizes, levels[:, None]))[level]
+    cells, flat = np.vstack([counts.T, counts]), around.reshape(len(words), -1)
+    word, context = np.divmod(np.flatnonzero(flat > 0), len(cells))
+    codes = flat[word, context].astype(np.int64) * len(cells) + context
+    kinds, kind = np.unique(codes, return_inverse=True)
+    terms = _growth(cells[kinds % len(cells)], kinds[:, None] // len(cells))
+    degrees = np.bincount(word, minlength=len(words))
+    starts = arrays.offsets_of(degrees)
+    for degree in np.unique(degrees):
+        alike = np.flatnonzero(degrees == degree)
+        gains[alike] += terms[kind[starts[alike] + np.arange(degree)[:, None]]].sum(axis=0)
+
+    # Three cells change twice: the new class with itself, and with the old one in both orders.
+    touched = after + before > 0
+    touched[loops > 0] = True
+    touched[words, current] = False
+    word, new = np.divmod(np.flatnonzero(touched), n_classes)
+    old, a, b = current[word], after[word, new], before[word, new]
+    within, to_old, from_old = counts[new, new], counts[new, old], counts[old, new]
+    twice = _growth(within + a, b + loops[word]) - _growth(within, b)
+    twice += _growth(to_old - b, own_after[word]) - _growth(to_old, own_after[word])
+    twice += _growth(from_old - a, own_before[word]) - _growth(from_old, own_before[word])
+    gains[word, new] += twice
+
+    # Going back to the old class regains what leaving it has lost.
+    lost = _growth(counts[current, current], -own_after - own_before - loops)
+    lost += np.bincount(word, _growth(from_old, -a) + _growth(to_old, -b), len(words))
+    gains[words, current] = 2 * _growth(sizes[current], -uses) - lost
+    return gains.reshape(*shape, n_classes)
+
+
+@dataclass(frozen=True)
+class _State:
+    """Classes, the buckets supplied with them, their bigrams, and the hot words' surroundings."""
+
+    classes: WordClasses
+    buckets: DataFrame
+    counts: np.ndarray
+    around: np.ndarray
+    loops: np.ndarray
+
+
+def _dealt(ids: np.ndarray | Column, n_classes: int) -> np.ndarray | Column:
+    return (ids - 1) % (n_classes - 1) + 1
+
 
-    ``around`` counts the classes after and before the unit, and ``loops`` how often it follows
-    itself.
+def _buckets(blocks: DataFrame, n_words: int, n_head: int, n_hot: int, n_buckets: int) -> DataFrame:
+    """Per bucket, the words ``after`` and ``before`` each of its own, and those beyond the head.
+
+    Every bigram is in one bucket's ``after``. What comes before a hot word is read from there too.
     """
-    after, before = around.copy()
-    after[current] -= loops
-    before[current] -= loops
-    rest = counts.copy()
-    rest[current] -= after
-    rest[:, current] -= before
-    rest[current, current] -= loops
-    sizes, base = rest.sum(axis=1), _x_log_x(rest)
-
-    gains = _x_log_x(rest + after) - base + _x_log_x(rest.T + before) - base.T
-    np.fill_diagonal(gains, _x_log_x(rest.diagonal() + after + before + loops) - base.diagonal())
-    # The other classes' pairs with the unit have left ``rest``, but still count to their sizes.
-    sizes += before
-    return gains.sum(axis=1) - 2 * (_x_log_x(sizes + around[0].sum()) - _x_log_x(sizes))
-
-
-def _class_bigrams(profiles: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial_counts = np.zeros((n_classes, n_classes))
-        for unit, around, _ in _surroundings(batches, classes, n_classes):
-            partial_counts[classes[unit]] += around[0]
-        cells = np.flatnonzero(partial_counts)
-        yield pa.record_batch({"cell": cells, "n": partial_counts.flat[cells]})
-
-    sums = profiles.mapInArrow(count, "cell long, n double").groupBy("cell").sum("n").toArrow()
-    counts = np.zeros((n_classes, n_classes))
-    counts.flat[sums[0].to_numpy()] = sums[1].to_numpy()
-    return counts
+    id_type, id_name = (np.int32, "int") if n_words < 1 << 31 else (np.int64, "long")
+
+    def addressed(batches: Batches) -> Batches:
+        for batch in batches:
+            for ids, pairs in zip(batch["ids"], batch["pairs"]):
+                first, second, n = arrays.unpacked(pairs.as_py())
+                ids, n = ids.values.to_numpy().astype(id_type), n.astype(np.int32)
+                first, second = ids[first], ids[second]
+                for side, (word, other) in enumerate([(first, second), (second, first)]):
+                    sides = np.full(len(n), side, np.int8)
+                    records = pa.record_batch({"side": sides, "word": word, "other": other, "n": n})
+                    homes = np.where(word < n_hot, other, word) % n_buckets
+                    records = frames.with_address(records, homes)
+                    yield records.filter(word >= n_hot) if side else records
+
+    def merged(word: np.ndarray, other: np.ndarray, n: np.ndarray) -> bytes:
+        place = np.where(word < n_hot, word, n_hot + word.astype(np.int64) // n_buckets)
+        keys = place * n_words + other
+        order = np.argsort(keys)
+        firsts = np.flatnonzero(arrays.changes(keys[order]))
+        words, degrees = np.unique(word[order[firsts]], return_counts=True)
+        sums = np.add.reduceat(n[order], firsts, dtype=np.int64)
+        return arrays.packed(words, degrees, other[order[firsts]], sums)
+
+    def gather(buckets: Iterator[Batches]) -> Batches:
+        for bucket in buckets:
+            side, word, other, n = (c.to_numpy() for c in pa.concat_batches(list(bucket)).columns)
+            beyond = np.union1d(word[word >= n_head], other[other >= n_head]).astype(np.int64)
+            after, before = (merged(word[at], other[at], n[at]) for at in (side == 0, side == 1))
+            yield pa.record_batch({"tail_ids": [beyond], "after": [after], "before": [before]})
+
+    def send(batches: Batches) -> Batches:
+        return frames.to_parcels(filter(len, addressed(batches)))
+
+    record = f"side byte, word {id_name}, other {id_name}, n int"
+    parcels = blocks.select("ids", "pairs").mapInArrow(send, frames.parcel_schema(record))
+    rows = frames.map_buckets(parcels, gather, "tail_ids array<long>, after binary, before binary")
+    return stored(rows.withColumn("bucket", F.monotonically_increasing_id()), "contexts")
+
+
+def _counted(buckets: DataFrame, classes: WordClasses, n_classes: int, n_hot: int) -> _State:
+    head, cuts = classes.head, np.cumsum([n_classes**2, 2 * n_hot * n_classes, n_hot])
+
+    def count(batches: Batches) -> Batches:
+        sums = np.zeros(cuts[-1])
+        counts, around, loops = np.split(sums, cuts[:-1])
+        for bucket, class_of in _opened(batches, head.value):
+            words, degrees, second, n = arrays.unpacked(bucket["after"].as_py())
+            first = np.repeat(words, degrees)
+            left, right = np.repeat(class_of(words).astype(np.int64), degrees), class_of(second)
+            counts += np.bincount(left * n_classes + right, n, len(counts))
+            for side, (word, context) in enumerate([(first, right), (second, left)]):
+                hot = np.flatnonzero(word < n_hot)
+                cells = (2 * word[hot].astype(np.int64) + side) * n_classes + context[hot]
+                around += np.bincount(cells, n[hot], len(around))
+            looping = (first == second) & (first < n_hot)
+            loops += np.bincount(first[looping].astype(np.int64), n[looping], n_hot)
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "n": sums[cells]})
+
+    supplied = classes.supply(buckets)
+    partial_sums = supplied.drop("before").mapInArrow(count, "cell long, n double")
+    found = partial_sums.groupBy("cell").sum("n").toArrow()
+    totals = np.zeros(cuts[-1])
+    totals[found[0].to_numpy()] = found[1].to_numpy()
+    counts, around, loops = np.split(totals, cuts[:-1])
+    counts, around = counts.reshape(n_classes, -1), around.reshape(n_hot, 2, -1)
+    return _State(classes, supplied, counts, around, loops)
+
+
+def _moved(state: _State, start: float, end: float) -> WordClasses:
+    """The classes once each word whose turn is from ``start`` up to ``end`` has taken its best."""
+    head, tail = state.classes.head.value.copy(), state.classes.tail
+    hot = np.flatnonzero(_has_turn(np.arange(len(state.loops)), start, end))
+    if len(hot):
+        head[hot] = _best_classes(state.counts, head[hot], state.around[hot], state.loops[hot])
+    propose = partial(_moves, state.classes.head, state.counts, len(state.loops), start, end)
+    moves = state.buckets.mapInArrow(propose, "id long, target int")
+    if tail is not None:
+        moves = stored(moves, "moves")
+        latest = F.coalesce("target", "word_class").alias("word_class")
+        tail = stored(tail.join(moves, "id", "left").select("id", latest), "classes")
+    found = moves.where(F.col("id") < len(head)).toArrow()
+    head[found["id"].to_numpy()] = found["target"].to_numpy()
+    return WordClasses(moves.sparkSession.sparkContext.broadcast(head), tail)
+
+
+def _moves(
+    head: Broadcast[np.ndarray],
+    counts: np.ndarray,
+    n_hot: int,
+    start: float,
+    end: float,
+    batches: Batches,
+) -> Batches:
+    n_classes = len(counts)
+    for bucket, class_of in _opened(batches, head.value):
+        sides = []
+        for name in ("after", "before"):
+            words, degrees, others, n = arrays.unpacked(bucket[name].as_py())
+            chosen = (words >= n_hot) & _has_turn(words, start, end)
+            # Every word both follows and precedes some word, so both sides have the same ones.
+            movable, at = words[chosen].astype(np.int64), np.repeat(chosen, degrees)
+            sides.append((np.repeat(np.arange(len(movable)), degrees[chosen]), others[at], n[at]))
+        current, targets = class_of(movable), np.empty(len(movable), np.int32)
+        rows, others, n = sides[0]
+        looping = movable[rows] == others
+        loops = np.bincount(rows[looping], n[looping], len(movable))
+        for first in range(0, len(movable), _WORDS_IN_CACHE):
+            part = slice(first, first + _WORDS_IN_CACHE)
+            around = np.empty((len(movable[part]), 2, n_classes))
+            for side, (rows, others, n) in enumerate(sides):
+                at = slice(*np.searchsorted(rows, [part.start, part.stop]))
+                cells = (rows[at] - first) * n_classes + class_of(others[at])
+                sums = np.bincount(cells, n[at], len(around) * n_classes)
+                around[:, side] = sums.reshape(-1, n_classes)
+            targets[part] = _best_classes(counts, current[part], around, loops[part])
+        yield pa.record_batch({"id": movable, "target": targets}).filter(targets != current)
 
 
 def _best_classes(
-    classes: np.ndarray, counts: np.ndarray, movable: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    moves = [
-        (unit, move_gains(counts, classes[unit], around, loops)[1:].argmax() + 1)
-        for unit, around, loops in _surroundings(batches, classes, len(counts))
-        if movable[unit]
-    ]
-    yield pa.record_batch(list(np.array(moves, np.int32).reshape(-1, 2).T), ["unit", "target"])
-
-
-def _surroundings(
-    batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int
-) -> Iterator[tuple[int, np.ndarray, float]]:
-    """Each unit with the arguments ``around`` and ``loops`` of ``move_gains``."""
-    context_classes = np.append(classes, classes + n_classes)
+    counts: np.ndarray, current: np.ndarray, around: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    gains = move_gains(counts, current, around, loops)
+    gains[np.arange(len(current)), current] += _MIN_GAIN * counts.sum()
+    return gains[:, 1:].argmax(axis=1) + 1
+
+
+def _has_turn(ids: np.ndarray, start: float, end: float) -> np.ndarray:
+    """Each word but the boundary has its turn at a fixed point between 0 and 1."""
+    turns = (ids.astype(np.uint64) * _HASH_MULTIPLIER >> 11) / 2**53
+    return (ids > 0) & (start <= turns) & (turns < end)
+
+
+def _opened(batches: Batches, head: np.ndarray) -> Iterator[tuple[pa.StructScalar, Callable]]:
+    """Each bucket, and a function that gives the classes of the ids in it."""
+
+    def class_of(bucket: pa.StructScalar, ids: np.ndarray) -> np.ndarray:
+        classes = head.take(ids.astype(np.int64, copy=False), mode="clip")
+        if len(bucket["tail_ids"]):
+            beyond = ids >= len(head)
+            places = np.searchsorted(bucket["tail_ids"].values.to_numpy(), ids[beyond])
+            classes[beyond] = bucket["tail_classes"].values.to_numpy()[places]
+        return classes
+
     for batch in batches:
-        for unit, contexts, counts in zip(batch["unit"].to_pylist(), batch["context"], batch["n"]):
-            contexts, counts = contexts.values.to_numpy(), counts.values.to_numpy()
-            around = np.bincount(context_classes[contexts], counts, 2 * n_classes)
-            yield unit, around.reshape(2, -1), counts[contexts == unit].sum()
+        for bucket in batch.to_struct_array():
+            yield bucket, partial(class_of, bucket)
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

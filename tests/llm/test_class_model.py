@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from propensa.llm import class_model, queries
+from propensa.llm import class_model, queries, word_classes
 from propensa.llm.word_classes import log_likelihood, move_gains
 from tests.llm.samples import ODD_ROWS, table
 
@@ -98,3 +98,20 @@ def test_a_model_of_an_empty_table_still_scores(spark):
     (row,) = class_model.score_documents(table(spark, [(1, "a b")]), model).collect()
     assert row[1:] == pytest.approx((3, 0, 0.0, -3.0, 10.0))
     assert class_model.score_documents(table(spark, []), model).collect() == []
+
+
+def test_thousands_of_rare_words_of_one_ending_are_classed_by_their_own_contexts(spark):
+    nouns, verbs = ([f"{role}{i}ing" for i in range(3000)] for role in "nv")
+    texts = [f"the {noun} is" for noun in nouns] + [f"we {verb} it" for verb in verbs]
+    model = class_model.train_class_model(table(spark, list(enumerate(texts))), n_classes=12)
+    assert not set(model.classes_of(nouns)) & set(model.classes_of(verbs))
+
+
+def test_joined_classes_in_many_buckets_equal_broadcast_ones(spark, monkeypatch):
+    def trained(**options):
+        model = class_model.train_class_model(table(spark, ODD_ROWS), 5, rounds=2, **options)
+        return sorted(model.word_counts.collect()), model.class_bigrams.tolist()
+
+    broadcast = trained()
+    monkeypatch.setattr(word_classes, "BUCKET_TOKENS", 4000)
+    assert trained(n_broadcast_words=20) == broadcast

@@ -95,14 +95,14 @@ def train_class_model(
     n_classes: int = 64,
     n_broadcast_words: int = 1 << 23,
     n_ending_units: int = 1024,
-    rounds: int = 10,
+    rounds: int | None = None,
     text_col: str = "text",
 ) -> ClassModel:
-    """Count all words and all their bigrams, and cluster the words in ``rounds`` rounds.
+    """Count all words and all their bigrams, and cluster the words until the classes settle.
 
     Meanwhile the classes of the ``n_broadcast_words`` most frequent words are broadcast, and those
     of all others are joined; the result is the same. Unseen words are told apart by
-    ``n_ending_units`` hashes of their endings.
+    ``n_ending_units`` hashes of their endings. ``rounds``, if given, ends the clustering early.
 
     Every row counts, repeated or not. A null or empty text is one end token. A table without rows
     gives a model in which all classes are equally likely and every token is unseen.

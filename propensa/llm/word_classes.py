@@ -2,7 +2,8 @@
 
 Each round gives up to half of the words the chance to move to the class in which the class bigram
 model explains the corpus best. Words that move together can undo each other's gain; such a round is
-taken back, and fewer words move in the next. The likelihood therefore never falls.
+taken back and tried again with half as many. The likelihood therefore never falls. A sweep is over
+when every word has had its turn in a round that was kept.
 
 Words are numbered by falling count, and dealt with all their neighbours into buckets of even size.
 """
@@ -22,6 +23,10 @@ from pyspark.sql import functions as F
 from propensa.llm import arrays, frames
 from propensa.llm.frames import Batches, stored
 
+# The classes are final once a sweep raises the log likelihood by no more than this per token, which
+# is to lower the perplexity of the training texts by about 1%.
+TOLERANCE = 0.01
+
 BUCKET_TOKENS = 1 << 19
 
 # The most frequent words have too many neighbours for one bucket. Theirs are spread over all
@@ -65,7 +70,12 @@ class WordClasses:
 
 
 def exchange_clustering(
-    blocks: DataFrame, n_words: int, n_tokens: int, n_classes: int, n_broadcast: int, rounds: int
+    blocks: DataFrame,
+    n_words: int,
+    n_tokens: int,
+    n_classes: int,
+    n_broadcast: int,
+    rounds: int | None = None,
 ) -> tuple[WordClasses, np.ndarray]:
     """Each word's class, and the counts of the bigrams of classes.
 
@@ -73,6 +83,8 @@ def exchange_clustering(
     and a second position in ``ids``, and of a count. Word 0, the boundary between texts, has class
     0 to itself. The others begin dealt out in turn. The classes of ``n_broadcast`` words are
     broadcast and the rest are joined, which does not change the result.
+
+    Sweeps go on until one gains at most ``TOLERANCE``, or, if given, until ``rounds`` were kept.
     """
     spark = blocks.sparkSession
     n_head = max(min(n_words, n_broadcast), 1)
@@ -86,15 +98,21 @@ def exchange_clustering(
         tail.withColumn("word_class", tail.word_class.cast("int")) if n_words > n_head else None,
     )
     state = _counted(buckets, classes, n_classes, n_hot)
-    start, share = 0.0, 0.5
-    for _ in range(rounds):
-        moved = _counted(buckets, _moved(state, start, start + share), n_classes, n_hot)
-        start = (start + share) % 1
-        if log_likelihood(moved.counts) >= log_likelihood(state.counts):
-            state, moved = moved, state
-        else:
-            share /= 2
-        moved.classes.head.destroy()
+    start, share, n_kept, before_sweep = 0.0, 0.5, 0, log_likelihood(state.counts)
+    while rounds is None or n_kept < rounds:
+        end = min(start + share, 1.0)
+        moved = _counted(buckets, _moved(state, start, end), n_classes, n_hot)
+        likelihood = log_likelihood(moved.counts)
+        if likelihood < log_likelihood(state.counts):
+            moved.classes.head.destroy()
+            share = (end - start) / 2
+            continue
+        state.classes.head.destroy()
+        state, start, share, n_kept = moved, end % 1, min(2 * share, 0.5), n_kept + 1
+        if end == 1:
+            if likelihood - before_sweep <= TOLERANCE * n_tokens:
+                break
+            before_sweep = likelihood
     return state.classes, state.counts
 
 

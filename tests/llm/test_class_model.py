@@ -4,13 +4,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from propensa.llm import class_model, queries, word_classes
 from propensa.llm.word_classes import log_likelihood, move_gains
-from tests.llm.samples import ODD_ROWS, table
+from tests.llm.samples import ODD_ROWS, prose, table
 
 
 def tokens(text):
@@ -115,3 +116,23 @@ def test_joined_classes_in_many_buckets_equal_broadcast_ones(spark, monkeypatch)
     broadcast = trained()
     monkeypatch.setattr(word_classes, "BUCKET_TOKENS", 4000)
     assert trained(n_broadcast_words=20) == broadcast
+
+
+def test_rejected_rounds_cost_no_word_its_turn_and_sweeps_go_on_while_they_gain(spark, monkeypatch):
+    tried, move = [], word_classes._moved
+
+    def spoiled_at_first(state, start, end):
+        tried.append((start, end, log_likelihood(state.counts)))
+        if len(tried) > 3:
+            return move(state, start, end)
+        lumped = spark.sparkContext.broadcast(np.minimum(state.classes.head.value, 1))
+        return word_classes.WordClasses(lumped, None)
+
+    monkeypatch.setattr(word_classes, "_moved", spoiled_at_first)
+    model = class_model.train_class_model(table(spark, [(1, prose(300))]), n_classes=4)
+    assert [turn[:2] for turn in tried[:4]] == [(0, 1 / 2), (0, 1 / 4), (0, 1 / 8), (0, 1 / 16)]
+    assert all(then[0] in (now[0], now[1] % 1) for now, then in pairwise(tried))
+    assert tried[-1][1] == 1
+    sweeps = sorted({likelihood for start, _, likelihood in tried if start == 0})
+    *earlier, last = np.diff([*sweeps, log_likelihood(model.class_bigrams)]) / model.n_tokens
+    assert last <= word_classes.TOLERANCE < min(earlier)

@@ -27,6 +27,7 @@ from propensa.llm.frames import BLOCK_BYTES, by_block, free_name, stored
 from propensa.llm.word_classes import exchange_clustering
 from propensa.operators.ordering import with_rank
 from propensa.session import materialize
+from propensa.sources.files import scratch_folder
 
 # The counts of at most this many words, of at most this size, are broadcast. The rest are joined,
 # and being rare they cannot overload a task.
@@ -110,21 +111,13 @@ def train_class_model(
     if n_classes < 2 or n_ending_units < 1:
         raise ValueError("A model needs at least two classes and one unit for endings")
     texts = documents.select(text_or_empty(text_col))
-    counted = texts.mapInArrow(_count_blocks, "words array<binary>, n array<long>, pairs binary")
-    blocks = stored(counted.withColumn("block", F.monotonically_increasing_id()), "block-counts")
-    partial_counts = blocks.select(F.inline(F.arrays_zip("words", "n"))).toDF("word", "n")
-    totals = stored(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    n_words, n_tokens = totals.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    ranked = with_rank(totals, [F.col("word") != END, F.desc("n"), F.col("word")], "id")
-    words = stored(ranked.withColumn("id", F.col("id") - 1), "word-ids")
-
-    places = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "id")))["id"]
-    ids = places.join(words, "word").groupBy("block").agg(in_order.alias("ids"))
-    classes, class_bigrams = exchange_clustering(
-        blocks.join(ids, "block"), n_words, n_tokens, n_classes, n_broadcast_words, rounds
-    )
-    word_counts = stored(classes.attach(words).drop("id"), "word-classes")
+    with scratch_folder(documents.sparkSession, "class-model") as scratch:
+        words, blocks = _numbered_words(texts, scratch)
+        n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+        classes, class_bigrams = exchange_clustering(
+            blocks, n_words, n_tokens, n_classes, n_broadcast_words, scratch, rounds
+        )
+        word_counts = stored(classes.attach(words).drop("id"), "word-classes")
     lexicon = documents.sparkSession.sparkContext.broadcast(_common_words(word_counts))
 
     ending = by_block(lambda block: [_endings(block, n_ending_units)], F.col("word"), "id long")
@@ -180,6 +173,22 @@ def score_documents(documents: DataFrame, model: ClassModel, text_col: str = "te
     return narrow.join(rare_sums, key, "left").withColumns(results).drop(key, common, rare)
 
 
+def _numbered_words(texts: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """Each ``word`` with its ``n`` and ``id``, and each block with its ``pairs`` and ``ids``."""
+    keep = partial(stored, folder=scratch)
+    counted = texts.mapInArrow(_count_blocks, "words array<binary>, n array<long>, pairs binary")
+    blocks = keep(counted.withColumn("block", F.monotonically_increasing_id()), "block-counts")
+    partial_counts = blocks.select(F.inline(F.arrays_zip("words", "n"))).toDF("word", "n")
+    totals = keep(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    ranked = with_rank(totals, [F.col("word") != END, F.desc("n"), F.col("word")], "id")
+    words = keep(ranked.withColumn("id", F.col("id") - 1), "word-ids")
+
+    places = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "id")))["id"]
+    ids = places.join(words, "word").groupBy("block").agg(in_order.alias("ids"))
+    return words, blocks.join(keep(ids, "block-ids"), "block")
+
+
 def _common_words(word_counts: DataFrame) -> Lexicon:
     """The end token, and all short words down to the least count at which they stay few enough."""
     short = word_counts.where(F.length("word").between(1, MAX_COMMON_WORD_BYTES))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -81,10 +82,10 @@ def by_block(
     return F.arrow_udf(apply, struct).asNondeterministic()(values)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as a table in the shared folder, let Spark free its shuffles, and reread it."""
+def stored(df: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` in ``folder`` or the shared one, let Spark free its shuffles, and reread it."""
     spark = df.sparkSession
-    path = new_workspace(spark, purpose)
+    path = f"{folder}/{purpose}-{uuid.uuid4().hex}" if folder else new_workspace(spark, purpose)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -35,6 +35,8 @@ HOT_WORDS = 256
 
 # A word stays where it is unless it gains more, per token of the corpus, than rounding could.
 _MIN_GAIN = 1e-13
+
+_BUCKETS = "tail_ids array<long>, after binary, before binary"
 _WORDS_IN_CACHE = 512
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -59,14 +61,14 @@ class WordClasses:
         joined = words.join(self.tail, "id", "left")
         return joined.withColumn("word_class", F.coalesce("word_class", known))
 
-    def supply(self, buckets: DataFrame) -> DataFrame:
+    def supply(self, buckets: DataFrame, scratch: str) -> DataFrame:
         """Add to each bucket the ``tail_classes`` of its ``tail_ids``."""
         if self.tail is None:
             return buckets.withColumn("tail_classes", F.lit(None).cast("array<int>"))
         wanted = buckets.select("bucket", F.explode("tail_ids").alias("id")).join(self.tail, "id")
         in_order = F.sort_array(F.collect_list(F.struct("id", "word_class")))["word_class"]
         answers = wanted.groupBy("bucket").agg(in_order.alias("tail_classes"))
-        return buckets.join(stored(answers, "neighbour-classes"), "bucket", "left")
+        return buckets.join(stored(answers, "neighbour-classes", scratch), "bucket", "left")
 
 
 def exchange_clustering(
@@ -75,6 +77,7 @@ def exchange_clustering(
     n_tokens: int,
     n_classes: int,
     n_broadcast: int,
+    scratch: str,
     rounds: int | None = None,
 ) -> tuple[WordClasses, np.ndarray]:
     """Each word's class, and the counts of the bigrams of classes.
@@ -85,11 +88,12 @@ def exchange_clustering(
     broadcast and the rest are joined, which does not change the result.
 
     Sweeps go on until one gains at most ``TOLERANCE``, or, if given, until ``rounds`` were kept.
+    Working tables go into the folder ``scratch``, which must last as long as the result is used.
     """
     spark = blocks.sparkSession
     n_head = max(min(n_words, n_broadcast), 1)
     n_hot = min(n_head, HOT_WORDS)
-    buckets = _buckets(blocks, n_words, n_head, n_hot, n_tokens // BUCKET_TOKENS + 1)
+    buckets = _buckets(blocks, n_words, n_head, n_hot, n_tokens // BUCKET_TOKENS + 1, scratch)
 
     head = np.append(0, _dealt(np.arange(1, n_head), n_classes))
     tail = spark.range(n_head, n_words).withColumn("word_class", _dealt(F.col("id"), n_classes))
@@ -97,11 +101,11 @@ def exchange_clustering(
         spark.sparkContext.broadcast(head.astype(np.min_scalar_type(n_classes))),
         tail.withColumn("word_class", tail.word_class.cast("int")) if n_words > n_head else None,
     )
-    state = _counted(buckets, classes, n_classes, n_hot)
+    state = _counted(buckets, classes, n_classes, n_hot, scratch)
     start, share, n_kept, before_sweep = 0.0, 0.5, 0, log_likelihood(state.counts)
     while rounds is None or n_kept < rounds:
         end = min(start + share, 1.0)
-        moved = _counted(buckets, _moved(state, start, end), n_classes, n_hot)
+        moved = _counted(buckets, _moved(state, start, end), n_classes, n_hot, scratch)
         likelihood = log_likelihood(moved.counts)
         if likelihood < log_likelihood(state.counts):
             moved.classes.head.destroy()
@@ -179,31 +183,34 @@ class _State:
     counts: np.ndarray
     around: np.ndarray
     loops: np.ndarray
+    scratch: str
 
 
 def _dealt(ids: np.ndarray | Column, n_classes: int) -> np.ndarray | Column:
     return (ids - 1) % (n_classes - 1) + 1
 
 
-def _buckets(blocks: DataFrame, n_words: int, n_head: int, n_hot: int, n_buckets: int) -> DataFrame:
+def _buckets(
+    blocks: DataFrame, n_words: int, n_head: int, n_hot: int, n_buckets: int, scratch: str
+) -> DataFrame:
     """Per bucket, the words ``after`` and ``before`` each of its own, and those beyond the head.
 
     Every bigram is in one bucket's ``after``. What comes before a hot word is read from there too.
     """
     id_type, id_name = (np.int32, "int") if n_words < 1 << 31 else (np.int64, "long")
 
-    def addressed(batches: Batches) -> Batches:
+    def addressed(half: int, batches: Batches) -> Batches:
         for batch in batches:
             for ids, pairs in zip(batch["ids"], batch["pairs"]):
                 first, second, n = arrays.unpacked(pairs.as_py())
                 ids, n = ids.values.to_numpy().astype(id_type), n.astype(np.int32)
                 first, second = ids[first], ids[second]
                 for side, (word, other) in enumerate([(first, second), (second, first)]):
-                    sides = np.full(len(n), side, np.int8)
-                    records = pa.record_batch({"side": sides, "word": word, "other": other, "n": n})
                     homes = np.where(word < n_hot, other, word) % n_buckets
-                    records = frames.with_address(records, homes)
-                    yield records.filter(word >= n_hot) if side else records
+                    at = np.flatnonzero((homes & 1 == half) & ((word >= n_hot) | (side == 0)))
+                    records = {"side": np.full(len(at), side, np.int8), "word": word[at]}
+                    records |= {"other": other[at], "n": n[at]}
+                    yield frames.with_address(pa.record_batch(records), homes[at])
 
     def merged(word: np.ndarray, other: np.ndarray, n: np.ndarray) -> bytes:
         place = np.where(word < n_hot, word, n_hot + word.astype(np.int64) // n_buckets)
@@ -221,16 +228,23 @@ def _buckets(blocks: DataFrame, n_words: int, n_head: int, n_hot: int, n_buckets
             after, before = (merged(word[at], other[at], n[at]) for at in (side == 0, side == 1))
             yield pa.record_batch({"tail_ids": [beyond], "after": [after], "before": [before]})
 
-    def send(batches: Batches) -> Batches:
-        return frames.to_parcels(filter(len, addressed(batches)))
+    def built(half: int) -> DataFrame:
+        def send(batches: Batches) -> Batches:
+            return frames.to_parcels(filter(len, addressed(half, batches)))
+
+        record = f"side byte, word {id_name}, other {id_name}, n int"
+        parcels = blocks.select("ids", "pairs").mapInArrow(send, frames.parcel_schema(record))
+        rows = frames.map_buckets(parcels, gather, _BUCKETS)
+        numbered = rows.withColumn("bucket", 2 * F.monotonically_increasing_id() + half)
+        return stored(numbered, "contexts", scratch)
 
-    record = f"side byte, word {id_name}, other {id_name}, n int"
-    parcels = blocks.select("ids", "pairs").mapInArrow(send, frames.parcel_schema(record))
-    rows = frames.map_buckets(parcels, gather, "tail_ids array<long>, after binary, before binary")
-    return stored(rows.withColumn("bucket", F.monotonically_increasing_id()), "contexts")
+    # Only the shuffle of half of the buckets is on disk at a time.
+    return built(0).union(built(1)) if n_buckets > 1 else built(0)
 
 
-def _counted(buckets: DataFrame, classes: WordClasses, n_classes: int, n_hot: int) -> _State:
+def _counted(
+    buckets: DataFrame, classes: WordClasses, n_classes: int, n_hot: int, scratch: str
+) -> _State:
     head, cuts = classes.head, np.cumsum([n_classes**2, 2 * n_hot * n_classes, n_hot])
 
     def count(batches: Batches) -> Batches:
@@ -250,14 +264,14 @@ def _counted(buckets: DataFrame, classes: WordClasses, n_classes: int, n_hot: in
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "n": sums[cells]})
 
-    supplied = classes.supply(buckets)
+    supplied = classes.supply(buckets, scratch)
     partial_sums = supplied.drop("before").mapInArrow(count, "cell long, n double")
     found = partial_sums.groupBy("cell").sum("n").toArrow()
     totals = np.zeros(cuts[-1])
     totals[found[0].to_numpy()] = found[1].to_numpy()
     counts, around, loops = np.split(totals, cuts[:-1])
     counts, around = counts.reshape(n_classes, -1), around.reshape(n_hot, 2, -1)
-    return _State(classes, supplied, counts, around, loops)
+    return _State(classes, supplied, counts, around, loops, scratch)
 
 
 def _moved(state: _State, start: float, end: float) -> WordClasses:
@@ -269,9 +283,9 @@ def _moved(state: _State, start: float, end: float) -> WordClasses:
     propose = partial(_moves, state.classes.head, state.counts, len(state.loops), start, end)
     moves = state.buckets.mapInArrow(propose, "id long, target int")
     if tail is not None:
-        moves = stored(moves, "moves")
+        moves = stored(moves, "moves", state.scratch)
         latest = F.coalesce("target", "word_class").alias("word_class")
-        tail = stored(tail.join(moves, "id", "left").select("id", latest), "classes")
+        tail = stored(tail.join(moves, "id", "left").select("id", latest), "classes", state.scratch)
     found = moves.where(F.col("id") < len(head)).toArrow()
     head[found["id"].to_numpy()] = found["target"].to_numpy()
     return WordClasses(moves.sparkSession.sparkContext.broadcast(head), tail)

@@ -2,7 +2,8 @@
 
 Two fixed rules reject what is too short or too repetitive. Every other document becomes a vector of
 transformed statistics, and is rejected if its Mahalanobis distance from the robust estimate of its
-group is too large. Only built-in Spark functions are used, and no text is shuffled.
+group is too large for a text of its length. Only built-in Spark functions are used, and no text is
+shuffled.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ _WORD = r"[^\x20\x09-\x0D]+"
 # text an outlier.
 _SPARE_CHARS, _SPARE_WORDS, _SPARE_LINES = 200, 40, 10
 
+# Statistics of few words scatter more by chance: at this length, their variance counts twice.
+_NOISY_WORDS = 100
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -107,6 +111,7 @@ def judge_quality(
     estimates = Lookup(fits.where(F.col("n_points") >= rules.min_group), ["group"])
 
     own = squared_distance(F.col("point"), F.col("center"), F.col("precision"), len(vector))
+    own *= F.col("row.n_words") / (F.col("row.n_words") + _NOISY_WORDS)
     rows = rows.withColumn("squared", F.lit(None).cast("double"))
     for level in range(len(levels)):
         grouped = rows.withColumn("group", F.col("groups")[level])
@@ -121,7 +126,7 @@ def judge_quality(
 
 
 def _vector() -> list[Column]:
-    """The statistics on scales of even variance, each in units of the least spread that counts."""
+    """The statistics on scales of even variance, in units of the spread allowed to a constant."""
 
     def angle(part: str, whole: Column) -> Column:
         return F.asin(F.sqrt(F.col(part) / whole))

@@ -21,6 +21,9 @@ from propensa.operators.lookup import Lookup
 MAX_STEPS = 30
 MIN_LOG_DET_GAIN = 1e-3
 
+# A direction with a spread under a tenth of a unit counts as constant.
+DEGENERATE_VARIANCE = 0.01
+
 # Points are ranked in thin shells of distance; the one on the boundary is counted in part.
 _SHELLS_PER_LOG_UNIT = 64
 
@@ -28,10 +31,14 @@ _SHELLS_PER_LOG_UNIT = 64
 def fit_mcd(points: DataFrame, n_dims: int, support: float) -> DataFrame:
     """Per ``group`` of ``point`` arrays: ``n_points``, ``center``, ``precision`` and ``log_det``.
 
-    ``support`` is the share of points that an estimate rests on. The identity is added to every
-    covariance, so the points should be in units of the least spread worth noticing; a coordinate
-    that is constant in a group then does no harm. Steps start both from the median and from the
-    mean, and the result of lesser determinant wins.
+    ``support`` is the share of points that an estimate rests on. Steps start both from the median
+    and from the mean, and the result of lesser ``log_det`` wins. They choose their points with the
+    identity added to the covariance, since any constant coordinate would make its determinant 0.
+
+    ``precision`` inverts the chosen points' own covariance. Only a coordinate that is constant, or
+    follows from those before it, gets a variance of 1 added, so the points should be in units of
+    the spread to allow in that case. The others get the weight of one further point at that spread,
+    because few points understate a variance.
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and less than 1")
@@ -44,9 +51,12 @@ def fit_mcd(points: DataFrame, n_dims: int, support: float) -> DataFrame:
         fits = Lookup(concentrate(placed), keys)
         if fits.largest("gain") < MIN_LOG_DET_GAIN:
             break
-    fit = F.struct("n_points", "center", "precision", "log_det")
+    fit = F.struct("n_points", "center", "covariance", "log_det")
     best = F.min_by(fit, F.struct(F.round("log_det", 9), "start"))
-    return fits.table.groupBy("group").agg(best.alias("fit")).select("group", "fit.*")
+    winners = fits.table.groupBy("group").agg(best.alias("fit")).select("group", "fit.*")
+    one_point = 1 / (support * F.col("n_points"))
+    precision = _inverted(F.col("covariance"), n_dims, one_point)["precision"].alias("precision")
+    return winners.select("group", "n_points", "center", precision, "log_det")
 
 
 def squared_distance(point: Column, center: Column, precision: Column, n_dims: int) -> Column:
@@ -116,28 +126,32 @@ def _concentration_step(
 
     def covariance(i: int, j: int) -> Column:
         raw = F.col(f"m{min(i, j)}_{max(i, j)}") - F.col(f"m{i}") * F.col(f"m{j}")
-        return widening * raw + float(i == j)
+        return widening * raw
 
     matrix = F.array(*(F.array(*(covariance(i, j) for j in dims)) for i in dims))
-    inverse = _inverted(matrix, n_dims)
+    inverse = _inverted(F.col("covariance"), n_dims, ridge=1.0)
     center = F.array(*(f"m{i}" for i in dims)).alias("center")
     gain = (F.col("before") - F.col("log_det")).alias("gain")
 
     def concentrate(placed: DataFrame) -> DataFrame:
         shells = placed.groupBy(*keys, shell).agg(*sums)
         moments = shells.withColumn("weight", weight).groupBy(*keys).agg(*means)
-        fits = with_fields(moments, inverse)
-        return fits.select(*keys, "n_points", center, "precision", "log_det", gain)
+        fits = with_fields(moments.withColumn("covariance", matrix), inverse)
+        return fits.select(*keys, "n_points", center, "covariance", "precision", "log_det", gain)
 
     return concentrate
 
 
-def _inverted(matrix: Column, n_dims: int) -> Column:
-    """``precision`` and ``log_det`` of a positive definite matrix, by Gauss-Jordan elimination."""
+def _inverted(matrix: Column, n_dims: int, ridge: Column | float) -> Column:
+    """``precision`` and ``log_det`` of a covariance matrix, by Gauss-Jordan elimination.
+
+    A pivot is the variance that the earlier coordinates leave unexplained. It is raised by 1 if it
+    is degenerate, and otherwise by ``ridge``.
+    """
 
     def eliminate(state: Column, k: Column) -> Column:
         rows = state["precision"]
-        pivot = rows[k][k]
+        pivot = rows[k][k] + F.when(rows[k][k] < DEGENERATE_VARIANCE, 1.0).otherwise(ridge)
 
         def new_row(row: Column, i: Column) -> Column:
             def cell(value: Column, j: Column) -> Column:

@@ -72,6 +72,19 @@ def test_estimates_are_a_fixed_point_of_concentration_that_ignores_outliers(spar
     assert fit.log_det == pytest.approx(np.linalg.slogdet(covariance)[1], abs=0.02)
 
 
+def test_a_narrow_group_keeps_its_covariance_and_only_degenerate_directions_are_floored(spark):
+    free = np.random.default_rng(0).multivariate_normal([0, 0], [[0.2, 0.18], [0.18, 0.2]], 2000)
+    rows = [(7, [x, y, 0.0, x + y]) for x, y in free.tolist()]
+    frame = small_frame(spark, rows, "group long, point array<double>")
+    (fit,) = robust.fit_mcd(frame, 4, support=0.6).collect()
+
+    along, across, far = [0.7, 0.7, 0, 1.4], [0.7, -0.7, 0, 0], [3, 0, 0, 3]
+    gaps = np.array([along, across, far, [0, 0, 2, 0], [0, 0, 0, 2]]) - fit.center
+    squared = np.einsum("ij,jk,ik->i", gaps, fit.precision, gaps)
+    typical = squared <= robust.chi_square_quantile(0.9999, 4)
+    assert typical.tolist() == [True, False, False, True, True]
+
+
 def test_chi_square_quantiles_match_the_published_table():
     assert robust.chi_square_quantile(0.975, 6) == pytest.approx(14.449, abs=1e-3)
     assert robust.chi_square_quantile(0.5, 1) == pytest.approx(0.455, abs=1e-3)

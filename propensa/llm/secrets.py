@@ -28,12 +28,16 @@ class PatternRule:
 
 @dataclass(frozen=True)
 class EntropyRule:
-    """A run of ``alphabet`` is a secret if some ``window`` of it has ``min_bits`` per character."""
+    """A run of ``alphabet`` is a secret if some ``window`` of it has ``min_bits`` per character.
+
+    A run in which the expression ``unless`` is found is left to the other rules.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    unless: str = "(?!)"
 
 
 _ASSIGNMENT = (
@@ -45,15 +49,38 @@ PATTERN_RULES = (
     PatternRule("hex", "[0-9a-f]{24,}"),
 )
 
-# Random windows average 3.4 bits in hexadecimal and 4.2 bits in base 64.
+# H and Y are left out, since words put them amid consonants.
+_SMALL, _CAPITAL = "[b-df-gj-np-tv-xz]", "[B-DF-GJ-NP-TV-XZ]"
+
+# What words and names made of words seldom have: six consonants in a row, and several rare pairs of
+# consonants, capitalised parts without a vowel, or quick changes of case.
+_UNLIKE_WORDS = (
+    f".*(?:{_SMALL}{{6}}|{_CAPITAL}{{6}})",
+    f"(?>.*?(?:[jqv]{_SMALL}|[JQV]{_CAPITAL})){{2}}",
+    f"(?>.*?{_CAPITAL}{_SMALL}{{1,2}}(?![a-z])){{2}}",
+    "(?>.*?[a-z][A-Z](?=[a-z]?[A-Z])){4}",
+)
+_WORD_LIKE = f"^(?!{'|'.join(_UNLIKE_WORDS)})"
+
+# Fewer than 24 small letters cannot be told from an unusual word.
+_HEX_OR_WORD = f"^[0-9a-fA-F]+$|^[a-z]{{1,23}}$|{_WORD_LIKE}(?:[0-9]+[^0-9]+|[^0-9]+[0-9]+)$"
+_BASE32_OR_WORD = f"^[A-Z2-7]+$|{_HEX_OR_WORD}"
+_LONG_OR_NAME = f".{{24}}|^[^a-z]+$|^[^A-Z]+$|[a-z]{{4}}[^a-z].*[a-z]{{4}}|{_HEX_OR_WORD}"
+
+# Random windows average 3.4 bits in hexadecimal and 4.2 bits in base 64. Those of 16 characters
+# average 3.6 bits in one case or base 32, and 3.8 bits in both cases.
 ENTROPY_RULES = (
     EntropyRule("entropy_hex", string.hexdigits, window=20, min_bits=3.0),
     EntropyRule("entropy_base64", f"{string.ascii_letters}{string.digits}+/_-", 24, min_bits=4.0),
+    EntropyRule("entropy_base32", f"{string.ascii_uppercase}234567", 16, 3.0, _HEX_OR_WORD),
+    EntropyRule("entropy_lower", string.ascii_lowercase + string.digits, 16, 3.1, _HEX_OR_WORD),
+    EntropyRule("entropy_upper", string.ascii_uppercase + string.digits, 16, 3.1, _BASE32_OR_WORD),
+    EntropyRule("entropy_short", string.ascii_letters + string.digits, 16, 3.3, _LONG_OR_NAME),
 )
 
 # Harmless strings that can look random: words and paths, numbers, UUIDs, samples and alphabets.
 ALLOW_LIST = (
-    "^[^0-9]+$",
+    f"{_WORD_LIKE}[^0-9]+$",
     "^[0-9]+$",
     "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     "(?i)example|placeholder|dummy",
@@ -143,7 +170,7 @@ def _pattern_spans(text: Column, rule: PatternRule) -> Column:
 
 
 def _entropy_spans(text: Column, rule: EntropyRule, allow_list: Sequence[str]) -> Column:
-    allowed = "|".join(f"(?:{expression})" for expression in allow_list) or "(?!)"
+    allowed = "|".join(f"(?:{expression})" for expression in (*allow_list, rule.unless))
 
     def is_secret(match: Column) -> Column:
         entropy = peak_entropy(match["value"], rule.alphabet, rule.window)

@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,5 +92,28 @@ def test_entropy_finds_keys_of_no_known_form_and_the_allow_list_spares_look_alik
     assert scanned(spark, [harmless[3]], allow_list=(), mask="") == [(["entropy_base64"], "")]
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "lengths", "recall"),
+    [
+        (ascii_lowercase + digits, (16, 24, 32), 0.95),
+        (ascii_uppercase + digits, (16, 24, 32), 0.95),
+        (ascii_uppercase + "234567", (16, 24, 32), 0.95),
+        (ascii_letters + digits, (16, 20), 0.9),
+        (ascii_letters, (32, 40), 0.85),
+    ],
+)
+def test_random_keys_of_each_alphabet_are_masked(spark, alphabet, lengths, recall):
+    rng = random.Random(0)
+    # The keys are made up for the test.
+    keys = ["".join(rng.choices(alphabet, k=length)) for length in lengths * 200]
+    assert sum(text == "[SECRET]" for _, text in scanned(spark, keys)) >= recall * len(keys)
+
+
+def test_long_words_and_names_are_not_keys(spark):
+    texts = ["Geschichtsschreibung", "uncharacteristically2024", "COUNTERREVOLUTIONARY"]
+    texts += ["Base64EncodedString", "XmlHttpRequestUploadFactory", "src/main/java/org/quick_fox"]
+    assert scanned(spark, texts) == [([], text) for text in texts]
+
+
 def test_an_empty_table_has_no_secrets(spark):
     assert scanned(spark, []) == []

@@ -39,13 +39,15 @@ class Grammar:
         """Replace frequent pairs by new symbols, round after round, as long as that pays."""
         used = np.bincount(ids) > 0
         alphabet = np.flatnonzero(used).astype("<u4")
-        symbol_type = _symbol_type(len(alphabet))
+        symbol_type = _symbol_type(len(alphabet), 0)
         sequence = (np.cumsum(used) - 1).astype(symbol_type)[ids]
         rules, lengths = np.empty((0, 2), symbol_type), np.ones(len(alphabet), "<u4")
-        while len(sequence) > MIN_USES and (room := np.iinfo(symbol_type).max - len(lengths)):
-            places, numbers, min_count = _choose_pairs(sequence, room)
+        while len(sequence) > MIN_USES:
+            places, numbers, min_count = _choose_pairs(sequence)
             one_use = np.empty(numbers.max(initial=-1) + 1, np.int64)
             one_use[numbers] = places
+            symbol_type = _symbol_type(len(alphabet), len(rules) + len(one_use))
+            sequence = sequence.astype(symbol_type, copy=False)
             pairs = np.stack([sequence[one_use], sequence[one_use + 1]], axis=1)
             sequence[places] = len(lengths) + numbers
             stays = np.ones(len(sequence), bool)
@@ -59,10 +61,10 @@ class Grammar:
     @classmethod
     def from_bytes(cls, alphabet: bytes, rules: bytes, lengths: bytes, sequence: bytes) -> Grammar:
         """The grammar whose arrays have these little-endian bytes."""
-        ids = np.frombuffer(alphabet, "<u4")
-        symbol_type = _symbol_type(len(ids))
+        ids, sizes = np.frombuffer(alphabet, "<u4"), np.frombuffer(lengths, "<u4")
+        symbol_type = _symbol_type(len(ids), len(sizes))
         pairs = np.frombuffer(rules, symbol_type).reshape(-1, 2)
-        return cls(ids, pairs, np.frombuffer(lengths, "<u4"), np.frombuffer(sequence, symbol_type))
+        return cls(ids, pairs, sizes, np.frombuffer(sequence, symbol_type))
 
     def ids(self) -> np.ndarray:
         """All ids. Each symbol is expanded once, and then copied to where it is used."""
@@ -92,12 +94,12 @@ class Grammar:
         return np.append(np.ones(len(self.alphabet), "<u4"), self.lengths)
 
 
-def _symbol_type(n_ids: int) -> np.dtype:
-    """16 bits, if they leave room for a good number of rules."""
-    return np.dtype("<u2" if n_ids <= 3 << 14 else "<u4")
+def _symbol_type(n_ids: int, n_rules: int) -> np.dtype:
+    """16 bits, if they leave room for a good number of rules and the rules fit into it."""
+    return np.dtype("<u2" if n_ids <= 3 << 14 and n_ids + n_rules < 1 << 16 else "<u4")
 
 
-def _choose_pairs(sequence: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray, int]:
+def _choose_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Where to replace a pair, the number of the new rule there, and the least count admitted.
 
     Of two occurrences that overlap, that of the more frequent pair is replaced.
@@ -107,7 +109,7 @@ def _choose_pairs(sequence: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarr
     distinct, counts = _useful_pairs(pairs)
     min_count = max(MIN_USES, int(counts.max(initial=0) * ROUND_SHARE))
     frequent = np.flatnonzero(counts >= min_count)
-    ranked = distinct[frequent[np.argsort(-counts[frequent], kind="stable")[:room]]]
+    ranked = distinct[frequent[np.argsort(-counts[frequent], kind="stable")]]
 
     rank = np.pad(_ranks(pairs, ranked), 1, constant_values=len(ranked))
     # In a run of one symbol, every other pair gives way.

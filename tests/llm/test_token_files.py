@@ -48,6 +48,16 @@ def test_repetition_becomes_nested_rules_whatever_the_alphabet():
         assert np.array_equal(grammar.ids(), ids)
 
 
+def test_symbols_widen_when_the_rules_outgrow_16_bits():
+    ids = np.tile(np.random.default_rng(0).integers(40_000, size=100_000), 8)
+    grammar = Grammar.of(ids)
+    assert len(grammar.alphabet) + len(grammar.rules) > 1 << 16 and len(grammar.sequence) < 1000
+    parts = (grammar.alphabet, grammar.rules, grammar.lengths, grammar.sequence)
+    reread = Grammar.from_bytes(*(part.tobytes() for part in parts))
+    assert np.array_equal(reread.ids(), ids)
+    assert np.array_equal(reread.ids_between(99_990, 100_010), ids[99_990:100_010])
+
+
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "MAX_MEMO_BYTES", 50_000)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from propensa.llm import arrays
 from propensa.llm.expressions import let, text_or_empty
-from propensa.llm.frames import BLOCK_BYTES, by_block, free_name, stored
+from propensa.llm.frames import BLOCK_BYTES, by_block, free_name, merge_join, stored
 from propensa.llm.word_classes import exchange_clustering
 from propensa.operators.ordering import with_rank
 from propensa.session import materialize
@@ -154,7 +154,7 @@ def score_documents(documents: DataFrame, model: ClassModel, text_col: str = "te
     rows = materialize(begun.withColumn(key, F.monotonically_increasing_id()))
 
     listed = rows.select(F.col(key).alias("row"), F.posexplode(F.col(common)["rare"]))
-    counted = listed.select("row", "pos", "col.*").join(model.word_counts, "word", "left")
+    counted = merge_join(listed.select("row", "pos", "col.*"), model.word_counts, "word", "left")
     rare_sums = counted.groupBy("row").agg(_rare_sums(steps, unseen)).toDF(key, rare)
 
     def both(name: str):
@@ -170,7 +170,7 @@ def score_documents(documents: DataFrame, model: ClassModel, text_col: str = "te
         "perplexity": F.pow(10.0, -both("score") / n_tokens),
     }
     narrow = rows.withColumn(common, F.col(common).dropFields("rare"))
-    return narrow.join(rare_sums, key, "left").withColumns(results).drop(key, common, rare)
+    return merge_join(narrow, rare_sums, key, "left").withColumns(results).drop(key, common, rare)
 
 
 def _numbered_words(texts: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
@@ -185,8 +185,8 @@ def _numbered_words(texts: DataFrame, scratch: str) -> tuple[DataFrame, DataFram
 
     places = blocks.select("block", F.posexplode("words").alias("place", "word"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "id")))["id"]
-    ids = places.join(words, "word").groupBy("block").agg(in_order.alias("ids"))
-    return words, blocks.join(keep(ids, "block-ids"), "block")
+    ids = merge_join(places, words, "word").groupBy("block").agg(in_order.alias("ids"))
+    return words, merge_join(blocks, keep(ids, "block-ids"), "block")
 
 
 def _common_words(word_counts: DataFrame) -> Lexicon:

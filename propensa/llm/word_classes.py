@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.llm import arrays, frames
-from propensa.llm.frames import Batches, stored
+from propensa.llm.frames import Batches, merge_join, stored
 
 # The classes are final once a sweep raises the log likelihood by no more than this per token, which
 # is to lower the perplexity of the training texts by about 1%.
@@ -37,6 +37,8 @@ HOT_WORDS = 256
 _MIN_GAIN = 1e-13
 
 _BUCKETS = "tail_ids array<long>, after binary, before binary"
+_BUCKETS_PER_TASK = 8
+_WORDS_PER_SLICE = 1 << 19
 _WORDS_IN_CACHE = 512
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,17 +60,19 @@ class WordClasses:
         known = F.arrow_udf(look_up, "int")("id")
         if self.tail is None:
             return words.withColumn("word_class", known)
-        joined = words.join(self.tail, "id", "left")
+        joined = merge_join(words, self.tail, "id", "left")
         return joined.withColumn("word_class", F.coalesce("word_class", known))
 
     def supply(self, buckets: DataFrame, scratch: str) -> DataFrame:
         """Add to each bucket the ``tail_classes`` of its ``tail_ids``."""
         if self.tail is None:
             return buckets.withColumn("tail_classes", F.lit(None).cast("array<int>"))
-        wanted = buckets.select("bucket", F.explode("tail_ids").alias("id")).join(self.tail, "id")
+        listed = buckets.select("bucket", F.explode("tail_ids").alias("id"))
+        wanted = merge_join(listed, self.tail, "id")
         in_order = F.sort_array(F.collect_list(F.struct("id", "word_class")))["word_class"]
         answers = wanted.groupBy("bucket").agg(in_order.alias("tail_classes"))
-        return buckets.join(stored(answers, "neighbour-classes", scratch), "bucket", "left")
+        answers = stored(answers, "neighbour-classes", scratch)
+        return buckets.join(answers.hint("shuffle_hash"), "bucket", "left")
 
 
 def exchange_clustering(
@@ -235,11 +239,14 @@ def _buckets(
         record = f"side byte, word {id_name}, other {id_name}, n int"
         parcels = blocks.select("ids", "pairs").mapInArrow(send, frames.parcel_schema(record))
         rows = frames.map_buckets(parcels, gather, _BUCKETS)
-        numbered = rows.withColumn("bucket", 2 * F.monotonically_increasing_id() + half)
-        return stored(numbered, "contexts", scratch)
+        return rows.withColumn("bucket", 2 * F.monotonically_increasing_id() + half)
 
     # Only the shuffle of half of the buckets is on disk at a time.
-    return built(0).union(built(1)) if n_buckets > 1 else built(0)
+    halves = [built(half) for half in range(min(n_buckets, 2))]
+    if n_words > n_head:
+        return frames.stored_by_key(halves, "bucket", n_buckets // _BUCKETS_PER_TASK + 1, scratch)
+    first, *others = (stored(half, "contexts", scratch) for half in halves)
+    return first.union(*others) if others else first
 
 
 def _counted(
@@ -281,14 +288,42 @@ def _moved(state: _State, start: float, end: float) -> WordClasses:
     if len(hot):
         head[hot] = _best_classes(state.counts, head[hot], state.around[hot], state.loops[hot])
     propose = partial(_moves, state.classes.head, state.counts, len(state.loops), start, end)
-    moves = state.buckets.mapInArrow(propose, "id long, target int")
+
+    def send(batches: Batches) -> Batches:
+        return frames.to_parcels(
+            frames.with_address(moves, moves["id"].to_numpy() // _WORDS_PER_SLICE)
+            for moves in filter(len, propose(batches))
+        )
+
+    parcels = state.buckets.mapInArrow(send, frames.parcel_schema("id long, target int"))
     if tail is not None:
-        moves = stored(moves, "moves", state.scratch)
+        parcels = stored(parcels, "moves", state.scratch)
+        moves = parcels.select(F.inline(F.arrays_zip("id", "target")))
         latest = F.coalesce("target", "word_class").alias("word_class")
-        tail = stored(tail.join(moves, "id", "left").select("id", latest), "classes", state.scratch)
-    found = moves.where(F.col("id") < len(head)).toArrow()
-    head[found["id"].to_numpy()] = found["target"].to_numpy()
-    return WordClasses(moves.sparkSession.sparkContext.broadcast(head), tail)
+        updated = merge_join(tail, moves, "id", "left").select("id", latest)
+        tail = stored(updated, "classes", state.scratch)
+    for first, packed in _target_slices(parcels, len(head)).collect():
+        (targets,) = arrays.unpacked(packed)
+        np.copyto(head[first : first + len(targets)], targets, where=targets > 0)
+    return WordClasses(parcels.sparkSession.sparkContext.broadcast(head), tail)
+
+
+def _target_slices(parcels: DataFrame, n_head: int) -> DataFrame:
+    """The moves of the first ``n_head`` words, in no more room than their classes take.
+
+    A row has the ``targets`` of the words from ``first`` on, with 0 for each word that stays.
+    """
+
+    def gather(slices: Iterator[Batches]) -> Batches:
+        for moves in slices:
+            ids, classes = (c.to_numpy() for c in pa.concat_batches(list(moves)).columns)
+            first, targets = ids[0] - ids[0] % _WORDS_PER_SLICE, np.zeros(_WORDS_PER_SLICE, int)
+            targets[ids - first] = classes
+            packed = arrays.packed(targets[: n_head - first])
+            yield pa.record_batch({"first": [first], "targets": [packed]})
+
+    in_head = parcels.where(F.col("bucket") * _WORDS_PER_SLICE < n_head)
+    return frames.map_buckets(in_head, gather, "first long, targets binary")
 
 
 def _moves(

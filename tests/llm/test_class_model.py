@@ -136,3 +136,46 @@ def test_rejected_rounds_cost_no_word_its_turn_and_sweeps_go_on_while_they_gain(
     sweeps = sorted({likelihood for start, _, likelihood in tried if start == 0})
     *earlier, last = np.diff([*sweeps, log_likelihood(model.class_bigrams)]) / model.n_tokens
     assert last <= word_classes.TOLERANCE < min(earlier)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_table_of_words_is_broadcast_and_the_contexts_stay_in_place(spark, monkeypatch):
+    plans, supplied, stored, move = [], [], class_model.stored, word_classes._moved
+
+    def storing(df, *place, **options):
+        plans.append(plan_of(df))
+        return stored(df, *place, **options)
+
+    def moving(state, start, end):
+        supplied.append(plan_of(state.buckets))
+        return move(state, start, end)
+
+    monkeypatch.setattr(class_model, "stored", storing)
+    monkeypatch.setattr(word_classes, "stored", storing)
+    monkeypatch.setattr(word_classes, "_moved", moving)
+    documents, tables = table(spark, [(1, prose(300))]), spark.catalog.listTables()
+    model = class_model.train_class_model(documents, 4, n_broadcast_words=20, rounds=1)
+    plans.append(plan_of(class_model.score_documents(documents, model)))
+    assert not any("BroadcastExchange" in plan for plan in plans + supplied)
+    assert {plan.count("Exchange") for plan in supplied} == {1}
+    assert spark.catalog.listTables() == tables
+
+
+def test_moves_are_collected_as_one_byte_per_word(spark, monkeypatch):
+    sizes, slices = [], word_classes._target_slices
+    documents = table(spark, [(1, prose(30_000))])
+    whole = class_model.train_class_model(documents, 8, rounds=1)
+
+    def measured(parcels, n_head):
+        found = slices(parcels, n_head)
+        sizes.append(sum(len(row.targets) for row in found.collect()) / n_head)
+        return found
+
+    monkeypatch.setattr(word_classes, "_target_slices", measured)
+    monkeypatch.setattr(word_classes, "_WORDS_PER_SLICE", 2000)
+    sliced = class_model.train_class_model(documents, 8, rounds=1)
+    assert 1 <= max(sizes) < 1.1
+    assert sorted(sliced.word_counts.collect()) == sorted(whole.word_counts.collect())

@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.functions.cleaning import as_column, computed_once
-from propensa.llm.expressions import let, merged, running_totals, text_or_empty, without_spans
+from propensa.llm.expressions import let, merged, running_totals, span, text_or_empty, without_spans
 from propensa.llm.frames import free_name
 
 
 @dataclass(frozen=True)
 class PatternRule:
-    """A known form of secret. ``group`` is the secret itself, and must end where the match ends."""
+    """A known form of secret, whose span is the whole match.
+
+    ``group`` is the value, which needs ``min_length`` characters and is the part that gets masked.
+    It must end where the match ends.
+    """
 
     kind: str
     pattern: str
@@ -104,7 +108,8 @@ def scan_secrets(
     ``secrets`` holds structs of ``kind``, ``start`` and ``end`` (code points, end exclusive), by
     start and then by the order of the rules. Each rule finds its leftmost matches that do not
     overlap; those of different rules may. A run in which an ``allow_list`` expression is found is
-    exempt from the entropy rules, but never from the pattern rules.
+    exempt from the entropy rules, but never from the pattern rules. The span of an assignment
+    begins at its keyword, but only its value is masked.
 
     A null or empty text has no secrets and stays as it is. Each row is scanned alone and whole,
     and an empty table gives no rows.
@@ -117,16 +122,17 @@ def scan_secrets(
     kinds = F.lit([rule.kind for rule in (*pattern_rules, *entropy_rules)])
 
     def with_rule(spans: Column, rule: Column) -> Column:
-        return F.transform(spans, lambda s: F.array(s["start"], rule, s["end"]))
+        return F.transform(spans, lambda s: F.array(s["start"], rule, s["end"], s["value_start"]))
 
     def named(s: Column) -> Column:
         return F.struct(kinds[s[1]].alias("kind"), s[0].alias("start"), s[2].alias("end"))
 
     ordered = F.sort_array(F.flatten(F.transform(F.array(*found), with_rule)))
     name = free_name(documents, "found")
-    scanned = documents.withColumn(name, computed_once(F.transform(ordered, named)))
-    masked = without_spans(as_column(text_col), merged(F.col(name)), mask)
-    return scanned.withColumns({"secrets": F.col(name), "masked_text": masked}).drop(name)
+    scanned = documents.withColumn(name, computed_once(ordered))
+    secrets, values = F.transform(name, named), F.transform(name, lambda s: span(s[3], s[2]))
+    masked = without_spans(as_column(text_col), merged(values), mask)
+    return scanned.withColumns({"secrets": secrets, "masked_text": masked}).drop(name)
 
 
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
@@ -166,7 +172,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
 def _pattern_spans(text: Column, rule: PatternRule) -> Column:
     matches = _matches(text, rule.pattern, rule.group)
-    return F.filter(matches, lambda match: match["end"] - match["start"] >= rule.min_length)
+    return F.filter(matches, lambda match: match["end"] - match["value_start"] >= rule.min_length)
 
 
 def _entropy_spans(text: Column, rule: EntropyRule, allow_list: Sequence[str]) -> Column:
@@ -180,7 +186,7 @@ def _entropy_spans(text: Column, rule: EntropyRule, allow_list: Sequence[str]) -
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The ``value``, ``start`` and ``end`` of a group in all matches.
+    """The ``start`` and ``end`` of all matches, and the ``value`` and ``value_start`` of a group.
 
     Spark reports no positions, so they are summed from the matches and the gaps between them.
     """
@@ -190,10 +196,12 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(whole))
         steps = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.slice(running_totals(steps), 2, F.size(whole))
-        return F.when(F.size(whole) > 0, F.zip_with(values, ends, match)).otherwise(F.array())
+        spans = F.zip_with(whole, ends, lambda match, end: span(end - F.length(match), end))
+        return F.when(F.size(whole) > 0, F.zip_with(values, spans, match)).otherwise(F.array())
 
-    def match(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
-        return F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
+    def match(value: Column, bounds: Column) -> Column:
+        start, end = (bounds[name].alias(name) for name in ("start", "end"))
+        value_start = bounds["end"] - F.length(value)
+        return F.struct(start, end, value.alias("value"), value_start.alias("value_start"))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)

@@ -28,7 +28,7 @@ FORMS = [
 
 def known_forms(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in FORMS
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -69,6 +69,13 @@ def test_positions_in_odd_rows(spark):
         assert row.found == "mine" and (row.secrets or row.masked_text == row.text)
 
 
+def test_an_assignment_spans_its_whole_match_and_only_its_value_is_masked(spark):
+    rows = table(spark, [(1, "😀 Api_Key': 'abc123' password = short")])
+    (row,) = secrets.scan_secrets(rows, entropy_rules=()).collect()
+    assert list(map(tuple, row.secrets)) == [("assign", 2, 19)]
+    assert row.masked_text == "😀 Api_Key': '[SECRET]' password = short"
+
+
 def test_incremental_entropy_equals_counting_each_window(spark):
     rng = random.Random(1)
     runs = ["a" * 8, "a" * 30, "abcdef01"]

@@ -187,6 +187,20 @@ def test_the_model_does_not_depend_on_the_number_of_cores(table, monkeypatch):
     assert scores[0] == pytest.approx(scores[1], abs=1e-12)
 
 
+def test_the_fits_of_a_fold_share_one_copy_of_its_rows(table, monkeypatch):
+    residuals, inputs = mllib.residuals, []
+
+    def recording(rows, *rest):
+        inputs.append((rows, rows.storageLevel.useDisk))
+        return residuals(rows, *rest)
+
+    monkeypatch.setattr(mllib, "residuals", recording)
+    table.cross_validate([Recipe(family, {"max_depth": 1}) for family in FAMILIES], 2, 1, 1)
+    assert [was_stored for _, was_stored in inputs] == [True] * 6
+    assert len({id(rows) for rows, _ in inputs}) == 2
+    assert not any(rows.storageLevel.useDisk for rows, _ in inputs)
+
+
 def test_a_single_buyer_may_be_left_out_of_a_sample(table):
     lonely = TrainingTable(table.rows.withColumn("target", F.expr("int(row_id = 7)")))
     (model,) = fit_all(lonely, 3, Recipe("xgb", {"max_depth": 2, "subsample": 0.05}))

@@ -187,6 +187,11 @@ def test_the_model_does_not_depend_on_the_number_of_cores(table, monkeypatch):
     assert scores[0] == pytest.approx(scores[1], abs=1e-12)
 
 
+def test_tasks_get_more_rows_as_the_table_grows_until_they_are_full():
+    sizes = (1_000, 100_000, 750_000, 7_500_000, 10**9)
+    assert [boosting.partitions_for(n, 16 * n) for n in sizes] == [2, 4, 6, 12, 1000]
+
+
 def test_the_fits_of_a_fold_share_one_copy_of_its_rows(table, monkeypatch):
     residuals, inputs = mllib.residuals, []
 

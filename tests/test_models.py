@@ -206,6 +206,21 @@ def test_the_fits_of_a_fold_share_one_copy_of_its_rows(table, monkeypatch):
     assert not any(rows.storageLevel.useDisk for rows, _ in inputs)
 
 
+def test_fits_run_side_by_side_as_far_as_their_own_rows_leave_room(table, monkeypatch):
+    run, limits = boosting.run_concurrently, []
+
+    def recording(spark, job, items, *limit):
+        limits.extend(limit)
+        return run(spark, job, items, *limit)
+
+    monkeypatch.setattr(boosting, "run_concurrently", recording)
+    monkeypatch.setattr(boosting, "VALUES_IN_FLIGHT_PER_CORE", 1500 * 3)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    table.cross_validate([Recipe("xgb", {"max_depth": 1})], 2, 1, 1)
+    assert limits == [2]
+    assert boosting.concurrent_fits(10**9, cores=12) == 1
+
+
 def test_a_single_buyer_may_be_left_out_of_a_sample(table):
     lonely = TrainingTable(table.rows.withColumn("target", F.expr("int(row_id = 7)")))
     (model,) = fit_all(lonely, 3, Recipe("xgb", {"max_depth": 2, "subsample": 0.05}))

@@ -153,6 +153,22 @@ def test_a_missing_label_stops_the_run_by_name(spark, settings):
         run_campaign(spark, renamed, RUN_TIME)
 
 
+def test_a_run_takes_a_variant_of_its_input_without_a_copy(spark, rough_dir, settings, tmp_path):
+    log, seen = past_runs.run_log_of(spark, settings), []
+
+    def without_amount(delivered):
+        seen.append((delivered.count(), log.runs().first().run_status))
+        return delivered.drop("monto")
+
+    with pytest.raises(ValueError, match="run_id"):
+        run_campaign(spark, settings, RUN_TIME, adapt_input=without_amount)
+    with pytest.raises(InputError, match="monto"):
+        run_campaign(spark, settings, RUN_TIME, "variant", adapt_input=without_amount)
+    assert seen == [(customers(spark, rough_dir).count(), "RUNNING")]
+    assert rows_of(log.runs(), "run_id", "run_status") == [("variant", "FAILED")]
+    assert [path.name for path in tmp_path.iterdir()] == ["run_log"]
+
+
 @pytest.mark.parametrize("stage", ["rank_customers", "write_scored", "write_replica"])
 def test_a_saved_model_run_resumes_after_any_stage(spark, rough_dir, settings, monkeypatch, stage):
     (model,) = newest_models(read_table(spark, rough_dir, "model_trees"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propensa import cli
+from propensa.models.scoring import score
 from propensa.models.trees import newest_models
 from propensa.operators import runs
 from propensa.operators.accuracy import accuracy
@@ -24,6 +25,7 @@ from propensa.queries.inputs import customers
 from propensa.queries.shared_sql import ranked, replica_columns
 from propensa.settings import Sampling, Settings, Tracking, Training, read_settings
 from propensa.sources.delimited import read_replica, read_scored
+from propensa.sources.model_store import ModelStore
 from propensa.sources.run_log import RunLog
 from propensa.sources.tables import read_table, table_path
 from tests.comparing import assert_same_table, file_stamps, rows_of, run_sql
@@ -110,6 +112,23 @@ def test_a_run_keeps_its_scored_table_and_an_empty_rerun_its_reports(spark, sett
     assert_same_table(kept.drop("run_id").withColumn("edad", kept.edad.cast("string")), shared)
 
 
+def test_the_baseline_is_stored_narrow_and_apart_from_the_month(
+    spark, rough_dir, settings, monkeypatch
+):
+    monitored = []
+    monkeypatch.setattr(campaign, "monitor", lambda *given, **_: monitored.extend(given) or stop())
+    with pytest.raises(OSError):
+        run_campaign(spark, settings, RUN_TIME)
+    trained_on, validation, _ = monitored
+
+    assert spark.read.parquet(*trained_on.inputFiles()).columns == ["prob"]
+    assert not set(trained_on.inputFiles()) & set(validation.inputFiles())
+    prepared = campaign.prepare(customers(spark, rough_dir))
+    model = ModelStore(spark, settings.locate(settings.paths.models)).newest()
+    for split, stored in (("train", trained_on), ("val", validation)):
+        assert_same_table(stored, score(prepared.split(split), model).select(stored.columns))
+
+
 def test_a_run_is_in_the_log_from_its_start_and_stays_there_if_killed(spark, settings):
     log, seen = past_runs.run_log_of(spark, settings), []
 

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensa.llm import arrays
+from propensa.llm import arrays, frames
 from propensa.llm.expressions import let, text_or_empty
 from propensa.llm.frames import BLOCK_BYTES, by_block, free_name, merge_join, stored
 from propensa.llm.word_classes import exchange_clustering
@@ -154,8 +154,9 @@ def score_documents(documents: DataFrame, model: ClassModel, text_col: str = "te
     rows = materialize(begun.withColumn(key, F.monotonically_increasing_id()))
 
     listed = rows.select(F.col(key).alias("row"), F.posexplode(F.col(common)["rare"]))
-    counted = merge_join(listed.select("row", "pos", "col.*"), model.word_counts, "word", "left")
-    rare_sums = counted.groupBy("row").agg(_rare_sums(steps, unseen)).toDF(key, rare)
+    tokens = listed.select("row", "pos", "col.*")
+    counted = frames.merge_join_texts(tokens, model.word_counts, "word", "left")
+    rare_sums = _rare_sums(counted, steps, unseen).toDF(key, rare)
 
     def both(name: str):
         return F.col(common)[name] + F.coalesce(F.col(rare)[name], F.lit(0))
@@ -184,9 +185,29 @@ def _numbered_words(texts: DataFrame, scratch: str) -> tuple[DataFrame, DataFram
     words = keep(ranked.withColumn("id", F.col("id") - 1), "word-ids")
 
     places = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "id")))["id"]
-    ids = merge_join(places, words, "word").groupBy("block").agg(in_order.alias("ids"))
-    return words, merge_join(blocks, keep(ids, "block-ids"), "block")
+    found = frames.merge_join_texts(places, words, "word")
+    return words, merge_join(blocks, keep(_ids_by_block(found), "block-ids"), "block")
+
+
+def _ids_by_block(found: DataFrame) -> DataFrame:
+    """Each ``block`` with its packed ``ids``, from rows of a block, a ``place`` and an ``id``."""
+    fields = {"block": np.int64, "place": np.int32, "id": np.int64}
+
+    def send(batches: frames.Batches) -> frames.Batches:
+        for parcels in frames.to_parcels(batches):
+            labels = arrays.cut_lists(parcels["bucket"], np.arange(len(parcels) + 1))
+            yield frames.sealed(parcels.add_column(1, "block", labels))
+
+    def gather(blocks: Iterator[frames.Batches]) -> frames.Batches:
+        for parcels in blocks:
+            labels, places, ids = frames.unsealed(parcels, fields)
+            in_order = np.empty_like(ids)
+            in_order[places] = ids
+            yield pa.record_batch({"block": labels[:1], "ids": [arrays.packed(in_order)]})
+
+    addressed = found.select("place", "id", F.col("block").alias("bucket"))
+    parcels = addressed.mapInArrow(send, frames.sealed_schema(fields))
+    return frames.map_buckets(parcels, gather, "block long, ids binary")
 
 
 def _common_words(word_counts: DataFrame) -> Lexicon:
@@ -222,7 +243,7 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             whole = np.array([0, len(vocabulary)])
             row = {"words": arrays.cut_lists(vocabulary.cast("binary"), whole)}
             row["n"] = arrays.cut_lists(np.bincount(tokens), whole)
-            row["pairs"] = [arrays.packed(pairs >> 32, pairs.astype(np.int32), counts)]
+            row["pairs"] = [arrays.packed(np.bincount(pairs >> 32), pairs.astype(np.int32), counts)]
             yield pa.record_batch(row)
 
 
@@ -257,8 +278,8 @@ def _score_common_words(
     return [n_tokens, *sums, arrays.lists_by_row(rare, rows, len(texts))]
 
 
-def _rare_sums(steps: np.ndarray, unseen: np.ndarray) -> Column:
-    """What a text's listed tokens add to its sums, once they are joined with ``word_counts``."""
+def _rare_sums(counted: DataFrame, steps: np.ndarray, unseen: np.ndarray) -> DataFrame:
+    """What each row's listed tokens add to its sums, once they are joined with ``word_counts``."""
     n, before, after = F.col("n"), F.col("before"), F.col("after")
     own, all_steps = F.coalesce("word_class", "ending_class"), F.lit(steps.ravel())
 
@@ -268,16 +289,27 @@ def _rare_sums(steps: np.ndarray, unseen: np.ndarray) -> Column:
 
     def steps_within(runs: Column) -> Column:
         def entering(token: Column, i: Column) -> Column:
-            return F.when(token["follows"], step(runs[i - 1]["own"], token["own"])).otherwise(0.0)
+            follows = token % (2 * len(steps)) >= len(steps)
+            taken = step(runs[i - 1] % len(steps), token % len(steps))
+            return F.when(follows, taken).otherwise(0.0)
 
         return F.aggregate(F.transform(runs, entering), F.lit(0.0), lambda a, b: a + b)
 
-    token = F.struct("pos", own.alias("own"), (before < 0).alias("follows"))
-    runs = F.sort_array(F.collect_list(F.when((before < 0) | (after < 0), token)))
+    # One number holds a token's position, whether it follows a listed token, and its class.
+    token = (2 * F.col("pos").cast("long") + (before < 0).cast("int")) * len(steps) + own
     emitted = F.log10(F.coalesce(n - DISCOUNT, F.lit(unseen.tolist())[own]))
-    score = F.sum(emitted + step(before, own) + step(own, after)) + let(runs, steps_within)
-    unigram = F.sum(F.log10(F.coalesce(n, F.lit(0)) + 0.5))
-    return F.struct(F.count(n).alias("n_known"), unigram.alias("unigram"), score.alias("score"))
+    # Spark compiles these terms here, but not inside an aggregate that collects a list.
+    terms = counted.select(
+        "row",
+        "n",
+        F.log10(F.coalesce(n, F.lit(0)) + 0.5).alias("unigram"),
+        (emitted + step(before, own) + step(own, after)).alias("score"),
+        F.when((before < 0) | (after < 0), token).alias("token"),
+    )
+    score = F.sum("score") + let(F.sort_array(F.collect_list("token")), steps_within)
+    sums = [F.count(n).alias("n_known"), F.sum("unigram").alias("unigram"), score.alias("score")]
+    # The join has scattered each row's tokens, so summing before the shuffle would save little.
+    return terms.repartition("row").groupBy("row").agg(F.struct(*sums))
 
 
 def _endings(words: pa.Array, n_endings: int) -> np.ndarray:

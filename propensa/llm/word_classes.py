@@ -11,7 +11,7 @@ Words are numbered by falling count, and dealt with all their neighbours into bu
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -38,8 +38,9 @@ _MIN_GAIN = 1e-13
 
 _BUCKETS = "tail_ids array<long>, after binary, before binary"
 _BUCKETS_PER_TASK = 8
+_BUCKETS_PER_SCAN = 16
 _WORDS_PER_SLICE = 1 << 19
-_WORDS_IN_CACHE = 512
+_WORDS_IN_CACHE = 2048
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,10 +87,10 @@ def exchange_clustering(
 ) -> tuple[WordClasses, np.ndarray]:
     """Each word's class, and the counts of the bigrams of classes.
 
-    A row of ``blocks`` has the ``ids`` of some words, and their ``pairs``: packed arrays of a first
-    and a second position in ``ids``, and of a count. Word 0, the boundary between texts, has class
-    0 to itself. The others begin dealt out in turn. The classes of ``n_broadcast`` words are
-    broadcast and the rest are joined, which does not change the result.
+    A row of ``blocks`` has packed arrays: the ``ids`` of some words, and as ``pairs`` how many
+    words follow each, their positions in ``ids``, and how often they do. Word 0, the boundary
+    between texts, has class 0 to itself. The others begin dealt out in turn. The classes of
+    ``n_broadcast`` words are broadcast and the rest are joined, which does not change the result.
 
     Sweeps go on until one gains at most ``TOLERANCE``, or, if given, until ``rounds`` were kept.
     Working tables go into the folder ``scratch``, which must last as long as the result is used.
@@ -138,46 +139,73 @@ def move_gains(
     itself. For many words at once, these and ``current`` have one more axis in front.
     """
     n_classes, shape = len(counts), np.shape(current)
-    current, loops = np.ravel(current), np.ravel(loops)
+    current, loops = np.ravel(current).astype(np.int64), np.ravel(loops)
     words, around = np.arange(len(current)), around.reshape(-1, 2, n_classes).copy()
-    after, before = around[:, 0], around[:, 1]
-    uses, sizes = after.sum(axis=1), counts.sum(axis=1)
+    uses, sizes = around[:, 0].sum(axis=1), counts.sum(axis=1)
     around[words, :, current] -= loops[:, None]
     own_after, own_before = around[words, :, current].T
+    present = around > 0
 
     # Most words are rare and share their few small counts, so each term is computed only once.
     levels, level = np.unique(uses, return_inverse=True)
-    gains = (-2 * _growth(sizes, levels[:, None]))[level]
-    cells, flat = np.vstack([counts.T, counts]), around.reshape(len(words), -1)
-    word, context = np.divmod(np.flatnonzero(flat > 0), len(cells))
-    codes = flat[word, context].astype(np.int64) * len(cells) + context
-    kinds, kind = np.unique(codes, return_inverse=True)
-    terms = _growth(cells[kinds % len(cells)], kinds[:, None] // len(cells))
+    gains = (-2 * _growth(sizes, levels[:, None])).take(level, axis=0)
+    cells, at = np.vstack([counts.T, counts]), np.flatnonzero(present)
+    word = at // len(cells)
+    context = at - word * len(cells)
+    kinds, kind = _kinds(around.take(at).astype(np.int64) * len(cells) + context)
+    added, rows = np.divmod(kinds, len(cells))
+    terms = _x_log_x(cells[rows] + added[:, None]) - _x_log_x(cells)[rows]
     degrees = np.bincount(word, minlength=len(words))
     starts = arrays.offsets_of(degrees)
     for degree in np.unique(degrees):
         alike = np.flatnonzero(degrees == degree)
-        gains[alike] += terms[kind[starts[alike] + np.arange(degree)[:, None]]].sum(axis=0)
+        gains[alike] += terms.take(kind[starts[alike] + np.arange(degree)[:, None]], 0).sum(axis=0)
 
     # Three cells change twice: the new class with itself, and with the old one in both orders.
-    touched = after + before > 0
+    touched = present[:, 0] | present[:, 1]
     touched[loops > 0] = True
     touched[words, current] = False
-    word, new = np.divmod(np.flatnonzero(touched), n_classes)
-    old, a, b = current[word], after[word, new], before[word, new]
-    within, to_old, from_old = counts[new, new], counts[new, old], counts[old, new]
-    twice = _growth(within + a, b + loops[word]) - _growth(within, b)
-    twice += _growth(to_old - b, own_after[word]) - _growth(to_old, own_after[word])
-    twice += _growth(from_old - a, own_before[word]) - _growth(from_old, own_before[word])
-    gains[word, new] += twice
+    at = np.flatnonzero(touched)
+    word = at // n_classes
+    old, new = current[word], at - word * n_classes
+    a, b = (around.take(at + (word + side) * n_classes) for side in (0, 1))
+    to_old, from_old = new * n_classes + old, old * n_classes + new
+    table = _Cells(counts.ravel(), _x_log_x(counts).ravel())
+    twice = table.overlap(new * (n_classes + 1), a, b, loops[word])
+    twice += table.overlap(to_old, -b, own_after[word])
+    twice += table.overlap(from_old, -a, own_before[word])
+    gains.reshape(-1)[at] += twice
 
     # Going back to the old class regains what leaving it has lost.
     lost = _growth(counts[current, current], -own_after - own_before - loops)
-    lost += np.bincount(word, _growth(from_old, -a) + _growth(to_old, -b), len(words))
+    lost += np.bincount(word, table.growth(from_old, -a) + table.growth(to_old, -b), len(words))
     gains[words, current] = 2 * _growth(sizes[current], -uses) - lost
     return gains.reshape(*shape, n_classes)
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """The bigrams of classes in a row, and the term that each has in the likelihood."""
+
+    counts: np.ndarray
+    terms: np.ndarray
+
+    def growth(self, cells: np.ndarray, added: np.ndarray) -> np.ndarray:
+        """What the term of each cell gains if its count changes."""
+        return _x_log_x(self.counts[cells] + added) - self.terms[cells]
+
+    def overlap(
+        self, cells: np.ndarray, first: np.ndarray, second: np.ndarray, more: np.ndarray | int = 0
+    ) -> np.ndarray:
+        """What all these changes gain together, beyond the first and the second on their own."""
+        excess, rest = np.zeros(len(cells)), second + more
+        at = np.flatnonzero((first != 0) & (second != 0) | (more != 0))
+        cells = cells[at]
+        together = _growth(self.counts[cells] + first[at], rest[at])
+        excess[at] = together - self.growth(cells, second[at])
+        return excess
+
+
 @dataclass(frozen=True)
 class _State:
     """Classes, the buckets supplied with them, their bigrams, and the hot words' surroundings."""
@@ -188,6 +216,7 @@ class _State:
     around: np.ndarray
     loops: np.ndarray
     scratch: str
+    searches: dict[float, tuple[float, np.ndarray, DataFrame]] = field(default_factory=dict)
 
 
 def _dealt(ids: np.ndarray | Column, n_classes: int) -> np.ndarray | Column:
@@ -201,16 +230,18 @@ def _buckets(
 
     Every bigram is in one bucket's ``after``. What comes before a hot word is read from there too.
     """
-    id_type, id_name = (np.int32, "int") if n_words < 1 << 31 else (np.int64, "long")
+    id_type = np.int32 if n_words < 1 << 31 else np.int64
+    fields = {"side": np.int8, "word": id_type, "other": id_type, "n": np.int32}
 
     def addressed(half: int, batches: Batches) -> Batches:
         for batch in batches:
             for ids, pairs in zip(batch["ids"], batch["pairs"]):
-                first, second, n = arrays.unpacked(pairs.as_py())
-                ids, n = ids.values.to_numpy().astype(id_type), n.astype(np.int32)
-                first, second = ids[first], ids[second]
+                degrees, second, n = arrays.unpacked(pairs.as_py())
+                ids, n = next(arrays.unpacked(ids.as_py())).astype(id_type), n.astype(np.int32)
+                first, second = np.repeat(ids, degrees), ids.take(second)
                 for side, (word, other) in enumerate([(first, second), (second, first)]):
-                    homes = np.where(word < n_hot, other, word) % n_buckets
+                    homes = np.where(word < n_hot, other, word) if side == 0 else word
+                    homes = homes % n_buckets
                     at = np.flatnonzero((homes & 1 == half) & ((word >= n_hot) | (side == 0)))
                     records = {"side": np.full(len(at), side, np.int8), "word": word[at]}
                     records |= {"other": other[at], "n": n[at]}
@@ -219,7 +250,7 @@ def _buckets(
     def merged(word: np.ndarray, other: np.ndarray, n: np.ndarray) -> bytes:
         place = np.where(word < n_hot, word, n_hot + word.astype(np.int64) // n_buckets)
         keys = place * n_words + other
-        order = np.argsort(keys)
+        order = _ascending(keys)
         firsts = np.flatnonzero(arrays.changes(keys[order]))
         words, degrees = np.unique(word[order[firsts]], return_counts=True)
         sums = np.add.reduceat(n[order], firsts, dtype=np.int64)
@@ -227,17 +258,16 @@ def _buckets(
 
     def gather(buckets: Iterator[Batches]) -> Batches:
         for bucket in buckets:
-            side, word, other, n = (c.to_numpy() for c in pa.concat_batches(list(bucket)).columns)
+            side, word, other, n = frames.unsealed(bucket, fields)
             beyond = np.union1d(word[word >= n_head], other[other >= n_head]).astype(np.int64)
             after, before = (merged(word[at], other[at], n[at]) for at in (side == 0, side == 1))
             yield pa.record_batch({"tail_ids": [beyond], "after": [after], "before": [before]})
 
     def built(half: int) -> DataFrame:
         def send(batches: Batches) -> Batches:
-            return frames.to_parcels(filter(len, addressed(half, batches)))
+            return map(frames.sealed, frames.to_parcels(filter(len, addressed(half, batches))))
 
-        record = f"side byte, word {id_name}, other {id_name}, n int"
-        parcels = blocks.select("ids", "pairs").mapInArrow(send, frames.parcel_schema(record))
+        parcels = blocks.select("ids", "pairs").mapInArrow(send, frames.sealed_schema(fields))
         rows = frames.map_buckets(parcels, gather, _BUCKETS)
         return rows.withColumn("bucket", 2 * F.monotonically_increasing_id() + half)
 
@@ -245,8 +275,11 @@ def _buckets(
     halves = [built(half) for half in range(min(n_buckets, 2))]
     if n_words > n_head:
         return frames.stored_by_key(halves, "bucket", n_buckets // _BUCKETS_PER_TASK + 1, scratch)
-    first, *others = (stored(half, "contexts", scratch) for half in halves)
-    return first.union(*others) if others else first
+    # The buckets are read dozens of times, so they stay uncompressed and many share a task.
+    first, *others = (stored(half, "contexts", scratch, compression="none") for half in halves)
+    n_cores = blocks.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_cores * max(round(n_buckets / _BUCKETS_PER_SCAN / n_cores), 1)
+    return (first.union(*others) if others else first).coalesce(n_tasks)
 
 
 def _counted(
@@ -254,20 +287,24 @@ def _counted(
 ) -> _State:
     head, cuts = classes.head, np.cumsum([n_classes**2, 2 * n_hot * n_classes, n_hot])
 
+    def by_class(units: np.ndarray) -> np.ndarray:
+        rows = units[:n_classes].copy()
+        np.add.at(rows, head.value[:n_hot], units[n_classes:])
+        return rows
+
     def count(batches: Batches) -> Batches:
-        sums = np.zeros(cuts[-1])
-        counts, around, loops = np.split(sums, cuts[:-1])
-        for bucket, class_of in _opened(batches, head.value):
+        # Each hot word is counted like a class of its own, so that one table holds all the sums.
+        n_units = n_classes + n_hot
+        table, units = np.zeros((n_units, n_units)), head.value.astype(np.min_scalar_type(n_units))
+        units[:n_hot] = np.arange(n_classes, n_units)
+        for bucket, unit_of in _opened(batches, units):
             words, degrees, second, n = arrays.unpacked(bucket["after"].as_py())
-            first = np.repeat(words, degrees)
-            left, right = np.repeat(class_of(words).astype(np.int64), degrees), class_of(second)
-            counts += np.bincount(left * n_classes + right, n, len(counts))
-            for side, (word, context) in enumerate([(first, right), (second, left)]):
-                hot = np.flatnonzero(word < n_hot)
-                cells = (2 * word[hot].astype(np.int64) + side) * n_classes + context[hot]
-                around += np.bincount(cells, n[hot], len(around))
-            looping = (first == second) & (first < n_hot)
-            loops += np.bincount(first[looping].astype(np.int64), n[looping], n_hot)
+            cells = np.repeat(unit_of(words).astype(np.int64) * n_units, degrees)
+            cells += unit_of(second)
+            table += np.bincount(cells, n, table.size).reshape(table.shape)
+        after, before = by_class(table.T).T, by_class(table).T
+        around, loops = np.hstack([after, before])[n_classes:], table.diagonal()[n_classes:]
+        sums = np.concatenate([by_class(after), around, loops], axis=None)
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "n": sums[cells]})
 
@@ -283,7 +320,31 @@ def _counted(
 
 def _moved(state: _State, start: float, end: float) -> WordClasses:
     """The classes once each word whose turn is from ``start`` up to ``end`` has taken its best."""
+    # A word's best class does not depend on who moves with it, so a retry needs no new search.
+    if start not in state.searches or state.searches[start][0] < end:
+        state.searches[start] = end, *_searched(state, start, end)
+    searched_end, targets, parcels = state.searches[start]
     head, tail = state.classes.head.value.copy(), state.classes.tail
+    movers = np.flatnonzero(targets != head)
+    movers = movers[_has_turn(movers, start, end)]
+    head[movers] = targets[movers]
+
+    def has_turn(ids: pa.Array) -> pa.Array:
+        return pa.array(_has_turn(ids.to_numpy(), start, end))
+
+    if tail is not None:
+        moves = parcels.select(F.inline(F.arrays_zip("id", "target")))
+        if end < searched_end:
+            moves = moves.where(F.arrow_udf(has_turn, "boolean")("id"))
+        latest = F.coalesce("target", "word_class").alias("word_class")
+        updated = merge_join(tail, moves, "id", "left").select("id", latest)
+        tail = stored(updated, "classes", state.scratch)
+    return WordClasses(parcels.sparkSession.sparkContext.broadcast(head), tail)
+
+
+def _searched(state: _State, start: float, end: float) -> tuple[np.ndarray, DataFrame]:
+    """The head with the best classes of the words whose turn it is, and parcels of the moves."""
+    head = state.classes.head.value.copy()
     hot = np.flatnonzero(_has_turn(np.arange(len(state.loops)), start, end))
     if len(hot):
         head[hot] = _best_classes(state.counts, head[hot], state.around[hot], state.loops[hot])
@@ -296,16 +357,12 @@ def _moved(state: _State, start: float, end: float) -> WordClasses:
         )
 
     parcels = state.buckets.mapInArrow(send, frames.parcel_schema("id long, target int"))
-    if tail is not None:
+    if state.classes.tail is not None:
         parcels = stored(parcels, "moves", state.scratch)
-        moves = parcels.select(F.inline(F.arrays_zip("id", "target")))
-        latest = F.coalesce("target", "word_class").alias("word_class")
-        updated = merge_join(tail, moves, "id", "left").select("id", latest)
-        tail = stored(updated, "classes", state.scratch)
     for first, packed in _target_slices(parcels, len(head)).collect():
         (targets,) = arrays.unpacked(packed)
         np.copyto(head[first : first + len(targets)], targets, where=targets > 0)
-    return WordClasses(parcels.sparkSession.sparkContext.broadcast(head), tail)
+    return head, parcels
 
 
 def _target_slices(parcels: DataFrame, n_head: int) -> DataFrame:
@@ -349,12 +406,11 @@ def _moves(
         loops = np.bincount(rows[looping], n[looping], len(movable))
         for first in range(0, len(movable), _WORDS_IN_CACHE):
             part = slice(first, first + _WORDS_IN_CACHE)
-            around = np.empty((len(movable[part]), 2, n_classes))
+            around = np.zeros((len(movable[part]), 2, n_classes))
             for side, (rows, others, n) in enumerate(sides):
                 at = slice(*np.searchsorted(rows, [part.start, part.stop]))
-                cells = (rows[at] - first) * n_classes + class_of(others[at])
-                sums = np.bincount(cells, n[at], len(around) * n_classes)
-                around[:, side] = sums.reshape(-1, n_classes)
+                cells = (2 * (rows[at] - first) + side) * n_classes + class_of(others[at])
+                np.add.at(around.reshape(-1), cells, n[at].astype(float))
             targets[part] = _best_classes(counts, current[part], around, loops[part])
         yield pa.record_batch({"id": movable, "target": targets}).filter(targets != current)
 
@@ -389,6 +445,23 @@ def _opened(batches: Batches, head: np.ndarray) -> Iterator[tuple[pa.StructScala
             yield bucket, partial(class_of, bucket)
 
 
+def _ascending(keys: np.ndarray) -> np.ndarray:
+    """Like ``argsort`` for keys from 0 up, but faster if their positions fit in beside them."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys)
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def _kinds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes with each small one only once, and every code's position there. Takes no sort."""
+    slots, large = codes.copy(), np.flatnonzero(codes >= len(codes))
+    slots[large] = len(codes) + np.arange(len(large))
+    used = np.zeros(len(codes) + len(large), bool)
+    used[slots] = True
+    return np.append(np.flatnonzero(used[: len(codes)]), codes[large]), np.cumsum(used)[slots] - 1
+
+
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _x_log_x(counts + added) - _x_log_x(counts)
 

@@ -4,12 +4,13 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from propensa.llm import class_model, queries, word_classes
+from propensa.llm import arrays, class_model, frames, queries, word_classes
 from propensa.llm.word_classes import log_likelihood, move_gains
 from tests.llm.samples import ODD_ROWS, prose, table
 
@@ -179,3 +180,78 @@ def test_moves_are_collected_as_one_byte_per_word(spark, monkeypatch):
     sliced = class_model.train_class_model(documents, 8, rounds=1)
     assert 1 <= max(sizes) < 1.1
     assert sorted(sliced.word_counts.collect()) == sorted(whole.word_counts.collect())
+
+
+def test_words_seen_once_take_few_logarithms_to_move(monkeypatch):
+    rng, n_words, sizes, x_log_x = np.random.default_rng(0), 20_000, [], word_classes._x_log_x
+    current, neighbours = rng.integers(64, size=n_words), rng.integers(64, size=(n_words, 2))
+
+    def counting(counts):
+        sizes.append(counts.size)
+        return x_log_x(counts)
+
+    monkeypatch.setattr(word_classes, "_x_log_x", counting)
+    move_gains(np.full((64, 64), 50.0), current, np.eye(64)[neighbours], np.zeros(n_words))
+    assert sum(sizes) < 12 * n_words
+
+
+def test_small_files_of_contexts_share_tasks(spark, monkeypatch, many_partitions):
+    tasks, counted = [], word_classes._counted
+
+    def counting(buckets, *others):
+        tasks.append((buckets.rdd.getNumPartitions(), len(buckets.inputFiles())))
+        return counted(buckets, *others)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(word_classes, "BUCKET_TOKENS", 10)
+    monkeypatch.setattr(word_classes, "_counted", counting)
+    for n_words in (320, 640):
+        class_model.train_class_model(table(spark, [(1, prose(n_words))]), 4, rounds=0)
+    assert [n_tasks for n_tasks, _ in tasks] == [2, 4]
+    assert all(n_files > 8 for _, n_files in tasks)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_texts_of_equal_hash_are_not_joined(spark, monkeypatch, how):
+    left = table(spark, enumerate(["ab", "ab", "cd", "ef", "", None]))
+    right = table(spark, enumerate(["ab", "cd", "cd", "gh", "", None])).toDF("other_id", "text")
+    monkeypatch.setattr(frames.F, "xxhash64", lambda text: frames.F.hash(frames.F.length(text)))
+    found = frames.merge_join_texts(left, right, "text", how)
+    expected = left.join(right, "text", how).select("doc_id", "text", "other_id")
+    assert Counter(found.collect()) == Counter(expected.collect())
+
+
+def test_ids_from_many_tasks_return_to_their_places_without_a_sorted_list(spark):
+    columns = ["shiftleft(id % 3, 33) block", "int(99 - id div 3) place", "shiftleft(id, 30) id"]
+    blocks = class_model._ids_by_block(spark.range(300, numPartitions=7).selectExpr(*columns))
+    found = {row.block: next(arrays.unpacked(row.ids)).tolist() for row in blocks.collect()}
+    assert found == {k << 33: [i << 30 for i in range(297 + k, -1, -3)] for k in range(3)}
+    assert "collect_list" not in plan_of(blocks)
+
+
+def test_a_retry_with_fewer_words_moves_them_alike_without_a_new_search(spark, monkeypatch):
+    searches, outcomes, move, search = [], [], word_classes._moved, word_classes._searched
+
+    def searching(state, start, end):
+        searches.append(end)
+        return search(state, start, end)
+
+    def retrying(state, start, end):
+        tries = [(state, end), (state, end / 2), (replace(state, searches={}), end / 2)]
+        found = [move(each, start, until) for each, until in tries]
+        outcomes.append([(c.head.value.tolist(), sorted(c.tail.collect())) for c in found])
+        return found[0]
+
+    monkeypatch.setattr(word_classes, "_searched", searching)
+    monkeypatch.setattr(word_classes, "_moved", retrying)
+    class_model.train_class_model(table(spark, [(1, prose(300))]), 8, 40, rounds=1)
+    whole, retried, fresh = outcomes[0]
+    assert retried == fresh and whole[0] != fresh[0] and whole[1] != fresh[1]
+    assert len(searches) == 1 + len(outcomes)
+
+
+@pytest.mark.parametrize("limit", [10, 2**53, 2**54, 2**63])
+def test_keys_of_any_width_are_put_in_order(limit):
+    keys = np.random.default_rng(0).integers(limit, size=1000)
+    order = word_classes._ascending(keys)
+    assert sorted(order) == list(range(1000)) and keys[order].tolist() == sorted(keys)

Class language model scoring: shuffle only pairs with rare words

Symptom: language_model_scores shuffled over six times its input, 3,246 MB for 0.51 GB of documents.
Evidence: 1,506 MB of that only turned words into ids: every word of every block went through a join, and all word pairs were then shuffled twice to meet those ids.
Fix: Look up common words in a broadcast of at most 2^18 short words, so that their pairs stay where they are; join only the pairs with a rare word, and only once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 943 -> 884 s, shuffle 3.52 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 11.77 -> 12.12 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 310 -> 143 MB; at 6 GB of input CPU 6648 -> 6526 s, shuffle 39.13 -> 26.18 GB, spill 0.00 -> 0.00 GB, read 55.74 -> 59.18 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 344 -> 319 MB; with hot keys, at 0.6 GB of input CPU 722 -> 746 s, shuffle 1.15 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 10.04 -> 10.14 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 105 -> 80 MB.

@@ -29,8 +29,8 @@ from propensa.operators.ordering import with_rank
 from propensa.session import materialize
 from propensa.sources.files import scratch_folder
 
-# The counts of at most this many words, of at most this size, are broadcast. The rest are joined,
-# and being rare they cannot overload a task.
+# The ids and counts of at most this many words, of at most this size, are broadcast. The rest are
+# joined, and being rare they cannot overload a task.
 MAX_COMMON_WORDS = 1 << 18
 MAX_COMMON_WORD_BYTES = 64
 
@@ -41,6 +41,8 @@ DISCOUNT = 0.75
 END = b""
 
 _ENDING_BYTES = 3
+_DIVIDED_BLOCKS = """ids binary, pairs binary,
+    rare_words array<binary>, neighbour_ids binary, rare_pairs binary"""
 _PARTIAL_SCORES = """n_tokens long, n_known long, unigram double, score double,
     rare array<struct<word: binary, ending_class: int, before: int, after: int>>"""
 
@@ -55,10 +57,7 @@ class Lexicon:
 
     def look_up(self, words: pa.Array) -> np.ndarray:
         """Each of some distinct words' position among the common words, or -1."""
-        found = pc.index_in(self.words, words)
-        places = np.full(len(words), -1)
-        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-        return places
+        return _places_among(self.words, words)
 
 
 @dataclass(frozen=True)
@@ -175,18 +174,74 @@ def score_documents(documents: DataFrame, model: ClassModel, text_col: str = "te
 
 
 def _numbered_words(texts: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
-    """Each ``word`` with its ``n`` and ``id``, and each block with its ``pairs`` and ``ids``."""
-    keep = partial(stored, folder=scratch)
+    """Each ``word`` with its ``n`` and ``id``, and blocks of ``pairs`` with their ``ids``."""
     counted = texts.mapInArrow(_count_blocks, "words array<binary>, n array<long>, pairs binary")
-    blocks = keep(counted.withColumn("block", F.monotonically_increasing_id()), "block-counts")
-    partial_counts = blocks.select(F.inline(F.arrays_zip("words", "n"))).toDF("word", "n")
-    totals = keep(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    ranked = with_rank(totals, [F.col("word") != END, F.desc("n"), F.col("word")], "id")
-    words = keep(ranked.withColumn("id", F.col("id") - 1), "word-ids")
+    with scratch_folder(texts.sparkSession, "counts") as counts:
+        blocks = stored(counted, "block-counts", counts)
+        partial_counts = blocks.select(F.inline(F.arrays_zip("words", "n"))).toDF("word", "n")
+        totals = partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
+        order = [F.col("word") != END, F.desc("n"), F.col("word")]
+        ranked = with_rank(stored(totals, "word-counts", counts), order, "id")
+        words = stored(ranked.withColumn("id", F.col("id") - 1), "word-ids", scratch)
+        return words, _numbered_pairs(blocks.drop("n"), words.drop("n"), scratch)
 
-    places = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    found = frames.merge_join_texts(places, words, "word")
-    return words, merge_join(blocks, keep(_ids_by_block(found), "block-ids"), "block")
+
+def _numbered_pairs(blocks: DataFrame, words: DataFrame, scratch: str) -> DataFrame:
+    """The blocks' ``pairs``, with ``ids`` in place of their ``words``.
+
+    Most pairs are of two common words, and are numbered where they lie. Only the others are
+    shuffled, to meet the ids of their rare words.
+    """
+    is_common = (F.col("id") < MAX_COMMON_WORDS) & (F.length("word") <= MAX_COMMON_WORD_BYTES)
+    common = blocks.sparkSession.sparkContext.broadcast(words.where(is_common).toArrow())
+    divided = blocks.mapInArrow(partial(_divide_blocks, common), _DIVIDED_BLOCKS)
+    divided = stored(divided.withColumn("block", F.monotonically_increasing_id()), "pairs", scratch)
+    common.destroy()
+
+    places = divided.select("block", F.posexplode("rare_words").alias("place", "word"))
+    found = frames.merge_join_texts(places, words.where(~is_common), "word")
+    waiting = divided.select("block", "neighbour_ids", "rare_pairs")
+    rare = merge_join(waiting, stored(_ids_by_block(found), "block-ids", scratch), "block").select(
+        F.concat("neighbour_ids", "ids").alias("ids"), F.col("rare_pairs").alias("pairs")
+    )
+    # Clustering reads the pairs twice, which would repeat the join.
+    return divided.select("ids", "pairs").union(stored(rare, "rare-pairs", scratch))
+
+
+def _divide_blocks(common: Broadcast[pa.Table], batches: frames.Batches) -> frames.Batches:
+    """Set apart each block's pairs with a rare word, and look up the ids of all common words."""
+    common_words = arrays.as_bytes(common.value["word"].combine_chunks())
+    common_ids = common.value["id"].to_numpy()
+    for batch in batches:
+        for words, pairs in zip(batch["words"], batch["pairs"]):
+            places = _places_among(common_words, arrays.as_bytes(words.values))
+            degrees, second, n = arrays.unpacked(pairs.as_py())
+            first, is_rare = np.repeat(np.arange(len(degrees)), degrees), places < 0
+            has_rare = is_rare[first] | is_rare[second]
+            (used, common_pairs), (neighbours, rare_pairs) = (
+                _renumbered(first[at], second[at], n[at], is_rare) for at in (~has_rare, has_rare)
+            )
+            rare_words = words.values.filter(is_rare)
+            row = {"ids": [arrays.packed(common_ids[places[used]])], "pairs": [common_pairs]}
+            row["rare_words"] = arrays.cut_lists(rare_words, np.array([0, len(rare_words)]))
+            row["neighbour_ids"] = [arrays.packed(common_ids[places[neighbours]])]
+            row["rare_pairs"] = [rare_pairs]
+            yield pa.record_batch(row)
+
+
+def _renumbered(
+    first: np.ndarray, second: np.ndarray, n: np.ndarray, is_rare: np.ndarray
+) -> tuple[np.ndarray, bytes]:
+    """The common words in some pairs, and the pairs as a block of those and then the rare ones."""
+    is_used = np.zeros(len(is_rare), bool)
+    is_used[first] = is_used[second] = True
+    common = np.flatnonzero(is_used & ~is_rare)
+    used = np.append(common, np.flatnonzero(is_used & is_rare))
+    positions = np.zeros(len(is_rare), np.int32)
+    positions[used] = np.arange(len(used))
+    order = np.argsort(positions[first], kind="stable")
+    degrees = np.bincount(positions[first], minlength=len(used))
+    return common, arrays.packed(degrees, positions[second[order]], n[order])
 
 
 def _ids_by_block(found: DataFrame) -> DataFrame:
@@ -224,6 +279,14 @@ def _common_words(word_counts: DataFrame) -> Lexicon:
     return Lexicon(pa.concat_arrays(words), counts, np.append(0, common["word_class"].to_numpy()))
 
 
+def _places_among(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """Each of some distinct words' position among the ``known`` ones, or -1."""
+    found = pc.index_in(known, words)
+    places = np.full(len(words), -1)
+    places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    return places
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, each token's position among them, and the tokens per text."""
     words = arrays.lowercase_words(texts, arrays.WHITE_SPACE)

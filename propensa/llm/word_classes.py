@@ -87,10 +87,11 @@ def exchange_clustering(
 ) -> tuple[WordClasses, np.ndarray]:
     """Each word's class, and the counts of the bigrams of classes.
 
-    A row of ``blocks`` has packed arrays: the ``ids`` of some words, and as ``pairs`` how many
-    words follow each, their positions in ``ids``, and how often they do. Word 0, the boundary
-    between texts, has class 0 to itself. The others begin dealt out in turn. The classes of
-    ``n_broadcast`` words are broadcast and the rest are joined, which does not change the result.
+    A row of ``blocks`` has packed arrays: the ``ids`` of some words, in one or more pieces, and as
+    ``pairs`` how many words follow each, their positions in ``ids``, and how often they do. Word 0,
+    the boundary between texts, has class 0 to itself. The others begin dealt out in turn. The
+    classes of ``n_broadcast`` words are broadcast and the rest are joined, which does not change
+    the result.
 
     Sweeps go on until one gains at most ``TOLERANCE``, or, if given, until ``rounds`` were kept.
     Working tables go into the folder ``scratch``, which must last as long as the result is used.
@@ -237,7 +238,8 @@ def _buckets(
         for batch in batches:
             for ids, pairs in zip(batch["ids"], batch["pairs"]):
                 degrees, second, n = arrays.unpacked(pairs.as_py())
-                ids, n = next(arrays.unpacked(ids.as_py())).astype(id_type), n.astype(np.int32)
+                ids = np.concatenate(list(arrays.unpacked(ids.as_py())))
+                ids, n = ids.astype(id_type), n.astype(np.int32)
                 first, second = np.repeat(ids, degrees), ids.take(second)
                 for side, (word, other) in enumerate([(first, second), (second, first)]):
                     homes = np.where(word < n_hot, other, word) if side == 0 else word

@@ -165,6 +165,43 @@ def test_no_table_of_words_is_broadcast_and_the_contexts_stay_in_place(spark, mo
     assert spark.catalog.listTables() == tables
 
 
+def test_only_rare_words_and_their_pairs_are_shuffled_to_get_ids(spark, monkeypatch, tmp_path):
+    joined, join_words, join_blocks = {}, frames.merge_join_texts, class_model.merge_join
+
+    def joining_words(places, *others):
+        joined["words"] = sorted(bytes(row.word) for row in places.collect())
+        return join_words(places, *others)
+
+    def joining_blocks(blocks, *others):
+        joined["blocks"] = blocks.collect()
+        return join_blocks(blocks, *others)
+
+    monkeypatch.setattr(class_model, "MAX_COMMON_WORDS", 4)
+    monkeypatch.setattr(class_model, "MAX_COMMON_WORD_BYTES", 3)
+    monkeypatch.setattr(frames, "merge_join_texts", joining_words)
+    monkeypatch.setattr(class_model, "merge_join", joining_blocks)
+    texts = table(spark, [(1, "to be " * 50 + "long long or")]).select("text")
+    _, blocks = class_model._numbered_words(texts, str(tmp_path))
+    assert joined["words"] == [b"long", b"or"]
+    ((_, _, counts),) = (arrays.unpacked(row.rare_pairs) for row in joined["blocks"])
+    assert counts.tolist() == [1, 1, 1, 1]
+    assert "Exchange" not in plan_of(blocks)
+
+
+@pytest.mark.parametrize("n_common", [0, 30, 100_000])
+def test_odd_rows_keep_all_pairs_whichever_words_are_common(spark, monkeypatch, tmp_path, n_common):
+    monkeypatch.setattr(class_model, "MAX_COMMON_WORDS", n_common)
+    texts = table(spark, ODD_ROWS).select("text").repartition(5)
+    words, blocks = class_model._numbered_words(texts, str(tmp_path))
+    word_of, found = {row.id: row.word.decode() for row in words.collect()}, Counter()
+    for block in blocks.collect():
+        ids = np.concatenate(list(arrays.unpacked(block.ids)))
+        degrees, positions, counts = arrays.unpacked(block.pairs)
+        for first, second, n in zip(np.repeat(ids, degrees), ids[positions], counts.tolist()):
+            found[word_of[first], word_of[second]] += n
+    assert found == Counter(pair for _, text in ODD_ROWS for pair in pairwise(["", *tokens(text)]))
+
+
 def test_moves_are_collected_as_one_byte_per_word(spark, monkeypatch):
     sizes, slices = [], word_classes._target_slices
     documents = table(spark, [(1, prose(30_000))])

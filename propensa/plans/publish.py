@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensa.operators.ranking import GROUP, TLV, rank_customers, to_replica, with_contact_order
-from propensa.session import run_concurrently
+from propensa.operators.ranking import (
+    GROUP,
+    TLV,
+    rank_customers,
+    to_replica,
+    with_contact_order,
+    with_lifetime_value,
+)
+from propensa.session import computed_once, run_concurrently
 from propensa.settings import Preparation
 from propensa.sources import files
 from propensa.sources.delimited import replica_path, write_replica
@@ -31,14 +38,16 @@ def publish_month(
     """Rank one month's scores and replace its replica. Other months and labels stay as they are.
 
     A feed without that month replaces nothing: only a destination that has no replica of it yet
-    gets an empty one.
+    gets an empty one. The feed is scanned once.
     """
-    spark, rows = scored.sparkSession, scored.where(F.col("p_codmes") == month)
+    needed = scored.select(tie_break, *Preparation.business_columns, "prob")
+    spark, rows = scored.sparkSession, needed.where(F.col("p_codmes") == month)
     served = [d for d in destinations if files.exists(spark, replica_path(d, model_label, month))]
-    if served and rows.isEmpty():
-        logger.warning("The month %d has no rows; its earlier replica stays as it is", month)
-        destinations = [folder for folder in destinations if folder not in served]
-    replica = to_replica(rank_customers(rows), model_label, run_time, tie_break)
+    with _valued_once(rows) as valued:
+        if served and valued.isEmpty():
+            logger.warning("The month %d has no rows; its earlier replica stays as it is", month)
+            destinations = [folder for folder in destinations if folder not in served]
+        replica = to_replica(rank_customers(rows), model_label, run_time, tie_break)
     write_replica(replica, destinations, model_label, month)
 
 
@@ -49,7 +58,7 @@ def publish_all_months(
     run_time: datetime,
     tie_break: str = "score_id",
 ) -> None:
-    """Publish one replica per month. The feed is scanned no more often than for a single month."""
+    """Publish one replica per month. The feed is scanned once for all of them."""
     needed = scored.select(tie_break, *Preparation.business_columns, "prob")
     with ranked_months(needed) as months:
 
@@ -64,11 +73,14 @@ def publish_all_months(
 def ranked_months(scored: DataFrame) -> Iterator[dict[int, DataFrame]]:
     """Each month's rows, ranked among themselves and stored so that each reads only its own."""
     spark, month = scored.sparkSession, F.col("p_codmes")
-    ranked = rank_customers(scored.where(month.isNotNull()), ["p_codmes"])
-    months = per_partition(scored.select(month).dropna().distinct())
+    dated = scored.where(month.isNotNull())
     with files.scratch_folder(spark, "months") as scratch:
-        ranked.hint("rebalance", month).write.parquet(f"{scratch}/ranked", partitionBy="p_codmes")
-        stored = spark.read.schema(ranked.schema).parquet(f"{scratch}/ranked")
+        path = f"{scratch}/ranked"
+        with _valued_once(dated) as valued:
+            ranked = rank_customers(dated, ["p_codmes"])
+            months = per_partition(valued.select(month).distinct())
+            ranked.hint("rebalance", month).write.parquet(path, partitionBy="p_codmes")
+        stored = spark.read.schema(ranked.schema).parquet(path)
         yield {code: stored.where(month == code) for (code,) in months}
 
 
@@ -100,6 +112,14 @@ def backfill_ranks(
     return read_or_empty(spark, path, f"{tie_break} bigint, {columns}")
 
 
+def _valued_once(scored: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The rows with their TLV, read and computed once for the length of a ``with`` block.
+
+    ``rank_customers(scored)`` starts from the same plan, so Spark serves its passes from this copy.
+    """
+    return computed_once(with_lifetime_value(scored))
+
+
 def _contents(scored: DataFrame, tie_break: str) -> dict[int, dict[str, int]]:
     """Each month's number of rows, and a hash of all the values that its ranking depends on."""
     columns = (tie_break, *Preparation.business_columns, "prob")

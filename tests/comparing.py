@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 
@@ -25,6 +26,18 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(row) for row in (df.select(*columns) if columns else df).collect())
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all later jobs have read."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), reads
+
+
 def file_stamps(folder: Path) -> dict[Path, int]:
     """The data files below a folder with their modification times."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}

@@ -16,7 +16,7 @@ from propensa.queries import ranking_sql
 from propensa.queries.inputs import scores
 from propensa.session import small_frame
 from propensa.sources import delimited
-from tests.comparing import assert_same_table, file_stamps, rows_of, run_sql
+from tests.comparing import assert_same_table, counting_reads, file_stamps, rows_of, run_sql
 
 RUN_TIME = datetime(2020, 1, 15, 6)
 
@@ -177,3 +177,39 @@ def test_an_empty_or_failed_rerun_keeps_the_earlier_replica(spark, tmp_path):
     publish.publish_month(rising_scores(spark, 5), 201912, folders, "L", RUN_TIME)
     (earlier,) = (tmp_path / "a/_earlier").iterdir()
     assert sizes() == [5, 5] and delimited.read_replicas(spark, [str(earlier)]).count() == 20
+
+
+def test_publishing_reads_the_feed_once_and_frees_its_copy(spark, tmp_path):
+    (feed, reads), folders = counting_reads(rising_scores(spark, 50)), [str(tmp_path)]
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    publish.publish_all_months(feed, folders, "L", RUN_TIME)
+    assert reads.value == 50
+    publish.publish_month(feed, 201912, folders, "L", RUN_TIME)
+    assert reads.value == 100
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_publishing_keeps_repeated_rows_and_those_with_missing_values(spark, tmp_path):
+    # The customers are made up for the test.
+    rows = [
+        *[(1, 201912, "007", "G1", 1.0, 10.0, 0.5)] * 2,
+        (2, 201912, None, None, None, 20.0, 0.9),
+        (3, 201912, "", "G2", math.nan, math.inf, 0.1),
+        (4, 201911, "007", "G1", 1.0, None, None),
+        (5, None, "008", "G1", 1.0, 10.0, 0.5),
+    ]
+    feed = small_frame(spark, rows, rising_scores(spark, 1).schema.toNullable())
+    publish.publish_all_months(feed, [f"{tmp_path}/all"], "L", RUN_TIME)
+    publish.publish_month(feed, 201912, [f"{tmp_path}/one"], "L", RUN_TIME)
+    published = delimited.read_all_replicas(spark, f"{tmp_path}/all")
+    assert rows_of(published, "codmes", "orden", "coddoc", "variable3") == [
+        ("201911", 1, "007", None),
+        ("201912", 1, "007", 10.0),
+        ("201912", 2, "007", 10.0),
+        ("201912", 3, None, 20.0),
+        ("201912", 4, None, None),
+    ]
+    direct = to_replica(rank_customers(feed.where("p_codmes = 201912")), "L", RUN_TIME, "score_id")
+    for name in ("all", "one"):
+        replica = delimited.read_replica(spark, f"{tmp_path}/{name}", "L", 201912)
+        assert_same_table(replica, direct.drop("score_id").replace("", None))

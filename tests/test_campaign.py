@@ -28,7 +28,7 @@ from propensa.sources.delimited import read_replica, read_scored
 from propensa.sources.model_store import ModelStore
 from propensa.sources.run_log import RunLog
 from propensa.sources.tables import read_table, table_path
-from tests.comparing import assert_same_table, file_stamps, rows_of, run_sql
+from tests.comparing import assert_same_table, counting_reads, file_stamps, rows_of, run_sql
 
 RUN_TIME = datetime(2020, 1, 15, 6)
 TINY_BUDGET = Training(("catb",), trials=1, max_rounds=2, patience=1, max_decay_pct=100)
@@ -60,6 +60,32 @@ def test_a_run_ranks_the_validation_month_well(spark, medium_dir, tmp_path):
     assert_same_table(replica, run_sql(medium_dir, expected))
 
 
+def test_monitoring_and_ranking_share_one_read_of_odd_scores(spark, settings, monkeypatch):
+    # The scores are made up for the test, with repeated rows and missing or infinite values.
+    ids = spark.range(60).selectExpr("id % 50 AS row_id")
+    month = ids.selectExpr(
+        "row_id",
+        "201912 AS p_codmes",
+        "nullif(string(row_id % 9), '0') AS key_value",
+        "nullif('G' || row_id % 5, 'G0') AS grp_campecs06m",
+        "double(nullif(row_id % 4, 0)) AS prob_value",
+        "double(nullif(row_id % 7, 0)) AS monto",
+        "int(nullif(row_id % 3, 2)) AS target",
+        "if(row_id < 3, array(null, double('nan'), double('inf'))[int(row_id)], row_id / 50) prob",
+    )
+    (counted, reads), trained_on = counting_reads(month), month.selectExpr("prob * prob AS prob")
+    monkeypatch.setattr(campaign._Campaign, "train", lambda *_: "model")
+    monkeypatch.setattr(campaign, "_log_champion", lambda *_: None)
+    monkeypatch.setattr(campaign._Campaign, "score", lambda *_: (trained_on, counted))
+    replica = run_campaign(spark, settings, RUN_TIME)
+    assert reads.value == 60
+
+    direct = campaign.to_replica(campaign.rank_customers(month), "EC_OMNICANAL", RUN_TIME, "row_id")
+    assert_same_table(replica, direct)
+    logged = rows_of(past_runs.run_log_of(spark, settings).values(), "entry_name", "num_value")
+    assert campaign.monitor(trained_on, month).metrics.items() <= set(logged)
+
+
 def test_a_stopped_run_resumes_to_one_set_of_outputs(spark, settings, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(campaign, "write_replica", stop)
@@ -125,7 +151,8 @@ def test_the_baseline_is_stored_narrow_and_apart_from_the_month(
     assert not set(trained_on.inputFiles()) & set(validation.inputFiles())
     prepared = campaign.prepare(customers(spark, rough_dir))
     model = ModelStore(spark, settings.locate(settings.paths.models)).newest()
-    for split, stored in (("train", trained_on), ("val", validation)):
+    month = spark.read.parquet(*validation.inputFiles())
+    for split, stored in (("train", trained_on), ("val", validation), ("val", month)):
         assert_same_table(stored, score(prepared.split(split), model).select(stored.columns))
 
 
